@@ -1,0 +1,48 @@
+"""Literals, flags and named columns written as Spark SQL text."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def quote(text: str) -> str:
+    """A string literal for a constant of the code. Values read from data go through `F.lit`."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def real(number: float) -> str:
+    """A DOUBLE literal that reads back to exactly this finite number."""
+    return f"({float(number)!r}D)"
+
+
+def one_of(value: str, choices: Iterable[str]) -> str:
+    return f"{value} IN ({', '.join(map(quote, choices))})"
+
+
+def flag(condition: str) -> str:
+    """1 where the condition holds, 0 where it is false or unknown."""
+    return f"IF({condition}, 1L, 0L)"
+
+
+def total_where(value: str, condition: str = "true") -> str:
+    """Aggregate: the sum of a DOUBLE over the rows that meet a condition, 0 when there are none."""
+    return f"coalesce(sum(IF({condition}, {value}, NULL)), 0D)"
+
+
+def aliased(**expressions: str) -> list[str]:
+    """Arguments for `selectExpr`. An expression may use the names that stand before it."""
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+
+
+def named(**expressions: str) -> list[Column]:
+    """Arguments for `groupBy` and `agg`."""
+    return [F.expr(text) for text in aliased(**expressions)]
+
+
+def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add new columns in one projection. An expression may use the names that stand before it."""
+    return rows.selectExpr("*", *aliased(**expressions)) if expressions else rows

@@ -1,0 +1,42 @@
+"""`row_number` for groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.functions.expressions import aliased, derive, named
+from tillwatch.operators.skew import HeavyKeys, join_on, pinned
+from tillwatch.operators.windows import over
+from tillwatch.sources.folders import stage
+
+
+def number_rows(rows: DataFrame, heavy: HeavyKeys, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each heavy key from 0, and add the key's size as `_key_rows`.
+
+    A range shuffle cuts the keys into consecutive pieces, each piece numbers itself, and the sizes
+    of the earlier pieces shift those numbers. The sorted rows are staged, so that all later passes
+    agree on the numbers of identical rows.
+    """
+    keys = heavy.keys
+    # The partition of origin breaks ties, so that a flood of identical rows is divided too.
+    ranged = (
+        derive(rows, _origin="spark_partition_id()")
+        .repartitionByRange(heavy.pieces, *keys, *order, "_origin")
+        .sortWithinPartitions(*keys, *order)
+        .drop("_origin")
+    )
+    staged = stage(derive(ranged, _piece="spark_partition_id()", _serial="monotonically_increasing_id()"))
+    pieces = staged.groupBy(*keys, "_piece").agg(*named(_rows="count(*)", _first="min(_serial)"))
+    shifts = pieces.selectExpr(
+        *keys,
+        "_piece",
+        *aliased(
+            _shift=f"sum(_rows) {over(keys, ['_piece'])} - _rows - _first",
+            _key_rows=f"sum(_rows) {over(keys)}",
+        ),
+    )
+    shifted = join_on(staged, F.broadcast(pinned(shifts)), [*keys, "_piece"])
+    return derive(shifted, **{name: "_serial + _shift"}).drop("_piece", "_serial", "_shift")

@@ -1,0 +1,132 @@
+"""Exact running quantiles and ranks over a history that no single task could hold.
+
+The history is cut twice into parts of equal size: by position into slices, and by value into
+bins. Counting the rows of each slice and bin tells every slice how the values before it are
+spread. While a slice is read, a quantile can move by at most the slice's length in rank, so the
+slice is sent only the few bins around that rank, and a count of what lies below them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.functions.expressions import aliased, derive, named, real
+from tillwatch.operators.history.measures import OrderRequest
+from tillwatch.operators.history.numbering import number_rows
+from tillwatch.operators.history.whole import with_order_statistics
+from tillwatch.operators.kernels.order import quantiles_of_slices
+from tillwatch.operators.skew import HeavyKeys, join_on, pinned
+from tillwatch.operators.windows import over, scan_groups
+from tillwatch.schemas import REAL, fields
+from tillwatch.sources.folders import stage
+
+# Ranks added on both sides of a band, for interpolation and for a first row that isn't counted.
+_BAND_MARGIN = 3
+
+
+def order_statistics(numbered: DataFrame, heavy: HeavyKeys, request: OrderRequest) -> list[DataFrame]:
+    """Tables keyed by key and `_position` that together hold the requested columns."""
+    row = [*heavy.keys, "_position"]
+    grid = _Grid(numbered, heavy, request.column)
+    answers = [grid.ranks(request.rank)] if request.rank else []
+    if request.spread:
+        found = stage(grid.quantiles({**request.quantiles, "_median": 0.5}))
+        distances = _Grid(found, heavy, "coalesce(abs(_value - _median), double('Infinity'))")
+        spread = distances.quantiles({request.spread: 0.5}, uncounted=1)
+        answers.append(spread.selectExpr(*row, request.spread))
+    elif request.quantiles:
+        found = grid.quantiles(request.quantiles)
+    if request.quantiles:
+        answers.append(found.selectExpr(*row, *request.quantiles))
+    return answers
+
+
+class _Grid:
+    """The values of heavy keys, each placed in its slice and its bin."""
+
+    def __init__(self, numbered: DataFrame, heavy: HeavyKeys, value: str):
+        self.keys, self.size = heavy.keys, heavy.task_rows
+        self.slice, self.bin = [*self.keys, "_slice"], [*self.keys, "_bin"]
+        values = numbered.selectExpr(*self.keys, "_position", f"{value} AS _value")
+        self.points = derive(
+            number_rows(values, heavy, ["_value", "_position"], "_value_rank"),
+            _slice=f"_position DIV {self.size}",
+            _bin=f"_value_rank DIV {self.size}",
+            _slices=f"(_key_rows - 1) DIV {self.size} + 1",
+        )
+
+    def _cells(self) -> DataFrame:
+        """Per slice and bin, the rows of earlier slices `_inside` the bin and `_below` it."""
+        counts = self.points.groupBy(*self.bin, "_slice", "_slices").agg(*named(_rows="count(*)"))
+        down_the_bin = over(self.bin, ["_slice"])
+        steps = counts.selectExpr(
+            *self.bin,
+            "_slices",
+            "_rows",
+            *aliased(
+                _from="_slice",
+                _until=f"coalesce(lead(_slice) {down_the_bin}, _slices) - 1",
+                _so_far=f"sum(_rows) {down_the_bin}",
+            ),
+        )
+        filled = derive(
+            derive(steps, _slice="explode(sequence(_from, _until))"),
+            _inside="_so_far - IF(_slice = _from, _rows, 0)",
+        )
+        below = f"sum(_inside) {over(self.slice, ['_bin'])} - _inside"
+        return filled.selectExpr(*self.bin, "_slice", "_slices", "_inside", f"{below} AS _below")
+
+    def quantiles(self, fractions: Mapping[str, float], uncounted: int = 0) -> DataFrame:
+        """Each row's `_value` and past quantiles; the `uncounted` greatest past values don't take part."""
+        under, overlaps = {}, []
+        for name, fraction in fractions.items():
+            highest = f"{real(fraction)} * (_slice + 1) * {self.size}"
+            under[name] = f"_below + _inside < {highest} - {self.size + _BAND_MARGIN}"
+            overlaps.append(f"NOT {under[name]} AND _below <= {highest} + {_BAND_MARGIN}")
+        cells = stage(derive(self._cells(), _sent=" OR ".join(overlaps)))
+        absent = {f"_absent_{name}": f"sum(IF(NOT _sent AND {test}, _inside, 0))" for name, test in under.items()}
+        absent_by_slice = pinned(cells.groupBy(*self.slice).agg(*named(**absent)))
+
+        own = self.points.selectExpr(*self.slice, "_position", "_value")
+        gathered = own.unionByName(self._earlier_values(cells.where("_sent AND _inside > 0")))
+        informed = derive(
+            join_on(gathered, F.broadcast(absent_by_slice), self.slice), _size=f"_position - {uncounted}"
+        )
+        kernel = partial(quantiles_of_slices, quantiles=dict(fractions))
+        answered = scan_groups(informed, self.slice, ["_position"], kernel, fields(REAL, " ".join(fractions)))
+        own_rows = answered.where(f"_position DIV {self.size} = _slice")
+        return own_rows.selectExpr(*self.keys, "_position", "_value", *fractions)
+
+    def _earlier_values(self, wanted: DataFrame) -> DataFrame:
+        """For each wanted slice and bin, the bin's values from earlier slices.
+
+        Every slice may want the same middle bin, so a bin is shared out in as many lanes as
+        there are slices, and no task emits more than one bin's worth of rows for a lane.
+        """
+        routes = wanted.selectExpr(*self.bin, "_slice", "explode(sequence(0, _slices - 1)) AS _lane")
+        lanes = self.points.selectExpr(*self.bin, "_position", "_value", "_value_rank % _slices AS _lane")
+        routed = join_on(lanes, routes.hint("merge"), [*self.bin, "_lane"])
+        return routed.where(f"_position < _slice * {self.size}").selectExpr(*self.slice, "_position", "_value")
+
+    def ranks(self, name: str) -> DataFrame:
+        """Lower past values are in the same slice, or else in the same bin, or else in neither."""
+        points = self.points.selectExpr(*self.bin, "_slice", "_position", "_value", "_value_rank")
+        # Falling within a slice and rising between slices: only earlier slices count as "at most".
+        slice_order = f"double((_slice + 1) * {self.size} - _value_rank % {self.size})"
+        points = with_order_statistics(
+            derive(points, _slice_order=slice_order),
+            self.bin,
+            ["_value_rank"],
+            OrderRequest("_slice_order", {}, rank="_same_bin"),
+        )
+        points = with_order_statistics(
+            join_on(points, self._cells(), [*self.bin, "_slice"]),
+            self.slice,
+            ["_position"],
+            OrderRequest("_value", {}, rank="_same_slice"),
+        )
+        return points.selectExpr(*self.keys, "_position", f"_same_slice + _same_bin + _below AS {name}")

@@ -1,0 +1,127 @@
+"""History measures for heavy keys: the history is cut into slices of equal size.
+
+Each slice runs the same windows as an ordinary key, and learns what it needs about the earlier
+slices from their summaries or from their last few rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.functions.expressions import aliased, derive, named, real
+from tillwatch.operators.history.measures import (
+    Entropy,
+    Measures,
+    Past,
+    Position,
+    Recent,
+    SumUpTo,
+    Timeline,
+    Total,
+    of_kind,
+    order_requests,
+)
+from tillwatch.operators.history.numbering import number_rows
+from tillwatch.operators.history.ranks import order_statistics
+from tillwatch.operators.history.ticks import sums_by_tick
+from tillwatch.operators.skew import HeavyKeys, find_heavy_keys, join_on, salted_join
+from tillwatch.operators.windows import ALL_EARLIER_ROWS, last_rows, over
+
+
+def measure(rows: DataFrame, timeline: Timeline, measures: Measures, heavy: HeavyKeys) -> DataFrame:
+    """Side tables are all derived from `source`, so that the plan grows linearly with the measures."""
+    keys, wanted_columns = timeline.keys, [*rows.columns, *measures]
+    if not all(isinstance(wanted, (SumUpTo, Total, Entropy)) for wanted in measures.values()):
+        rows = number_rows(rows, heavy, timeline.order, "_position")
+        rows = derive(rows, _slice=f"_position DIV {heavy.task_rows}")
+    source = rows
+
+    if recent := of_kind(measures, Recent):
+        rows = _with_recent(rows, heavy, recent)
+    if past := of_kind(measures, Past):
+        rows = _with_past(rows, source, heavy, past)
+    for summary in _key_summaries(source, keys, measures):
+        rows = join_on(rows, F.broadcast(summary), keys)
+    for request in order_requests(measures):
+        for answers in order_statistics(source, heavy, request):
+            rows = join_on(rows, answers.hint("merge"), [*keys, "_position"])
+    if sums := of_kind(measures, SumUpTo):
+        tick = [*keys, timeline.clock]
+        crowded = find_heavy_keys(source, tick, heavy.pieces * heavy.task_rows)
+        rows = salted_join(rows, sums_by_tick(source, timeline, sums), tick, crowded)
+    rows = derive(rows, **dict.fromkeys(of_kind(measures, Position), "_position"))
+    return rows.selectExpr(*wanted_columns)
+
+
+def _with_recent(rows: DataFrame, heavy: HeavyKeys, recent: Mapping[str, Recent]) -> DataFrame:
+    """The last rows of a slice also visit the next one, so that its first rows can look back."""
+    reach = f"(_position + {max(wanted.depth for wanted in recent.values())}) DIV {heavy.task_rows}"
+    visiting = derive(rows.withColumnRenamed("_slice", "_home"), _slice=f"explode(sequence(_home, {reach}))")
+    windows = {
+        name: f"{wanted.aggregate} {over([*heavy.keys, '_slice'], ['_position'], last_rows(wanted.depth))}"
+        for name, wanted in recent.items()
+    }
+    return derive(visiting, **windows).where("_slice = _home")
+
+
+def _with_past(rows: DataFrame, source: DataFrame, heavy: HeavyKeys, past: Mapping[str, Past]) -> DataFrame:
+    """Combine a running statistic within the slice with the same statistic of all earlier slices.
+
+    Squared deviations are merged with the update of Chan, Golub and LeVeque (1979), which doesn't
+    lose precision when the spread is small beside the mean.
+    """
+    one_slice = [*heavy.keys, "_slice"]
+    within = over(one_slice, ["_position"], ALL_EARLIER_ROWS)
+    across = over(heavy.keys, ["_slice"], ALL_EARLIER_ROWS)
+    carried_rows, local_rows = f"(_slice * {heavy.task_rows})", f"(_position % {heavy.task_rows})"
+
+    def between_means(carried_sum: str, other_sum: str, other_rows: str) -> str:
+        gap = f"try_divide({other_sum}, {other_rows}) - try_divide({carried_sum}, {carried_rows})"
+        pairs = f"try_divide(double({carried_rows}) * {other_rows}, {carried_rows} + {other_rows})"
+        return f"coalesce(pow({gap}, 2) * {pairs}, 0)"
+
+    summaries, carried, carried_squares, results = {"_rows": "count(*)"}, {}, {}, {}
+    for name, wanted in past.items():
+        column = wanted.column
+        fold = wanted.statistic if wanted.statistic in ("min", "max") else "sum"
+        own, before, local = f"_own_{name}", f"_before_{name}", f"{fold}({column}) {within}"
+        summaries[own] = f"{fold}({column})"
+        carried[before] = f"{fold}({own}) {across}"
+        total = f"IF(_position > 0, coalesce({before}, 0) + coalesce({local}, 0), NULL)"
+        if wanted.statistic == "stddev_samp":
+            summaries[f"{own}_squares"] = f"var_pop({column}) * count(*)"
+            gained = f"{own}_squares + {between_means(before, own, '_rows')}"
+            carried_squares[f"{before}_squares"] = f"coalesce(sum({gained}) {across}, 0)"
+            squares = (
+                f"{before}_squares + coalesce(var_pop({column}) {within} * {local_rows}, 0)"
+                f" + {between_means(before, local, local_rows)}"
+            )
+            results[name] = f"IF(_position > 1, sqrt(try_divide({squares}, _position - 1)), NULL)"
+        else:
+            results[name] = {
+                "min": f"least({before}, {local})",
+                "max": f"greatest({before}, {local})",
+                "sum": total,
+                "avg": f"try_divide({total}, _position)",
+            }[wanted.statistic]
+
+    slices = derive(source.groupBy(*one_slice).agg(*named(**summaries)), **carried)
+    slices = slices.selectExpr(*one_slice, *carried, *aliased(**carried_squares))
+    return derive(join_on(rows, F.broadcast(slices), one_slice), **results)
+
+
+def _key_summaries(source: DataFrame, keys: Sequence[str], measures: Measures) -> list[DataFrame]:
+    """Tables with one row per heavy key, from aggregates that are combined before the shuffle."""
+    summaries = []
+    if totals := {name: wanted.aggregate for name, wanted in of_kind(measures, Total).items()}:
+        summaries.append(source.groupBy(*keys).agg(*named(**totals)))
+    for name, wanted in of_kind(measures, Entropy).items():
+        values = source.groupBy(*keys, wanted.column).agg(*named(_equal=f"count({wanted.column})"))
+        known = values.groupBy(*keys).agg(*named(_known="sum(_equal)"))
+        shares = derive(join_on(values, F.broadcast(known), keys), _share="try_divide(nullif(_equal, 0), _known)")
+        entropy = f"coalesce(-sum(_share * log2(_share + {real(wanted.smoothing)})), 0D)"
+        summaries.append(shares.groupBy(*keys).agg(*named(**{name: entropy})))
+    return summaries

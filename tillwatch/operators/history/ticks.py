@@ -1,0 +1,55 @@
+"""Running sums along the clock of a heavy key.
+
+Rows are first folded into one tick per clock value. A day has only so many seconds and a second
+only so many microseconds, so a window over one such bucket is bounded whatever the data holds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from tillwatch.functions.clock import SECONDS_PER_DAY, floor_div
+from tillwatch.functions.expressions import aliased, derive, named
+from tillwatch.operators.history.measures import SumUpTo, Timeline
+from tillwatch.operators.skew import join_on
+from tillwatch.operators.windows import over
+
+
+def sums_by_tick(rows: DataFrame, timeline: Timeline, sums: Mapping[str, SumUpTo]) -> DataFrame:
+    """One row per key and clock value, with a column for each sum."""
+    keys, clock = timeline.keys, timeline.clock
+    weights = {wanted.weight for wanted in sums.values()}
+    if len(weights) > 1:
+        raise ValueError("sums along one timeline must share their weight")
+    ticks = rows.groupBy(*keys, clock).agg(*named(_tick_weight=f"sum({weights.pop()})"))
+
+    # Each tick also leaves a weightless mark at every earlier moment that it asks about.
+    lags = ", ".join(f"{lag}L" for lag in sorted({0, *(wanted.lag for wanted in sums.values())}))
+    marks = derive(
+        derive(ticks, _lag=f"explode(array({lags}))"),
+        _at=f"{clock} - _lag",
+        _weight="IF(_lag = 0, _tick_weight, 0)",
+    )
+    widths = [width for width in (timeline.ticks_per_second, SECONDS_PER_DAY) if width > 1]
+    answers = {name: f"max(IF(_lag = {wanted.lag}, _running, NULL))" for name, wanted in sums.items()}
+    return _with_running_sum(marks, keys, widths).groupBy(*keys, clock).agg(*named(**answers))
+
+
+def _with_running_sum(marks: DataFrame, keys: Sequence[str], widths: Sequence[int]) -> DataFrame:
+    """Add `_running`, the `_weight` up to `_at`: a sum within the bucket plus all earlier buckets."""
+    if not widths:
+        return derive(marks, _running=f"sum(_weight) {over(keys, ['_at'])}")
+    bucket, in_bucket = floor_div("_at", widths[0]), [*keys, "_bucket"]
+    totals = (
+        marks.selectExpr(*keys, f"{bucket} AS _at", "_weight")
+        .groupBy(*keys, "_at")
+        .agg(*named(_weight="sum(_weight)"))
+    )
+    carried = _with_running_sum(totals, keys, widths[1:]).selectExpr(
+        *keys, *aliased(_bucket="_at", _carried="_running - _weight")
+    )
+    local = derive(derive(marks, _bucket=bucket), _local=f"sum(_weight) {over(in_bucket, ['_at'])}")
+    summed = derive(join_on(local, carried, in_bucket), _running="_carried + _local")
+    return summed.drop("_bucket", "_carried", "_local")

@@ -1,0 +1,73 @@
+"""History measures for keys that fit one task: window functions behind a single shuffle."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import asdict
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from tillwatch.functions.expressions import derive, real
+from tillwatch.operators.history.measures import (
+    Entropy,
+    Measures,
+    OrderRequest,
+    Past,
+    Position,
+    Recent,
+    SumUpTo,
+    Timeline,
+    Total,
+    of_kind,
+    order_requests,
+)
+from tillwatch.operators.kernels.order import measure_whole_histories
+from tillwatch.operators.windows import ALL_EARLIER_ROWS, last_rows, over, scan_groups
+from tillwatch.schemas import REAL, WHOLE, fields
+
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_EQUAL_ROWS = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
+
+
+def measure(rows: DataFrame, timeline: Timeline, measures: Measures) -> DataFrame:
+    keys, order = timeline.keys, timeline.order
+    shares, in_order = {}, {}
+    for name, wanted in measures.items():
+        match wanted:
+            case Position():
+                in_order[name] = f"row_number() {over(keys, order)} - 1L"
+            case Past(statistic, column):
+                in_order[name] = f"{statistic}({column}) {over(keys, order, ALL_EARLIER_ROWS)}"
+            case Recent(aggregate, depth):
+                in_order[name] = f"{aggregate} {over(keys, order, last_rows(depth))}"
+            case Total(aggregate):
+                in_order[name] = f"{aggregate} {over(keys, order, _ALL_ROWS)}"
+            case Entropy(column, smoothing):
+                equal, known = (f"count({column}) {over(keys, [column], f)}" for f in (_EQUAL_ROWS, _ALL_ROWS))
+                shares[f"_share_{name}"] = f"try_divide(nullif({equal}, 0), {known})"
+                surprise = f"-log2(_share_{name} + {real(smoothing)})"
+                in_order[name] = f"coalesce(avg({surprise}) {over(keys, order, _ALL_ROWS)}, 0D)"
+    by_clock = {name: _sum_up_to(timeline, wanted) for name, wanted in of_kind(measures, SumUpTo).items()}
+
+    # The clock leads the order, so everything after the second step reuses its sort.
+    for step in (shares, in_order, by_clock):
+        rows = derive(rows, **step)
+    rows = rows.drop(*shares)
+    for request in order_requests(measures):
+        rows = with_order_statistics(rows, keys, order, request)
+    return rows
+
+
+def _sum_up_to(timeline: Timeline, wanted: SumUpTo) -> str:
+    frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {wanted.lag}L PRECEDING"
+    return f"coalesce(sum({wanted.weight}) {over(timeline.keys, [timeline.clock], frame)}, 0)"
+
+
+def with_order_statistics(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], request: OrderRequest
+) -> DataFrame:
+    """Spark's `percentile` would sort the whole past again for every row, so NumPy does this part."""
+    reals = " ".join([*request.quantiles, request.spread or ""])
+    added = fields(REAL, reals) + fields(WHOLE, request.rank or "")
+    return scan_groups(rows, keys, order, partial(measure_whole_histories, **asdict(request)), added)

@@ -1,0 +1,10 @@
+"""Small NumPy helpers that run inside tasks, on groups that Spark has already cut to size.
+
+They travel to the executors with the task, so the library need not be installed there.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

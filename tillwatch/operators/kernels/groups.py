@@ -1,0 +1,36 @@
+"""Running a NumPy function over many sorted groups at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+# Receives whole groups, and for each row the index at which its group starts.
+Kernel = Callable[[pa.Table, np.ndarray], dict[str, np.ndarray | pa.Array]]
+
+OPENS_GROUP = "_opens_group"
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Re-cut Arrow batches so that no group is divided; only the open group is held back."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        opens = np.flatnonzero(batch[OPENS_GROUP].to_numpy(zero_copy_only=False))
+        if opens.size and (held or opens[-1]):
+            yield pa.Table.from_batches([*held, batch.slice(0, opens[-1])])
+            held, batch = [], batch.slice(opens[-1])
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def extend_groups(kernel: Kernel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Append the kernel's columns to the rows, turning NaN into null."""
+    for table in _whole_groups(batches):
+        opens = table[OPENS_GROUP].to_numpy()
+        starts = np.maximum.accumulate(np.where(opens, np.arange(opens.size), 0))
+        for name, values in kernel(table, starts).items():
+            table = table.append_column(name, pa.array(values, from_pandas=True))
+        yield from table.drop_columns(OPENS_GROUP).to_batches()

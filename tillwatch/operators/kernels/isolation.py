@@ -1,0 +1,48 @@
+"""Growing one isolation tree from its sample, and walking rows through a forest.
+
+A tree is a complete binary heap: node 1 is the root and node n has the children 2n and 2n + 1.
+Below a leaf every row goes left, so all walks take the same number of steps.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+
+def expected_path_length(size: int) -> float:
+    """The mean depth at which a random tree isolates one of `size` points."""
+    if size <= 2:
+        return float(max(size - 1, 0))
+    return 2 * (np.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size
+
+
+def grow_tree(points: np.ndarray, depth: int, chance: np.random.Generator) -> dict[str, np.ndarray]:
+    """Split on random features at random values until the points are apart or the depth is reached."""
+    width = 1 << depth
+    feature, threshold, path_length = np.zeros(width, np.int64), np.full(width, np.inf), np.zeros(width)
+    open_nodes = [(1, 0, points)]
+    while open_nodes:
+        node, level, inside = open_nodes.pop()
+        low, high = inside.min(axis=0), inside.max(axis=0)
+        varying = np.flatnonzero(low < high)
+        if level == depth or not varying.size:
+            path_length[(node << (depth - level)) - width] = level + expected_path_length(len(inside))
+            continue
+        chosen = feature[node] = varying[chance.integers(varying.size)]
+        threshold[node] = min(chance.uniform(low[chosen], high[chosen]), np.nextafter(high[chosen], -np.inf))
+        right = inside[:, chosen] > threshold[node]
+        open_nodes += [(2 * node, level + 1, inside[~right]), (2 * node + 1, level + 1, inside[right])]
+    return {"feature": feature, "threshold": threshold, "path_length": path_length}
+
+
+def mean_path_length(forest: pd.DataFrame, points: np.ndarray) -> np.ndarray:
+    flat, row_start = points.ravel(), np.arange(len(points)) * points.shape[1]
+    total = np.zeros(len(points))
+    for tree in forest.itertuples():
+        width = len(tree.path_length)
+        node = np.ones(len(points), np.int64)
+        for _ in range(width.bit_length() - 1):
+            node = 2 * node + (flat[row_start + tree.feature[node]] > tree.threshold[node])
+        total += tree.path_length[node - width]
+    return total / len(forest)

@@ -1,0 +1,100 @@
+"""Order statistics of the values that precede each row in its group."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+
+
+class EarlierValues:
+    """Answers one rank or selection question per row, for all rows at once.
+
+    This is a wavelet matrix over the ranks within each group, so a question costs one vector step
+    per bit of the largest group's size. Equal values rank in row order.
+    """
+
+    def __init__(self, values: np.ndarray, starts: np.ndarray):
+        order = np.lexsort((values, starts))
+        self.rows = np.arange(values.size)
+        self.starts = starts
+        self.sorted_values = values[order]
+        self.ranks = np.empty_like(self.rows)
+        self.ranks[order] = self.rows - starts
+        self.levels = []
+        ranks = self.ranks
+        for bit in reversed(range(int(ranks.max()).bit_length())):
+            low = (ranks >> bit) & 1 == 0
+            self.levels.append((bit, np.concatenate(([0], np.cumsum(low)))))
+            ranks = np.concatenate((ranks[low], ranks[~low]))
+
+    @staticmethod
+    def _descend(span: np.ndarray, lows_before: np.ndarray, all_lows: int, go_high: np.ndarray):
+        return np.where(go_high, all_lows + span - lows_before, lows_before)
+
+    def select(self, wanted: np.ndarray) -> np.ndarray:
+        """The earlier value that has `wanted` others below it; arbitrary if there is none."""
+        span, rank = np.stack((self.starts, self.rows)), np.zeros_like(self.rows)
+        for bit, lows in self.levels:
+            before = lows[span]
+            low_count = before[1] - before[0]
+            go_high = wanted >= low_count
+            wanted = wanted - low_count * go_high
+            rank += go_high * (1 << bit)
+            span = self._descend(span, before, lows[-1], go_high)
+        return self.sorted_values.take(self.starts + rank, mode="clip")
+
+    def count_at_most(self) -> np.ndarray:
+        """The number of earlier values that don't exceed the row's own."""
+        span, count = np.stack((self.starts, self.rows)), np.zeros_like(self.rows)
+        for bit, lows in self.levels:
+            before = lows[span]
+            go_high = (self.ranks >> bit) & 1 == 1
+            count += (before[1] - before[0]) * go_high
+            span = self._descend(span, before, lows[-1], go_high)
+        return count
+
+    def quantile(self, fraction: float, size: np.ndarray, absent_below: np.ndarray | int = 0) -> np.ndarray:
+        """The interpolated quantile of `size` earlier values, some of the lower ones not at hand."""
+        weight, index = np.modf(fraction * np.maximum(size - 1, 0))
+        wanted = index.astype(np.int64) - absent_below
+        lower, upper = self.select(wanted), self.select(wanted + (weight > 0))
+        with np.errstate(invalid="ignore"):
+            return np.where(size > 0, lower + (upper - lower) * weight, np.nan)
+
+
+def measure_whole_histories(
+    table: pa.Table,
+    starts: np.ndarray,
+    column: str,
+    quantiles: Mapping[str, float],
+    spread: str | None,
+    rank: str | None,
+) -> dict[str, np.ndarray]:
+    """Quantiles, spread and rank for groups that each hold a complete history."""
+    values = table[column].to_numpy()
+    earlier = EarlierValues(values, starts)
+    size = earlier.rows - starts
+    fractions = {*quantiles.values(), *([0.5] if spread else [])}
+    found = {fraction: earlier.quantile(fraction, size) for fraction in fractions}
+    added = {name: found[fraction] for name, fraction in quantiles.items()}
+    if spread:
+        # A first row has no distance. Ranked last and left out of the size, it is never selected.
+        distances = np.where(size > 0, np.abs(values - found[0.5]), np.inf)
+        added[spread] = EarlierValues(distances, starts).quantile(0.5, size - 1)
+    if rank:
+        added[rank] = earlier.count_at_most()
+    return added
+
+
+def quantiles_of_slices(
+    table: pa.Table, starts: np.ndarray, quantiles: Mapping[str, float]
+) -> dict[str, np.ndarray]:
+    """Quantiles for groups that hold a slice of a history, led by the earlier values that matter."""
+    earlier = EarlierValues(table["_value"].to_numpy(), starts)
+    size = table["_size"].to_numpy()
+    return {
+        name: earlier.quantile(fraction, size, table[f"_absent_{name}"].to_numpy())
+        for name, fraction in quantiles.items()
+    }

@@ -1,0 +1,35 @@
+"""Window clauses, and NumPy scans over the sorted groups that a window leaves behind."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
+
+from tillwatch.operators.kernels.groups import OPENS_GROUP, Kernel, extend_groups
+
+ALL_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+    """An OVER clause."""
+    ordering = f"ORDER BY {', '.join(order)}" if order else ""
+    return f"OVER (PARTITION BY {', '.join(keys)} {ordering} {frame})"
+
+
+def last_rows(depth: int) -> str:
+    return f"ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING"
+
+
+def scan_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], kernel: Kernel, added: list[StructField]
+) -> DataFrame:
+    """Add the columns that a kernel computes from groups of a bounded size, each in order.
+
+    The window that marks where groups start also clusters and sorts them, and reuses the shuffle
+    and the sort of earlier windows. Thousands of small groups reach Python in one Arrow batch.
+    """
+    marked = rows.selectExpr("*", f"row_number() {over(keys, order)} = 1 AS {OPENS_GROUP}")
+    return marked.mapInArrow(partial(extend_groups, kernel), StructType(rows.schema.fields + added))
