@@ -1,0 +1,10 @@
+"""How far a table has got. A cursor is read from the table itself, so a run needs no other state."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def newest(rows: DataFrame, column: str) -> int | None:
+    """The greatest time in a column, in epoch microseconds; None if there is none."""
+    return rows.selectExpr(f"unix_micros(max({column}))").collect()[0][0]
