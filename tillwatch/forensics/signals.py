@@ -11,6 +11,7 @@ from tillwatch.forensics import statistics as stats
 from tillwatch.forensics.statistics import Statistic, customer_statistics, exceeds
 from tillwatch.forensics.window import prepare
 from tillwatch.functions.expressions import derive, flag, named, real
+from tillwatch.operators.history.estimates import estimate_past_quantiles
 from tillwatch.operators.isolation_forest import isolation_score
 from tillwatch.operators.mahalanobis import Distance, fit_distance
 from tillwatch.operators.quantiles import exact_quantiles
@@ -91,6 +92,15 @@ class ScoredWindow:
         keep = ["stat_mahalanobis_score", *DISTANCE_FEATURES]
         return self._with_forest(stage(self.statistics(stats.PLACE_IN_HISTORY, stats.ZSCORE, stats.VELOCITY, keep=keep)))
 
+    def estimated_past_quartiles(self) -> DataFrame:
+        """One row per distinct transaction; exact for all but the accounts that outgrow a task."""
+        timeline = stats.CUSTOMER_TIMELINE
+        rows = self.rows.selectExpr(*timeline.keys, *timeline.order, "amount")
+        quartiles = {"past_q1": 0.25, "past_median": 0.5, "past_q3": 0.75}
+        heavy = find_heavy_keys(rows, timeline.keys)
+        estimated = estimate_past_quantiles(rows.distinct(), timeline, "amount", quartiles, heavy)
+        return estimated.selectExpr("transaction_id", "past_rows", *quartiles)
+
     def deciding_signals(self, keep: Sequence[str] = ()) -> DataFrame:
         """Just the non-learned signals that bear on the risk score and the decision."""
         ranked = ["ai_fraud_score", "stat_mahalanobis_score"]

@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillwatch.operators.history import Past, Position, Timeline, with_history
+from tillwatch.operators.skew import find_heavy_keys
+
 
 def newest(rows: DataFrame, column: str) -> int | None:
     """The greatest time in a column, in epoch microseconds; None if there is none."""
     return rows.selectExpr(f"unix_micros(max({column}))").collect()[0][0]
+
+
+def load_sequence(rows: DataFrame, total_rows: int | None = None) -> DataFrame:
+    """One row per load: when it was `loaded` and when the `previous` one was, and its `number` from 1."""
+    loads = rows.selectExpr("true AS _all_loads", "unix_micros(ingested_at) AS loaded").distinct()
+    heavy = find_heavy_keys(loads, ["_all_loads"], rows.count() if total_rows is None else total_rows)
+    measures = {"previous": Past("max", "loaded"), "_earlier": Position()}
+    chained = with_history(loads, Timeline(["_all_loads"], ["loaded"]), measures, heavy)
+    return chained.selectExpr("loaded", "previous", "_earlier + 1 AS number")

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions import clock
 from tillwatch.functions.expressions import derive, named
-from tillwatch.medallion.cursors import newest
+from tillwatch.medallion.cursors import load_sequence, newest
 from tillwatch.medallion.features import HISTORY_INPUTS, with_history_features, with_row_features
 from tillwatch.medallion.rules import Watchlists, with_rule_verdict
-from tillwatch.operators.history import Past, Timeline, with_history
-from tillwatch.operators.skew import find_heavy_keys, lookup, small_copy
+from tillwatch.operators.skew import joiner
 from tillwatch.sources.tables import Table
 
 CONTEXT = 2 * clock.DAY
@@ -59,11 +58,8 @@ def append_gold(silver: DataFrame, watchlists: Watchlists, gold: Table, run_time
 
 def with_features_per_load(silver: DataFrame) -> DataFrame:
     """Add the history features that an incremental run after every load would have stored."""
-    loads = silver.selectExpr("true AS _all_loads", f"{_LOADED} AS _run").distinct()
-    total_rows = silver.count()
-    heavy = find_heavy_keys(loads, ["_all_loads"], total_rows)
-    chained = with_history(loads, Timeline(["_all_loads"], ["_run"]), {"_previous": Past("max", "_run")}, heavy)
-    return _with_features_per_run(silver, silver, chained.selectExpr("coalesce(_previous, _run - 1) AS _cursor", "_run"))
+    runs = load_sequence(silver).selectExpr("coalesce(previous, loaded - 1) AS _cursor", "loaded AS _run")
+    return _with_features_per_run(silver, silver, runs)
 
 
 def _with_features_per_run(pending: DataFrame, in_reach: DataFrame, runs: DataFrame) -> DataFrame:
@@ -73,12 +69,10 @@ def _with_features_per_run(pending: DataFrame, in_reach: DataFrame, runs: DataFr
     Rows meet runs by an equality on the day of the load, so there is no range join.
     """
     first_day, last_day = (clock.floor_div(end, clock.DAY) for end in (f"_cursor - {CONTEXT}", "_run"))
-    runs_by_day = derive(runs, _day=f"explode(sequence({first_day}, {last_day}))")
-    short_list = small_copy(runs_by_day)
+    meet_runs = joiner(derive(runs, _day=f"explode(sequence({first_day}, {last_day}))"), ["_day"])
 
     def with_runs(rows: DataFrame, after: str, until: str) -> DataFrame:
-        dated = derive(rows, _day=clock.periods("ingested_at", clock.DAY))
-        joined = lookup(dated, runs_by_day, ["_day"], "inner") if short_list is None else dated.join(short_list, "_day")
+        joined = meet_runs(derive(rows, _day=clock.periods("ingested_at", clock.DAY)))
         return joined.where(f"{_LOADED} > {after} AND {_LOADED} <= {until}")
 
     own = with_runs(pending, "_cursor", "_run")

@@ -1,4 +1,4 @@
-"""Data-quality reports on raw records."""
+"""Data-quality reports on raw records and on the tables made from them."""
 
 from __future__ import annotations
 
@@ -58,3 +58,15 @@ def reconcile_loads(raw: DataFrame) -> DataFrame:
         kept_amount=total_where("amount_clean", "kept"),
     )
     return rows.groupBy("ingested_at").agg(*figures)
+
+
+def reconcile_layers(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per load, its rows in silver and in gold, which agree after a complete run, and checksums of gold."""
+    in_gold = named(
+        gold_rows="count(*)",
+        distinct_txns="count(DISTINCT transaction_id)",
+        velocity_24h_total="sum(velocity_24h)",
+        device_risk_total="sum(device_risk_score)",
+    )
+    in_silver = silver.groupBy("ingested_at").agg(*named(silver_rows="count(*)"))
+    return in_silver.join(gold.groupBy("ingested_at").agg(*in_gold), "ingested_at", "full").fillna(0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
 from tillwatch.functions.expressions import derive, flag, named, quote, total_where
-from tillwatch.operators.skew import join_on, lookup, small_copy
+from tillwatch.operators.skew import join_on, joiner, lookup
 
 
 class ListRule(NamedTuple):
@@ -86,7 +86,7 @@ def with_rule_verdict(silver: DataFrame, watchlists: Watchlists) -> DataFrame:
 def watchlist_hits(silver: DataFrame, entries: DataFrame) -> DataFrame:
     """Traffic and fraud caught by each watchlist entry, also by those that catch nothing."""
     entry = ["kind", "listed_value"]
-    listed = entries.select(*entry).distinct()
+    listed = entries.select(*entry)
     offers = ", ".join(f"'{kind}', IF({rule.condition}, {rule.column}, NULL)" for kind, rule in LIST_RULES.items())
     candidates = silver.selectExpr(
         f"stack({len(LIST_RULES)}, {offers}) AS (kind, listed_value)",
@@ -95,10 +95,7 @@ def watchlist_hits(silver: DataFrame, entries: DataFrame) -> DataFrame:
         "amount_clean",
         "transaction_timestamp",
     ).where("listed_value IS NOT NULL")
-    if (short_list := small_copy(listed)) is not None:
-        hits = candidates.join(short_list, entry, "left_semi")
-    else:
-        hits = lookup(candidates, listed, entry, "left_semi")
+    hits = joiner(listed, entry, "left_semi")(candidates)
     figures = named(
         hits="count(hit)",
         customers="count(DISTINCT customer_id)",
@@ -106,7 +103,7 @@ def watchlist_hits(silver: DataFrame, entries: DataFrame) -> DataFrame:
         amount_total=total_where("amount_clean"),
         last_hit="max(transaction_timestamp)",
     )
-    every_entry = derive(hits, hit="true").unionByName(entries.select(*entry), allowMissingColumns=True)
+    every_entry = derive(hits, hit="true").unionByName(listed, allowMissingColumns=True)
     return every_entry.groupBy(*entry).agg(*figures)
 
 

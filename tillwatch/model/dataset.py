@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from tillwatch.functions import clock
@@ -35,7 +37,7 @@ BASELINE_FEATURES = (
 )
 FEATURES = (*BASELINE_FEATURES, *HISTORY_FEATURES)
 
-_COMPLETE = "NOT (isnull(is_fraud) OR isnull(amount_clean) OR isnull(balance_clean))"
+_COMPLETE = "is_fraud IN (0, 1) AND NOT (isnull(amount_clean) OR isnull(balance_clean))"
 # One transaction in five, chosen by its id alone: repeats stay together, and reruns agree.
 IS_VALIDATION = "pmod(xxhash64(transaction_id), 5) = 0"
 
@@ -60,17 +62,30 @@ def is_recent_row(cutoff: int | None) -> str:
     return f"transaction_timestamp >= {clock.instant(cutoff)}"
 
 
-def class_weight(total_rows: int, fraud_rows: int) -> str:
-    """The row weight that gives frauds and honest transactions half of the total each."""
-    return f"{real(total_rows / 2)} / IF(is_fraud = 1, {fraud_rows}L, {total_rows - fraud_rows}L)"
+class TrainingRows(NamedTuple):
+    """The complete, labelled rows before a cutoff, fitting and validation side together."""
+
+    rows: DataFrame
+    total_rows: int
+    fraud_rows: int
+    validation_rows: int
+
+    @classmethod
+    def before(cls, rows: DataFrame, cutoff: int | None) -> TrainingRows:
+        rows = rows.where(is_training_row(cutoff))
+        return cls(rows, *rows.selectExpr("count(*)", "count_if(is_fraud = 1)", f"count_if({IS_VALIDATION})").head())
+
+    @property
+    def class_weight(self) -> str:
+        """The row weight that gives frauds and honest transactions half of the total each."""
+        honest_rows = self.total_rows - self.fraud_rows
+        return f"try_divide({real(self.total_rows / 2)}, IF(is_fraud = 1, {self.fraud_rows}L, {honest_rows}L))"
 
 
 def training_table(silver: DataFrame) -> DataFrame:
-    """The complete, labelled rows before the holdout, with their features and class weights."""
-    wanted = is_training_row(holdout_start(silver))
-    total_rows, fraud_rows = silver.where(wanted).selectExpr("count(*)", "count_if(is_fraud = 1)").collect()[0]
-    rows = feature_rows(silver).where(wanted).drop("transaction_timestamp")
-    return derive(rows, class_weight=class_weight(total_rows, fraud_rows))
+    """The training rows before the holdout, with their features and class weights."""
+    training = TrainingRows.before(feature_rows(silver), holdout_start(silver))
+    return derive(training.rows.drop("transaction_timestamp"), class_weight=training.class_weight)
 
 
 def sides(silver: DataFrame) -> DataFrame:

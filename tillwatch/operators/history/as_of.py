@@ -1,0 +1,91 @@
+"""History as it was known: a row sees only the rows of its own and earlier versions.
+
+Versions are whole numbers from 0, such as the numbers of the loads in which the rows arrived.
+Rows of version 0 are background: others see them, but they get no answers themselves.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
+
+from tillwatch.functions.expressions import derive, named
+from tillwatch.operators.history import SumUpTo, Timeline, with_history
+from tillwatch.operators.history.numbering import number_rows
+from tillwatch.operators.kernels.visible import look_back
+from tillwatch.operators.skew import HeavyKeys, find_heavy_keys
+from tillwatch.operators.windows import over, scan_groups
+from tillwatch.schemas import REAL, fields
+from tillwatch.sources.folders import stage
+
+
+def counts_as_of(
+    rows: DataFrame,
+    timeline: Timeline,
+    counts: Mapping[str, SumUpTo],
+    version: str,
+    last_version: int,
+    heavy: HeavyKeys | None,
+) -> DataFrame:
+    """One row per key, clock value and version from 1 on, with the counts that its rows would see.
+
+    Copying each row to all later versions would be quadratic. As in a Fenwick tree, the versions
+    up to any one are instead covered by a few aligned blocks: a tick is counted in the blocks that
+    contain its version, and asks the blocks that cover it.
+    """
+    keys, tick = timeline.keys, [*timeline.keys, timeline.clock, version]
+    widths = [1 << bit for bit in range(last_version.bit_length() + 1)]
+    containing = ", ".join(f"({version} + {width - 1}) DIV {width} * {width}" for width in widths)
+    covering = ", ".join(f"{version} DIV {width} * {width}" for width in widths)
+    ticks = derive(
+        rows.groupBy(*tick).agg(*named(_rows="count(*)")),
+        _block=f"explode(array_distinct(array({containing}, {covering})))",
+    ).where(f"_block <= {last_version}")
+
+    blocks = replace(timeline, keys=[*keys, "_block"], order=[timeline.clock])
+    if heavy is not None:
+        ticks = stage(ticks)
+        heavy = find_heavy_keys(ticks, blocks.keys)
+    weighted = {name: replace(count, weight=f"IF(_block >= {version}, _rows, 0)") for name, count in counts.items()}
+    answers = with_history(ticks, blocks, weighted, heavy).where(f"{version} > 0 AND _block <= {version}")
+    return answers.groupBy(*tick).agg(*named(**{name: f"sum({name})" for name in counts}))
+
+
+def with_recent_as_of(
+    rows: DataFrame,
+    timeline: Timeline,
+    version: str,
+    depth: int,
+    previous: Mapping[str, str],
+    means: Mapping[str, str],
+    heavy: HeavyKeys | None,
+) -> DataFrame:
+    """The rows from version 1 on, with `previous` values and `means` over the last `depth` rows they see."""
+    kernel = partial(look_back, version=version, depth=depth, previous=dict(previous), means=dict(means))
+    added = [StructField(name, rows.schema[column].dataType) for name, column in previous.items()]
+    added += fields(REAL, " ".join(means))
+    ordinary_rows, heavy_rows = heavy.split(rows) if heavy else (rows, None)
+    answered = scan_groups(ordinary_rows, timeline.keys, timeline.order, kernel, added)
+    if heavy is not None:
+        slices = _slices_with_visitors(heavy_rows, timeline, version, depth, heavy)
+        scanned = scan_groups(slices, [*timeline.keys, "_slice"], ["_position"], kernel, added)
+        answered = answered.unionByName(scanned.where("_slice = _home").selectExpr(*answered.columns))
+    return answered.where(f"{version} > 0")
+
+
+def _slices_with_visitors(
+    rows: DataFrame, timeline: Timeline, version: str, depth: int, heavy: HeavyKeys
+) -> DataFrame:
+    """Each slice with the last `depth` rows that every version has before it; no other row can matter."""
+    keys, size = timeline.keys, heavy.task_rows
+    numbered = derive(number_rows(rows, heavy, timeline.order, "_position"), _home=f"_position DIV {size}")
+    from_end = f"row_number() {over([*keys, '_home', version], ['_position DESC'])}"
+    tails = derive(numbered, _from_end=from_end).where(f"_from_end <= {depth}")
+    outdated_in = f"lead(_home, {depth}) {over([*keys, version], ['_position'])}"
+    needed = derive(tails, _until=f"coalesce({outdated_in}, (_key_rows - 1) DIV {size})").where("_until > _home")
+    visitors = derive(needed, _slice="explode(sequence(_home + 1, _until))").drop("_from_end", "_until")
+    return derive(numbered, _slice="_home").unionByName(visitors)

@@ -1,0 +1,46 @@
+"""Graph searches for the parts of a graph that fit one task."""
+
+from __future__ import annotations
+
+from collections import defaultdict, deque
+
+import numpy as np
+import pyarrow as pa
+
+
+def label_edges(table: pa.Table, starts: np.ndarray) -> dict[str, pa.Array]:
+    """Union-find: for each edge, one node that stands for its component."""
+    parents: dict = {}
+
+    def root(node):
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = node = parents[parent]
+        return node
+
+    lefts = table["left"].to_pylist()
+    for left, right in zip(lefts, table["right"].to_pylist()):
+        parents[root(left)] = root(right)
+    return {"component": pa.array(map(root, lefts), table["left"].type)}
+
+
+def search_from_sources(table: pa.Table, starts: np.ndarray) -> dict[str, pa.Array]:
+    """Breadth-first search over memberships. Sources start in order, so the least one wins a tie."""
+    members = table["member"].to_pylist()
+    links_of, members_of = defaultdict(list), defaultdict(list)
+    for member, link in zip(members, table["link"].to_pylist()):
+        links_of[member].append(link)
+        members_of[link].append(member)
+
+    queue = deque(sorted(set(table["member"].filter(table["is_source"]).to_pylist())))
+    hops, nearest = dict.fromkeys(queue, 0), {source: source for source in queue}
+    while queue:
+        member = queue.popleft()
+        for link in links_of[member]:
+            for other in members_of.pop(link, ()):
+                if other not in hops:
+                    hops[other], nearest[other] = hops[member] + 1, nearest[member]
+                    queue.append(other)
+    return {
+        "hops": pa.array(map(hops.get, members), pa.int64()),
+        "source": pa.array(map(nearest.get, members), table["member"].type),
+    }

@@ -98,3 +98,21 @@ def quantiles_of_slices(
         name: earlier.quantile(fraction, size, table[f"_absent_{name}"].to_numpy())
         for name, fraction in quantiles.items()
     }
+
+
+def quantiles_of_sketches(
+    table: pa.Table, starts: np.ndarray, quantiles: Mapping[str, float]
+) -> dict[str, np.ndarray]:
+    """Quantiles over the earlier rows of each group, where a row is `_rows` values sketched by `_points`."""
+    points = table["_points"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+    sizes = table["_rows"].to_numpy()
+    fractions = np.array(list(quantiles.values()))
+    found = np.full((table.num_rows, fractions.size), np.nan)
+    for start, length in zip(*np.unique(starts, return_counts=True)):
+        values = points[start : start + length].ravel()
+        order = np.argsort(values)
+        owners = start + order // points.shape[1]
+        for row in range(start + 1, start + length):
+            weight_so_far = np.cumsum(np.where(owners < row, sizes[owners], 0))
+            found[row] = values[order[np.searchsorted(weight_so_far, fractions * weight_so_far[-1])]]
+    return dict(zip(quantiles, found.T))

@@ -1,0 +1,59 @@
+"""Exact path-dependent Shapley values of tree ensembles (Lundberg, Erion and Lee, 2018), by table lookup.
+
+What a leaf gives to each feature depends only on which features of its path a row satisfies. With
+at most `depth` of them, all answers are tabulated beforehand and a row costs one lookup per leaf.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from numpy.polynomial.legendre import leggauss
+
+
+class Turn(NamedTuple):
+    """One step on the way to a leaf, and the share of the node's training weight that took it."""
+
+    feature: int
+    left_when: float | tuple[float, ...]
+    goes_left: bool
+    share: float
+
+
+class Leaf(NamedTuple):
+    turns: Sequence[Turn]
+    features: Sequence[int]
+    expected: float
+    table: np.ndarray
+
+
+def tabulate_leaf(turns: Sequence[Turn], value: float) -> Leaf:
+    """Shapley values as the integral along the diagonal of the multilinear extension (Owen, 1972)."""
+    features = sorted({turn.feature for turn in turns})
+    unknown = np.array([np.prod([turn.share for turn in turns if turn.feature == one]) for one in features])
+    known = (np.arange(1 << len(features))[:, None] >> np.arange(len(features))) & 1
+    table = np.zeros(known.shape)
+    for node, weight in zip(*leggauss(len(features) // 2 + 1)):
+        blend = unknown + (node + 1) / 2 * (known - unknown)
+        table += weight / 2 * (known - unknown) * blend.prod(axis=1, keepdims=True) / blend
+    return Leaf(turns, features, value * unknown.prod(), value * table.T.copy())
+
+
+def shapley_values(leaves: Sequence[Leaf], points: np.ndarray) -> np.ndarray:
+    """One row per point and one column per feature."""
+    columns = points.T.copy()
+    lefts = {
+        (feature, rule): np.isin(columns[feature], rule) if isinstance(rule, tuple) else columns[feature] <= rule
+        for feature, rule in {turn[:2] for leaf in leaves for turn in leaf.turns}
+    }
+    values = np.zeros(columns.shape)
+    for leaf in leaves:
+        missed = np.zeros(len(points), np.int64)
+        for turn in leaf.turns:
+            missed |= (lefts[turn[:2]] != turn.goes_left) << leaf.features.index(turn.feature)
+        satisfied = leaf.table.shape[1] - 1 - missed
+        for feature, answers in zip(leaf.features, leaf.table):
+            values[feature] += answers[satisfied]
+    return values.T

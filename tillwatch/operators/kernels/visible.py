@@ -1,0 +1,46 @@
+"""Looking back over the rows that already existed in a row's own version."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+
+
+def previous_visible(versions: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """For each step back and each row, the index of that earlier row of no later version; -1 if none."""
+    # least[k][i] is the lowest version among the 2^k rows that end at row i.
+    least = [versions]
+    while (width := 1 << (len(least) - 1)) < versions.size:
+        least.append(np.concatenate((least[-1][:width], np.minimum(least[-1][width:], least[-1][:-width]))))
+
+    found = np.empty((depth, versions.size), np.int64)
+    at = np.arange(versions.size)
+    for step in range(depth):
+        at = at - 1
+        hidden = np.flatnonzero((at >= starts) & (versions.take(at, mode="clip") > versions))
+        for level in reversed(range(len(least))):
+            all_later = least[level].take(at[hidden], mode="clip") > versions[hidden]
+            at[hidden] -= all_later * (1 << level)
+        found[step] = np.where(at >= starts, at, -1)
+    return found
+
+
+def look_back(
+    table: pa.Table,
+    starts: np.ndarray,
+    version: str,
+    depth: int,
+    previous: Mapping[str, str],
+    means: Mapping[str, str],
+) -> dict[str, np.ndarray | pa.Array]:
+    """The value on the last visible row, and the mean of the non-null values on the last `depth` of them."""
+    found = previous_visible(table[version].to_numpy(), starts, depth)
+    last = pa.array(found[0], mask=found[0] < 0)
+    added = {name: table[column].combine_chunks().take(last) for name, column in previous.items()}
+    for name, column in means.items():
+        values = np.where(found >= 0, table[column].to_numpy()[found], np.nan)[::-1]
+        with np.errstate(invalid="ignore"):
+            added[name] = np.nansum(values, axis=0) / np.count_nonzero(~np.isnan(values), axis=0)
+    return added

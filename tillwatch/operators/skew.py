@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.expressions import derive, named, real
+from tillwatch.sources.folders import stage
 
 TASK_ROWS_SETTING = "spark.tillwatch.taskRows"
 DEFAULT_TASK_ROWS = 200_000
@@ -41,14 +42,6 @@ def pinned(bounded: DataFrame) -> DataFrame:
     return bounded.sparkSession.createDataFrame(bounded.toArrow(), bounded.schema)
 
 
-def small_copy(table: DataFrame) -> DataFrame | None:
-    """A broadcast copy of a narrow table, or None if it has more than `MAX_PIECES` rows."""
-    head = table.limit(MAX_PIECES + 1).toArrow()
-    if head.num_rows > MAX_PIECES:
-        return None
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
-
-
 @dataclass(frozen=True)
 class HeavyKeys:
     """The keys of a table that hold more rows than one task should get."""
@@ -114,3 +107,17 @@ def lookup(
 ) -> DataFrame:
     """`salted_join` for rows that are cheap to read twice, once to find their heavy keys."""
     return salted_join(rows, table, keys, find_heavy_keys(rows, keys, total_rows), how)
+
+
+def joiner(table: DataFrame, keys: Sequence[str], how: str = "inner") -> Callable[[DataFrame], DataFrame]:
+    """A function that joins rows to a narrow table which is usually small, but need not be.
+
+    The table is broadcast if it proves to fit one task. Otherwise the join is salted.
+    """
+    limit = task_rows(table.sparkSession)
+    head = table.limit(limit + 1).toArrow()
+    if head.num_rows > limit:
+        staged = stage(table)
+        return lambda rows: lookup(rows, staged, keys, how)
+    small = F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    return lambda rows: join_on(rows, small, keys, how)

@@ -35,8 +35,9 @@ class Commits:
         names = folders_holding(self.spark, self.path, _MARKER)
         return [(int(name.split("-")[0]), name.split("-")[1], f"{self.path}/{name}") for name in names]
 
-    def has(self, label: str) -> bool:
-        return any(label == finished for _, finished, _ in self._finished())
+    def find(self, label: str) -> str | None:
+        """The folder of the finished write with this label, if there is one."""
+        return next((folder for _, finished, folder in self._finished() if finished == label), None)
 
     def live(self) -> list[str]:
         """The folders from the last replacing write onward."""
@@ -95,12 +96,12 @@ class Table:
         return self._write(rows, "append")
 
     def has_batch(self, batch_id: int) -> bool:
-        return self._commits.has(f"batch{batch_id}")
+        return self._commits.find(f"batch{batch_id}") is not None
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a stream's batch, unless an earlier attempt already did."""
-        if not self.has_batch(batch_id):
-            self._write(rows, f"batch{batch_id}")
+    def append_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add the rows of a stream's batch, unless an earlier attempt already did, and return them as stored."""
+        stored = self._commits.find(f"batch{batch_id}")
+        return self._scan(stored) if stored else self._write(rows, f"batch{batch_id}")
 
 
 @dataclass(frozen=True)
