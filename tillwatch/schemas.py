@@ -101,6 +101,8 @@ SIGNALS = StructType(
     + fields(WHOLE, "stat_is_iso_anomaly stat_device_shared_users stat_ip_shared_users stat_is_fraud_ring")
 )
 
+NON_LEARNED_SIGNALS = tuple(name for name in SIGNALS.names if "_iso_" not in name)
+
 PUBLISHED = StructType(
     GOLD.fields
     + fields(REAL, "ai_fraud_score")
