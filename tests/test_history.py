@@ -1,46 +1,67 @@
-"""History measures against a brute-force version, with keys kept whole and cut into slices."""
+"""History measures against brute-force versions, with keys kept whole and cut into slices."""
 
 import math
 import random
 import statistics
 from collections import Counter
+from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import TINY_TASK_ROWS, assert_same_rows, rows_of
+from tests.support import TINY_TASK_ROWS, assert_same_rows, physical_plan, rows_of
+from tillwatch.operators.cuts import Cuts
 from tillwatch.operators.history import (
+    CountUpTo,
     Entropy,
     Past,
+    PastMean,
     PastQuantile,
     PastRank,
     PastSpread,
-    Position,
-    Recent,
-    SumUpTo,
+    PastStddev,
+    Previous,
+    RecentMean,
     Timeline,
     Total,
-    with_history,
+    with_measures,
 )
-from tillwatch.operators.history.numbering import number_rows
-from tillwatch.operators.skew import find_heavy_keys
+from tillwatch.operators.history.estimates import estimate_past_quantiles
+from tillwatch.operators.history.slices import Slices
+from tillwatch.operators.skew import HeavyKeys
 
-SCHEMA = "owner string, clock bigint, id bigint, value double, kind string"
-TIMELINE = Timeline(["owner"], ["clock", "id"], ticks_per_second=1000)
+
+class Event(NamedTuple):
+    owner: str | None
+    clock: int
+    id: int
+    value: float
+    kind: str | None = None
+    version: int = 0
+
+
+SCHEMA = "owner string, clock bigint, id bigint, value double, kind string, version bigint"
+TIMELINE = Timeline(["owner"], ["clock", "id"])
 LAG = 40_000_000
+DEPTH = TINY_TASK_ROWS + 4
 
-MEASURES = {
-    "position": Position(),
+LOOKING_BACK = {
+    "last_kind": Previous("kind"),
+    "recent_mean": RecentMean("value", DEPTH),
+    "until_now": CountUpTo(),
+    "until_then": CountUpTo(LAG),
+}
+MEASURES = LOOKING_BACK | {
+    "position": Past("count", "id"),
     "past_sum": Past("sum", "id"),
-    "past_mean": Past("avg", "value"),
-    "past_std": Past("stddev_samp", "value"),
+    "past_mean": PastMean("value"),
+    "past_std": PastStddev("value"),
     "past_min": Past("min", "value"),
     "past_max": Past("max", "clock"),
-    "last_kind": Recent("last(kind)", 1),
-    "recent_mean": Recent("avg(value)", TINY_TASK_ROWS + 4),
-    "until_now": SumUpTo(),
-    "until_then": SumUpTo(LAG),
-    "size": Total("count(*)"),
+    "size": Total("count", "id"),
+    "greatest_kind": Total("max", "kind"),
     "entropy": Entropy("kind"),
     "q1": PastQuantile("value", 0.25),
     "q3": PastQuantile("value", 0.75),
@@ -49,8 +70,8 @@ MEASURES = {
 }
 
 
-def histories() -> list[tuple]:
-    """Long histories of awkward shapes, a flood of identical rows and some short histories."""
+def histories(copies: int = 3) -> list[Event]:
+    """Long histories of awkward shapes, a crowded tick, identical rows and some short histories."""
     chance = random.Random(7)
     shapes = {
         "noisy": lambda step: round(chance.lognormvariate(3, 1), 2),
@@ -64,69 +85,116 @@ def histories() -> list[tuple]:
     for owner, shape in shapes.items():
         clock = -200_000_000
         for step in range(chance.randrange(150, 260)):
-            clock += chance.choice([0, 1, 999, LAG // 4, LAG])
-            rows.append((owner, clock, len(rows), shape(step), chance.choice(["a", "b", "c", None])))
-    rows += [("noisy", 5, -1, 12.5, "a")] * 70
-    rows += [("exact", step, step, 19.99, None) for step in range(2 * TINY_TASK_ROWS)]
-    rows += [(f"short{size}", step, step, chance.random(), "a") for size in range(5) for step in range(size)]
+            clock += 0 if 60 < step < 120 and owner == "rising" else chance.choice([0, 1, 999, LAG // 4, LAG])
+            kind = chance.choice(["a", "b", "c", None])
+            rows.append(Event(owner, clock, len(rows), shape(step), kind, chance.randrange(6)))
+    rows += [Event("noisy", 5, -1, 12.5, "a", 2)] * copies
+    rows += [Event("constant", step, step, 19.99) for step in range(4 * TINY_TASK_ROWS)]
+    rows += [Event(f"short{size}", step, step, chance.random(), "a") for size in range(5) for step in range(size)]
     chance.shuffle(rows)
     return rows
 
 
-def brute_force(rows: list[tuple]) -> list[tuple]:
+def in_order(rows: list[Event]) -> list[list[Event]]:
+    owners = {row.owner for row in rows}
+    return [sorted((row for row in rows if row.owner == owner), key=lambda row: row[1:3]) for owner in owners]
+
+
+def looking_back(row: Event, past: list[Event], known: list[Event]) -> tuple:
+    return (
+        past[-1].kind if past else None,
+        statistics.fmean(earlier.value for earlier in past[-DEPTH:]) if past else None,
+        sum(other.clock <= row.clock for other in known),
+        sum(other.clock <= row.clock - LAG for other in known),
+    )
+
+
+def brute_force(rows: list[Event]) -> list[tuple]:
     expected = []
-    for owner in {row[0] for row in rows}:
-        own = sorted((row for row in rows if row[0] == owner), key=lambda row: row[1:3])
-        kinds = Counter(row[4] for row in own if row[4])
+    for own in in_order(rows):
+        kinds = Counter(row.kind for row in own if row.kind)
         entropy = -math.fsum(count / kinds.total() * math.log2(count / kinds.total()) for count in kinds.values())
         distances = []
         for position, row in enumerate(own):
-            past = [earlier[3] for earlier in own[:position]]
+            past = [earlier.value for earlier in own[:position]]
             measured = (
                 position,
-                sum(earlier[2] for earlier in own[:position]) if past else None,
+                sum(earlier.id for earlier in own[:position]) if past else None,
                 statistics.fmean(past) if past else None,
                 statistics.stdev(past) if position > 1 else None,
                 min(past, default=None),
-                own[position - 1][1] if past else None,
-                own[position - 1][4] if past else None,
-                statistics.fmean(past[-TINY_TASK_ROWS - 4 :]) if past else None,
-                sum(other[1] <= row[1] for other in own),
-                sum(other[1] <= row[1] - LAG for other in own),
+                own[position - 1].clock if past else None,
                 len(own),
+                max(kinds, default=None),
                 entropy,
                 float(np.quantile(past, 0.25)) if past else None,
                 float(np.quantile(past, 0.75)) if past else None,
                 statistics.median(distances) if distances else None,
-                sum(value <= row[3] for value in past),
+                sum(value <= row.value for value in past),
             )
-            expected.append(row + measured)
+            expected.append(row + looking_back(row, own[:position], own) + measured)
             if past:
-                distances.append(abs(row[3] - statistics.median(past)))
+                distances.append(abs(row.value - statistics.median(past)))
     return expected
 
 
-def test_measures_match_brute_force(spark, task_size):
-    rows = histories()
-    table = spark.createDataFrame(rows, SCHEMA)
-    measured = with_history(table, TIMELINE, MEASURES, find_heavy_keys(table, ["owner"]))
-    assert_same_rows(rows_of(measured.select(*table.columns, *MEASURES)), brute_force(rows))
+@pytest.mark.parametrize("copies", [3, 5 * TINY_TASK_ROWS])
+def test_measures_match_brute_force(spark, task_size, copies):
+    rows = histories(copies)
+    measured = with_measures(spark.createDataFrame(rows, SCHEMA), TIMELINE, MEASURES)
+    assert_same_rows(rows_of(measured.select(*Event._fields, *MEASURES)), brute_force(rows))
+
+
+@pytest.mark.parametrize("copies", [3, 5 * TINY_TASK_ROWS])
+def test_rows_see_no_later_version(spark, task_size, copies):
+    rows, expected = histories(copies), []
+    for own in in_order(rows):
+        for position, row in enumerate(own):
+            past, known = ([one for one in part if one.version <= row.version] for part in (own[:position], own))
+            expected.append(row + looking_back(row, past, known))
+    measured = with_measures(spark.createDataFrame(rows, SCHEMA), replace(TIMELINE, version="version"), LOOKING_BACK)
+    assert_same_rows(rows_of(measured.select(*Event._fields, *LOOKING_BACK)), expected)
+
+
+def test_equal_values_have_no_deviation_at_all(spark, task_size):
+    table = spark.createDataFrame(histories(), SCHEMA).where("owner = 'constant'")
+    measured = with_measures(table, TIMELINE, {"deviation": PastStddev("value")})
+    assert {row.deviation for row in measured.collect()} == {None, 0.0}
 
 
 def test_no_rows_give_no_rows(spark):
-    assert with_history(spark.createDataFrame([], SCHEMA), TIMELINE, MEASURES, None).count() == 0
+    assert with_measures(spark.createDataFrame([], SCHEMA), TIMELINE, MEASURES).count() == 0
 
 
 def test_ordinary_keys_need_one_shuffle(spark):
-    measured = with_history(spark.createDataFrame(histories(), SCHEMA), TIMELINE, MEASURES, None)
-    plan = measured._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(with_measures(spark.createDataFrame(histories(), SCHEMA), TIMELINE, MEASURES))
     assert plan.count("Exchange") == 1
     assert plan.count("Sort [") == 2
 
 
+def test_a_slice_and_its_digest_stay_small_after_a_burst(spark):
+    slice_rows = 500
+    clock = F.when(F.col("id") < 19_000, F.col("id")).otherwise(F.col("id") * LAG)
+    table = spark.range(20_000).withColumns({"owner": F.lit("one"), "clock": clock, "value": F.sin("id")})
+    measures = {"count": CountUpTo(LAG), "median": PastQuantile("value", 0.5), "previous": Previous("value")}
+    cuts = Cuts.find(table, TIMELINE.keys, TIMELINE.order, slice_rows, [LAG])
+    sizes = Slices(table, TIMELINE, measures, cuts, slice_rows).gather(table).groupBy("_slice").count()
+    assert sizes.agg(F.max("count")).first()[0] < 8 * slice_rows
+
+
 @pytest.mark.usefixtures("split_heavy_keys")
-def test_identical_rows_get_different_numbers(spark):
-    copies = spark.range(0, 200, numPartitions=10).selectExpr("'one' AS owner", "0 AS clock")
-    numbered = number_rows(copies, find_heavy_keys(copies, ["owner"]), ["clock"], "position")
-    assert sorted(row.position for row in numbered.collect()) == list(range(200))
-    assert len(numbered.inputFiles()) >= 5
+def test_estimated_quantiles_keep_their_rank_error(spark):
+    rows = histories(copies=1) + [Event("long", step, step, step % 977 + step / 10) for step in range(6_000)]
+    table, fractions = spark.createDataFrame(rows, SCHEMA), {"low": 0.25, "high": 0.75}
+    estimated = estimate_past_quantiles(table, TIMELINE, "value", fractions, HeavyKeys.find(table, ["owner"]))
+    found = {(row.owner, row.id): row for row in estimated.collect()}
+    assert len(found) == len(rows)
+    for own in in_order(rows):
+        values = np.array([row.value for row in own])
+        for size, row in enumerate(own):
+            estimate = found[row.owner, row.id]
+            assert estimate.past_rows == size
+            assert (estimate.low is None) == (size == 0)
+            for name, fraction in fractions.items() if size else ():
+                assert (values[:size] < estimate[name]).sum() <= (fraction + 0.01) * size + 1
+                assert (values[:size] <= estimate[name]).sum() >= (fraction - 0.01) * size - 1

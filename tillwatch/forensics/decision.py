@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
-from tillwatch.functions.expressions import derive, quote, real
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 class Signal(NamedTuple):
@@ -36,50 +35,61 @@ SIGNALS = (
 MODEL_POINTS = 55
 NO_REASON = "No strong signals"
 
-# Each band reaches up to and including its risk score; above the last one lies CRITICAL.
-BAND_LIMITS = {"LOW": 30, "MEDIUM": 55, "HIGH": 75}
+# Each band reaches up to and including its risk score.
+BAND_LIMITS = {"LOW": 30, "MEDIUM": 55, "HIGH": 75, "CRITICAL": 100}
 
 BLOCKING_PROBABILITY = 0.75
 BLOCKING_RISK = 75
 CHALLENGING_RISK = 45
 CHALLENGING_SIGNAL_COUNT = 2
+CHALLENGING_FLAGS = ("stat_is_velocity_anomaly", "stat_is_fraud_ring")
 
 # The decisions as the dashboard shows them.
 BLOCKED = "🔴 DEFCON 1: CRITICAL BLOCK"
 CHALLENGED = "🟡 DEFCON 2: REQUIRE OTP"
 CLEARED = "🟢 DEFCON 4: CLEAR"
 
-MODEL_BLOCKS = f"ai_fraud_score >= {real(BLOCKING_PROBABILITY)}"
+DECISION_COLUMNS = ("stat_signal_count", "composite_risk_score", "risk_band", "risk_reason", "final_ciso_decision")
 
 
-def _with_optional_forest(signals: DataFrame) -> DataFrame:
-    """The isolation forest is optional; without it, its flag never fires."""
-    return signals if "stat_is_iso_anomaly" in signals.columns else derive(signals, stat_is_iso_anomaly="0L")
+def model_blocks() -> Column:
+    """Whether the classifier alone is sure enough to block."""
+    return F.col("ai_fraud_score") >= BLOCKING_PROBABILITY
 
 
 def with_decision(signals: DataFrame) -> DataFrame:
     """Add the signal count, the risk score from 0 to 100, its band and the final decision."""
-    points = " + ".join(f"{signal.points} * {signal.column}" for signal in SIGNALS if signal.points)
-    risk = f"least(greatest({MODEL_POINTS} * ai_fraud_score + {points}, 0D), 100D)"
-    bands = " ".join(f"WHEN composite_risk_score <= {limit} THEN '{band}'" for band, limit in BAND_LIMITS.items())
-    return derive(
-        _with_optional_forest(signals),
-        stat_signal_count=" + ".join(signal.column for signal in SIGNALS if signal.counted),
-        composite_risk_score=f"rint({risk} * 100) / 100",
-        risk_band=f"CASE {bands} ELSE 'CRITICAL' END",
-        final_ciso_decision=f"""CASE
-            WHEN {MODEL_BLOCKS} OR composite_risk_score >= {BLOCKING_RISK} THEN '{BLOCKED}'
-            WHEN has_top_score
-                OR composite_risk_score >= {CHALLENGING_RISK}
-                OR 1 IN (stat_is_velocity_anomaly, stat_is_fraud_ring)
-                OR stat_signal_count >= {CHALLENGING_SIGNAL_COUNT} THEN '{CHALLENGED}'
-            ELSE '{CLEARED}' END""",
+    present = _present(signals)
+    points = [signal.points * F.col(signal.column) for signal in present if signal.points]
+    unrounded = F.least(F.greatest(sum(points, MODEL_POINTS * F.col("ai_fraud_score")), F.lit(0.0)), F.lit(100.0))
+    scored = signals.withColumns(
+        {
+            "stat_signal_count": sum(F.col(signal.column) for signal in present if signal.counted),
+            "composite_risk_score": F.rint(unrounded * 100) / 100,
+        }
+    )
+
+    risk = F.col("composite_risk_score")
+    band = F.coalesce(*(F.when(risk <= limit, name) for name, limit in BAND_LIMITS.items()))
+    blocked = model_blocks() | (risk >= BLOCKING_RISK)
+    challenged = (
+        F.col("has_top_score")
+        | (risk >= CHALLENGING_RISK)
+        | (F.greatest(*CHALLENGING_FLAGS) == 1)
+        | (F.col("stat_signal_count") >= CHALLENGING_SIGNAL_COUNT)
     )
+    decision = F.when(blocked, BLOCKED).when(challenged, CHALLENGED).otherwise(CLEARED)
+    return scored.withColumns({"risk_band": band, "final_ciso_decision": decision})
 
 
 def with_reason(signals: DataFrame) -> DataFrame:
     """Add `risk_reason`, the list of everything that speaks against a transaction."""
-    reasons = [f"IF({MODEL_BLOCKS}, 'AI high score (' || format_number(ai_fraud_score, 2) || ')', NULL)"]
-    reasons += [f"IF({signal.column} = 1, {quote(signal.reason)}, NULL)" for signal in SIGNALS]
-    listed = f"concat_ws(' | ', {', '.join(reasons)})"
-    return derive(_with_optional_forest(signals), risk_reason=f"coalesce(nullif({listed}, ''), '{NO_REASON}')")
+    high_score = F.format_string("AI high score (%s)", F.format_number("ai_fraud_score", 2))
+    fired = (F.when(F.col(signal.column) == 1, signal.reason) for signal in _present(signals))
+    listed = F.concat_ws(" | ", F.when(model_blocks(), high_score), *fired)
+    return signals.withColumn("risk_reason", F.coalesce(F.nullif(listed, F.lit("")), F.lit(NO_REASON)))
+
+
+def _present(signals: DataFrame) -> list[Signal]:
+    """The isolation forest is optional; without it, its flag never fires."""
+    return [signal for signal in SIGNALS if signal.column != "stat_is_iso_anomaly" or signal.column in signals.columns]

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.forensics.decision import with_decision, with_reason
 from tillwatch.forensics.signals import ScoredWindow
-from tillwatch.functions.expressions import derive
 from tillwatch.functions.privacy import hash_ip
 from tillwatch.model.classifier import FraudModel
-from tillwatch.model.dataset import holdout_start, is_recent_row
 from tillwatch.sources.folders import stage
 from tillwatch.sources.tables import Table
 
@@ -20,16 +19,15 @@ def decide_in_full(scored: DataFrame, *keep: str) -> DataFrame:
     return with_reason(with_decision(ScoredWindow(scored).all_signals(keep, isolation_forest=True)))
 
 
-def publish(gold: DataFrame, model: FraudModel, published: Table) -> DataFrame:
-    """Replace the published table with the last window of gold, and return it as stored.
+def publish(recent: DataFrame, model: FraudModel, published: Table) -> DataFrame:
+    """Replace the published table with a window of gold rows, and return it as stored.
 
     The wide rows are scored once and set aside with a row number. Only a few of their columns pass
     through the statistics, and the results are joined back on that number, which can't be skewed.
     """
-    recent = gold.where(is_recent_row(holdout_start(gold)))
-    scored = stage(derive(model.score(recent), _row="monotonically_increasing_id()"))
+    scored = stage(model.score(recent).withColumn("_row", F.monotonically_increasing_id()))
     decided = decide_in_full(scored, "_row")
     results = [name for name in schemas.PUBLISHED.names if name in decided.columns and name not in scored.columns]
     rows = scored.fillna(0, ["amount_clean", "balance_clean", "account_age_minutes"])
-    joined = rows.join(decided.selectExpr("_row", *results), "_row")
-    return published.replace(derive(joined, secure_ip_hash=hash_ip("ip_address")))
+    joined = rows.join(decided.select("_row", *results), "_row")
+    return published.replace(joined.withColumn("secure_ip_hash", hash_ip("ip_address")))

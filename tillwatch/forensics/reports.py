@@ -1,206 +1,116 @@
-"""Reports on scores, signals and decisions. Amounts are added without currency conversion."""
+"""Reports on decided transactions. Amounts are added without currency conversion."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import Column, DataFrame
-
-from tillwatch import schemas
-from tillwatch.forensics import statistics as stats
-from tillwatch.forensics.decision import BLOCKED, CHALLENGED, CLEARED, MODEL_BLOCKS
-from tillwatch.forensics.signals import CUTOFF_PERCENTS, RARE_BELOW, ScoredWindow
+from tillwatch.forensics.decision import BLOCKED, CHALLENGED, CLEARED
 from tillwatch.functions import clock
-from tillwatch.functions.expressions import aliased, derive, flag, named, real, total_where
-from tillwatch.operators.quantiles import exact_quantiles
-
-SWEEP_PERCENTS = (85, 90, 93, 95, 97)
-FLAG_COLUMNS = tuple(name for name in schemas.SIGNALS.names if name.startswith("stat_is_"))
-
-# A sketch of this accuracy is off by at most one rank in so many rows.
-_SKETCH_ACCURACY = 10_000
-_MAX_SKETCHES = 4_096
 
-_FRAUD, _HONEST = "is_fraud = 1", "is_fraud = 0"
-_BLOCKED, _CHALLENGED, _CLEARED = (f"final_ciso_decision = '{label}'" for label in (BLOCKED, CHALLENGED, CLEARED))
-
-# Every figure is defined once, so that a name means the same in all reports.
+# Every figure is defined once, over the columns of `_outcomes`, so that a name means the same in all reports.
 FIGURES = {
     "txn_rows": "count(*)",
     "customers": "count(DISTINCT group_key)",
-    "fraud_rows": f"count_if({_FRAUD})",
-    "honest_rows": f"count_if({_HONEST})",
-    "blocked_rows": f"count_if({_BLOCKED})",
-    "challenged_rows": f"count_if({_CHALLENGED})",
-    "cleared_rows": f"count_if({_CLEARED})",
-    "frauds_blocked": f"count_if({_FRAUD} AND {_BLOCKED})",
-    "frauds_challenged": f"count_if({_FRAUD} AND {_CHALLENGED})",
-    "frauds_missed": f"count_if({_FRAUD} AND {_CLEARED})",
-    "honest_blocked": f"count_if({_HONEST} AND {_BLOCKED})",
-    "honest_challenged": f"count_if({_HONEST} AND {_CHALLENGED})",
-    "fraud_rate": f"count_if({_FRAUD}) / count(*)",
-    "stop_rate": f"count_if(NOT {_CLEARED}) / count(*)",
-    "block_rate": f"try_divide(count_if({_FRAUD} AND {_BLOCKED}), count_if({_FRAUD}))",
-    "fraud_recall": f"try_divide(count_if({_FRAUD} AND NOT {_CLEARED}), count_if({_FRAUD}))",
-    "amount_total": total_where("amount_clean"),
-    "fraud_amount": total_where("amount_clean", _FRAUD),
-    "blocked_amount": total_where("amount_clean", _BLOCKED),
-    "cleared_amount": total_where("amount_clean", _CLEARED),
-    "missed_amount": total_where("amount_clean", f"{_FRAUD} AND {_CLEARED}"),
+    "fraud_rows": "count_if(fraud)",
+    "honest_rows": "count_if(honest)",
+    "blocked_rows": "count_if(blocked)",
+    "challenged_rows": "count_if(challenged)",
+    "cleared_rows": "count_if(cleared)",
+    "frauds_blocked": "count_if(fraud AND blocked)",
+    "frauds_challenged": "count_if(fraud AND challenged)",
+    "frauds_missed": "count_if(fraud AND cleared)",
+    "honest_blocked": "count_if(honest AND blocked)",
+    "honest_challenged": "count_if(honest AND challenged)",
+    "fraud_rate": "count_if(fraud) / count(*)",
+    "stop_rate": "count_if(NOT cleared) / count(*)",
+    "block_rate": "try_divide(count_if(fraud AND blocked), count_if(fraud))",
+    "fraud_recall": "try_divide(count_if(fraud AND NOT cleared), count_if(fraud))",
+    "amount_total": "zeroifnull(sum(amount_clean))",
+    "fraud_amount": "zeroifnull(sum(amount_clean) FILTER (WHERE fraud))",
+    "blocked_amount": "zeroifnull(sum(amount_clean) FILTER (WHERE blocked))",
+    "cleared_amount": "zeroifnull(sum(amount_clean) FILTER (WHERE cleared))",
+    "missed_amount": "zeroifnull(sum(amount_clean) FILTER (WHERE fraud AND cleared))",
     "mean_score": "avg(composite_risk_score)",
     "max_score": "max(composite_risk_score)",
     "top_transaction_id": "min(struct(-composite_risk_score AS risk, transaction_id)).transaction_id",
 }
 
 
-def figures(names: str) -> list[Column]:
-    """The aggregates with these names, separated by white space."""
-    return named(**{name: FIGURES[name] for name in names.split()})
-
-
 def decisions_by_label(decided: DataFrame) -> DataFrame:
-    return decided.where("is_fraud IS NOT NULL").groupBy("final_ciso_decision", "is_fraud").agg(*figures("txn_rows"))
+    return decided.dropna(subset="is_fraud").groupBy("final_ciso_decision", "is_fraud").agg(*_figures("txn_rows"))
 
 
 def risk_bands(decided: DataFrame) -> DataFrame:
-    bands = decided.groupBy("risk_band").agg(*figures("txn_rows fraud_rows amount_total fraud_amount mean_score"))
-    return derive(bands, size_rank="bigint(row_number() OVER (ORDER BY txn_rows DESC, risk_band))")
+    figures = _figures("txn_rows", "fraud_rows", "amount_total", "fraud_amount", "mean_score")
+    bands = _outcomes(decided).groupBy("risk_band").agg(*figures)
+    return bands.withColumn("size_rank", _rank_by(F.desc("txn_rows"), "risk_band"))
 
 
 def signal_counts(decided: DataFrame) -> DataFrame:
-    return decided.groupBy("stat_signal_count").agg(*figures("txn_rows fraud_rows"))
+    return _outcomes(decided).groupBy("stat_signal_count").agg(*_figures("txn_rows", "fraud_rows"))
 
 
 def management_summary(decided: DataFrame) -> DataFrame:
-    wanted = figures(
-        """txn_rows fraud_rows frauds_blocked frauds_challenged frauds_missed honest_blocked honest_challenged
-        cleared_rows block_rate fraud_recall amount_total missed_amount"""
-    )
-    return decided.agg(*wanted).withColumnRenamed("fraud_recall", "overall_recall")
+    frauds = _figures("txn_rows", "fraud_rows", "frauds_blocked", "frauds_challenged", "frauds_missed")
+    others = _figures("honest_blocked", "honest_challenged", "cleared_rows")
+    results = _figures("block_rate", "fraud_recall", "amount_total", "missed_amount")
+    return _outcomes(decided).agg(*frauds, *others, *results).withColumnRenamed("fraud_recall", "overall_recall")
 
 
 def attack_types(decided: DataFrame) -> DataFrame:
-    wanted = figures("txn_rows customers blocked_rows challenged_rows cleared_rows stop_rate amount_total cleared_amount")
-    return decided.groupBy("attack_type").agg(*wanted)
+    counts = _figures("txn_rows", "customers", "blocked_rows", "challenged_rows", "cleared_rows")
+    results = _figures("stop_rate", "amount_total", "cleared_amount")
+    return _outcomes(decided).groupBy("attack_type").agg(*counts, *results)
 
 
 def countries_and_categories(decided: DataFrame) -> DataFrame:
     """Three breakdowns from one aggregation: by country, by merchant category and by both."""
     country, category = "merchant_country", "merchant_category_code"
-    breakdown = f"CASE 1 WHEN grouping({category}) THEN 'country' WHEN grouping({country}) THEN 'category' ELSE 'both' END"
-    report = decided.groupingSets([[country], [category], [country, category]], country, category).agg(
-        *named(breakdown=breakdown), *figures("txn_rows fraud_rows blocked_rows fraud_rate amount_total fraud_amount")
+    breakdown = (
+        F.when(F.grouping(category) == 1, "country").when(F.grouping(country) == 1, "category").otherwise("both")
     )
-    return report.selectExpr("breakdown", "* EXCEPT (breakdown)")
+    names = ("txn_rows", "fraud_rows", "blocked_rows", "fraud_rate", "amount_total", "fraud_amount")
+    groups = _outcomes(decided).groupingSets([[country], [category], [country, category]], country, category)
+    return groups.agg(breakdown.alias("breakdown"), *_figures(*names)).select("breakdown", country, category, *names)
 
 
 def daily_trend(decided: DataFrame) -> DataFrame:
-    wanted = figures("txn_rows blocked_rows challenged_rows fraud_rows block_rate fraud_recall amount_total missed_amount")
-    return decided.groupBy(*named(txn_date=clock.utc_date("transaction_timestamp"))).agg(*wanted)
+    counts = _figures("txn_rows", "blocked_rows", "challenged_rows", "fraud_rows")
+    results = _figures("block_rate", "fraud_recall", "amount_total", "missed_amount")
+    return _outcomes(decided).groupBy(clock.utc_date("transaction_timestamp").alias("txn_date")).agg(*counts, *results)
 
 
 def verdicts_against_decisions(decided: DataFrame) -> DataFrame:
-    outcomes = decided.groupBy("sql_baseline_flag", "final_ciso_decision")
-    return outcomes.agg(*figures("txn_rows fraud_rows honest_rows fraud_amount"))
+    pairs = _outcomes(decided).groupBy("sql_baseline_flag", "final_ciso_decision")
+    return pairs.agg(*_figures("txn_rows", "fraud_rows", "honest_rows", "fraud_amount"))
 
 
 def riskiest_customers(decided: DataFrame, count: int = 100) -> DataFrame:
     """The top of the ranking. Each task keeps its own top, so the customers are never sorted whole."""
-    wanted = figures("max_score txn_rows blocked_rows challenged_rows blocked_amount top_transaction_id")
-    customers = decided.groupBy(*named(customer_id="group_key")).agg(*wanted)
-    top = customers.orderBy(["max_score", "blocked_rows", "customer_id"], ascending=[False, False, True]).limit(count)
-    rank = "bigint(row_number() OVER (ORDER BY max_score DESC, blocked_rows DESC, customer_id))"
-    return top.selectExpr(f"{rank} AS risk_rank", "*")
-
-
-def signal_precision(signals: DataFrame) -> DataFrame:
-    """Per flag: how often it fires, the fraud it catches, and how much of that the model wouldn't block."""
-    lines = ", ".join(
-        f"""struct(
-            '{name}' AS signal_name,
-            count_if({name} = 1) AS fired_rows,
-            count_if({name} = 1 AND {_FRAUD}) AS frauds_caught,
-            count_if({name} = 1 AND {_FRAUD} AND NOT {MODEL_BLOCKS}) AS frauds_below_model)"""
-        for name in FLAG_COLUMNS
-        if name in signals.columns
-    )
-    return derive(
-        _unfolded(signals, lines),
-        fraud_precision="try_divide(frauds_caught, fired_rows)",
-        fraud_recall="try_divide(frauds_caught, all_frauds)",
-    ).drop("all_frauds")
-
-
-def threshold_sweep(scored: DataFrame, percents: Sequence[int] = SWEEP_PERCENTS) -> DataFrame:
-    """Alert volume, recall and precision if everything from a percentile of the score were flagged."""
-    thresholds = {
-        percent: _real_or_null(value)
-        for (_, percent), value in exact_quantiles(scored, {"ai_fraud_score": percents}).items()
-    }
-    lines = ", ".join(
-        f"""struct(
-            {percent}L AS quantile_pct,
-            {threshold} AS threshold,
-            count_if(ai_fraud_score >= {threshold}) AS flagged_rows,
-            count_if(ai_fraud_score >= {threshold} AND {_FRAUD}) AS frauds_caught)"""
-        for percent, threshold in thresholds.items()
-    )
-    return derive(
-        _unfolded(scored, lines),
-        fraud_recall="try_divide(frauds_caught, all_frauds)",
-        fraud_precision="try_divide(frauds_caught, flagged_rows)",
-    ).drop("all_frauds")
-
-
-def score_distribution(scored: DataFrame) -> DataFrame:
-    quartiles = exact_quantiles(scored, {"ai_fraud_score": (25, 50, 75)})
-    return scored.selectExpr(
-        *aliased(
-            txn_rows="count(*)",
-            score_mean="avg(ai_fraud_score)",
-            score_std="stddev_samp(ai_fraud_score)",
-            score_min="min(ai_fraud_score)",
-            **{f"score_p{percent}": _real_or_null(value) for (_, percent), value in quartiles.items()},
-            score_max="max(ai_fraud_score)",
-        )
-    )
-
-
-def estimated_cutoffs(window: ScoredWindow) -> DataFrame:
-    """All percentiles behind the decisions and the sweep, from sketches filled in a single pass."""
-    percents = {column: [percent] for column, percent in CUTOFF_PERCENTS.items()}
-    percents["ai_fraud_score"] += SWEEP_PERCENTS
-    lines = []
-    for column, wanted in percents.items():
-        fractions = ", ".join(real(percent / 100) for percent in wanted)
-        sketch = f"percentile_approx({column}, array({fractions}), {_SKETCH_ACCURACY})"
-        lines += [
-            f"struct('{column}' AS metric, {percent}L AS quantile_pct, count(*) AS txn_rows, {sketch}[{at}] AS threshold)"
-            for at, percent in enumerate(wanted)
-        ]
-    rows = window.statistics(stats.CATEGORY_ENTROPY, keep=["ai_fraud_score", "stat_mahalanobis_score"])
-    return rows.coalesce(_MAX_SKETCHES).selectExpr(f"array({', '.join(lines)}) AS lines").selectExpr("inline(lines)")
-
-
-def category_transitions(window: ScoredWindow) -> DataFrame:
-    """The Markov chain of customers' moves between merchant categories."""
-    moves = (
-        window.statistics(stats.CATEGORY_MOVE, keep=["is_fraud"])
-        .where("to_category IS NOT NULL")
-        .groupBy("from_category", "to_category")
-        .agg(*named(moves="count(*)", fraud_moves=f"count_if({_FRAUD})"))
+    names = ("max_score", "txn_rows", "blocked_rows", "challenged_rows", "blocked_amount", "top_transaction_id")
+    customers = _outcomes(decided).groupBy(F.col("group_key").alias("customer_id")).agg(*_figures(*names))
+    order = (F.desc("max_score"), F.desc("blocked_rows"), "customer_id")
+    return customers.orderBy(*order).limit(count).select(_rank_by(*order).alias("risk_rank"), "*")
+
+
+def _outcomes(decided: DataFrame) -> DataFrame:
+    label, decision = F.col("is_fraud"), F.col("final_ciso_decision")
+    return decided.withColumns(
+        {
+            "fraud": label == 1,
+            "honest": label == 0,
+            "blocked": decision == BLOCKED,
+            "challenged": decision == CHALLENGED,
+            "cleared": decision == CLEARED,
+        }
     )
-    leaving = moves.groupBy("from_category").agg(*named(all_moves="sum(moves)"))
-    return derive(
-        moves.join(leaving, "from_category"), probability="moves / all_moves", is_rare=flag(f"moves < {RARE_BELOW}")
-    ).drop("all_moves")
 
 
-def _unfolded(rows: DataFrame, lines: str) -> DataFrame:
-    """Aggregate all lines of a report side by side in one pass, then give each its own row."""
-    totals = rows.selectExpr(f"array({lines}) AS lines", f"count_if({_FRAUD}) AS all_frauds")
-    return totals.selectExpr("inline(lines)", "all_frauds")
+def _figures(*names: str) -> list[Column]:
+    return [F.expr(FIGURES[name]).alias(name) for name in names]
 
 
-def _real_or_null(number: float | None) -> str:
-    return "double(NULL)" if number is None else real(number)
+def _rank_by(*order: Column | str) -> Column:
+    """Numbers the few lines of a finished report."""
+    return F.row_number().over(Window.orderBy(*order)).cast("long")

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.forensics.signals import RING_SIZE
-from tillwatch.functions import clock
-from tillwatch.functions.expressions import aliased, derive, flag, named
+from tillwatch.functions.columns import flag, named
 from tillwatch.medallion.rules import Watchlists
 from tillwatch.operators.graph import SharedLinks
-from tillwatch.operators.history import SumUpTo, Timeline, Total, with_history
-from tillwatch.operators.skew import find_heavy_keys
+from tillwatch.operators.history import Past, Timeline, with_measures
+from tillwatch.operators.skew import Lookup, task_rows
 from tillwatch.sources.folders import stage
 
 ENTITY_COLUMNS = {"device": "device_id", "ip": "ip_address"}
@@ -21,76 +21,77 @@ _SKETCH_BITS = 14
 
 def entity_uses(silver: DataFrame, *keep: str) -> DataFrame:
     """One row for each known device and IP address of a transaction. Works alike on tables and streams."""
-    pairs = ", ".join(f"'{kind}', {column}" for kind, column in ENTITY_COLUMNS.items())
-    entities = f"stack({len(ENTITY_COLUMNS)}, {pairs}) AS (entity_kind, entity)"
-    return silver.selectExpr(entities, "customer_id", *keep).where("entity IS NOT NULL")
+    entities = [F.struct(*named(entity_kind=F.lit(kind), entity=F.col(name))) for kind, name in ENTITY_COLUMNS.items()]
+    return silver.select(F.inline(F.array(*entities)), "customer_id", *keep).where(F.isnotnull("entity"))
 
 
 def estimate_entity_users(silver: DataFrame) -> DataFrame:
     """Rows and estimated customers per device and IP address, from one shuffle of mergeable sketches."""
-    sketch = f"theta_sketch_agg(xxhash64(customer_id), {_SKETCH_BITS})"
-    figures = named(txn_rows="count(*)", approx_customers=f"theta_sketch_estimate({sketch})")
+    sketch = F.theta_sketch_agg(F.xxhash64("customer_id"), _SKETCH_BITS)
+    figures = named(txn_rows=F.count("*"), approx_customers=F.theta_sketch_estimate(sketch))
     entities = entity_uses(silver).groupBy("entity_kind", "entity").agg(*figures)
-    return derive(entities, is_ring=flag(f"approx_customers >= {RING_SIZE}"))
+    return entities.withColumn("is_ring", flag(F.col("approx_customers") >= RING_SIZE))
 
 
 def users_so_far(silver: DataFrame) -> DataFrame:
     """How many customers had used each transaction's device and IP address by its time.
 
-    A customer's first use is one event, so a running sum of events is a running distinct count.
+    A customer's first use is one event, so a running count of events is a running distinct count.
+    An event has no transaction id, and so sorts before the transactions of its instant.
     """
-    source = derive(silver, _micros="unix_micros(transaction_timestamp)")
-    most_rows = 2 * source.count()
-    rows = source.selectExpr("transaction_id", *ENTITY_COLUMNS.values(), "_micros", "coalesce(_micros, 0L) AS _clock")
-    shown = {}
+    timed = silver.withColumn("_micros", F.unix_micros("transaction_timestamp"))
+    most_rows = 2 * timed.count()
+    source = timed.select("transaction_id", *ENTITY_COLUMNS.values(), "_micros", F.zeroifnull("_micros").alias("_at"))
+    rows = source
     for kind, column in ENTITY_COLUMNS.items():
-        first_uses = (
-            source.dropna(subset=[column, "_micros"])
-            .groupBy(column, "customer_id")
-            .agg(*named(_clock="min(_micros)"))
-            .selectExpr(column, "_clock", "1L AS _new_users")
-        )
-        mixed = derive(rows, _new_users="0L").unionByName(first_uses, allowMissingColumns=True)
-        timeline = Timeline([column], ["_clock"], clock.SECOND)
-        heavy = find_heavy_keys(source, [column], most_rows)
-        counted = with_history(mixed, timeline, {f"_{kind}_users": SumUpTo(weight="_new_users")}, heavy)
-        rows = counted.where("_new_users = 0").drop("_new_users")
-        shown[f"{kind}_users_so_far"] = f"IF(isnull({column}) OR isnull(_micros), NULL, _{kind}_users)"
-    is_ring = flag(f"greatest({', '.join(shown)}) >= {RING_SIZE}")
-    return rows.selectExpr("transaction_id", *aliased(**shown, is_ring_so_far=is_ring))
+        is_known, name = F.isnotnull(column) & F.isnotnull("_micros"), f"{kind}_users_so_far"
+        first_uses = timed.where(is_known).groupBy(column, "customer_id").agg(F.min("_micros").alias("_at"))
+        events = first_uses.select(column, "_at", F.lit(True).alias("_first_use"))
+        if most_rows > task_rows(silver.sparkSession):
+            events = stage(events)
+        mixed, mixed_source = (part.unionByName(events, allowMissingColumns=True) for part in (rows, source))
+        timeline = Timeline([column], ["_at", "transaction_id"])
+        counted = with_measures(mixed, timeline, {name: Past("count", "_first_use")}, mixed_source, most_rows)
+        rows = counted.where(F.isnull("_first_use")).drop("_first_use").withColumn(name, F.when(is_known, F.col(name)))
 
-
-def _shared_devices(silver: DataFrame) -> SharedLinks:
-    uses = silver.where("device_id IS NOT NULL").selectExpr("customer_id AS member", "device_id AS link")
-    return SharedLinks(uses.distinct(), silver.count())
+    counts = [f"{kind}_users_so_far" for kind in ENTITY_COLUMNS]
+    return rows.select("transaction_id", *counts, flag(F.greatest(*counts) >= RING_SIZE).alias("is_ring_so_far"))
 
 
 def ring_components(silver: DataFrame) -> DataFrame:
     """Each customer's ring: everyone reached through chains of shared devices, with the ring's figures."""
     devices = _shared_devices(silver)
-    links = stage(devices.with_components())
-    # A customer's row and the rows of their shared devices meet in one aggregation.
-    members = (
-        silver.selectExpr("customer_id AS member", "is_fraud")
+    links = devices.with_components.withColumnRenamed("member", "customer_id")
+    # A customer's transactions and the rows of their shared devices meet in one aggregation.
+    customers = stage(
+        silver.select("customer_id", "is_fraud")
         .unionByName(links, allowMissingColumns=True)
-        .groupBy("member")
-        .agg(*named(component="max(component)", defrauds="count_if(is_fraud = 1) > 0"))
-        .selectExpr("member", "coalesce(component, member) AS component", "defrauds")
+        .groupBy("customer_id")
+        .agg(*named(component=F.max("component"), defrauds=F.max(flag(F.col("is_fraud") == 1))))
+    )
+    parts = customers.dropna().unionByName(links.select("component", "link").distinct(), allowMissingColumns=True)
+    together = named(
+        ring_id=F.min("customer_id"),
+        ring_size=F.count("customer_id"),
+        ring_devices=F.count("link"),
+        ring_fraud_customers=F.sum("defrauds"),
     )
-    parts = members.unionByName(links.selectExpr("component", "link").distinct(), allowMissingColumns=True)
-    figures = {
-        "ring_id": Total("min(member)"),
-        "ring_size": Total("count(member)"),
-        "ring_devices": Total("count(link)"),
-        "ring_fraud_customers": Total("count_if(defrauds)"),
+    alone = {
+        "ring_id": F.col("customer_id"),
+        "ring_size": F.lit(1),
+        "ring_devices": F.lit(0),
+        "ring_fraud_customers": F.col("defrauds"),
     }
-    heavy = find_heavy_keys(links, ["component"], devices.total_rows)
-    rings = with_history(parts, Timeline(["component"], ["member"]), figures, heavy)
-    return rings.where("member IS NOT NULL").selectExpr("member AS customer_id", *figures)
+    rings = Lookup(parts.groupBy("component").agg(*together), ["component"], devices.total_rows).join(customers)
+    return rings.select("customer_id", *(F.coalesce(name, value).alias(name) for name, value in alone.items()))
 
 
 def drop_address_exposure(silver: DataFrame, watchlists: Watchlists) -> DataFrame:
     """For customers tied by shared devices to someone who shipped to a drop address: how closely, and to whom."""
-    sources = watchlists.mark(silver).where("_on_drop_address").selectExpr("customer_id AS member").distinct()
-    found = _shared_devices(silver).nearest_sources(sources)
-    return found.selectExpr("member AS customer_id", "hops", "source AS nearest_source")
+    sources = watchlists.mark(silver).where("_on_drop_address").select(F.col("customer_id").alias("member"))
+    found = _shared_devices(silver).nearest_sources(sources.distinct())
+    return found.withColumnsRenamed({"member": "customer_id", "source": "nearest_source"})
+
+
+def _shared_devices(silver: DataFrame) -> SharedLinks:
+    return SharedLinks(silver.select(*named(member=F.col("customer_id"), link=F.col("device_id"))).dropna())

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.forensics import statistics as stats
-from tillwatch.forensics.statistics import Statistic, customer_statistics, exceeds
+from tillwatch.forensics.statistics import customer_statistics, exceeds
 from tillwatch.forensics.window import prepare
-from tillwatch.functions.expressions import derive, flag, named, real
+from tillwatch.functions.columns import flag
+from tillwatch.operators.history import Statistic
 from tillwatch.operators.history.estimates import estimate_past_quantiles
 from tillwatch.operators.isolation_forest import isolation_score
-from tillwatch.operators.mahalanobis import Distance, fit_distance
+from tillwatch.operators.mahalanobis import fit_distance
 from tillwatch.operators.quantiles import exact_quantiles
-from tillwatch.operators.skew import find_heavy_keys, salted_join
+from tillwatch.operators.skew import HeavyKeys, Lookup
 from tillwatch.sources.folders import stage
 
 RING_SIZE = 8
 RARE_BELOW = 5
+ISOLATED_ABOVE = 0.5
 DISTANCE_FEATURES = ("amount", "balance", "account_age")
 FOREST_FEATURES = (*DISTANCE_FEATURES, "stat_zscore", "stat_mahalanobis_score", "stat_txns_last_1h")
 
@@ -29,22 +32,21 @@ _HIGH_FLAGS = {"stat_mahalanobis_score": "stat_is_maha_anomaly", "stat_behavior_
 _SHARED_USERS = {"device_id": "stat_device_shared_users", "ip_address": "stat_ip_shared_users"}
 
 _DECIDING = (
-    stats.QUARTILE_FENCE,
-    stats.ZSCORE,
-    stats.ROBUST_ZSCORE,
-    stats.VELOCITY,
-    stats.POISSON,
-    stats.ODD_HOUR,
-    stats.STRUCTURING,
+    stats.quartile_fence,
+    stats.zscore,
+    stats.robust_zscore,
+    stats.hourly_velocity,
+    stats.poisson_burst,
+    stats.odd_hour,
 )
 _DESCRIBING = (
-    stats.PLACE_IN_HISTORY,
-    stats.SAMPLE_SIZE,
-    stats.PERCENTILE,
-    stats.COSINE,
-    stats.CATEGORY_ENTROPY,
-    stats.MERCHANT_PATH,
-    stats.BENFORD,
+    stats.place_in_history,
+    stats.sample_size,
+    stats.running_percentile,
+    stats.spend_cosine,
+    stats.category_entropy,
+    stats.merchant_path,
+    stats.benford,
 )
 
 
@@ -57,90 +59,100 @@ class ScoredWindow:
 
     def __init__(self, scored: DataFrame):
         self.rows = prepare(scored)
+        self._total_rows: int | None = None
 
-    @cached_property
-    def _distance(self) -> Distance:
-        return fit_distance(self.rows, DISTANCE_FEATURES)
-
-    @cached_property
+    @property
     def total_rows(self) -> int:
-        return self._distance.total_rows if "_distance" in vars(self) else self.rows.count()
+        if self._total_rows is None:
+            self._total_rows = self.rows.count()
+        return self._total_rows
 
     @cached_property
     def with_distance(self) -> DataFrame:
         """The rows with the Mahalanobis distance of their amount, balance and account age."""
-        return derive(self.rows, stat_mahalanobis_score=self._distance.expression)
+        distance, self._total_rows = fit_distance(self.rows, DISTANCE_FEATURES)
+        return self.rows.withColumn("stat_mahalanobis_score", distance)
 
     def statistics(self, *statistics: Statistic, keep: Sequence[str] = ()) -> DataFrame:
+        """The outputs of some of the statistics in `tillwatch.forensics.statistics`."""
         rows = self.with_distance if "stat_mahalanobis_score" in keep else self.rows
         return customer_statistics(rows, statistics, keep, self.total_rows)
 
     def distance_outliers(self) -> DataFrame:
-        return _with_cutoffs(self.with_distance, self.with_distance, ["stat_mahalanobis_score"])
+        return self.with_distance.withColumns(_high_flags(self.with_distance, ["stat_mahalanobis_score"]))
 
     def erratic_customers(self) -> DataFrame:
-        rows = stage(self.statistics(stats.CATEGORY_ENTROPY))
-        return _with_cutoffs(rows, rows, ["stat_behavior_entropy"])
+        rows = stage(self.statistics(stats.category_entropy))
+        return rows.withColumns(_high_flags(rows, ["stat_behavior_entropy"]))
 
     def rare_paths(self) -> DataFrame:
-        return self._with_path_counts(stage(self.statistics(stats.MERCHANT_PATH)))
+        return self._with_path_counts(stage(self.statistics(stats.merchant_path)))
 
     def shared_entities(self) -> DataFrame:
         return self._with_shared_users(self.rows)
 
     def forest_outliers(self) -> DataFrame:
-        keep = ["stat_mahalanobis_score", *DISTANCE_FEATURES]
-        return self._with_forest(stage(self.statistics(stats.PLACE_IN_HISTORY, stats.ZSCORE, stats.VELOCITY, keep=keep)))
+        statistics = (stats.place_in_history, stats.zscore, stats.hourly_velocity)
+        rows = stage(self.statistics(*statistics, keep=["stat_mahalanobis_score", *DISTANCE_FEATURES]))
+        return rows.withColumns(self._forest(rows))
 
     def estimated_past_quartiles(self) -> DataFrame:
         """One row per distinct transaction; exact for all but the accounts that outgrow a task."""
         timeline = stats.CUSTOMER_TIMELINE
-        rows = self.rows.selectExpr(*timeline.keys, *timeline.order, "amount")
+        rows = self.rows.select(*timeline.keys, *timeline.order, "amount")
         quartiles = {"past_q1": 0.25, "past_median": 0.5, "past_q3": 0.75}
-        heavy = find_heavy_keys(rows, timeline.keys)
+        heavy = HeavyKeys.find(rows, timeline.keys)
         estimated = estimate_past_quantiles(rows.distinct(), timeline, "amount", quartiles, heavy)
-        return estimated.selectExpr("transaction_id", "past_rows", *quartiles)
+        return estimated.select("transaction_id", "past_rows", *quartiles)
 
     def deciding_signals(self, keep: Sequence[str] = ()) -> DataFrame:
         """Just the non-learned signals that bear on the risk score and the decision."""
         ranked = ["ai_fraud_score", "stat_mahalanobis_score"]
-        rows = self.statistics(*_DECIDING, keep=[*ranked, *_SHARED_USERS, *keep])
-        return _with_cutoffs(self._with_shared_users(rows), self.with_distance, ranked)
+        flags = _high_flags(self.with_distance, ranked) | stats.structuring()
+        rows = self.statistics(*_DECIDING, keep=[*ranked, "amount", *_SHARED_USERS, *keep])
+        return self._with_shared_users(rows, exact_from=RING_SIZE).drop(*_SHARED_USERS.values()).withColumns(flags)
 
     def all_signals(self, keep: Sequence[str] = (), isolation_forest: bool = False) -> DataFrame:
         """The fourteen non-learned statistics, and the isolation forest if asked for."""
         carried = ["ai_fraud_score", "stat_mahalanobis_score", *DISTANCE_FEATURES, *_SHARED_USERS, *keep]
-        staged = stage(self.statistics(*_DECIDING, *_DESCRIBING, keep=carried))
-        rows = self._with_forest(staged) if isolation_forest else staged
-        return _with_cutoffs(self._with_shared_users(self._with_path_counts(rows)), staged, list(CUTOFF_PERCENTS))
+        rows = stage(self.statistics(*_DECIDING, *_DESCRIBING, keep=carried))
+        added = _high_flags(rows, list(CUTOFF_PERCENTS)) | stats.structuring()
+        if isolation_forest:
+            added |= self._forest(rows)
+        return self._with_shared_users(self._with_path_counts(rows)).withColumns(added)
 
     def _with_path_counts(self, rows: DataFrame) -> DataFrame:
-        counted = self._joined_back(rows, rows, "behavior_path", {"path_rows": "count(*)"})
-        return derive(counted, stat_is_rare_behavior_path=flag(f"path_rows < {RARE_BELOW}"))
+        counted = self._with_count(rows, rows, "behavior_path", F.count("*"), "path_rows")
+        return counted.withColumn("stat_is_rare_behavior_path", flag(F.col("path_rows") < RARE_BELOW))
 
-    def _with_shared_users(self, rows: DataFrame) -> DataFrame:
+    def _with_shared_users(self, rows: DataFrame, exact_from: int = 2) -> DataFrame:
         for entity, name in _SHARED_USERS.items():
-            rows = self._joined_back(rows, self.rows, entity, {name: "count(DISTINCT customer_id)"})
-        return derive(rows, stat_is_fraud_ring=flag(f"greatest({', '.join(_SHARED_USERS.values())}) >= {RING_SIZE}"))
-
-    def _joined_back(self, rows: DataFrame, source: DataFrame, key: str, figures: Mapping[str, str]) -> DataFrame:
-        """Give each row the figures of its key in `source`; a null key has none."""
-        by_key = source.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(**figures))
-        return salted_join(rows, by_key, [key], find_heavy_keys(source, [key], self.total_rows))
-
-    def _with_forest(self, rows: DataFrame) -> DataFrame:
+            rows = self._with_count(rows, self.rows, entity, F.count_distinct("customer_id"), name, exact_from)
+        return rows.withColumn("stat_is_fraud_ring", flag(F.greatest(*_SHARED_USERS.values()) >= RING_SIZE))
+
+    def _with_count(
+        self, rows: DataFrame, source: DataFrame, key: str, count: Column, name: str, exact_from: int = 2
+    ) -> DataFrame:
+        """Give each row the count of its key in `source`; a null key has none.
+
+        Counts below `exact_from` are reported as 1. Leaving those keys out of the join usually
+        makes the rest small enough to broadcast.
+        """
+        counts = source.where(F.isnotnull(key)).groupBy(key).agg(count.alias(name)).where(F.col(name) >= exact_from)
+        joined = Lookup(counts, [key], self.total_rows // exact_from).join(rows, source=source)
+        return joined.withColumn(name, F.when(F.isnotnull(key), F.coalesce(name, F.lit(1))))
+
+    def _forest(self, rows: DataFrame) -> dict[str, Column]:
         score = isolation_score(rows, FOREST_FEATURES, ["transaction_id", "past_rows"], self.total_rows)
-        return derive(rows.withColumn("stat_iso_score", score), stat_is_iso_anomaly=flag("stat_iso_score > 0.5D"))
+        return {"stat_iso_score": score, "stat_is_iso_anomaly": flag(score > ISOLATED_ABOVE)}
 
 
-def _with_cutoffs(rows: DataFrame, source: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Flag the rows that stand high in each column, going by its exact quantile in `source`."""
-    found = exact_quantiles(source, {column: [CUTOFF_PERCENTS[column]] for column in columns})
+def _high_flags(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Flags for standing high in each column, going by its exact quantile among the rows."""
     flags = {}
-    for (column, _), quantile in found.items():
-        cutoff = real(quantile or 0)
+    for (column, _), quantile in exact_quantiles(rows, {name: [CUTOFF_PERCENTS[name]] for name in columns}).items():
         if column in _HIGH_FLAGS:
-            flags[_HIGH_FLAGS[column]] = flag(exceeds(column, cutoff))
+            flags[_HIGH_FLAGS[column]] = flag(exceeds(F.col(column), F.lit(quantile)))
         else:
-            flags["has_top_score"] = f"{column} >= {cutoff}"
-    return derive(rows, **flags)
+            flags["has_top_score"] = F.col(column) >= F.lit(quantile)
+    return flags

@@ -1,36 +1,38 @@
 """Statistics that judge a transaction against its customer's other transactions.
 
-Each one names the history measures that it needs and the columns that follow from them, so any
-selection of them shares one shuffle and one sort.
+Each one names the history measures that it uses, so any selection of them shares one shuffle and
+one sort. They read the working columns that `window.prepare` adds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
-from tillwatch.functions.expressions import derive, flag, real
+from tillwatch.functions.columns import flag
 from tillwatch.functions.numeric import poisson_tail
+from tillwatch.medallion.rules import LAST_NIGHT_HOUR
 from tillwatch.operators.history import (
+    CountUpTo,
     Entropy,
-    Measures,
     Past,
+    PastMean,
     PastQuantile,
     PastRank,
     PastSpread,
-    Position,
-    Recent,
-    SumUpTo,
+    PastStddev,
+    Previous,
+    Statistic,
     Timeline,
     Total,
-    with_history,
+    uses,
+    with_statistics,
 )
-from tillwatch.operators.skew import find_heavy_keys
 
-CUSTOMER_TIMELINE = Timeline(["group_key"], ["micros", "transaction_id"], ticks_per_second=clock.SECOND)
+CUSTOMER_TIMELINE = Timeline(["group_key"], ["micros", "transaction_id"])
 
 # Differences below this are rounding noise: they neither raise a flag nor count as a score.
 NOISE = 1e-9
@@ -38,159 +40,155 @@ NOISE = 1e-9
 NO_PREVIOUS = "FIRST_TXN"
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 0.6745
-BURST_SIZE = 5
 LEAST_HOURLY_RATE = 0.01
+LEAST_PVALUE = 1e-300
+
+# The limits at which the flags fire.
+LEAST_HISTORY = 3
+FENCE_RANGES = 1.5
+ZSCORE_LIMIT = 3
+ROBUST_ZSCORE_LIMIT = 3.5
+TOP_PERCENT = 98
+BURST_SIZE = 5
+BURST_PVALUE = 0.01
+HOUR_DEVIATION_LIMIT = 2
+HIGH_DIGIT_SHARE = 0.5
+ROUND_STEP = 100
+REPORTING_STEP, JUST_UNDER = 500, 10
 
+Outputs = dict[str, Column]
 
-class Statistic(NamedTuple):
-    """`outputs` are SQL over the `inputs`, the `measures` and the outputs before them."""
+_PAST_ROWS = Past("count", "micros")
+_CUSTOMER_ROWS = Total("count", "micros")
+_BEFORE_LAST_HOUR = CountUpTo(clock.HOUR)
 
-    inputs: Sequence[str]
-    measures: Measures
-    outputs: Mapping[str, str]
 
+def customer_statistics(
+    prepared: DataFrame, statistics: Sequence[Statistic], keep: Sequence[str] = (), most_rows: int | None = None
+) -> DataFrame:
+    """One row per transaction: its id, the `keep` columns and the outputs of the statistics."""
+    timeline, shown = CUSTOMER_TIMELINE, dict.fromkeys(["transaction_id", *keep])
+    measured = (measure.column for statistic in statistics for measure in statistic.measures if measure.column)
+    working = sorted({*timeline.keys, *timeline.order, *measured} - shown.keys())
+    return with_statistics(prepared.select(*shown, *working), timeline, statistics, most_rows=most_rows).drop(*working)
 
-def exceeds(value: str, limit: str | float) -> str:
-    return f"{value} - ({limit}) > {real(NOISE)}"
 
+def exceeds(value: Column, limit: Column | float) -> Column:
+    return value - limit > NOISE
 
-def _moments(column: str) -> Measures:
-    return {f"_{name}_{column}": Past(name, column) for name in ("avg", "stddev_samp", "min", "max")}
 
+def structuring() -> Outputs:
+    """Round amounts, and amounts placed just under a reporting step. These need no history."""
+    whole = F.rint("amount")
+    return {
+        "stat_is_round_amount": flag(whole % ROUND_STEP == 0),
+        "stat_is_structuring": flag(whole % REPORTING_STEP >= REPORTING_STEP - JUST_UNDER),
+    }
 
-def _standard_score(column: str) -> str:
-    """Standard deviations from the past mean; 0 while the past doesn't vary."""
-    score = f"nanvl(try_divide({column} - _avg_{column}, _stddev_samp_{column}), 0D)"
-    return f"IF(_min_{column} < _max_{column} AND abs({score}) > {real(NOISE)}, {score}, 0D)"
 
+def _standard_score(value: Column, mean: Column, deviation: Column) -> Column:
+    """Standard deviations from the mean; 0 while the past doesn't vary."""
+    score = F.nanvl(F.try_divide(value - mean, deviation), F.lit(0.0))
+    return F.when(F.abs(score) > NOISE, score).otherwise(0.0)
 
-_CUSTOMER_ROWS = {"_customer_rows": Total("count(*)")}
-_PAST_ROWS = {"_past_rows": Position()}
-_LAST_HOUR = _PAST_ROWS | {"_before_last_hour": SumUpTo(clock.HOUR)}
-_IN_LAST_HOUR = "(_past_rows + 1 - _before_last_hour)"
 
 # These look only at the past, so later transactions never change them.
 
-PLACE_IN_HISTORY = Statistic((), _PAST_ROWS, {"past_rows": "_past_rows"})
 
-ZSCORE = Statistic(
-    ["amount"],
-    _moments("amount"),
-    {"stat_zscore": _standard_score("amount"), "stat_is_zscore_anomaly": flag(exceeds("abs(stat_zscore)", 3))},
-)
+@uses(_PAST_ROWS)
+def place_in_history(past_rows: Column) -> Outputs:
+    return {"past_rows": past_rows}
 
-ROBUST_ZSCORE = Statistic(
-    ["amount"],
-    {"_past_median": PastQuantile("amount", 0.5), "_spread": PastSpread("amount")},
-    {
-        "stat_modified_zscore": f"""IF(_spread >= {real(NOISE)} AND abs(amount - _past_median) >= {real(NOISE)},
-            {real(MAD_TO_SIGMA)} * (amount - _past_median) / _spread, 0D)""",
-        "stat_is_mad_anomaly": flag(exceeds("abs(stat_modified_zscore)", 3.5)),
-    },
-)
 
-PERCENTILE = Statistic(
-    ["amount"],
-    _PAST_ROWS | {"_at_most": PastRank("amount")},
-    {
-        "stat_amount_percentile": "(_at_most + 1) / (_past_rows + 1)",
-        "stat_is_top_percentile": flag("100 * (_at_most + 1) > 98 * (_past_rows + 1)"),
-    },
-)
+@uses(PastMean("amount"), PastStddev("amount"))
+def zscore(mean: Column, deviation: Column) -> Outputs:
+    score = _standard_score(F.col("amount"), mean, deviation)
+    return {"stat_zscore": score, "stat_is_zscore_anomaly": flag(exceeds(F.abs(score), ZSCORE_LIMIT))}
 
-VELOCITY = Statistic(
-    (),
-    _LAST_HOUR,
-    {"stat_txns_last_1h": _IN_LAST_HOUR, "stat_is_velocity_anomaly": flag(f"stat_txns_last_1h >= {BURST_SIZE}")},
-)
 
-POISSON = Statistic(
-    (),
-    _LAST_HOUR | {"_first_time": Past("min", "micros"), "_previous_time": Past("max", "micros")},
-    {
-        "hourly_rate": f"""greatest(
-            _past_rows / greatest((_previous_time - _first_time) / {clock.HOUR}, 1D), {real(LEAST_HOURLY_RATE)})""",
-        "_tail": poisson_tail(_IN_LAST_HOUR, "hourly_rate"),
-        "stat_poisson_pvalue": "IF(_tail < 1e-300, 0D, _tail)",
-        "stat_is_poisson_anomaly": flag("_tail < 0.01D"),
-    },
-)
+@uses(PastQuantile("amount", 0.5), PastSpread("amount"))
+def robust_zscore(median: Column, spread: Column) -> Outputs:
+    """A z-score from medians, which earlier spikes don't distort."""
+    difference = F.col("amount") - median
+    score = F.when((spread >= NOISE) & (F.abs(difference) >= NOISE), MAD_TO_SIGMA * difference / spread).otherwise(0.0)
+    return {"stat_modified_zscore": score, "stat_is_mad_anomaly": flag(exceeds(F.abs(score), ROBUST_ZSCORE_LIMIT))}
 
-ODD_HOUR = Statistic(
-    ["hour"],
-    _moments("hour"),
-    {
-        "stat_hour_deviation": f"abs({_standard_score('hour')})",
-        "stat_is_odd_hour": flag(f"hour <= 5 AND {exceeds('stat_hour_deviation', 2)}"),
-    },
-)
 
-# The cosine of the angle between two directions needs no lengths, which could overflow.
-COSINE = Statistic(
-    ["amount", "balance"],
-    {"_avg_amount": Past("avg", "amount"), "_avg_balance": Past("avg", "balance")},
-    {
-        "stat_cosine_similarity": """CASE
-            WHEN amount = 0 AND balance = 0 OR _avg_amount = 0 AND _avg_balance = 0 THEN 0D
-            ELSE coalesce(cos(atan2(amount, balance) - atan2(_avg_amount, _avg_balance)), 1D) END"""
-    },
-)
+@uses(_PAST_ROWS, PastRank("amount"))
+def running_percentile(past_rows: Column, past_not_above: Column) -> Outputs:
+    """The share of the amounts so far, this one included, that don't exceed it."""
+    rows, not_above = past_rows + 1, past_not_above + 1
+    is_top = 100 * not_above > TOP_PERCENT * rows
+    return {"stat_amount_percentile": not_above / rows, "stat_is_top_percentile": flag(is_top)}
 
-STRUCTURING = Statistic(
-    ["amount"],
-    {},
-    {"stat_is_round_amount": flag("rint(amount) % 100 = 0"), "stat_is_structuring": flag("rint(amount) % 500 >= 490")},
-)
 
-MERCHANT_PATH = Statistic(
-    ["merchant_name"],
-    {"_previous_merchant": Recent("last(merchant_name)", 1)},
-    {"behavior_path": f"coalesce(_previous_merchant, '{NO_PREVIOUS}') || ' -> ' || merchant_name"},
-)
+@uses(_PAST_ROWS, _BEFORE_LAST_HOUR)
+def hourly_velocity(past_rows: Column, before_last_hour: Column) -> Outputs:
+    in_last_hour = past_rows + 1 - before_last_hour
+    return {"stat_txns_last_1h": in_last_hour, "stat_is_velocity_anomaly": flag(in_last_hour >= BURST_SIZE)}
+
+
+@uses(_PAST_ROWS, _BEFORE_LAST_HOUR, Past("min", "micros"), Past("max", "micros"))
+def poisson_burst(past_rows: Column, before_last_hour: Column, first_time: Column, previous_time: Column) -> Outputs:
+    """The chance of the last hour's count, or more, at the customer's past hourly rate."""
+    past_hours = F.greatest((previous_time - first_time) / clock.HOUR, F.lit(1.0))
+    rate = F.greatest(past_rows / past_hours, F.lit(LEAST_HOURLY_RATE))
+    tail = poisson_tail(past_rows + 1 - before_last_hour, rate)
+    return {
+        "hourly_rate": rate,
+        "stat_poisson_pvalue": F.when(tail >= LEAST_PVALUE, tail).otherwise(0.0),
+        "stat_is_poisson_anomaly": flag(tail < BURST_PVALUE),
+    }
+
+
+@uses(PastMean("hour"), PastStddev("hour"))
+def odd_hour(mean: Column, deviation: Column) -> Outputs:
+    distance = F.abs(_standard_score(F.col("hour"), mean, deviation))
+    is_odd = (F.col("hour") <= LAST_NIGHT_HOUR) & exceeds(distance, HOUR_DEVIATION_LIMIT)
+    return {"stat_hour_deviation": distance, "stat_is_odd_hour": flag(is_odd)}
+
+
+@uses(PastMean("amount"), PastMean("balance"))
+def spend_cosine(usual_amount: Column, usual_balance: Column) -> Outputs:
+    """Taken from the angle between the two directions, since their lengths could overflow."""
+    amount, balance = F.col("amount"), F.col("balance")
+    has_no_direction = ((amount == 0) & (balance == 0)) | ((usual_amount == 0) & (usual_balance == 0))
+    angle = F.zeroifnull(F.atan2(amount, balance) - F.atan2(usual_amount, usual_balance))
+    return {"stat_cosine_similarity": F.when(has_no_direction, 0.0).otherwise(F.cos(angle))}
+
+
+@uses(Previous("merchant_name"))
+def merchant_path(previous: Column) -> Outputs:
+    return {"behavior_path": F.concat(F.coalesce(previous, F.lit(NO_PREVIOUS)), F.lit(" -> "), "merchant_name")}
+
+
+@uses(Previous("merchant_category_code"))
+def category_move(previous: Column) -> Outputs:
+    return {"from_category": F.coalesce(previous, F.lit(NO_PREVIOUS)), "to_category": F.col("merchant_category_code")}
 
-CATEGORY_MOVE = Statistic(
-    ["merchant_category_code"],
-    {"_previous_category": Recent("last(merchant_category_code)", 1)},
-    {"from_category": f"coalesce(_previous_category, '{NO_PREVIOUS}')", "to_category": "merchant_category_code"},
-)
 
 # These also look at the customer's later transactions in the window.
 
-SAMPLE_SIZE = Statistic((), _CUSTOMER_ROWS, {"stat_low_sample_size": flag("_customer_rows < 3")})
 
-QUARTILE_FENCE = Statistic(
-    ["amount"],
-    _CUSTOMER_ROWS | {"_q1": PastQuantile("amount", 0.25), "_q3": PastQuantile("amount", 0.75)},
-    {
-        "upper_limit": "_q3 + 1.5D * (_q3 - _q1)",
-        "stat_is_iqr_anomaly": flag(f"_customer_rows >= 3 AND {exceeds('amount', 'upper_limit')}"),
-    },
-)
+@uses(_CUSTOMER_ROWS)
+def sample_size(customer_rows: Column) -> Outputs:
+    return {"stat_low_sample_size": flag(customer_rows < LEAST_HISTORY)}
 
-CATEGORY_ENTROPY = Statistic(
-    ["merchant_category_code"],
-    {"_entropy": Entropy("merchant_category_code", smoothing=1e-9)},
-    {"stat_behavior_entropy": "_entropy"},
-)
 
-BENFORD = Statistic(
-    ["first_digit"],
-    {"_high_digit_share": Total("avg(IF(first_digit >= 7, 1D, 0D))")},
-    {"stat_benford_hi_ratio": "_high_digit_share", "stat_is_benford_anomaly": flag("_high_digit_share > 0.5D")},
-)
+@uses(_CUSTOMER_ROWS, PastQuantile("amount", 0.25), PastQuantile("amount", 0.75))
+def quartile_fence(customer_rows: Column, lower: Column, upper: Column) -> Outputs:
+    fence = upper + FENCE_RANGES * (upper - lower)
+    is_beyond = (customer_rows >= LEAST_HISTORY) & exceeds(F.col("amount"), fence)
+    return {"upper_limit": fence, "stat_is_iqr_anomaly": flag(is_beyond)}
 
 
-def customer_statistics(
-    prepared: DataFrame, statistics: Sequence[Statistic], keep: Sequence[str] = (), total_rows: int | None = None
-) -> DataFrame:
-    """One row per transaction: its id, the `keep` columns and the outputs of the statistics."""
-    timeline = CUSTOMER_TIMELINE
-    inputs = [name for statistic in statistics for name in statistic.inputs]
-    measures = {name: wanted for statistic in statistics for name, wanted in statistic.measures.items()}
-    outputs = {name: formula for statistic in statistics for name, formula in statistic.outputs.items()}
-
-    rows = prepared.selectExpr(*dict.fromkeys([*timeline.keys, *timeline.order, *inputs, *keep]))
-    if measures:
-        rows = with_history(rows, timeline, measures, find_heavy_keys(rows, timeline.keys, total_rows))
-    shown = [name for name in outputs if not name.startswith("_")]
-    return derive(rows, **outputs).selectExpr(*dict.fromkeys(["transaction_id", *keep, *shown]))
+@uses(Entropy("merchant_category_code", smoothing=1e-9))
+def category_entropy(entropy: Column) -> Outputs:
+    return {"stat_behavior_entropy": entropy}
+
+
+@uses(_CUSTOMER_ROWS, Total("sum", "has_high_digit"))
+def benford(customer_rows: Column, high_digit_rows: Column) -> Outputs:
+    """By Benford's law only about one amount in six begins with 7, 8 or 9."""
+    share = high_digit_rows / customer_rows
+    return {"stat_benford_hi_ratio": share, "stat_is_benford_anomaly": flag(share > HIGH_DIGIT_SHARE)}

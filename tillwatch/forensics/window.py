@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
-from tillwatch.functions.expressions import derive
 from tillwatch.functions.numeric import first_digit
 from tillwatch.functions.text import trim
 
@@ -23,24 +23,28 @@ FORENSIC_INPUTS = (
     "ip_address",
     "ai_fraud_score",
 )
-
-PREPARED = {
-    "group_key": trim("customer_id"),
-    "micros": "unix_micros(transaction_timestamp)",
-    "hour": clock.hour_of_day("transaction_timestamp"),
-    "amount": "coalesce(amount_clean, 0D)",
-    "balance": "coalesce(balance_clean, 0D)",
-    "account_age": f"coalesce({clock.minutes_between('account_creation_date', 'transaction_timestamp')}, 0L)",
-    "first_digit": first_digit("amount_clean"),
-}
+LEAST_HIGH_DIGIT = 7
 
 
 def with_fraud_score(predictions: DataFrame) -> DataFrame:
     """Add `ai_fraud_score` from an outside classifier's list of class probabilities; 0 if it is missing."""
-    fraud_class = "get(predicted_is_fraud_probs, int(array_position(predicted_is_fraud_probs.label, 1L)) - 1)"
-    return derive(predictions, ai_fraud_score=f"coalesce({fraud_class}.prob, 0D)")
+    classes = F.col("predicted_is_fraud_probs")
+    fraud_class = F.get(classes, F.array_position(classes["label"], 1).cast("int") - 1)
+    return predictions.withColumn("ai_fraud_score", F.zeroifnull(fraud_class["prob"]))
 
 
 def prepare(scored: DataFrame) -> DataFrame:
     """Add the working columns of the statistics, in which missing numbers count as 0."""
-    return derive(scored, **PREPARED)
+    digit = first_digit("amount_clean")
+    return scored.withColumns(
+        {
+            "group_key": trim("customer_id"),
+            "micros": F.unix_micros("transaction_timestamp"),
+            "hour": clock.hour_of_day("transaction_timestamp"),
+            "amount": F.zeroifnull("amount_clean"),
+            "balance": F.zeroifnull("balance_clean"),
+            "account_age": F.zeroifnull(clock.minutes_between("account_creation_date", "transaction_timestamp")),
+            "first_digit": digit,
+            "has_high_digit": (digit >= LEAST_HIGH_DIGIT).cast("int"),
+        }
+    )

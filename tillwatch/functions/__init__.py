@@ -1,6 +1 @@
-"""Row-level building blocks.
-
-Each function takes and returns Spark SQL expression text, for use in `selectExpr`, `where` or
-`derive`. A whole formula then reaches the JVM in one call instead of one per operator, which
-matters for streams that rebuild a wide plan on every batch. None depends on the session time zone.
-"""
+"""Column functions. Like Spark's own they take a column or its name; none depends on the session time zone."""

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillwatch.functions.columns import ColumnOrName, bigint
+
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
@@ -16,41 +21,44 @@ DAY = SECONDS_PER_DAY * SECOND
 _EPOCH = datetime(1970, 1, 1)
 
 
-def floor_div(number: str, divisor: int) -> str:
-    """Exact integer division toward minus infinity."""
-    return f"((({number}) - pmod({number}, {divisor})) DIV {divisor})"
+def epoch_hour(time: ColumnOrName) -> Column:
+    return F.floor(F.unix_seconds(time) / SECONDS_PER_HOUR)
+
+
+def epoch_day(time: ColumnOrName) -> Column:
+    return F.floor(F.unix_seconds(time) / SECONDS_PER_DAY)
 
 
-def periods(time: str, length: int) -> str:
-    """The number of whole periods between the epoch and a time."""
-    return floor_div(f"unix_micros({time})", length)
+def hour_of_day(time: ColumnOrName) -> Column:
+    return F.pmod(epoch_hour(time), 24)
 
 
-def hour_of_day(time: str) -> str:
-    return f"pmod({periods(time, HOUR)}, 24)"
+def day_of_week(time: ColumnOrName) -> Column:
+    """1 for Sunday to 7 for Saturday."""
+    return F.dayofweek(utc_date(time)).cast("long")
 
 
-def day_of_week(time: str) -> str:
-    """1 for Sunday to 7 for Saturday; the epoch fell on a Thursday."""
-    return f"(pmod({periods(time, DAY)} + 4, 7) + 1)"
+def utc_date(time: ColumnOrName) -> Column:
+    return F.date_from_unix_date(epoch_day(time).cast("int"))
 
 
-def utc_date(time: str) -> str:
-    return f"date_from_unix_date(int({periods(time, DAY)}))"
+def start_of_hour(time: ColumnOrName) -> Column:
+    return F.timestamp_seconds(epoch_hour(time) * SECONDS_PER_HOUR)
 
 
-def start_of_hour(time: str) -> str:
-    return f"timestamp_micros({periods(time, HOUR)} * {HOUR})"
+def whole_periods(micros: Column, length: int) -> Column:
+    """How many periods of a length fit into a duration, cut toward zero."""
+    return F.call_function("div", micros, F.lit(length))
 
 
-def minutes_between(start: str, end: str) -> str:
+def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole elapsed minutes, cut toward zero."""
-    return f"((unix_micros({end}) - unix_micros({start})) DIV {MINUTE})"
+    return whole_periods(F.unix_micros(end) - F.unix_micros(start), MINUTE)
 
 
-def instant(micros: int | None) -> str:
-    """A TIMESTAMP constant; filters that compare a column with it reach the Parquet scan."""
-    return "timestamp(NULL)" if micros is None else f"timestamp_micros({micros}L)"
+def instant(micros: int | None) -> Column:
+    """A constant time, or null. Filters that compare a column with it reach the Parquet scan."""
+    return F.timestamp_micros(bigint(micros))
 
 
 def plain_text(micros: int) -> str:

@@ -1,54 +1,30 @@
-"""Numeric functions that Spark lacks, written with built-ins so that they stay in the JVM."""
+"""Numeric functions that Spark lacks."""
 
 from __future__ import annotations
 
-from numpy.polynomial.legendre import leggauss
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from tillwatch.functions.expressions import real
+from tillwatch.functions.columns import ColumnOrName, as_column
+from tillwatch.kernels.poisson import upper_tail
 
-_QUADRATURE_NODES = 32
-# The integrand is followed until it has fallen by this many powers of e.
-_DECAY = 30
 
+def poisson_tail(count: ColumnOrName, mean: ColumnOrName) -> Column:
+    """P(X >= count) for a Poisson variable, where count is at least 1 and mean is positive."""
 
-def poisson_tail(count: str, mean: str) -> str:
-    """P(X >= count) for a Poisson variable, where count is at least 1 and mean is positive.
+    @F.arrow_udf(DoubleType())
+    def tail(counts: pa.Array, means: pa.Array) -> pa.Array:
+        return pa.array(upper_tail(counts.to_numpy(), means.to_numpy()))
 
-    The tail is an incomplete gamma function. Whichever side of it is smaller equals
-    mean^count e^-mean / (count - 1)! times the integral of exp(count u - mean (e^u - 1)) from
-    u = 0 outward. Gauss-Legendre quadrature of that integral costs the same for a count of two
-    or two billion, and tiny probabilities keep their relative precision.
-    """
-    gap = f"abs({mean} - {count})"
-    slope = f"(2 * {gap} - {_DECAY})"
-    reach_up = f"{2 * _DECAY} / ({gap} + sqrt({gap} * {gap} + {2 * _DECAY} * {mean}))"
-    reach_down = f"{4 * _DECAY} / ({slope} + sqrt({slope} * {slope} + {8 * _DECAY}D * {count}))"
-    reach = f"IF({mean} > {count}, least({reach_up}, ln({_DECAY})), -{reach_down})"
+    return tail(count, mean)
 
-    nodes = ", ".join(
-        f"named_struct('at', {real((at + 1) / 2)}, 'weight', {real(weight / 2)})"
-        for at, weight in zip(*leggauss(_QUADRATURE_NODES))
-    )
-    term = f"node.weight * exp({count} * reach * node.at - {mean} * expm1(reach * node.at))"
-    integral = (
-        f"transform(array({reach}), reach -> "
-        f"abs(reach) * aggregate(array({nodes}), 0D, (area, node) -> area + {term}))[0]"
-    )
-    smaller_side = f"exp({_log_poisson_mass(count, mean)} + ln({count} * {integral}))"
-    return f"IF({count} = 1, -expm1(-{mean}), abs(IF({mean} > {count}, 1D, 0D) - {smaller_side}))"
 
-
-def _log_poisson_mass(count: str, mean: str) -> str:
-    """ln P(X = count), by the factorial while that fits 64 bits and by Stirling's series beyond."""
-    exact = f"{count} * ln({mean}) - {mean} - ln(factorial(int({count})))"
-    series = f"1 / (12D * {count}) - 1 / (360 * pow({count}, 3)) + 1 / (1260 * pow({count}, 5))"
-    stirling = f"{count} * ln({mean} / {count}) + ({count} - {mean}) - ln(2 * pi() * {count}) / 2 - ({series})"
-    return f"IF({count} <= 20, {exact}, {stirling})"
-
-
-def first_digit(amount: str) -> str:
+def first_digit(amount: ColumnOrName) -> Column:
     """The first non-zero digit of a number's shortest decimal form; 0 unless it is positive."""
+    amount = as_column(amount)
     # Before version 19, Java prints some huge one-digit numbers as 1.9999999999999998E23.
-    one_digit = f"format_string('%.0e', {amount})"
-    text = f"IF({amount} > 1e15 AND double({one_digit}) = {amount}, {one_digit}, string({amount}))"
-    return f"IF({amount} > 0, bigint(left(trim(LEADING '0.' FROM {text}), 1)), 0L)"
+    one_digit = F.format_string("%.0e", amount)
+    text = F.when((amount > 1e15) & (one_digit.cast("double") == amount), one_digit).otherwise(amount.cast("string"))
+    return F.when(amount > 0, F.substring(F.ltrim(text, F.lit("0.")), 1, 1).cast("long")).otherwise(0)

@@ -2,60 +2,59 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from tillwatch.functions.expressions import quote
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillwatch.functions.columns import ColumnOrName, as_column
 
 
 class TimeLayout(NamedTuple):
-    """The exact shape of a time text, and the SQL that reads a `{text}` of that shape as UTC."""
+    """The exact shape of a time text, and the datetime pattern that reads it if a plain cast can't."""
 
     shape: str
-    reader: str
+    pattern: str | None = None
+
+    def read(self, text: Column) -> Column:
+        """The UTC time of a text in this shape. Testing the shape first spares an exception per miss."""
+        zoned = F.concat(text, F.lit("Z"))
+        time = F.try_to_timestamp(zoned, F.lit(f"{self.pattern}X")) if self.pattern else zoned.try_cast("timestamp")
+        return F.when(_has_shape(text, self.shape), time)
 
 
 _YEAR = r"(?!0000)\d{4}"
-_ISO_READER = "try_cast({text} || 'Z' AS TIMESTAMP)"
 
 # 2025-04-07 09:05:03
-PLAIN = TimeLayout(_YEAR + r"-\d\d-\d\d \d\d:\d\d:\d\d", _ISO_READER)
+PLAIN = TimeLayout(rf"{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d")
 # 04/07/2025 09:05
-MONTH_FIRST = TimeLayout(
-    rf"\d\d/\d\d/{_YEAR} \d\d:\d\d", "try_to_timestamp({text} || 'Z', 'MM/dd/yyyy HH:mmX')"
-)
-# 2025-04-07T09:05:03.250
-ISO = TimeLayout(_YEAR + r"-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?", _ISO_READER)
+MONTH_FIRST = TimeLayout(rf"\d\d/\d\d/{_YEAR} \d\d:\d\d", "MM/dd/yyyy HH:mm")
 # 07-Apr-2025 09:05 PM
-TWELVE_HOUR = TimeLayout(
-    rf"\d\d-[A-Za-z]{{3}}-{_YEAR} \d\d:\d\d [AaPp][Mm]",
-    "try_to_timestamp({text} || ' Z', 'dd-MMM-yyyy hh:mm a X')",
-)
-ALL_LAYOUTS = (PLAIN, MONTH_FIRST, ISO, TWELVE_HOUR)
-
-
-def _matches(text: str, shape: str) -> str:
-    whole_text = quote(rf"\A{shape}\z")
-    return f"{text} RLIKE {whole_text}"
-
+TWELVE_HOUR = TimeLayout(rf"\d\d-[A-Za-z]{{3}}-{_YEAR} \d\d:\d\d [AaPp][Mm]", "dd-MMM-yyyy hh:mm a")
+# 2025-04-07T09:05:03.250
+ISO = TimeLayout(rf"{_YEAR}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?")
+ALL_LAYOUTS = (PLAIN, MONTH_FIRST, TWELVE_HOUR, ISO)
 
-def parse_time(text: str, layouts: Sequence[TimeLayout] = (PLAIN,)) -> str:
-    """Read trimmed text as a UTC time.
 
-    The shape picks the parser, so a row pays for one parse and not for an exception per miss.
-    """
-    branches = " ".join(
-        f"WHEN {_matches(text, layout.shape)} THEN {layout.reader.format(text=text)}" for layout in layouts
-    )
-    return f"CASE {branches} END"
+def parse_time(text: ColumnOrName, layouts: Sequence[TimeLayout] = (PLAIN,)) -> Column:
+    """Read trimmed text in any of the layouts as a UTC time."""
+    text = as_column(text)
+    return F.coalesce(*(layout.read(text) for layout in layouts))
 
 
-def parse_money(text: str) -> str:
+def parse_money(text: ColumnOrName) -> Column:
     """Read the ASCII digits and the dot of a text as a number; signs, marks and letters vanish."""
-    number = f"try_cast(nullif(regexp_replace({text}, '[^0-9.]+', ''), '') AS DOUBLE)"
-    return f"nullif({number}, double('Infinity'))"
+    digits = F.nullif(F.regexp_replace(text, "[^0-9.]+", ""), F.lit(""))
+    return F.nullif(digits.try_cast("double"), F.lit(math.inf))
 
 
-def parse_integer(text: str) -> str:
+def parse_integer(text: ColumnOrName) -> Column:
     """Read trimmed text made of ASCII digits and an optional sign."""
-    return f"IF({_matches(text, '[+-]?[0-9]+')}, try_cast({text} AS BIGINT), NULL)"
+    text = as_column(text)
+    return F.when(_has_shape(text, "[+-]?[0-9]+"), text.try_cast("long"))
+
+
+def _has_shape(text: Column, shape: str) -> Column:
+    return text.rlike(rf"\A{shape}\z")

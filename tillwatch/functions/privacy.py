@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillwatch.functions.columns import ColumnOrName, as_column
+
 # A missing address is hashed as this text, so that every row has a hash.
 MISSING_ADDRESS = "None"
 
 
-def mask_email(email: str) -> str:
+def mask_email(email: ColumnOrName) -> Column:
     """Keep the first character and the domain; text that is no address stays as it is."""
-    at_sign = f"instr({email}, '@')"
-    return f"IF({at_sign} > 1, left({email}, 1) || '***' || substr({email}, {at_sign}), {email})"
+    at_sign = F.instr(email, "@")
+    masked = F.concat(F.substring(email, 1, 1), F.lit("***"), F.substr(email, at_sign))
+    return F.when(at_sign > 1, masked).otherwise(as_column(email))
 
 
-def mask_phone(phone: str) -> str:
+def mask_phone(phone: ColumnOrName) -> Column:
     """Keep the last four digits; text with fewer digits stays as it is."""
-    digits = f"regexp_replace({phone}, '[^0-9]+', '')"
-    return f"IF(length({digits}) >= 4, '****' || right({digits}, 4), {phone})"
+    digits = F.regexp_replace(phone, "[^0-9]+", "")
+    masked = F.concat(F.lit("****"), F.substring(digits, -4, 4))
+    return F.when(F.length(digits) >= 4, masked).otherwise(as_column(phone))
 
 
-def hash_ip(address: str) -> str:
+def hash_ip(address: ColumnOrName) -> Column:
     """Unsalted SHA-256: a stable pseudonym to join on, not a defence against guessing."""
-    return f"sha2(coalesce({address}, '{MISSING_ADDRESS}'), 256)"
+    return F.sha2(F.coalesce(address, F.lit(MISSING_ADDRESS)), 256)

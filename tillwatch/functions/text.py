@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import string
 
-from tillwatch.functions.expressions import one_of, quote
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillwatch.functions.columns import ColumnOrName, as_column
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -12,23 +15,34 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Texts that senders put in place of a missing value, trimmed and in lower case.
+PLACEHOLDERS = ("", "n/a", "null", "none")
+
 # A new word starts after white space or ASCII punctuation, but not inside names such as D'ul.
-WORD_BREAKS = WHITE_SPACE + "".join(mark for mark in string.punctuation if mark not in "'`=")
+_WORD_BREAK = r"\p{IsWhite_Space}" + "".join(f"\\{mark}" for mark in string.punctuation if mark not in "'`=")
 
 
-def trim(text: str) -> str:
+def trim(text: ColumnOrName) -> Column:
     """Strip all Unicode white space from both ends; Spark's own `trim` strips blanks only."""
-    return f"btrim({text}, {quote(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
 
+def is_placeholder(text: ColumnOrName) -> Column:
+    return F.lower(trim(text)).isin(*PLACEHOLDERS)
 
-def null_if_any(text: str, *placeholders: str) -> str:
-    return f"IF({one_of(text, placeholders)}, NULL, {text})"
 
+def null_if_any(text: ColumnOrName, *placeholders: str) -> Column:
+    text = as_column(text)
+    return F.when(~text.isin(*placeholders), text)
 
-def title_case(text: str) -> str:
+
+def title_case(text: ColumnOrName) -> Column:
     """Capitalise each word; Spark's `initcap` would miss words after a hyphen or a slash."""
-    breaks = "".join(f"\\x{{{ord(mark):x}}}" for mark in WORD_BREAKS)
-    words = f"split({text}, {quote(f'(?<=[{breaks}])')})"
-    # The word is lowered whole because a letter's lower case can depend on its neighbours.
-    capitalised = "upper(left(word, 1)) || substr(lower(word), length(lower(left(word, 1))) + 1)"
-    return f"array_join(transform({words}, word -> {capitalised}), '')"
+
+    def capitalised(word: Column) -> Column:
+        initial = F.substring(word, 1, 1)
+        # The word is lowered whole because a letter's lower case can depend on its neighbours.
+        return F.concat(F.upper(initial), F.substr(F.lower(word), F.length(F.lower(initial)) + 1))
+
+    words = F.regexp_extract_all(text, F.lit(f"(?s)(?=.)[^{_WORD_BREAK}]*.?"), 0)
+    return F.array_join(F.transform(words, capitalised), "")

@@ -2,78 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import SECONDS_PER_DAY
-from tillwatch.functions.expressions import aliased, derive, named
+from tillwatch.functions.columns import named
 from tillwatch.medallion import features
-from tillwatch.medallion.cursors import load_sequence
-from tillwatch.medallion.features import CUSTOMER_ORDER, NO_TIME, RECENT_TRANSACTIONS
-from tillwatch.operators.history import Timeline
-from tillwatch.operators.history.as_of import counts_as_of, with_recent_as_of
-from tillwatch.operators.skew import find_heavy_keys, joiner, salted_join
-from tillwatch.operators.windows import over
+from tillwatch.medallion.cursors import Loads
+from tillwatch.medallion.features import HISTORY_INPUTS, NO_TIME, RECENT_TRANSACTIONS, with_second
+from tillwatch.operators.history import with_statistics
+from tillwatch.operators.skew import Lookup
 from tillwatch.sources.folders import stage
 
-_CUSTOMER = Timeline(["customer_id"], CUSTOMER_ORDER)
-_DEVICE = Timeline(["device_id"], ["_second"])
+# Earlier rows form load 0, and the arriving loads are numbered from 1.
+_CUSTOMER = replace(features.CUSTOMER_TIMELINE, version="_load")
+_DEVICE = replace(features.DEVICE_TIMELINE, version="_load", weight="_uses")
+
+# A slice of a heavy key is sent a few rows per load, so this bounds the size of a task.
+LOADS_AT_ONCE = 10_000
 
 
-def with_features_on_arrival(arrived: DataFrame, earlier: DataFrame | None) -> DataFrame:
+def with_features_on_arrival(
+    arrived: DataFrame, earlier: DataFrame | None = None, loads_at_once: int = LOADS_AT_ONCE
+) -> DataFrame:
     """Add the history features to rows of one or more whole loads, all later than those in `earlier`.
 
     A row sees its own load and all before it, so the result doesn't depend on how loads are batched.
     """
-    total_rows, loads = arrived.selectExpr("count(*)", "count(DISTINCT struct(ingested_at))").collect()[0]
-    numbers = load_sequence(arrived, total_rows).selectExpr("timestamp_micros(loaded) AS ingested_at", "number AS _load")
-    new = derive(joiner(numbers, ["ingested_at"])(arrived), _second=features.SECOND)
-
-    by_customer = by_device = new
-    known_rows = total_rows
-    if earlier is not None:
-        old = derive(earlier.selectExpr(*features.HISTORY_INPUTS), _load="0L", _second=features.SECOND)
-        by_customer = new.unionByName(stage(_customer_background(new, old)), allowMissingColumns=True)
-        by_device = new.unionByName(_device_background(new, old), allowMissingColumns=True)
-        known_rows += earlier.count()
-
-    heavy_customers = find_heavy_keys(by_customer, _CUSTOMER.keys, known_rows)
-    heavy_devices = find_heavy_keys(by_device, _DEVICE.keys, known_rows)
-    rows = with_recent_as_of(
-        by_customer,
-        _CUSTOMER,
-        "_load",
-        RECENT_TRANSACTIONS,
-        previous={"_previous_time": "transaction_timestamp"},
-        means={"_usual_amount": "amount_clean"},
-        heavy=heavy_customers,
+    loads, load = Loads(arrived), F.col("_load")
+    numbers = loads.in_sequence().select(*named(ingested_at=F.timestamp_micros("loaded"), _load=F.col("number") + 1))
+    numbered = Lookup(numbers, ["ingested_at"], loads.count).join(arrived)
+
+    parts = []
+    for done in range(0, max(loads.count, 1), loads_at_once):
+        known = [rows for rows in (earlier, numbered.where(load <= done) if done else None) if rows is not None]
+        new = numbered.withColumn("_load", load - done).where(load.between(1, loads_at_once))
+        parts.append(_with_features(with_second(new), [with_second(rows.select(*HISTORY_INPUTS)) for rows in known]))
+    return reduce(DataFrame.unionByName, parts).select(*arrived.columns, *features.HISTORY_FEATURES)
+
+
+def _with_features(new: DataFrame, known: list[DataFrame]) -> DataFrame:
+    new = new.withColumn("_uses", F.lit(1))
+    steps = (
+        (_CUSTOMER, [features.velocity, features.recent_behaviour], _customer_background),
+        (_DEVICE, [features.device_use], _device_background),
     )
-    for source, timeline, counts, heavy in (
-        (by_customer, _CUSTOMER, features.CUSTOMER_COUNTS, heavy_customers),
-        (by_device, _DEVICE, features.DEVICE_COUNTS, heavy_devices),
-    ):
-        tick = [*timeline.keys, "_second", "_load"]
-        by_tick = counts_as_of(source, timeline, counts, "_load", loads, heavy)
-        rows = salted_join(rows, by_tick, tick, find_heavy_keys(new, tick, total_rows))
-    formulas = features.VELOCITY | features.RECENT_BEHAVIOUR | features.DEVICE_USE
-    return rows.selectExpr(*arrived.columns, *aliased(**formulas))
+    rows = new
+    for timeline, statistics, background_of in steps:
+        source = new
+        if known:
+            touched = _touched(new, reduce(DataFrame.unionByName, known), *timeline.keys)
+            background = stage(background_of(touched).withColumn("_load", F.lit(0)))
+            rows, source = (part.unionByName(background, allowMissingColumns=True) for part in (rows, new))
+        rows = with_statistics(rows, timeline, statistics, source).where(F.col("_load") > 0)
+    return rows
 
 
 def _touched(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
     """The old rows of the keys that have new ones, each with `_from`, the key's first new second."""
-    firsts = new.groupBy(key).agg(*named(_from=f"min(nullif(_second, {NO_TIME}L))"))
-    return joiner(firsts, [key])(old)
+    firsts = new.groupBy(key).agg(F.min(F.nullif("_second", F.lit(NO_TIME))).alias("_from"))
+    return Lookup(firsts, [key]).join(old, "inner")
 
 
-def _customer_background(new: DataFrame, old: DataFrame) -> DataFrame:
+def _customer_background(touched: DataFrame) -> DataFrame:
     """Of the rows more than a day before a customer's new ones, only the last few can matter."""
-    rows = _touched(new, old, "customer_id")
-    near = f"_second = {NO_TIME}L OR _second >= _from - {SECONDS_PER_DAY}"
-    from_end = f"row_number() {over(['customer_id'], [f'{name} DESC' for name in CUSTOMER_ORDER])}"
-    last_few = derive(rows.where(f"NOT ({near})"), _from_end=from_end).where(f"_from_end <= {RECENT_TRANSACTIONS}")
-    return rows.where(near).unionByName(last_few.drop("_from_end")).drop("_from")
+    second = F.col("_second")
+    near = (second == NO_TIME) | (second >= F.col("_from") - SECONDS_PER_DAY)
+    # Spark cuts each task's rows down to the last few before this window's shuffle.
+    from_end = F.row_number().over(Window.partitionBy("customer_id").orderBy(*map(F.desc, _CUSTOMER.order)))
+    last_few = touched.where(~near).withColumn("_from_end", from_end).where(F.col("_from_end") <= RECENT_TRANSACTIONS)
+    return touched.where(near).unionByName(last_few.drop("_from_end")).drop("_from")
 
 
-def _device_background(new: DataFrame, old: DataFrame) -> DataFrame:
-    """All uses before a device's new ones count alike, so they move to one second and fold before the shuffle."""
-    second = f"IF(_second = {NO_TIME}L, _second, greatest(_second, _from))"
-    return _touched(new, old, "device_id").selectExpr("device_id", "_load", f"{second} AS _second")
+def _device_background(touched: DataFrame) -> DataFrame:
+    """All uses before a device's new ones count alike, so they fold into one weighted row."""
+    second = F.when(F.col("_second") == NO_TIME, NO_TIME).otherwise(F.greatest("_second", "_from"))
+    return touched.groupBy("device_id", second.alias("_second")).agg(F.count("*").alias("_uses"))

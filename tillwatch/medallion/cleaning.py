@@ -1,11 +1,12 @@
-"""Turning raw text records into typed silver rows. Works alike on tables and streams."""
+"""Turning raw text records into typed silver rows. Every step works alike on tables and streams."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch import schemas
-from tillwatch.functions.expressions import one_of
+from tillwatch.functions.columns import where_computed
 from tillwatch.functions.parsing import ALL_LAYOUTS, parse_integer, parse_money, parse_time
 from tillwatch.functions.text import null_if_any, title_case, trim
 
@@ -18,48 +19,75 @@ COUNTRY_SPELLINGS = {
     "RU": ("RUS", "RUSSIA"),
     "CH": ("CHE", "SWITZERLAND"),
 }
-UPPER_CASE_CODES = ("currency_code", "card_network", "cvv_response_code", "avs_response")
+UPPER_CASE_CODES = ("currency_code", "merchant_country", "card_network", "cvv_response_code", "avs_response")
 LOWER_CASE_CODES = ("transaction_type", "transaction_status", "channel", "entry_mode", "three_d_secure_status")
+NUMERIC_CODES = ("auth_response_code", "is_fraud")
+CODE_FIELDS = sorted(UPPER_CASE_CODES + LOWER_CASE_CODES + NUMERIC_CODES, key=schemas.SILVER.names.index)
+TIME_FIELDS = ("transaction_timestamp", "account_creation_date", "ingested_at")
 
 
-def _country(text: str) -> str:
-    spelling = f"upper({trim(text)})"
-    known = " ".join(f"WHEN {one_of(spelling, others)} THEN '{code}'" for code, others in COUNTRY_SPELLINGS.items())
-    return f"CASE {known} ELSE {spelling} END"
-
-
-# How each silver column is made from the raw columns; those not listed are copied.
-CLEANED = {
-    "full_name": title_case(trim(f"concat_ws(' ', {trim('first_name')}, {trim('last_name')})")),
-    "email_address": null_if_any(f"lower({trim('email_address')})", "n/a", "null", "none"),
-    "phone_number": null_if_any(trim("phone_number"), "n/a", "null"),
-    "amount_clean": parse_money("amount_raw"),
-    "balance_clean": parse_money("current_balance_raw"),
-    **{name: f"upper({trim(name)})" for name in UPPER_CASE_CODES},
-    **{name: f"lower({trim(name)})" for name in LOWER_CASE_CODES},
-    "merchant_country": _country("merchant_country"),
-    "auth_response_code": trim("auth_response_code"),
-    "transaction_timestamp": parse_time(trim("transaction_timestamp"), ALL_LAYOUTS),
-    "account_creation_date": parse_time(trim("account_creation_date")),
-    "is_fraud": parse_integer(trim("is_fraud")),
-    "ingested_at": parse_time(trim("ingested_at")),
-}
+def with_contact_fields(raw: DataFrame) -> DataFrame:
+    """Add the capitalised `full_name`, and tidy the email address and the phone number."""
+    tidied = {
+        "full_name": title_case(trim(F.concat_ws(" ", trim("first_name"), trim("last_name")))),
+        "email_address": F.lower(trim("email_address")),
+        "phone_number": trim("phone_number"),
+    }
+    without_placeholders = {
+        "email_address": null_if_any("email_address", "n/a", "null", "none"),
+        "phone_number": null_if_any("phone_number", "n/a", "null"),
+    }
+    return raw.withColumns(tidied).withColumns(without_placeholders)
+
+
+def with_money_fields(raw: DataFrame) -> DataFrame:
+    """Add the amount and the balance as numbers."""
+    return raw.withColumns(
+        {"amount_clean": parse_money("amount_raw"), "balance_clean": parse_money("current_balance_raw")}
+    )
+
+
+def with_time_fields(raw: DataFrame) -> DataFrame:
+    """Turn the three time texts into UTC times. Only the transaction's own comes in several layouts."""
+    parsed = {
+        "transaction_timestamp": parse_time("transaction_timestamp", ALL_LAYOUTS),
+        "account_creation_date": parse_time("account_creation_date"),
+        "ingested_at": parse_time("ingested_at"),
+    }
+    return raw.withColumns({name: trim(name) for name in TIME_FIELDS}).withColumns(parsed)
+
+
+def with_code_fields(raw: DataFrame) -> DataFrame:
+    """Bring each code to its one spelling, and turn the fraud label into a number."""
+    tidied = raw.withColumns(
+        {
+            **{name: F.upper(trim(name)) for name in UPPER_CASE_CODES},
+            **{name: F.lower(trim(name)) for name in LOWER_CASE_CODES},
+            **{name: trim(name) for name in NUMERIC_CODES},
+        }
+    )
+    codes = {spelling: code for code, spellings in COUNTRY_SPELLINGS.items() for spelling in spellings}
+    return tidied.replace(codes, subset="merchant_country").withColumn("is_fraud", parse_integer("is_fraud"))
 
 
 def clean(raw: DataFrame) -> DataFrame:
     """One silver row per record; a value that can't be read becomes null."""
-    return raw.selectExpr(*(f"{CLEANED.get(name, name)} AS {name}" for name in schemas.SILVER.names))
+    return with_contact_fields(with_code_fields(with_money_fields(with_time_fields(raw)))).select(schemas.SILVER.names)
+
+
+def is_usable() -> Column:
+    """Whether a cleaned row has both its amount and its transaction time."""
+    return F.isnotnull("amount_clean") & F.isnotnull("transaction_timestamp")
 
 
 def clean_usable(raw: DataFrame) -> DataFrame:
     """The silver rows of the records whose amount and transaction time can both be read."""
-    return clean(raw).where("amount_clean IS NOT NULL AND transaction_timestamp IS NOT NULL")
+    return where_computed(clean(raw), is_usable())
 
 
 def rejects(raw: DataFrame) -> DataFrame:
     """The records that `clean_usable` leaves out, unchanged, each with a `reject_reason`."""
-    faults = ", ".join(
-        f"IF({CLEANED[column]} IS NULL, '{fault}', NULL)"
-        for fault, column in (("amount", "amount_clean"), ("time", "transaction_timestamp"))
-    )
-    return raw.selectExpr("*", f"concat_ws('_and_', {faults}) AS reject_reason").where("reject_reason <> ''")
+    readings = {"amount": parse_money("amount_raw"), "time": parse_time("_time_text", ALL_LAYOUTS)}
+    reason = F.concat_ws("_and_", *(F.when(value.isNull(), fault) for fault, value in readings.items()))
+    judged = raw.withColumn("_time_text", trim("transaction_timestamp")).withColumn("reject_reason", reason)
+    return where_computed(judged.drop("_time_text"), F.col("reject_reason") != "")

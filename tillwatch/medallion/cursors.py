@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.operators.history import Past, Position, Timeline, with_history
-from tillwatch.operators.skew import find_heavy_keys
+from tillwatch.functions.columns import ColumnOrName, named
+from tillwatch.operators.history import Past, Timeline, with_measures
 
 
-def newest(rows: DataFrame, column: str) -> int | None:
-    """The greatest time in a column, in epoch microseconds; None if there is none."""
-    return rows.selectExpr(f"unix_micros(max({column}))").collect()[0][0]
+def newest(rows: DataFrame, time: ColumnOrName) -> int | None:
+    """The greatest value of a time column, in epoch microseconds; None if there is none."""
+    return rows.agg(F.unix_micros(F.max(time))).collect()[0][0]
 
 
-def load_sequence(rows: DataFrame, total_rows: int | None = None) -> DataFrame:
-    """One row per load: when it was `loaded` and when the `previous` one was, and its `number` from 1."""
-    loads = rows.selectExpr("true AS _all_loads", "unix_micros(ingested_at) AS loaded").distinct()
-    heavy = find_heavy_keys(loads, ["_all_loads"], rows.count() if total_rows is None else total_rows)
-    measures = {"previous": Past("max", "loaded"), "_earlier": Position()}
-    chained = with_history(loads, Timeline(["_all_loads"], ["loaded"]), measures, heavy)
-    return chained.selectExpr("loaded", "previous", "_earlier + 1 AS number")
+class Loads:
+    """The distinct load times of a table."""
+
+    def __init__(self, rows: DataFrame):
+        self._times = rows.select(*named(_all_loads=F.lit(True), loaded=F.unix_micros("ingested_at"))).distinct()
+        self.count = self._times.count()
+
+    def in_sequence(self) -> DataFrame:
+        """One row per load: when it was `loaded` and when the `previous` one was, and its `number` from 0."""
+        measures = {"previous": Past("max", "loaded"), "number": Past("count", "loaded")}
+        timeline = Timeline(["_all_loads"], ["loaded"])
+        return with_measures(self._times, timeline, measures, most_rows=self.count).drop("_all_loads")

@@ -3,86 +3,89 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
-from tillwatch.functions.expressions import derive, one_of
-from tillwatch.operators.history import Recent, SumUpTo, Timeline, with_history
-from tillwatch.operators.skew import HeavyKeys, find_heavy_keys
+from tillwatch.operators.history import CountUpTo, Previous, RecentMean, Statistic, Timeline, uses, with_statistics
 
 HIGH_RISK_COUNTRIES = ("RU", "CH")
 FRESH_ACCOUNT_MINUTES = 3 * 24 * 60
 RECENT_TRANSACTIONS = 10
 
-ROW_FEATURES = {
-    "account_age_minutes": clock.minutes_between("account_creation_date", "transaction_timestamp"),
-    "hour_of_day": clock.hour_of_day("transaction_timestamp"),
-    "day_of_week": clock.day_of_week("transaction_timestamp"),
-    "amount_to_balance_ratio": "try_divide(amount_clean, balance_clean)",
-    "log_amount": "IF(amount_clean < 1, 0D, ln(amount_clean))",
-    "zip_mismatch": "bigint(billing_zip <> shipping_zip)",
-    "is_high_risk_country": f"bigint({one_of('merchant_country', HIGH_RISK_COUNTRIES)})",
-    "is_fresh_account": f"bigint(account_age_minutes < {FRESH_ACCOUNT_MINUTES})",
-}
-
 HISTORY_INPUTS = ("transaction_id", "ingested_at", "customer_id", "device_id", "transaction_timestamp", "amount_clean")
 HISTORY_FEATURES = ("velocity_1h", "velocity_24h", "time_since_last_txn", "avg_amount_deviation", "device_risk_score")
 
 # Rows without a time share one second that lies long before every real one. They thus count each
 # other, stay out of every real hour and day, and come first in the history.
 NO_TIME = -(10**14)
-SECOND = f"coalesce({clock.periods('transaction_timestamp', clock.SECOND)}, {NO_TIME}L)"
-CUSTOMER_ORDER = ("_second", "transaction_timestamp", "transaction_id")
-
-# Both ends of a span count, so the rows before it end one second earlier. A row doesn't count itself.
-CUSTOMER_COUNTS = {
-    "_so_far": SumUpTo(),
-    "_before_hour": SumUpTo(clock.SECONDS_PER_HOUR + 1),
-    "_before_day": SumUpTo(clock.SECONDS_PER_DAY + 1),
-}
-VELOCITY = {"velocity_1h": "_so_far - _before_hour - 1", "velocity_24h": "_so_far - _before_day - 1"}
-
-RECENT_ROWS = {
-    "_previous_time": Recent("last(transaction_timestamp)", 1),
-    "_usual_amount": Recent("avg(amount_clean)", RECENT_TRANSACTIONS),
-}
-RECENT_BEHAVIOUR = {
-    "time_since_last_txn": clock.minutes_between("_previous_time", "transaction_timestamp"),
-    "avg_amount_deviation": "try_divide(amount_clean, _usual_amount)",
-}
-
-DEVICE_COUNTS = {"_uses": SumUpTo()}
-DEVICE_USE = {"device_risk_score": "_uses - 1"}
+CUSTOMER_TIMELINE = Timeline(["customer_id"], ["_second", "transaction_timestamp", "transaction_id"])
+DEVICE_TIMELINE = Timeline(["device_id"], ["_second", "transaction_id"])
+
+
+def row_features() -> dict[str, Column]:
+    """The features that need no other row; each is null when one of its inputs is."""
+    amount, time = F.col("amount_clean"), F.col("transaction_timestamp")
+    age = clock.minutes_between("account_creation_date", time)
+    return {
+        "account_age_minutes": age,
+        "hour_of_day": clock.hour_of_day(time),
+        "day_of_week": clock.day_of_week(time),
+        "amount_to_balance_ratio": F.try_divide(amount, "balance_clean"),
+        "log_amount": F.when(amount < 1, 0.0).otherwise(F.log(amount)),
+        "zip_mismatch": (F.col("billing_zip") != F.col("shipping_zip")).cast("long"),
+        "is_high_risk_country": F.col("merchant_country").isin(*HIGH_RISK_COUNTRIES).cast("long"),
+        "is_fresh_account": (age < FRESH_ACCOUNT_MINUTES).cast("long"),
+    }
 
 
 def with_row_features(silver: DataFrame) -> DataFrame:
-    """Add the features that need no other row; each is null when one of its inputs is."""
-    return derive(silver, **ROW_FEATURES)
+    return silver.withColumns(row_features())
+
+
+# Both ends of a span count, so the rows before it end one second earlier.
+@uses(CountUpTo(), CountUpTo(clock.SECONDS_PER_HOUR + 1), CountUpTo(clock.SECONDS_PER_DAY + 1))
+def velocity(so_far: Column, before_the_hour: Column, before_the_day: Column) -> dict[str, Column]:
+    """The customer's other transactions in the hour and in the day up to this second."""
+    return {"velocity_1h": so_far - before_the_hour - 1, "velocity_24h": so_far - before_the_day - 1}
+
+
+@uses(Previous("transaction_timestamp"), RecentMean("amount_clean", RECENT_TRANSACTIONS))
+def recent_behaviour(previous_time: Column, usual_amount: Column) -> dict[str, Column]:
+    """The minutes since the customer's last transaction, and the amount over the mean of the last few."""
+    return {
+        "time_since_last_txn": clock.minutes_between(previous_time, "transaction_timestamp"),
+        "avg_amount_deviation": F.try_divide("amount_clean", usual_amount),
+    }
+
+
+@uses(CountUpTo())
+def device_use(so_far: Column) -> dict[str, Column]:
+    """The device's other transactions up to this second. Rows without a device count as one device."""
+    return {"device_risk_score": so_far - 1}
+
+
+def with_second(silver: DataFrame) -> DataFrame:
+    """Add `_second`, the clock of both timelines."""
+    return silver.withColumn("_second", F.coalesce(F.unix_seconds("transaction_timestamp"), F.lit(NO_TIME)))
 
 
 def with_history_features(
     silver: DataFrame,
-    features: Sequence[str] = HISTORY_FEATURES,
+    of_customer: Sequence[Statistic] = (velocity, recent_behaviour),
+    of_device: Sequence[Statistic] = (device_use,),
     scope: Sequence[str] = (),
-    total_rows: int | None = None,
 ) -> DataFrame:
     """Add history features, with one shuffle by customer and one by device.
 
     Rows see each other only if they agree in the `scope` columns.
     """
-    total_rows = silver.count() if total_rows is None else total_rows
-
-    def heavy(key: str) -> HeavyKeys | None:
-        return find_heavy_keys(silver, [*scope, key], total_rows)
-
-    rows, measures = derive(silver, _second=SECOND), {}
-    for needed, formulas in ((CUSTOMER_COUNTS, VELOCITY), (RECENT_ROWS, RECENT_BEHAVIOUR)):
-        if formulas.keys() & features:
-            measures.update(needed)
-    if measures:
-        rows = with_history(rows, Timeline([*scope, "customer_id"], CUSTOMER_ORDER), measures, heavy("customer_id"))
-    if DEVICE_USE.keys() & features:
-        rows = with_history(rows, Timeline([*scope, "device_id"], ["_second"]), DEVICE_COUNTS, heavy("device_id"))
-    formulas = VELOCITY | RECENT_BEHAVIOUR | DEVICE_USE
-    return rows.selectExpr(*silver.columns, *(f"{formulas[name]} AS {name}" for name in features))
+    total_rows = silver.count()
+    rows = source = with_second(silver)
+    for timeline, statistics in ((CUSTOMER_TIMELINE, of_customer), (DEVICE_TIMELINE, of_device)):
+        if statistics:
+            scoped = replace(timeline, keys=[*timeline.keys, *scope])
+            rows = with_statistics(rows, scoped, statistics, source, total_rows)
+    return rows.drop("_second")

@@ -9,24 +9,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
-from tillwatch.functions.expressions import derive, named
-from tillwatch.medallion.cursors import load_sequence, newest
+from tillwatch.functions.columns import named
+from tillwatch.medallion.arrivals import with_features_on_arrival
+from tillwatch.medallion.cursors import Loads, newest
 from tillwatch.medallion.features import HISTORY_INPUTS, with_history_features, with_row_features
 from tillwatch.medallion.rules import Watchlists, with_rule_verdict
-from tillwatch.operators.skew import joiner
+from tillwatch.operators.skew import Lookup
 from tillwatch.sources.tables import Table
 
 CONTEXT = 2 * clock.DAY
 
-_LOADED = "unix_micros(ingested_at)"
-
 
 def rebuild_gold(silver: DataFrame, watchlists: Watchlists, gold: Table) -> DataFrame:
     """Replace the mart with features over all of silver, and return it as stored."""
-    return gold.replace(_finish(with_history_features(silver), watchlists))
+    return gold.replace(_finished(with_history_features(silver), watchlists, silver))
 
 
 def append_gold(silver: DataFrame, watchlists: Watchlists, gold: Table, run_times: Sequence[int] = ()) -> DataFrame:
@@ -36,51 +36,75 @@ def append_gold(silver: DataFrame, watchlists: Watchlists, gold: Table, run_time
     separate runs at those times, each taking what had been loaded by then.
     """
     cursor = newest(gold.read(), "ingested_at")
-    pending = silver if cursor is None else silver.where(f"ingested_at > {clock.instant(cursor)}")
-    runs_missed = " + ".join(["0", *(f"int({_LOADED} > {time})" for time in run_times)])
-    spans = (
-        pending.where("ingested_at IS NOT NULL")
-        .selectExpr(f"{_LOADED} AS loaded", f"{runs_missed} AS run")
-        .groupBy("run")
-        .agg(*named(first="min(loaded)", last="max(loaded)"))
-        .collect()
-    )
-    if not spans:
+    pending = _loaded_after(silver, cursor)
+    runs = _pending_runs(pending, cursor, run_times)
+    if not runs:
         gold.create_if_missing()
         return gold.no_rows()
 
-    ends = sorted(span.last for span in spans)
-    cursor = min(span.first for span in spans) - 1 if cursor is None else cursor
-    runs = silver.sparkSession.createDataFrame(pa.table({"_cursor": [cursor, *ends[:-1]], "_run": ends}))
-    in_reach = silver.where(f"ingested_at > {clock.instant(cursor - CONTEXT)}")
-    return gold.append(_finish(_with_features_per_run(pending, in_reach, runs), watchlists))
+    in_reach = _loaded_after(silver, runs[0]["_cursor"] - CONTEXT)
+    if len(runs) == 1:
+        featured = _loaded_after(with_history_features(in_reach), cursor)
+    else:
+        featured = _with_features_per_run(pending, in_reach, gold.spark.createDataFrame(pa.Table.from_pylist(runs)))
+    return gold.append(_finished(featured, watchlists, pending))
+
+
+def append_gold_with_full_history(silver: DataFrame, watchlists: Watchlists, gold: Table) -> DataFrame:
+    """Like `append_gold`, but each new row sees its own load and all earlier ones, however old.
+
+    This reads six columns of the whole silver table, and in return device counts and the features
+    of late rows don't fall short of what the classifier was trained on.
+    """
+    cursor = newest(gold.read(), "ingested_at")
+    pending, earlier = _loaded_after(silver, cursor), silver.where(F.col("ingested_at") <= clock.instant(cursor))
+    return gold.append(_finished(with_features_on_arrival(pending, earlier), watchlists, pending))
 
 
 def with_features_per_load(silver: DataFrame) -> DataFrame:
     """Add the history features that an incremental run after every load would have stored."""
-    runs = load_sequence(silver).selectExpr("coalesce(previous, loaded - 1) AS _cursor", "loaded AS _run")
+    loads = Loads(silver).in_sequence()
+    runs = loads.select(*named(_cursor=F.coalesce("previous", F.col("loaded") - 1), _run=F.col("loaded")))
     return _with_features_per_run(silver, silver, runs)
 
 
+def _loaded_after(rows: DataFrame, cursor: int | None) -> DataFrame:
+    return rows if cursor is None else rows.where(F.col("ingested_at") > clock.instant(cursor))
+
+
+def _pending_runs(pending: DataFrame, cursor: int | None, run_times: Sequence[int]) -> list[dict[str, int]]:
+    """The runs that have rows, in order. Each owns the loads after its `_cursor` up to its `_run`."""
+    loaded = F.unix_micros("ingested_at")
+    runs_missed = F.size(F.filter(F.lit(list(run_times)), lambda time: loaded > time))
+    ends = named(first=F.min(loaded), last=F.max(loaded))
+    spans = pending.dropna(subset="ingested_at").groupBy(runs_missed).agg(*ends)
+    runs = []
+    for span in sorted(spans.collect()):
+        runs.append({"_cursor": span.first - 1 if cursor is None else cursor, "_run": span.last})
+        cursor = span.last
+    return runs
+
+
 def _with_features_per_run(pending: DataFrame, in_reach: DataFrame, runs: DataFrame) -> DataFrame:
-    """History features for runs that each own the loads after `_cursor` up to `_run`.
+    """History features for several runs at once.
 
-    A row is copied to the few later runs that see it, with only the columns that the features read.
+    A row is copied to the later runs that see it, with only the columns that the features read.
     Rows meet runs by an equality on the day of the load, so there is no range join.
     """
-    first_day, last_day = (clock.floor_div(end, clock.DAY) for end in (f"_cursor - {CONTEXT}", "_run"))
-    meet_runs = joiner(derive(runs, _day=f"explode(sequence({first_day}, {last_day}))"), ["_day"])
+    loaded, cursor, last_load = F.unix_micros("ingested_at"), F.col("_cursor"), F.col("_run")
+    days = F.sequence(*(clock.epoch_day(F.timestamp_micros(end)) for end in (cursor - CONTEXT, last_load)))
+    runs_by_day = Lookup(runs.withColumn("_day", F.explode(days)), ["_day"])
 
-    def with_runs(rows: DataFrame, after: str, until: str) -> DataFrame:
-        joined = meet_runs(derive(rows, _day=clock.periods("ingested_at", clock.DAY)))
-        return joined.where(f"{_LOADED} > {after} AND {_LOADED} <= {until}")
+    def with_runs(rows: DataFrame, after: Column, until: Column) -> DataFrame:
+        joined = runs_by_day.join(rows.withColumn("_day", clock.epoch_day("ingested_at")), "inner")
+        return joined.where((loaded > after) & (loaded <= until))
 
-    own = with_runs(pending, "_cursor", "_run")
-    context = with_runs(in_reach.selectExpr(*HISTORY_INPUTS), f"_cursor - {CONTEXT}", "_cursor")
+    own = with_runs(pending, cursor, last_load)
+    context = with_runs(in_reach.select(*HISTORY_INPUTS), cursor - CONTEXT, cursor)
     featured = with_history_features(own.unionByName(context, allowMissingColumns=True), scope=["_run"])
-    return featured.where(f"{_LOADED} > _cursor").drop("_day", "_cursor", "_run")
+    return featured.where(loaded > cursor).drop("_day", "_cursor", "_run")
 
 
-def _finish(featured: DataFrame, watchlists: Watchlists) -> DataFrame:
+def _finished(featured: DataFrame, watchlists: Watchlists, source: DataFrame) -> DataFrame:
     """Row-level columns are added last, so that they pass through no shuffle."""
-    return with_rule_verdict(with_row_features(featured), watchlists)
+    return with_row_features(with_rule_verdict(featured, watchlists, source))

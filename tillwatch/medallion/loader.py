@@ -7,9 +7,9 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
-from tillwatch.functions.expressions import one_of
 from tillwatch.medallion.gold import append_gold, rebuild_gold
 from tillwatch.medallion.rules import Watchlists
 from tillwatch.medallion.silver import append_silver, rebuild_silver
@@ -119,8 +119,7 @@ def _in_writes(requests: Iterable[Request]) -> Iterator[list[Request]]:
 
 
 def _records_of(requests: Sequence[Request], deliveries: DataFrame) -> DataFrame:
-    stamps = [request.stamp for request in requests if request.record_count]
-    return deliveries.where(one_of("ingested_at", stamps) if stamps else "false")
+    return deliveries.where(F.col("ingested_at").isin([request.stamp for request in requests if request.record_count]))
 
 
 def _records_per_stamp(records: DataFrame, stamps: set[str]) -> dict[str, int]:

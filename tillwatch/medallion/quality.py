@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import HOUR
-from tillwatch.functions.expressions import derive, named, one_of, quote, total_where
-from tillwatch.functions.text import trim
-from tillwatch.medallion.cleaning import clean
+from tillwatch.functions.columns import named, total_where
+from tillwatch.functions.text import is_placeholder, trim
+from tillwatch.medallion.cleaning import is_usable, with_money_fields, with_time_fields
 
-# Texts that senders put in place of a missing value, trimmed and in lower case.
-PLACEHOLDERS = ("", "n/a", "null", "none")
 LATE_AFTER = 48 * HOUR
 
 
@@ -20,53 +19,41 @@ def profile_columns(records: DataFrame) -> DataFrame:
     Values are counted before the shuffle, so a value that fills a third of a column travels once
     per task, and each text test runs once per distinct value.
     """
-    cells = ", ".join(f"named_struct('column_name', {quote(name)}, 'value', `{name}`)" for name in records.columns)
-    values = records.selectExpr(f"inline(array({cells}))").groupBy("column_name", "value").count()
-    names = ", ".join(map(quote, records.columns))
-    even_if_empty = records.sparkSession.sql(
-        f"SELECT explode(array({names})) AS column_name, string(NULL) AS value, 0L AS count"
-    )
-
-    def rows_where(condition: str) -> str:
-        return f"sum(IF({condition}, count, 0))"
-
+    values = records.unpivot([], records.columns, "column_name", "value").groupBy("column_name", "value").count()
+    even_if_empty = records.sparkSession.tvf.explode(F.lit(records.columns)).toDF("column_name")
     figures = named(
-        total_rows="sum(count)",
-        null_rows=rows_where("value IS NULL"),
-        placeholder_rows=rows_where(one_of(f"lower({trim('value')})", PLACEHOLDERS)),
-        padded_rows=rows_where(f"value <> {trim('value')}"),
-        distinct_values="count(value)",
-        max_length="bigint(max(length(value)))",
+        total_rows=total_where("count"),
+        null_rows=total_where("count", F.isnull("value")),
+        placeholder_rows=total_where("count", is_placeholder("value")),
+        padded_rows=total_where("count", F.col("value") != trim("value")),
+        distinct_values=F.count("value"),
+        max_length=F.max(F.length("value")).cast("long"),
     )
-    return values.unionByName(even_if_empty).groupBy("column_name").agg(*figures)
+    return values.unionByName(even_if_empty, allowMissingColumns=True).groupBy("column_name").agg(*figures)
 
 
 def reconcile_loads(raw: DataFrame) -> DataFrame:
     """Per load, how many records were repeated, kept or rejected, and how many are late or early."""
-    rows = derive(
-        clean(raw),
-        kept="amount_clean IS NOT NULL AND transaction_timestamp IS NOT NULL",
-        delay="unix_micros(ingested_at) - unix_micros(transaction_timestamp)",
-    )
+    kept, delay = is_usable(), F.unix_micros("ingested_at") - F.unix_micros("transaction_timestamp")
     figures = named(
-        raw_rows="count(*)",
-        repeated_rows="count(*) - count(DISTINCT transaction_id)",
-        kept_rows="count_if(kept)",
-        rejected_rows="count_if(NOT kept)",
-        late_rows=f"count_if(kept AND delay > {LATE_AFTER})",
-        future_rows="count_if(kept AND delay < 0)",
-        kept_amount=total_where("amount_clean", "kept"),
+        raw_rows=F.count("*"),
+        repeated_rows=F.count("*") - F.count_distinct("transaction_id"),
+        kept_rows=F.count_if(kept),
+        rejected_rows=F.count_if(~kept),
+        late_rows=F.count_if(kept & (delay > LATE_AFTER)),
+        future_rows=F.count_if(kept & (delay < 0)),
+        kept_amount=total_where("amount_clean", kept),
     )
-    return rows.groupBy("ingested_at").agg(*figures)
+    return with_money_fields(with_time_fields(raw)).groupBy("ingested_at").agg(*figures)
 
 
 def reconcile_layers(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Per load, its rows in silver and in gold, which agree after a complete run, and checksums of gold."""
     in_gold = named(
-        gold_rows="count(*)",
-        distinct_txns="count(DISTINCT transaction_id)",
-        velocity_24h_total="sum(velocity_24h)",
-        device_risk_total="sum(device_risk_score)",
+        gold_rows=F.count("*"),
+        distinct_txns=F.count_distinct("transaction_id"),
+        velocity_24h_total=F.sum("velocity_24h"),
+        device_risk_total=F.sum("device_risk_score"),
     )
-    in_silver = silver.groupBy("ingested_at").agg(*named(silver_rows="count(*)"))
+    in_silver = silver.groupBy("ingested_at").agg(F.count("*").alias("silver_rows"))
     return in_silver.join(gold.groupBy("ingested_at").agg(*in_gold), "ingested_at", "full").fillna(0)

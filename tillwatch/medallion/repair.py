@@ -4,43 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch import schemas
-from tillwatch.functions.expressions import named
-from tillwatch.medallion.features import HISTORY_FEATURES, HISTORY_INPUTS, VELOCITY, with_history_features
-from tillwatch.operators.skew import lookup
-from tillwatch.sources.folders import stage
+from tillwatch.functions.columns import named
+from tillwatch.medallion.features import HISTORY_FEATURES, HISTORY_INPUTS, velocity, with_history_features
+from tillwatch.operators.skew import Lookup
 from tillwatch.sources.tables import Table
 
 FEATURE_SCHEMA = schemas.pick(schemas.GOLD, *HISTORY_INPUTS, *HISTORY_FEATURES)
-
-
-def _beside_full_counts(stored: DataFrame, counts: Sequence[str], total_rows: int | None) -> DataFrame:
-    """The stored counts as `old_<name>`, and the counts over all stored rows as `new_<name>`."""
-    rows = stored.selectExpr(*HISTORY_INPUTS, *(f"{name} AS old_{name}" for name in counts))
-    recounted = with_history_features(rows, counts, total_rows=total_rows)
-    return recounted.withColumnsRenamed({name: f"new_{name}" for name in counts})
+VELOCITY_COUNTS = ("velocity_1h", "velocity_24h")
 
 
 def feature_drift(stored: DataFrame) -> DataFrame:
     """Per load, how many transactions have stored counts below a full rebuild's, and by how much."""
-    shortfalls = _beside_full_counts(stored, [*VELOCITY, "device_risk_score"], None).selectExpr(
-        "transaction_id",
-        "ingested_at",
-        "new_velocity_1h - old_velocity_1h AS hour_gap",
-        "new_velocity_24h - old_velocity_24h AS day_gap",
-        "new_device_risk_score - old_device_risk_score AS device_gap",
-    )
+    recounted = with_history_features(_as_old(stored, [*VELOCITY_COUNTS, "device_risk_score"]), [velocity])
+    gaps = named(hour=_shortfall("velocity_1h"), day=_shortfall("velocity_24h"), device=_shortfall("device_risk_score"))
     figures = named(
-        distinct_txns="count(*)",
-        velocity_1h_differs="count_if(hour_gap <> 0)",
-        velocity_24h_differs="count_if(day_gap <> 0)",
-        device_risk_differs="count_if(device_gap <> 0)",
-        velocity_24h_shortfall="sum(day_gap)",
-        device_risk_shortfall="sum(device_gap)",
+        distinct_txns=F.count("*"),
+        velocity_1h_differs=F.count_if(F.col("hour") != 0),
+        velocity_24h_differs=F.count_if(F.col("day") != 0),
+        device_risk_differs=F.count_if(F.col("device") != 0),
+        velocity_24h_shortfall=F.sum("day"),
+        device_risk_shortfall=F.sum("device"),
     )
-    return shortfalls.distinct().groupBy("ingested_at").agg(*figures)
+    return recounted.select("transaction_id", "ingested_at", *gaps).distinct().groupBy("ingested_at").agg(*figures)
 
 
 def repair_velocity(table: Table) -> DataFrame:
@@ -48,16 +37,23 @@ def repair_velocity(table: Table) -> DataFrame:
 
     The corrections are merged by transaction_id. When there are none, the table isn't written.
     """
-    stored = table.read()
-    total_rows = stored.count()
-    changes = stage(
-        _beside_full_counts(stored, list(VELOCITY), total_rows)
-        .where(" OR ".join(f"old_{name} <> new_{name}" for name in VELOCITY))
-        .selectExpr("transaction_id", "customer_id", *(f"{age}_{name}" for name in VELOCITY for age in ("old", "new")))
-        .dropDuplicates(["transaction_id"])
+    stored, transaction = table.read(), ["transaction_id", "customer_id"]
+    changes = (
+        with_history_features(_as_old(stored, VELOCITY_COUNTS), [velocity], of_device=[])
+        .where((_shortfall("velocity_1h") != 0) | (_shortfall("velocity_24h") != 0))
+        .withColumnsRenamed({name: f"new_{name}" for name in VELOCITY_COUNTS})
+        .select(*transaction, *(f"{age}_{name}" for name in VELOCITY_COUNTS for age in ("old", "new")))
     )
-    if not changes.isEmpty():
-        merged = lookup(stored, changes.drop("customer_id"), ["transaction_id"], total_rows=total_rows)
-        corrected = [f"coalesce(new_{name}, {name}) AS {name}" if name in VELOCITY else name for name in stored.columns]
-        table.replace(merged.selectExpr(*corrected))
-    return changes
+    corrections = Lookup(changes.dropDuplicates(transaction), transaction)
+    if not corrections.table.isEmpty():
+        corrected = {name: F.coalesce(f"new_{name}", name) for name in VELOCITY_COUNTS}
+        table.replace(corrections.join(stored).withColumns(corrected))
+    return corrections.table
+
+
+def _as_old(stored: DataFrame, counts: Sequence[str]) -> DataFrame:
+    return stored.select(*HISTORY_INPUTS, *(F.col(name).alias(f"old_{name}") for name in counts))
+
+
+def _shortfall(count: str) -> Column:
+    return F.col(count) - F.col(f"old_{count}")

@@ -4,27 +4,30 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
-from tillwatch.functions.expressions import derive, flag, named, quote, total_where
-from tillwatch.operators.skew import join_on, joiner, lookup
+from tillwatch.functions.columns import bigint, flag, named, total_where
+from tillwatch.operators.skew import Lookup
 
 
 class ListRule(NamedTuple):
-    """A row hits an entry when `column` holds the listed value and `condition` is met."""
+    """A row hits an entry when `column` holds the listed value and the amount is below any limit."""
 
     flag_name: str
     column: str
-    condition: str = "true"
+    below_amount: float | None = None
+
+    def applies(self) -> Column:
+        return F.lit(True) if self.below_amount is None else F.col("amount_clean") < self.below_amount
 
 
 # The rule for each kind of watchlist entry. Tiny amounts on a targeted prefix are card testing.
 LIST_RULES = {
     "bad_ip": ListRule("is_bad_ip", "ip_address"),
     "drop_address": ListRule("is_drop_house", "shipping_address"),
-    "target_bin": ListRule("is_bin_attack", "card_bin", "amount_clean < 5"),
+    "target_bin": ListRule("is_bin_attack", "card_bin", below_amount=5),
 }
 BOT_USER_AGENT = "python-requests/2.26.0"
 LAST_NIGHT_HOUR = 5
@@ -46,84 +49,79 @@ class Watchlists:
     """Listed values by kind. Short lists become set tests inside the plan; longer ones are joined."""
 
     def __init__(self, entries: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES):
-        self._entries = entries
-        self._set_tests = None
         head = entries.take(max_inline_entries + 1)
-        if len(head) <= max_inline_entries:
-            self._set_tests = {
-                f"_on_{kind}": F.col(rule.column).isin(sorted({row.listed_value for row in head if row.kind == kind}))
-                for kind, rule in LIST_RULES.items()
-            }
-
-    def mark(self, rows: DataFrame) -> DataFrame:
-        """Add `_on_<kind>` for each kind: true for a listed value, else false or null."""
-        if self._set_tests:
-            return rows.withColumns(self._set_tests)
-        join = join_on if rows.isStreaming else lookup
+        self._set_tests: dict[str, Column] = {}
+        self._lookups: list[Lookup] = []
         for kind, rule in LIST_RULES.items():
-            listed = self._entries.where(f"kind = '{kind}' AND listed_value IS NOT NULL")
-            marks = listed.selectExpr(f"listed_value AS {rule.column}", f"true AS _on_{kind}").distinct()
-            rows = join(rows, marks, [rule.column], "left")
-        return rows
-
-
-def with_rule_verdict(silver: DataFrame, watchlists: Watchlists) -> DataFrame:
-    """Add the five threat flags and `sql_baseline_flag`. Works alike on tables and streams."""
-    screened = derive(
-        watchlists.mark(silver),
-        is_bot_agent=flag(f"user_agent = {quote(BOT_USER_AGENT)}"),
-        **{rule.flag_name: flag(f"_on_{kind} AND {rule.condition}") for kind, rule in LIST_RULES.items()},
-        is_midnight_ghost=flag(f"{clock.hour_of_day('transaction_timestamp')} <= {LAST_NIGHT_HOUR}"),
-        sql_baseline_flag=f"""CASE
-            WHEN 1 IN ({", ".join(BLOCKING_FLAGS)}) THEN '{BLOCK}'
-            WHEN is_midnight_ghost = 1 OR billing_zip <> shipping_zip THEN '{CHALLENGE}'
-            WHEN amount_clean > {REVIEW_ABOVE_AMOUNT} THEN '{REVIEW}'
-            ELSE '{CLEAR}' END""",
+            if len(head) <= max_inline_entries:
+                values = sorted({entry.listed_value for entry in head if entry.kind == kind})
+                self._set_tests[f"_on_{kind}"] = F.col(rule.column).isin(values)
+            else:
+                listed = entries.where(F.col("kind") == kind).select(F.col("listed_value").alias(rule.column))
+                self._lookups.append(Lookup(listed.distinct().withColumn(f"_on_{kind}", F.lit(True)), [rule.column]))
+
+    def mark(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+        """Add `_on_<kind>` for each kind: true for a listed value, else false or null."""
+        marked = rows.withColumns(self._set_tests)
+        for lookup in self._lookups:
+            marked = lookup.join(marked, source=rows if source is None else source)
+        return marked
+
+
+def with_rule_verdict(silver: DataFrame, watchlists: Watchlists, source: DataFrame | None = None) -> DataFrame:
+    """Add the five threat flags and `sql_baseline_flag`, to a table or a stream.
+
+    If `silver` is costly, `source` is a cheaper frame of the same rows, in which heavy keys are sought.
+    """
+    flags = {
+        "is_bot_agent": flag(F.col("user_agent") == BOT_USER_AGENT),
+        **{rule.flag_name: flag(F.col(f"_on_{kind}") & rule.applies()) for kind, rule in LIST_RULES.items()},
+        "is_midnight_ghost": flag(clock.hour_of_day("transaction_timestamp") <= LAST_NIGHT_HOUR),
+    }
+    verdict = (
+        F.when(F.greatest(*BLOCKING_FLAGS) == 1, BLOCK)
+        .when((F.col("is_midnight_ghost") == 1) | (F.col("billing_zip") != F.col("shipping_zip")), CHALLENGE)
+        .when(F.col("amount_clean") > REVIEW_ABOVE_AMOUNT, REVIEW)
+        .otherwise(CLEAR)
     )
-    return screened.drop(*(f"_on_{kind}" for kind in LIST_RULES))
+    flagged = watchlists.mark(silver, source).withColumns(flags).drop(*(f"_on_{kind}" for kind in LIST_RULES))
+    return flagged.withColumn("sql_baseline_flag", verdict)
 
 
 def watchlist_hits(silver: DataFrame, entries: DataFrame) -> DataFrame:
     """Traffic and fraud caught by each watchlist entry, also by those that catch nothing."""
     entry = ["kind", "listed_value"]
-    listed = entries.select(*entry)
-    offers = ", ".join(f"'{kind}', IF({rule.condition}, {rule.column}, NULL)" for kind, rule in LIST_RULES.items())
-    candidates = silver.selectExpr(
-        f"stack({len(LIST_RULES)}, {offers}) AS (kind, listed_value)",
-        "customer_id",
-        "is_fraud",
-        "amount_clean",
-        "transaction_timestamp",
-    ).where("listed_value IS NOT NULL")
-    hits = joiner(listed, entry, "left_semi")(candidates)
+    offers = [
+        F.struct(*named(kind=F.lit(kind), listed_value=F.when(rule.applies(), F.col(rule.column))))
+        for kind, rule in LIST_RULES.items()
+    ]
+    counted = ("customer_id", "is_fraud", "amount_clean", "transaction_timestamp")
+    candidates = silver.select(F.inline(F.array(*offers)), F.lit(True).alias("hit"), *counted)
+    hits = Lookup(entries.select(entry), entry, entries.count()).join(candidates, "left_semi")
     figures = named(
-        hits="count(hit)",
-        customers="count(DISTINCT customer_id)",
-        fraud_hits="count_if(is_fraud = 1)",
+        hits=F.count("hit"),
+        customers=F.count_distinct("customer_id"),
+        fraud_hits=F.count_if(F.col("is_fraud") == 1),
         amount_total=total_where("amount_clean"),
-        last_hit="max(transaction_timestamp)",
+        last_hit=F.max("transaction_timestamp"),
     )
-    every_entry = derive(hits, hit="true").unionByName(listed, allowMissingColumns=True)
-    return every_entry.groupBy(*entry).agg(*figures)
+    return hits.unionByName(entries.select(entry), allowMissingColumns=True).groupBy(entry).agg(*figures)
 
 
 def recall_by_window(screened: DataFrame, newest: int | None, length: int) -> DataFrame:
     """What the rule verdict blocks and catches in each window, counted back from the newest time."""
-    end = f"unix_micros({clock.instant(newest)})"
-    windowed = derive(
-        screened.where("transaction_timestamp IS NOT NULL"),
-        window_no=f"({end} - unix_micros(transaction_timestamp) - 1) DIV {length} + 1",
-        window_start=f"timestamp_micros({end} - window_no * {length})",
-    )
+    end, verdict, fraud = bigint(newest), F.col("sql_baseline_flag"), F.col("is_fraud") == 1
+    number = clock.whole_periods(end - F.unix_micros("transaction_timestamp") - 1, length) + 1
+    window = named(window_no=number, window_start=F.timestamp_micros(end - number * length))
     counts = named(
-        txn_rows="count(*)",
-        fraud_rows="count_if(is_fraud = 1)",
-        frauds_blocked=f"count_if(is_fraud = 1 AND sql_baseline_flag = '{BLOCK}')",
-        frauds_caught=f"count_if(is_fraud = 1 AND sql_baseline_flag <> '{CLEAR}')",
-        honest_blocked=f"count_if(is_fraud = 0 AND sql_baseline_flag = '{BLOCK}')",
-    )
-    return derive(
-        windowed.groupBy("window_no", "window_start").agg(*counts),
-        block_rate="try_divide(frauds_blocked, fraud_rows)",
-        fraud_recall="try_divide(frauds_caught, fraud_rows)",
+        txn_rows=F.count("*"),
+        fraud_rows=F.count_if(fraud),
+        frauds_blocked=F.count_if(fraud & (verdict == BLOCK)),
+        frauds_caught=F.count_if(fraud & (verdict != CLEAR)),
+        honest_blocked=F.count_if((F.col("is_fraud") == 0) & (verdict == BLOCK)),
     )
+    rates = {
+        "block_rate": F.try_divide("frauds_blocked", "fraud_rows"),
+        "fraud_recall": F.try_divide("frauds_caught", "fraud_rows"),
+    }
+    return screened.dropna(subset="transaction_timestamp").groupBy(window).agg(*counts).withColumns(rates)

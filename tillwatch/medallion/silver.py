@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
+from tillwatch.functions.columns import where_computed
 from tillwatch.medallion.cleaning import clean, clean_usable
 from tillwatch.medallion.cursors import newest
 from tillwatch.sources.tables import Table
@@ -26,8 +28,9 @@ def append_silver(raw: DataFrame, silver: Table) -> DataFrame:
     """
     cursor = newest(silver.read(), "ingested_at")
     cursor = BEFORE_ALL_LOADS if cursor is None else cursor
+    loaded = F.col("ingested_at")
     # Load stamps sort as text, so this test lets the scan skip old files. Padded stamps sort
     # outside the digits and pass; the parsed stamp has the last word.
-    maybe_new = f"ingested_at > '{clock.plain_text(cursor)}' OR ingested_at < '0'"
+    maybe_new = (loaded > clock.plain_text(cursor)) | (loaded < "0")
     delivered = raw.where(maybe_new).dropna(subset=["amount_raw", "transaction_timestamp"])
-    return silver.append(clean(delivered).where(f"ingested_at > {clock.instant(cursor)}"))
+    return silver.append(where_computed(clean(delivered), loaded > clock.instant(cursor)))

@@ -10,14 +10,16 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import aliased, derive, flag, real
-from tillwatch.model.dataset import FEATURES, IS_VALIDATION, TEXT_FEATURES, TrainingRows
-from tillwatch.operators.windows import over
+from tillwatch.functions.columns import flag
+from tillwatch.model.dataset import FEATURES, TEXT_FEATURES, TimeSplit, is_validation
 from tillwatch.sources.folders import shared_root
 from tillwatch.sources.tables import Commits
 
+FRAUD_ABOVE = 0.5
+
 # Below every real value, so that a tree can give missing numbers a branch of their own.
 _MISSING = -1e30
 _LARGEST = 1e30
@@ -54,6 +56,10 @@ class FraudModel:
     pipeline: PipelineModel
     folder: str | None = None
 
+    @staticmethod
+    def is_stored(spark: SparkSession, path: str) -> bool:
+        return bool(Commits(spark, path).live())
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FraudModel:
         stored = Commits(spark, path).live()
@@ -75,31 +81,25 @@ class FraudModel:
 
     def score(self, rows: DataFrame, with_vector: bool = False) -> DataFrame:
         """Add `ai_fraud_score`, the probability of fraud, and the class that it points to."""
-        added = {"ai_fraud_score": vector_to_array("_probability")[1]}
+        probability = vector_to_array("_probability")[1]
+        added = {"predicted_is_fraud": flag(probability > FRAUD_ABOVE), "ai_fraud_score": probability}
         if with_vector:
             added["feature_vector"] = vector_to_array("_features")
-        scored = self.pipeline.transform(rows).withColumns(added)
-        return scored.selectExpr(*rows.columns, f"{flag('ai_fraud_score > 0.5D')} AS predicted_is_fraud", *added)
+        return self.pipeline.transform(rows).withColumns(added).select(*rows.columns, *added)
 
 
-def train(training: TrainingRows, features: Sequence[str] = FEATURES, settings: Boosting = Boosting()) -> FraudModel:
-    """Fit on the 'fit' side with even class weights, and stop when the validation side stops improving."""
-    if training.total_rows == training.validation_rows:
+def train(split: TimeSplit, features: Sequence[str] = FEATURES, settings: Boosting = Boosting()) -> FraudModel:
+    """Fit before the cutoff with even class weights, and stop when the validation side stops improving."""
+    total_rows, _, validation_rows = split.counts
+    if total_rows == validation_rows:
         raise ValueError("there are no labelled rows to fit before the cutoff")
-    spark = training.rows.sparkSession
     # Boosting checkpoints its predictions in the shared folder every few trees.
-    shared_root(spark)
+    shared_root(split.rows.sparkSession)
 
-    preparation = _fit_preparation(training.rows, features, settings.bins)
-    partitions = min(
-        math.ceil(training.total_rows / _ROWS_PER_PARTITION),
-        _MOST_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism,
-    )
-    # Rows are sampled by their place in a partition. A fixed layout makes reruns and retries agree.
-    laid_out = training.rows.repartition(partitions, "transaction_id").sortWithinPartitions(
-        "transaction_id", "time_since_last_txn", "avg_amount_deviation"
+    preparation = _fit_preparation(split.training, features, settings.bins)
+    weighted = _in_fixed_layout(split.training, total_rows).withColumns(
+        {"_weight": split.class_weight, "_held_back": is_validation()}
     )
-    weighted = derive(laid_out, _weight=training.class_weight, _held_back=IS_VALIDATION)
     boosting = GBTClassifier(
         featuresCol="_features",
         labelCol="is_fraud",
@@ -109,41 +109,44 @@ def train(training: TrainingRows, features: Sequence[str] = FEATURES, settings:
         maxDepth=settings.depth,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(settings.feature_share),
-        minInfoGain=settings.least_split_gain / training.total_rows,
-        minWeightFractionPerNode=min(settings.least_leaf_weight / training.total_rows, settings.largest_least_leaf_share),
+        minInfoGain=settings.least_split_gain / total_rows,
+        minWeightFractionPerNode=min(settings.least_leaf_weight / total_rows, settings.largest_least_leaf_share),
         validationTol=settings.least_progress,
         maxBins=settings.bins,
         seed=settings.seed,
     ).setProbabilityCol("_probability")
-    if training.validation_rows:
+    if validation_rows:
         boosting.setValidationIndicatorCol("_held_back")
     return FraudModel(PipelineModel([*preparation.stages, boosting.fit(preparation.transform(weighted))]))
 
 
+def _in_fixed_layout(rows: DataFrame, total_rows: int) -> DataFrame:
+    """Boosting samples rows by their place in a partition. A fixed layout makes reruns and retries agree."""
+    most_partitions = _MOST_PARTITIONS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    partitions = min(math.ceil(total_rows / _ROWS_PER_PARTITION), most_partitions)
+    # Repeats of a transaction differ only in the features that look back at one another.
+    identity = ("transaction_id", "time_since_last_txn", "avg_amount_deviation")
+    return rows.repartition(partitions, "transaction_id").sortWithinPartitions(*identity)
+
+
 def _fit_preparation(rows: DataFrame, features: Sequence[str], bins: int) -> PipelineModel:
     """Each text feature keeps its commonest values; rare, unseen and null ones share one more category."""
     texts = [name for name in features if name in TEXT_FEATURES]
-    cells = ", ".join(f"'{name}', {name}" for name in texts)
-    counts = rows.selectExpr(f"stack({len(texts)}, {cells}) AS (feature, value)").dropna().groupBy("feature", "value")
-    ranked = derive(counts.count(), place=f"row_number() {over(['feature'], ['count DESC', 'value'])}")
-    common = ranked.where(f"place < {bins}").selectExpr(
-        *aliased(**{name: f"IF(feature = '{name}', value, NULL)" for name in texts})
-    )
+    counts = rows.unpivot([], texts, "feature", "value").dropna().groupBy("feature", "value").count()
+    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "value"))
+    common = counts.withColumn("place", place).where(F.col("place") < bins)
     categories = StringIndexer(
         inputCols=texts,
         outputCols=[f"_encoded_{name}" for name in texts],
         handleInvalid="keep",
         stringOrderType="alphabetAsc",
-    )
+    ).fit(common.select(*(F.when(F.col("feature") == name, F.col("value")).alias(name) for name in texts)))
+
     numbers = [
-        f"IF({name} IS NULL, {real(_MISSING)}, least(double({name}), {real(_LARGEST)})) AS _encoded_{name}"
+        f"IF({name} IS NULL, {_MISSING}, least(double({name}), {_LARGEST})) AS _encoded_{name}"
         for name in features
         if name not in TEXT_FEATURES
     ]
-    return PipelineModel(
-        [
-            categories.fit(common),
-            SQLTransformer(statement=f"SELECT *, {', '.join(numbers)} FROM __THIS__"),
-            VectorAssembler(inputCols=[f"_encoded_{name}" for name in features], outputCol="_features"),
-        ]
-    )
+    filling = SQLTransformer(statement=f"SELECT *, {', '.join(numbers)} FROM __THIS__")
+    assembly = VectorAssembler(inputCols=[f"_encoded_{name}" for name in features], outputCol="_features")
+    return PipelineModel([categories, filling, assembly])

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
-from tillwatch.functions.expressions import derive, real
 from tillwatch.medallion.cursors import newest
 from tillwatch.medallion.features import HISTORY_FEATURES, with_history_features, with_row_features
+from tillwatch.sources.folders import stage
 
 # The length of the holdout, and of the window that is scored and decided on.
 WINDOW = 15 * clock.DAY
@@ -37,62 +40,84 @@ BASELINE_FEATURES = (
 )
 FEATURES = (*BASELINE_FEATURES, *HISTORY_FEATURES)
 
-_COMPLETE = "is_fraud IN (0, 1) AND NOT (isnull(amount_clean) OR isnull(balance_clean))"
-# One transaction in five, chosen by its id alone: repeats stay together, and reruns agree.
-IS_VALIDATION = "pmod(xxhash64(transaction_id), 5) = 0"
+VALIDATION_ONE_IN = 5
 
 
 def feature_rows(silver: DataFrame) -> DataFrame:
     """The part of gold that the classifier needs, computed over all of silver."""
     gold = with_row_features(with_history_features(silver))
-    return gold.selectExpr("transaction_id", "transaction_timestamp", "is_fraud", *FEATURES)
+    return gold.select("transaction_id", "transaction_timestamp", "is_fraud", *FEATURES)
 
 
-def holdout_start(rows: DataFrame) -> int | None:
-    """The start of the last window, in epoch microseconds; None if no row has a time."""
-    end = newest(rows, "transaction_timestamp")
-    return None if end is None else end - WINDOW
+def is_validation() -> Column:
+    """One transaction in five, chosen by its id alone: repeats stay together, and reruns agree."""
+    return F.pmod(F.xxhash64("transaction_id"), VALIDATION_ONE_IN) == 0
 
 
-def is_training_row(cutoff: int | None) -> str:
-    return f"transaction_timestamp < {clock.instant(cutoff)} AND {_COMPLETE}"
-
-
-def is_recent_row(cutoff: int | None) -> str:
-    return f"transaction_timestamp >= {clock.instant(cutoff)}"
+class TrainingCounts(NamedTuple):
+    rows: int
+    frauds: int
+    validation_rows: int
 
 
-class TrainingRows(NamedTuple):
-    """The complete, labelled rows before a cutoff, fitting and validation side together."""
+@dataclass(frozen=True)
+class TimeSplit:
+    """Rows divided at a cutoff, in epoch microseconds: a model learns before it and is judged from it on."""
 
     rows: DataFrame
-    total_rows: int
-    fraud_rows: int
-    validation_rows: int
+    cutoff: int | None
 
     @classmethod
-    def before(cls, rows: DataFrame, cutoff: int | None) -> TrainingRows:
-        rows = rows.where(is_training_row(cutoff))
-        return cls(rows, *rows.selectExpr("count(*)", "count_if(is_fraud = 1)", f"count_if({IS_VALIDATION})").head())
+    def before_last_window(cls, rows: DataFrame) -> TimeSplit:
+        """If no row has a time, there is no cutoff and both sides are empty."""
+        end = newest(rows, "transaction_timestamp")
+        return cls(rows, None if end is None else end - WINDOW)
+
+    @property
+    def is_recent(self) -> Column:
+        return F.col("transaction_timestamp") >= clock.instant(self.cutoff)
+
+    @property
+    def is_training(self) -> Column:
+        complete = F.col("is_fraud").isin(0, 1) & F.isnotnull("amount_clean") & F.isnotnull("balance_clean")
+        return ~self.is_recent & complete
 
     @property
-    def class_weight(self) -> str:
-        """The row weight that gives frauds and honest transactions half of the total each."""
-        honest_rows = self.total_rows - self.fraud_rows
-        return f"try_divide({real(self.total_rows / 2)}, IF(is_fraud = 1, {self.fraud_rows}L, {honest_rows}L))"
+    def recent(self) -> DataFrame:
+        return self.rows.where(self.is_recent)
+
+    @property
+    def training(self) -> DataFrame:
+        """The complete, labelled rows before the cutoff, fitting and validation side together."""
+        return self.rows.where(self.is_training)
+
+    @cached_property
+    def counts(self) -> TrainingCounts:
+        figures = (F.count("*"), F.count_if(F.col("is_fraud") == 1), F.count_if(is_validation()))
+        return TrainingCounts(*self.training.agg(*figures).collect()[0])
+
+    @property
+    def class_weight(self) -> Column:
+        """The weight of a training row that gives frauds and honest transactions half of the total each."""
+        rows, frauds, _ = self.counts
+        return F.try_divide(F.lit(rows / 2), F.when(F.col("is_fraud") == 1, frauds).otherwise(rows - frauds))
+
+
+def split_features(silver: DataFrame) -> TimeSplit:
+    """The classifier's features, computed once and divided before the last window."""
+    return TimeSplit.before_last_window(stage(feature_rows(silver)))
 
 
 def training_table(silver: DataFrame) -> DataFrame:
     """The training rows before the holdout, with their features and class weights."""
-    training = TrainingRows.before(feature_rows(silver), holdout_start(silver))
-    return derive(training.rows.drop("transaction_timestamp"), class_weight=training.class_weight)
+    split = TimeSplit.before_last_window(silver)
+    training = feature_rows(silver).where(split.is_training)
+    return training.drop("transaction_timestamp").withColumn("class_weight", split.class_weight)
 
 
 def sides(silver: DataFrame) -> DataFrame:
     """For each transaction: 'fit', 'validation', 'holdout' or 'excluded'."""
-    cutoff = holdout_start(silver)
-    side = f"""CASE
-        WHEN {is_recent_row(cutoff)} THEN 'holdout'
-        WHEN {is_training_row(cutoff)} THEN IF({IS_VALIDATION}, 'validation', 'fit')
-        ELSE 'excluded' END"""
-    return silver.selectExpr("transaction_id", "is_fraud", f"{side} AS side").distinct()
+    split = TimeSplit.before_last_window(silver)
+    training_side = F.when(is_validation(), "validation").otherwise("fit")
+    side = F.when(split.is_recent, "holdout").when(split.is_training, training_side).otherwise("excluded")
+    return silver.select("transaction_id", "is_fraud", side.alias("side")).distinct()

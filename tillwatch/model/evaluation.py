@@ -9,11 +9,12 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
-from tillwatch.functions.expressions import aliased
-from tillwatch.model.classifier import Boosting, FraudModel, train
-from tillwatch.model.dataset import BASELINE_FEATURES, FEATURES, IS_VALIDATION, WINDOW, TrainingRows, is_recent_row
+from tillwatch.functions.columns import bigint, named
+from tillwatch.model.classifier import FRAUD_ABOVE, Boosting, FraudModel, train
+from tillwatch.model.dataset import BASELINE_FEATURES, FEATURES, WINDOW, TimeSplit, is_validation
 from tillwatch.operators.ranking import binary_metrics
 
 FEATURE_SETS = {"all": FEATURES, "baseline": BASELINE_FEATURES}
@@ -21,81 +22,71 @@ FEATURE_SETS = {"all": FEATURES, "baseline": BASELINE_FEATURES}
 Variant = TypeVar("Variant")
 
 
-def _metrics(scored: DataFrame) -> DataFrame:
-    return binary_metrics(scored, "ai_fraud_score", "is_fraud")
-
-
-def training_report(model: FraudModel, training: TrainingRows, cutoff: int) -> DataFrame:
+def training_report(model: FraudModel, split: TimeSplit) -> DataFrame:
     """What the model learned from, how many trees it kept, and its ROC area on the validation side."""
-    return _metrics(model.score(training.rows.where(IS_VALIDATION))).selectExpr(
-        *aliased(
-            cutoff=clock.instant(cutoff),
-            training_rows=f"{training.total_rows}L",
-            fraud_rows=f"{training.fraud_rows}L",
-            rounds=f"{model.trees.getNumTrees}L",
-            validation_auc="roc_auc",
-        )
+    figures = named(
+        cutoff=clock.instant(split.cutoff),
+        training_rows=bigint(split.counts.rows),
+        fraud_rows=bigint(split.counts.frauds),
+        rounds=bigint(model.trees.getNumTrees),
+        validation_auc=F.col("roc_auc"),
     )
+    return _metrics(model.score(split.training.where(is_validation()))).select(figures)
 
 
 def holdout_report(scored: DataFrame) -> DataFrame:
-    """The confusion at a score of 0.5, precision, recall, ROC area and log loss of the labelled rows."""
-    return _metrics(scored).selectExpr(
-        "labelled_rows",
-        "positives AS fraud_rows",
-        "true_positives",
-        "false_positives",
-        "false_negatives",
-        "true_negatives",
-        "precision AS fraud_precision",
-        "recall AS fraud_recall",
-        "roc_auc",
-        "log_loss",
-    )
+    """The confusion matrix, precision, recall, ROC area and log loss of the labelled rows."""
+    names = {"positives": "fraud_rows", "precision": "fraud_precision", "recall": "fraud_recall"}
+    return _metrics(scored).drop("average_precision").withColumnsRenamed(names)
 
 
-def ablation(rows: DataFrame, cutoff: int, settings: Boosting = Boosting()) -> DataFrame:
+def ablation(split: TimeSplit, settings: Boosting = Boosting()) -> DataFrame:
     """Train once with each feature set on the same rows, and judge all on the same holdout."""
-    training = TrainingRows.before(rows, cutoff)
 
     def judge(name: str) -> DataFrame:
-        model = train(training, FEATURE_SETS[name], settings)
-        return _metrics(model.score(rows.where(is_recent_row(cutoff)))).selectExpr(
-            f"'{name}' AS feature_set",
-            f"{len(FEATURE_SETS[name])}L AS features",
-            "labelled_rows AS holdout_rows",
-            "positives AS holdout_frauds",
-            "roc_auc",
-            "recall AS fraud_recall",
+        figures = named(
+            feature_set=F.lit(name),
+            features=bigint(len(FEATURE_SETS[name])),
+            holdout_rows=F.col("labelled_rows"),
+            holdout_frauds=F.col("positives"),
+            roc_auc=F.col("roc_auc"),
+            fraud_recall=F.col("recall"),
         )
+        return _metrics(train(split, FEATURE_SETS[name], settings).score(split.recent)).select(figures)
 
-    return _side_by_side(rows.sparkSession, judge, FEATURE_SETS)
+    return _side_by_side(split.rows.sparkSession, judge, FEATURE_SETS)
 
 
-def backtest(rows: DataFrame, cutoff: int | None, windows: int = 3, settings: Boosting = Boosting()) -> DataFrame:
-    """Train before each of the last windows and test on that window; window 1 starts at `cutoff`."""
+def backtest(last: TimeSplit, windows: int = 3, settings: Boosting = Boosting()) -> DataFrame:
+    """Train before each of the last windows and test on that window; window 1 starts at the given split."""
+
+    def split_before(number: int) -> TimeSplit:
+        return TimeSplit(last.rows, None if last.cutoff is None else last.cutoff - (number - 1) * WINDOW)
 
     def judge(number: int) -> DataFrame:
-        start = None if cutoff is None else cutoff - (number - 1) * WINDOW
-        tested = rows.where(is_recent_row(start))
-        if number > 1 and start is not None:
-            tested = tested.where(f"NOT {is_recent_row(start + WINDOW)}")
-        training = TrainingRows.before(rows, start)
-        learnable = 0 < training.fraud_rows < training.total_rows and training.validation_rows < training.total_rows
+        split = split_before(number)
+        tested = split.recent if number == 1 else split.recent.where(~split_before(number - 1).is_recent)
+        rows, frauds, validation_rows = split.counts
+        learnable = 0 < frauds < rows and validation_rows < rows
         if learnable:
-            scored = train(training, settings=settings).score(tested)
+            scored = train(split, settings=settings).score(tested)
         else:
-            scored = tested.selectExpr("is_fraud", "0.5D AS ai_fraud_score")
-        return _metrics(scored).selectExpr(
-            f"{number}L AS window_no",
-            f"{clock.instant(start)} AS window_start",
-            f"{training.total_rows}L AS training_rows",
-            "labelled_rows AS test_rows",
-            "positives AS test_frauds",
-            "roc_auc" if learnable else "double(NULL) AS roc_auc",
+            scored = tested.withColumn("ai_fraud_score", F.lit(0.0))
+        figures = named(
+            window_no=bigint(number),
+            window_start=clock.instant(split.cutoff),
+            training_rows=bigint(rows),
+            test_rows=F.col("labelled_rows"),
+            test_frauds=F.col("positives"),
+            roc_auc=F.when(F.lit(learnable), F.col("roc_auc")),
         )
+        return _metrics(scored).select(figures)
+
+    return _side_by_side(last.rows.sparkSession, judge, range(1, windows + 1))
 
-    return _side_by_side(rows.sparkSession, judge, range(1, windows + 1))
+
+def _metrics(scored: DataFrame) -> DataFrame:
+    return binary_metrics(scored, "ai_fraud_score", "is_fraud", FRAUD_ABOVE)
 
 
 def _side_by_side(spark: SparkSession, judge: Callable[[Variant], DataFrame], variants: Iterable[Variant]) -> DataFrame:

@@ -6,12 +6,12 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import derive, quote, real
+from tillwatch.functions.columns import aggregate_lines
+from tillwatch.kernels.shapley import Leaf, Turn, shapley_values, tabulate_leaf
 from tillwatch.model.classifier import FraudModel
-from tillwatch.operators.kernels.shapley import Leaf, Turn, shapley_values, tabulate_leaf
 
 
 def with_contributions(rows: DataFrame, model: FraudModel) -> DataFrame:
@@ -28,22 +28,23 @@ def with_contributions(rows: DataFrame, model: FraudModel) -> DataFrame:
         values = shapley_values(leaves, vectors.flatten().to_numpy().reshape(-1, width))
         return pa.ListArray.from_arrays(np.arange(len(values) + 1) * width, values.ravel())
 
-    scored = derive(model.score(rows, with_vector=True), base_log_odds=real(sum(leaf.expected for leaf in leaves)))
-    explained = scored.withColumn("contributions", contributions("feature_vector")).drop("feature_vector")
-    names = f"array({', '.join(map(quote, model.features))})"
-    strongest = "int(array_position(contributions, array_max(contributions)))"
-    return derive(explained, top_feature=f"element_at({names}, {strongest})")
+    scored = model.score(rows, with_vector=True)
+    base = F.lit(float(sum(leaf.expected for leaf in leaves)))
+    explained = scored.withColumns({"base_log_odds": base, "contributions": contributions("feature_vector")})
+    strongest = F.array_position("contributions", F.array_max("contributions")).cast("int")
+    return explained.drop("feature_vector").withColumn("top_feature", F.element_at(F.lit(model.features), strongest))
 
 
 def feature_importance(rows: DataFrame, model: FraudModel) -> DataFrame:
     """Each feature's share of the absolute contributions over the rows, and its rank."""
-    sizes = ", ".join(
-        f"struct({quote(name)} AS feature, sum(abs(contributions[{index}])) AS size)"
+    lines = [
+        {"feature": F.lit(name), "size": F.sum(F.abs(F.get("contributions", index)))}
         for index, name in enumerate(model.features)
-    )
-    by_feature = with_contributions(rows, model).selectExpr(f"array({sizes}) AS sizes").selectExpr("inline(sizes)")
-    shares = by_feature.selectExpr("feature", "coalesce(try_divide(size, sum(size) OVER ()), 0D) AS importance")
-    return derive(shares, importance_rank="bigint(row_number() OVER (ORDER BY importance DESC, feature))")
+    ]
+    share = F.zeroifnull(F.try_divide("size", F.sum("size").over(Window.partitionBy())))
+    shares = aggregate_lines(with_contributions(rows, model), lines).select("feature", share.alias("importance"))
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
+    return shares.withColumn("importance_rank", rank.cast("long"))
 
 
 def _read_leaves(spark: SparkSession, model: FraudModel) -> list[Leaf]:

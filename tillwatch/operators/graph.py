@@ -1,107 +1,106 @@
 """Components and distances among members that share links.
 
-The input is a table of distinct (`member`, `link`) pairs. The members of a link are never paired
-with each other, so a link with a million members costs a million rows.
+The input is a table of (`member`, `link`) pairs. The members of a link are never paired with each
+other, so a link with a million members costs a million rows.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillwatch.functions.expressions import derive, named
-from tillwatch.operators.history import Timeline, Total, with_history
-from tillwatch.operators.kernels.graphs import label_edges, search_from_sources
-from tillwatch.operators.skew import find_heavy_keys, lookup, salted_join, task_rows
-from tillwatch.operators.windows import scan_groups
+from tillwatch.functions.columns import bigint, named
+from tillwatch.kernels.graphs import label_edges, search_from_sources
+from tillwatch.operators.scan import scan_groups
+from tillwatch.operators.skew import HeavyKeys, Lookup, task_rows
 from tillwatch.schemas import WHOLE
 from tillwatch.sources.folders import stage
 
 
 class SharedLinks:
-    """The memberships of those links that have two or more members."""
+    """The distinct memberships of those links that have two or more members."""
 
-    def __init__(self, memberships: DataFrame, total_rows: int):
-        """`total_rows` is an upper bound on the number of memberships."""
-        ends = {"_hub": Total("min(member)"), "_last": Total("max(member)")}
-        heavy = find_heavy_keys(memberships, ["link"], total_rows)
-        measured = with_history(memberships, Timeline(["link"], ["member"]), ends, heavy)
-        self.rows = stage(measured.where("_hub <> _last").drop("_last"))
-        self.total_rows = total_rows
+    def __init__(self, memberships: DataFrame):
+        """The pairs may repeat, but hold no nulls. They are read twice."""
+        ends = memberships.groupBy("link").agg(*named(_hub=F.min("member"), _last=F.max("member")))
+        hubs = Lookup(ends.where(F.col("_hub") != F.col("_last")).drop("_last"), ["link"], memberships.count())
+        self._rows = stage(hubs.join(memberships, "inner").distinct())
+        self.total_rows = self._rows.count()
 
+    @cached_property
     def with_components(self) -> DataFrame:
-        """Add `component`, one member that stands for all who are joined by chains of links."""
-        spokes = self.rows.where("member <> _hub").selectExpr("member AS left", "_hub AS right")
+        """The memberships with `component`, one member that stands for all who are joined by chains of links."""
+        spokes = self._rows.select(*named(left=F.col("member"), right=F.col("_hub")))
         labels = _components(spokes, self.total_rows).withColumnRenamed("node", "member")
-        return lookup(self.rows.drop("_hub"), labels, ["member"], total_rows=self.total_rows)
+        return stage(Lookup(labels, ["member"], self.total_rows).join(self._rows.drop("_hub")))
 
     def nearest_sources(self, sources: DataFrame) -> DataFrame:
         """`hops` to the nearest of the distinct source members, and the least `source` at that distance.
 
         Components that fit a task are searched there in one pass, however long their chains are.
         """
-        connected = self.with_components()
-        heavy = find_heavy_keys(connected, ["component"], self.total_rows)
-        crowded = find_heavy_keys(self.rows, ["member"], self.total_rows)
-        marked = salted_join(connected, derive(sources, is_source="true"), ["member"], crowded)
-        small, large = heavy.split(stage(marked)) if heavy else (marked, None)
+        marks = Lookup(sources.withColumn("is_source", F.lit(True)), ["member"])
+        marked, heavy = marks.join(self.with_components), HeavyKeys.find(self.with_components, ["component"])
+        small, large = heavy.split(marked) if heavy else (marked, None)
 
         added = [StructField("hops", WHOLE), StructField("source", sources.schema["member"].dataType)]
-        searched = scan_groups(small, ["component"], ["member"], search_from_sources, added)
-        found = [
-            derive(sources, hops="0L", source="member"),
-            searched.where("hops > 0").selectExpr("member", "hops", "source").distinct(),
-            *(_search_by_levels(stage(large)) if heavy else []),
-        ]
-        return reduce(DataFrame.unionByName, found)
+        searched = scan_groups(small.repartition("component"), ["component"], [], search_from_sources, added)
+        found = [_as_own_source(marks.table), searched.where("hops > 0").select("member", "hops", "source").distinct()]
+        return reduce(DataFrame.unionByName, found + (_search_by_levels(stage(large)) if heavy else []))
 
 
-def _components(edges: DataFrame, most_edges: int, depth: int = 0) -> DataFrame:
+def _components(edges: DataFrame, total_edges: int, depth: int = 0) -> DataFrame:
     """(`node`, `component`) for the ends of the edges, by random contraction.
 
     Every node merges into the neighbour, or itself, with the lowest hash. That removes a quarter of
     the nodes or more whatever the shape of the graph (Łącki, Mirrokni and Włodarczyk, 2018), and
     is repeated until what remains fits one task.
     """
-    if most_edges <= task_rows(edges.sparkSession):
+    ends = ("left", "right")
+    node = F.explode(F.array(*ends)).alias("node")
+    if total_edges <= task_rows(edges.sparkSession):
         label = [StructField("component", edges.schema["left"].dataType)]
-        labelled = scan_groups(derive(edges, _rest="true"), ["_rest"], ["left"], label_edges, label)
-        return labelled.selectExpr("explode(array(left, right)) AS node", "component").distinct()
+        return scan_groups(edges.coalesce(1), [], ends, label_edges, label).select(node, "component").distinct()
 
-    ends = (f"named_struct('rank', xxhash64({end}, {depth}), 'node', {end})" for end in ("left", "right"))
-    offers = edges.selectExpr("explode(array(left, right)) AS node", f"least({', '.join(ends)}) AS offer")
-    merges = stage(offers.groupBy("node").agg(*named(merged="min(offer).node")))
+    offer = F.least(*(F.struct(*named(rank=F.xxhash64(end, F.lit(depth)), node=F.col(end))) for end in ends))
+    offers = edges.select(node, offer.alias("offer"))
+    merges = Lookup(offers.groupBy("node").agg(F.min("offer")["node"].alias("merged")), ["node"])
 
     contracted = edges
-    for end in ("left", "right"):
-        renamed = merges.selectExpr(f"node AS {end}", f"merged AS _{end}")
-        contracted = salted_join(contracted, renamed, [end], find_heavy_keys(edges, [end], most_edges))
-    remaining = contracted.selectExpr("least(_left, _right) AS left", "greatest(_left, _right) AS right")
-    remaining = stage(remaining.where("left <> right").distinct())
+    for end in ends:
+        joined = merges.join(contracted.withColumnRenamed(end, "node"), source=edges.withColumnRenamed(end, "node"))
+        contracted = joined.drop("node").withColumnRenamed("merged", end)
+    remaining = contracted.where("left <> right").select(*named(left=F.least(*ends), right=F.greatest(*ends)))
+    remaining = stage(remaining.distinct())
 
-    above = _components(remaining, remaining.count(), depth + 1).withColumnRenamed("node", "merged")
-    return stage(lookup(merges, above, ["merged"]).selectExpr("node", "coalesce(component, merged) AS component"))
+    above = Lookup(_components(remaining, remaining.count(), depth + 1).withColumnRenamed("node", "merged"), ["merged"])
+    return above.join(merges.table).select("node", F.coalesce("component", "merged").alias("component"))
 
 
 def _search_by_levels(memberships: DataFrame) -> list[DataFrame]:
-    """Breadth-first search by joins, for components of any size: one staged table per distance."""
-    total_rows = memberships.count()
-    crowded = {key: find_heavy_keys(memberships, [key], total_rows) for key in ("member", "link")}
-    pairs = memberships.selectExpr("member", "link")
+    """Breadth-first search by joins, for components of any size: one staged table per distance from 1."""
+    pairs = memberships.select("member", "link")
+    crowded = {key: HeavyKeys.find(pairs, [key]) for key in pairs.columns}
 
     def spread(reached: DataFrame, over: str, to: str) -> DataFrame:
-        met = salted_join(pairs, reached.selectExpr(over, "source"), [over], crowded[over], "inner")
-        return met.groupBy(to).agg(*named(source="min(source)"))
+        reached = reached.select(over, "source")
+        met = crowded[over].salted_join(pairs, reached, "inner") if crowded[over] else pairs.join(reached, over)
+        return met.groupBy(to).agg(F.min("source").alias("source"))
 
-    levels = [stage(memberships.where("is_source").selectExpr("member", "0L AS hops", "member AS source").distinct())]
+    levels = [stage(_as_own_source(memberships.where("is_source")).distinct())]
     for hops in count(1):
         neighbours = spread(spread(levels[-1], "member", "link"), "link", "member")
         # A neighbour that isn't new can only be at the last distance or the one before it.
         fresh = neighbours.join(reduce(DataFrame.unionByName, levels[-2:]), "member", "left_anti")
-        level = stage(derive(fresh, hops=f"{hops}L"))
+        level = stage(fresh.withColumn("hops", bigint(hops)))
         if level.isEmpty():
             return levels[1:]
         levels.append(level)
+
+
+def _as_own_source(members: DataFrame) -> DataFrame:
+    return members.select("member", *named(hops=bigint(0), source=F.col("member")))

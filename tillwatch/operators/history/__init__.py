@@ -1,53 +1,40 @@
 """Measures over each key's ordered history, exact even when one key holds most of the table.
 
-`with_history` sends ordinary keys through plain window functions (`whole`) and cuts the history
-of each heavy key into slices that are processed side by side (`sliced`).
+All measures of a timeline share one shuffle and one sort. A key that outgrows a task is cut into
+slices, and each slice travels through that same shuffle with a short digest of what came before it.
 """
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-
-from tillwatch.operators.history import sliced, whole
+from tillwatch.operators.history.compute import Statistic, uses, with_measures, with_statistics
 from tillwatch.operators.history.measures import (
+    CountUpTo,
     Entropy,
-    Measures,
     Past,
+    PastMean,
     PastQuantile,
     PastRank,
     PastSpread,
-    Position,
-    Recent,
-    SumUpTo,
-    Timeline,
+    PastStddev,
+    Previous,
+    RecentMean,
     Total,
 )
-from tillwatch.operators.skew import HeavyKeys
+from tillwatch.operators.history.timeline import Timeline
 
 __all__ = [
+    "CountUpTo",
     "Entropy",
-    "Measures",
     "Past",
+    "PastMean",
     "PastQuantile",
     "PastRank",
     "PastSpread",
-    "Position",
-    "Recent",
-    "SumUpTo",
+    "PastStddev",
+    "Previous",
+    "RecentMean",
+    "Statistic",
     "Timeline",
     "Total",
-    "with_history",
+    "uses",
+    "with_measures",
+    "with_statistics",
 ]
-
-
-def with_history(rows: DataFrame, timeline: Timeline, measures: Measures, heavy: HeavyKeys | None) -> DataFrame:
-    """Add one column per measure. `heavy` is what `find_heavy_keys` says about the timeline's keys.
-
-    Rows that tie in the timeline's order take one mutual order for all measures.
-    """
-    if heavy is None:
-        return whole.measure(rows, timeline, measures)
-    ordinary_rows, heavy_rows = heavy.split(rows)
-    return whole.measure(ordinary_rows, timeline, measures).unionByName(
-        sliced.measure(heavy_rows, timeline, measures, heavy)
-    )

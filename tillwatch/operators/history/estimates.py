@@ -1,4 +1,4 @@
-"""Running quantiles within one percent in rank, far cheaper than exact ones for a heavy key.
+"""Running quantiles within one percent in rank, cheaper than exact ones for a heavy key.
 
 A long history hardly changes while it grows by half a percent. It is therefore cut into epochs
 of that relative length, each epoch is sketched, and its rows share the quantiles of all earlier
@@ -7,20 +7,20 @@ sketches. A key of any size has at most a few thousand epochs.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-
-from tillwatch.functions.expressions import derive, named, real
-from tillwatch.operators.history import whole
-from tillwatch.operators.history.measures import PastQuantile, Position, Timeline
-from tillwatch.operators.history.numbering import number_rows
-from tillwatch.operators.kernels.order import quantiles_of_sketches
-from tillwatch.operators.skew import HeavyKeys, joiner
-from tillwatch.operators.windows import scan_groups
+from pyspark.sql import functions as F
+
+from tillwatch.functions.columns import named
+from tillwatch.kernels.order import quantiles_of_sketches
+from tillwatch.operators.history import Past, PastQuantile, Timeline, with_measures
+from tillwatch.operators.history.compute import measure_whole_keys
+from tillwatch.operators.scan import scan_groups
+from tillwatch.operators.skew import HeavyKeys, Lookup, task_rows
 from tillwatch.schemas import REAL, fields
+from tillwatch.sources.folders import stage
 
 # The rank error is at most _GROWTH + 1 / (2 * _POINTS) + 1 / _ACCURACY, which is 0.008.
 _GROWTH = 0.005
@@ -31,23 +31,26 @@ _ACCURACY = 2_000
 def estimate_past_quantiles(
     rows: DataFrame, timeline: Timeline, column: str, quantiles: Mapping[str, float], heavy: HeavyKeys | None
 ) -> DataFrame:
-    """Add the exact `past_rows` and the named quantiles of a non-null DOUBLE column over those rows."""
+    """Add the exact `past_rows` and the named quantiles of a non-null DOUBLE column over those rows.
+
+    The quantiles are exact too, except in the `heavy` keys once their past outgrows a task.
+    """
+    position = {"past_rows": Past("count", column)}
     exact = {name: PastQuantile(column, fraction) for name, fraction in quantiles.items()}
-    ordinary_rows, heavy_rows = heavy.split(rows) if heavy else (rows, None)
-    ordinary = whole.measure(ordinary_rows, timeline, {"past_rows": Position(), **exact})
     if heavy is None:
-        return ordinary
+        return measure_whole_keys(rows, timeline, position | exact)
+    ordinary_rows, heavy_rows = heavy.split(rows)
 
-    keys, size = timeline.keys, heavy.task_rows
-    epoch = f"IF(past_rows < {size}, 0L, floor(ln(past_rows / {size}) / {real(math.log1p(_GROWTH))}) + 1)"
-    numbered = derive(number_rows(heavy_rows, heavy, timeline.order, "past_rows"), _epoch=epoch)
-    beginnings = whole.measure(numbered.where("_epoch = 0"), Timeline(keys, ["past_rows"]), exact)
+    keys, growth = timeline.keys, F.col("past_rows") / task_rows(rows.sparkSession)
+    epoch = F.when(growth < 1, -1).otherwise(F.floor(F.log(1 + _GROWTH, growth)))
+    numbered = stage(with_measures(stage(heavy_rows), timeline, position).withColumn("_epoch", epoch))
+    beginnings = measure_whole_keys(numbered.where(F.col("_epoch") < 0), Timeline(keys, ["past_rows"]), exact)
 
-    midpoints = ", ".join(real((point + 0.5) / _POINTS) for point in range(_POINTS))
-    sketches = numbered.groupBy(*keys, "_epoch").agg(
-        *named(_rows="count(*)", _points=f"percentile_approx({column}, array({midpoints}), {_ACCURACY})")
-    )
+    midpoints = [(point + 0.5) / _POINTS for point in range(_POINTS)]
+    sketch = named(_rows=F.count("*"), _points=F.percentile_approx(column, midpoints, _ACCURACY))
+    sketches = numbered.groupBy(*keys, "_epoch").agg(*sketch).repartition(*keys)
     kernel = partial(quantiles_of_sketches, quantiles=dict(quantiles))
-    by_epoch = scan_groups(sketches, keys, ["_epoch"], kernel, fields(REAL, " ".join(quantiles)))
-    later = joiner(by_epoch.drop("_rows", "_points"), [*keys, "_epoch"])(numbered.where("_epoch > 0"))
-    return ordinary.unionByName(beginnings.unionByName(later).drop("_key_rows", "_epoch"))
+    per_epoch = scan_groups(sketches, keys, ["_epoch"], kernel, fields(REAL, " ".join(quantiles)))
+    later = Lookup(per_epoch.drop("_rows", "_points"), [*keys, "_epoch"]).join(numbered.where(F.col("_epoch") >= 0))
+    ordinary = measure_whole_keys(ordinary_rows, timeline, position | exact)
+    return ordinary.unionByName(beginnings.unionByName(later).drop("_epoch"))

@@ -2,83 +2,225 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import Literal, TypeVar
+from typing import Literal, NamedTuple, TypeVar
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillwatch.functions.columns import named
+from tillwatch.operators.history.timeline import Frames
+
+
+class Measure(ABC):
+    """One column that `with_measures` can add, made from at most one input `column`."""
+
+    column: str | None
+
+
+class Windowed(Measure):
+    """A measure that window functions can express."""
+
+    @abstractmethod
+    def within(self, frames: Frames) -> Column:
+        """The value, going by the rows in the frames."""
 
 
 @dataclass(frozen=True)
-class Timeline:
-    """The columns that group rows into histories and those that order each history.
+class CountUpTo(Windowed):
+    """The number of the key's rows whose clock is at most this row's clock minus `lag`.
 
-    For `SumUpTo` the first order column is the clock: a BIGINT that is never null and advances by
-    `ticks_per_second`.
+    The difference of two such counts covers a trailing span in linear time, whereas Spark would
+    aggregate a sliding frame afresh for every row.
     """
 
-    keys: Sequence[str]
-    order: Sequence[str]
-    ticks_per_second: int = 1
+    lag: int = 0
+    column = None
+
+    def within(self, frames: Frames) -> Column:
+        return F.zeroifnull(F.sum(frames.weight(self.lag)).over(frames.up_to(self.lag)))
+
+
+@dataclass(frozen=True)
+class Recent(Windowed):
+    """A measure that looks no further back than `depth` rows."""
+
+    column: str
+    depth: int = 1
 
-    @property
-    def clock(self) -> str:
-        return self.order[0]
 
+class Previous(Recent):
+    """The value on the row `depth` places earlier."""
 
-class Measure:
-    """One column that `with_history` can add."""
+    def within(self, frames: Frames) -> Column:
+        return F.lag(self.column, self.depth).over(frames.in_order)
+
+
+class RecentMean(Recent):
+    """The mean of the non-null values on the last `depth` past rows."""
+
+    def within(self, frames: Frames) -> Column:
+        return F.avg(self.column).over(frames.in_order.rowsBetween(-self.depth, -1))
+
+
+class Carried(Windowed):
+    """A measure for which a slice needs only one value from the other slices of its key."""
+
+    @abstractmethod
+    def summary(self) -> Column:
+        """Aggregate: what a slice tells the others."""
+
+    @abstractmethod
+    def carry(self, summary: Column, slices: Frames) -> Column:
+        """What a slice receives, from frames over the summaries of its key."""
+
+    @abstractmethod
+    def continued(self, frames: Frames, carry: Column) -> Column:
+        """The value within a slice. The carry is null where there is nothing to receive."""
+
+
+def _plus(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)
+
+
+class _Fold(NamedTuple):
+    of_rows: Callable[..., Column]
+    of_parts: Callable[..., Column]
+    of_two_parts: Callable[..., Column]
+
+
+_FOLDS = {
+    "count": _Fold(F.count, F.sum, _plus),
+    "sum": _Fold(F.sum, F.sum, _plus),
+    "min": _Fold(F.min, F.min, F.least),
+    "max": _Fold(F.max, F.max, F.greatest),
+}
 
 
 @dataclass(frozen=True)
-class Position(Measure):
-    """The number of past rows."""
+class _Folded(Carried):
+    fold: Literal["count", "sum", "min", "max"]
+    column: str
+
+    def summary(self) -> Column:
+        return _FOLDS[self.fold].of_rows(self.column)
+
+
+class Past(_Folded):
+    """The SQL aggregate `fold` of a column over all past rows."""
+
+    def within(self, frames: Frames) -> Column:
+        return _FOLDS[self.fold].of_rows(frames.own(self.column)).over(frames.past)
+
+    def carry(self, summary: Column, slices: Frames) -> Column:
+        return _FOLDS[self.fold].of_parts(summary).over(slices.past)
+
+    def continued(self, frames: Frames, carry: Column) -> Column:
+        return _FOLDS[self.fold].of_two_parts(carry, self.within(frames))
+
+
+class Total(_Folded):
+    """The SQL aggregate `fold` of a column over all of the key's rows, later ones included."""
+
+    def within(self, frames: Frames) -> Column:
+        return _FOLDS[self.fold].of_rows(self.column).over(frames.whole)
+
+    def carry(self, summary: Column, slices: Frames) -> Column:
+        return _FOLDS[self.fold].of_parts(summary).over(slices.whole)
+
+    def continued(self, frames: Frames, carry: Column) -> Column:
+        return F.coalesce(carry, self.within(frames))
 
 
 @dataclass(frozen=True)
-class Past(Measure):
-    """A statistic of a non-null column over all past rows; null while there are too few."""
+class PastMean(Carried):
+    """The mean of a non-null column over all past rows."""
 
-    statistic: Literal["sum", "avg", "stddev_samp", "min", "max"]
     column: str
 
+    def within(self, frames: Frames) -> Column:
+        return F.avg(self.column).over(frames.past)
 
-@dataclass(frozen=True)
-class Recent(Measure):
-    """Any SQL aggregate over the last `depth` past rows."""
+    def summary(self) -> Column:
+        return F.struct(*named(rows=F.count("*"), total=F.sum(self.column)))
 
-    aggregate: str
-    depth: int
+    def carry(self, summary: Column, slices: Frames) -> Column:
+        return F.struct(*(F.sum(summary[part]).over(slices.past).alias(part) for part in ("rows", "total")))
+
+    def continued(self, frames: Frames, carry: Column) -> Column:
+        total = Past("sum", self.column).continued(frames, carry["total"])
+        return F.try_divide(total, Past("count", self.column).continued(frames, carry["rows"]))
 
 
 @dataclass(frozen=True)
-class SumUpTo(Measure):
-    """The summed weight of the key's rows whose clock is at most this row's clock minus `lag`.
+class PastStddev(Carried):
+    """The sample standard deviation of a non-null column over all past rows; exactly 0 if they are equal.
 
-    The difference of two such sums counts a trailing span in linear time, whereas Spark would
-    aggregate a sliding frame afresh for every row.
+    Slices are merged by their squared deviations (Chan, Golub and LeVeque, 1979), which keeps the
+    precision when the spread is small beside the mean.
     """
 
-    lag: int = 0
-    weight: str = "1L"
+    column: str
 
+    def within(self, frames: Frames) -> Column:
+        return F.stddev_samp(self.column).over(frames.past)
 
-@dataclass(frozen=True)
-class Total(Measure):
-    """Any SQL aggregate over all of the key's rows, later ones included."""
+    def summary(self) -> Column:
+        rows, low, high = F.count("*"), F.min(self.column), F.max(self.column)
+        mean = F.when(low == high, low).otherwise(F.avg(self.column))
+        return F.struct(*named(rows=rows, mean=mean, squares=F.var_pop(self.column) * rows))
 
-    aggregate: str
+    def carry(self, summary: Column, slices: Frames) -> Column:
+        origin = F.first(summary["mean"]).over(slices.whole)
+        offset = summary["mean"] - origin
+        parts = (summary["rows"], summary["rows"] * offset, summary["squares"] + summary["rows"] * offset**2)
+        rows, total, squares = (F.sum(part).over(slices.past) for part in parts)
+        return F.struct(*named(rows=rows, mean=origin + total / rows, squares=squares - total**2 / rows))
+
+    def continued(self, frames: Frames, carry: Column) -> Column:
+        rows, mean, variance, low = (
+            aggregate(frames.own(self.column)).over(frames.past) for aggregate in (F.count, F.avg, F.var_pop, F.min)
+        )
+        all_rows = _plus(carry["rows"], rows)
+        gap = F.when(variance == 0, low).otherwise(mean) - carry["mean"]
+        between = F.try_divide(gap**2 * rows * carry["rows"], all_rows)
+        squares = _plus(carry["squares"], variance * rows) + F.zeroifnull(between)
+        return F.sqrt(F.try_divide(squares, all_rows - 1))
 
 
 @dataclass(frozen=True)
-class Entropy(Measure):
+class Entropy(Windowed):
     """Shannon entropy in bits of a column's non-null values over all of the key's rows."""
 
     column: str
     smoothing: float = 0.0
 
+    def within(self, frames: Frames) -> Column:
+        by_value = frames.group.orderBy(self.column)
+        equal = F.count(self.column).over(by_value.rangeBetween(Window.currentRow, Window.currentRow))
+        known = F.count(self.column).over(by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return F.zeroifnull(F.avg(self._surprise(equal, known)).over(frames.whole))
+
+    def per_key(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """The entropy of a few large keys, from counts that are combined before the shuffle."""
+        values = rows.groupBy(key, self.column).agg(F.count(self.column).alias("_equal"))
+        totals = values.groupBy(key).agg(F.sum("_equal").alias("_known"))
+        equal, known = F.col("_equal"), F.col("_known")
+        entropy = F.zeroifnull(F.sum(F.try_divide(equal, known) * self._surprise(equal, known)))
+        return values.join(F.broadcast(totals), key).groupBy(key).agg(entropy.alias(name))
+
+    def _surprise(self, equal: Column, known: Column) -> Column:
+        return -F.log2(F.try_divide(F.nullifzero(equal), known) + self.smoothing)
+
 
 @dataclass(frozen=True)
 class OrderStatistic(Measure):
-    """A measure that depends on how the past values of a non-null DOUBLE column rank."""
+    """A measure that depends on how the past values of a non-null DOUBLE column rank.
+
+    Spark's `percentile` would sort the whole past again for every row, so NumPy does this part.
+    """
 
     column: str
 
@@ -90,12 +232,10 @@ class PastQuantile(OrderStatistic):
     fraction: float
 
 
-@dataclass(frozen=True)
 class PastSpread(OrderStatistic):
     """The median, over past rows, of each one's distance from the median of its own past."""
 
 
-@dataclass(frozen=True)
 class PastRank(OrderStatistic):
     """The number of past values that don't exceed the row's own."""
 
@@ -106,24 +246,3 @@ Kind = TypeVar("Kind", bound=Measure)
 
 def of_kind(measures: Measures, kind: type[Kind]) -> dict[str, Kind]:
     return {name: measure for name, measure in measures.items() if isinstance(measure, kind)}
-
-
-@dataclass(frozen=True)
-class OrderRequest:
-    """The order statistics wanted of one column, by output name; they share their sorting."""
-
-    column: str
-    quantiles: Mapping[str, float]
-    spread: str | None = None
-    rank: str | None = None
-
-
-def order_requests(measures: Measures) -> list[OrderRequest]:
-    wanted = of_kind(measures, OrderStatistic)
-    requests = []
-    for column in sorted({measure.column for measure in wanted.values()}):
-        own = {name: measure for name, measure in wanted.items() if measure.column == column}
-        quantiles = {name: measure.fraction for name, measure in of_kind(own, PastQuantile).items()}
-        spread, rank = (next(iter(of_kind(own, kind)), None) for kind in (PastSpread, PastRank))
-        requests.append(OrderRequest(column, quantiles, spread, rank))
-    return requests

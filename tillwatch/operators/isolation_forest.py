@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,19 +10,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import derive, real
-from tillwatch.operators.kernels.isolation import expected_path_length, grow_tree, mean_path_length
+from tillwatch.kernels.isolation import expected_path_length, grow_tree, mean_path_length
 
 _TREE_SCHEMA = "tree int, feature array<bigint>, threshold array<double>, path_length array<double>"
-# A tree is offered this many more rows than it needs, which makes a shortfall vanishingly unlikely.
+# A tree is offered this many more rows than twice its need, which makes a shortfall vanishingly unlikely.
 _SPARE_ROWS = 256
 
 
-def _uniform(*parts: object) -> str:
-    """A repeatable draw from [0, 1), the same on any executor and in any attempt."""
-    return f"shiftrightunsigned(xxhash64({', '.join(map(str, parts))}), 11) / {real(2**53)}"
-
-
 def isolation_score(
     rows: DataFrame,
     features: Sequence[str],
@@ -39,24 +34,15 @@ def isolation_score(
     sample_size = min(sample_size, total_rows)
     if sample_size < 2:
         return F.lit(0.5)
-    depth = (sample_size - 1).bit_length()
-    names = list(features)
-    finite = [f"IF(abs({name}) < double('Infinity'), double({name}), 0D) AS {name}" for name in names]
-
-    # Trees draw from a uniform pool, so that only its rows, not the table's, are offered to every tree.
-    offered = 2 * sample_size + _SPARE_ROWS
-    pool_rows = min(total_rows, trees * offered)
-    pool = rows.selectExpr(f"xxhash64({', '.join(identity)}) AS _identity", *finite).where(
-        f"{_uniform('_identity', seed)} < {real(pool_rows / total_rows)}"
-    )
-    offers = derive(
-        derive(pool, tree=f"explode(sequence(1, {trees}))"), _draw=_uniform("_identity", seed, "tree")
-    ).where(f"_draw < {real(offered / pool_rows)}")
-
-    def grow(candidates: pd.DataFrame) -> pd.DataFrame:
-        tree = int(candidates["tree"].iat[0])
-        drawn = np.argsort(candidates["_draw"].to_numpy())[:sample_size]
-        grown = grow_tree(candidates[names].to_numpy()[drawn], depth, np.random.default_rng([seed, tree]))
+    names, depth = list(features), (sample_size - 1).bit_length()
+    finite = [F.when(F.abs(name) < math.inf, F.col(name)).otherwise(0.0).alias(name) for name in names]
+    points = rows.select(F.xxhash64(*identity, F.lit(seed)).alias("_identity"), *finite)
+    offers = _offer_to_trees(points, total_rows, trees, 2 * sample_size + _SPARE_ROWS)
+
+    def grow(offered: pd.DataFrame) -> pd.DataFrame:
+        tree = int(offered["tree"].iat[0])
+        drawn = np.argsort(offered["_draw"].to_numpy())[:sample_size]
+        grown = grow_tree(offered[names].to_numpy()[drawn], depth, np.random.default_rng([seed, tree]))
         return pd.DataFrame([{"tree": tree, **grown}])
 
     context = rows.sparkSession.sparkContext
@@ -65,7 +51,26 @@ def isolation_score(
     usual_length = expected_path_length(sample_size)
 
     @F.pandas_udf("double")
-    def score(points: pd.DataFrame) -> pd.Series:
-        return pd.Series(np.exp2(-mean_path_length(forest.value, points.to_numpy()) / usual_length))
+    def score(batch: pd.DataFrame) -> pd.Series:
+        return pd.Series(np.exp2(-mean_path_length(forest.value, batch.to_numpy()) / usual_length))
+
+    return score(F.struct(*finite))
+
 
-    return score(F.expr(f"struct({', '.join(finite)})"))
+def _offer_to_trees(points: DataFrame, total_rows: int, trees: int, rows_per_tree: int) -> DataFrame:
+    """About so many random rows for each `tree`, each with a `_draw` that puts them in random order.
+
+    Trees draw from a uniform pool, so that only its rows, not the table's, are offered to every tree.
+    """
+    pool_rows = min(total_rows, trees * rows_per_tree)
+    return (
+        points.where(_uniform("_identity") < pool_rows / total_rows)
+        .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
+        .withColumn("_draw", _uniform("_identity", "tree"))
+        .where(F.col("_draw") < rows_per_tree / pool_rows)
+    )
+
+
+def _uniform(*columns: str) -> Column:
+    """A repeatable draw from [0, 1), the same on any executor and in any attempt."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)

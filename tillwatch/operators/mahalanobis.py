@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import real
+from tillwatch.functions.columns import ColumnOrName, as_column
 
 # A direction whose variance is below this share of the largest is rounding noise.
 _NOISE = 1e-12
@@ -17,37 +20,37 @@ _HUGE = 1e100
 
 
 class Distance(NamedTuple):
-    """The distance from the mean as SQL over the columns, and the number of rows behind it."""
+    """The distance of a row from the mean, and the number of rows behind it."""
 
-    expression: str
+    column: Column
     total_rows: int
 
 
-def fit_distance(rows: DataFrame, columns: Sequence[str]) -> Distance:
+def fit_distance(rows: DataFrame, features: Sequence[ColumnOrName]) -> Distance:
     """Fit to non-null numeric columns under their sample covariance.
 
     Constant columns, and directions that the other columns fully explain, add nothing.
     """
-
-    def each(aggregate: str) -> str:
-        return f"array({', '.join(f'double({aggregate}({column}))' for column in columns)})"
-
-    pairs = ", ".join(f"covar_samp({left}, {right})" for left in columns for right in columns)
-    moments = rows.selectExpr("count(*)", each("min"), each("max"), each("avg"), f"array({pairs})")
-    total_rows, least, greatest, means, covariances = moments.collect()[0]
+    columns = [as_column(feature).cast("double") for feature in features]
+    per_column = [F.array(*map(aggregate, columns)) for aggregate in (F.min, F.max, F.avg)]
+    per_pair = F.array(*(F.covar_samp(left, right) for left in columns for right in columns))
+    total_rows, least, greatest, means, covariances = rows.agg(F.count("*"), *per_column, per_pair).collect()[0]
     varying = [index for index in range(len(columns)) if least[index] != greatest[index]]
     if not varying:
-        return Distance("0D", total_rows)
-    sizes = np.maximum(np.abs(least), np.abs(greatest))
-    if sizes.max() > _HUGE:
-        return fit_distance(rows, [f"({column} / {real(size or 1)})" for column, size in zip(columns, sizes)])
+        return Distance(F.lit(0.0), total_rows)
+    sizes = np.maximum(np.abs(least), np.abs(greatest)).tolist()
+    if max(sizes) > _HUGE:
+        return fit_distance(rows, [column / (size or 1) for column, size in zip(columns, sizes)])
 
     covariance = np.reshape(covariances, (len(columns), -1))[np.ix_(varying, varying)]
+    centred = [columns[index] - means[index] for index in varying]
+    axes = (reduce(add, (value * weight for value, weight in zip(centred, axis))) for axis in _whitening(covariance))
+    return Distance(F.sqrt(reduce(add, (axis**2 for axis in axes))), total_rows)
+
+
+def _whitening(covariance: np.ndarray) -> list[list[float]]:
+    """The weights of uncorrelated axes of unit variance, found without regard to the columns' units."""
     scales = np.sqrt(np.diag(covariance))
     variances, directions = np.linalg.eigh(covariance / np.outer(scales, scales))
     kept = variances > _NOISE * variances.max()
-    whitening = (directions[:, kept] / np.sqrt(variances[kept])).T / scales
-
-    centred = [f"({columns[index]} - {real(means[index])})" for index in varying]
-    axes = [" + ".join(f"{real(weight)} * {value}" for weight, value in zip(axis, centred)) for axis in whitening]
-    return Distance(f"sqrt({' + '.join(f'pow({axis}, 2)' for axis in axes)})", total_rows)
+    return ((directions[:, kept] / np.sqrt(variances[kept])).T / scales).tolist()

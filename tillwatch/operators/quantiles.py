@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import named, real
+from tillwatch.functions.columns import named
 
 _BUCKETS_PER_DOUBLING = 16
 _LINEAR_BUCKETS = 16_384
@@ -27,18 +28,14 @@ class _Span(NamedTuple):
     low: float | None = None
     high: float | None = None
 
-    def contains(self) -> str:
+    def bucket(self) -> Column:
+        """A number that never falls as the value rises, by magnitude at first and then evenly; null outside."""
+        value = F.col(self.column)
         if self.low is None:
-            return f"{self.column} IS NOT NULL"
-        return f"{self.column} BETWEEN {real(self.low)} AND {real(self.high)}"
-
-    def bucket(self) -> str:
-        """A number that never falls as the value rises: by magnitude at first, then evenly."""
-        value = self.column
-        if self.low is None:
-            magnitude = f"coalesce(log2(abs({value})) + {_EXPONENT_OFFSET}, 0)"
-            return f"floor(sign({value}) * {magnitude} * {_BUCKETS_PER_DOUBLING})"
-        return f"floor(({value} - {real(self.low)}) / {real(self.high - self.low)} * {_LINEAR_BUCKETS})"
+            magnitude = F.zeroifnull(F.log2(F.abs(value)) + _EXPONENT_OFFSET)
+            return F.floor(F.sign(value) * magnitude * _BUCKETS_PER_DOUBLING)
+        share = (value - self.low) / (self.high - self.low)
+        return F.when(value.between(self.low, self.high), F.floor(share * _LINEAR_BUCKETS))
 
 
 class _Bucket(NamedTuple):
@@ -89,16 +86,15 @@ def _narrow(span: _Span, rank: int, buckets: Sequence[_Bucket]) -> tuple[_Span,
 
 
 def _count_buckets(rows: DataFrame, spans: Sequence[_Span]) -> dict[_Span, list[_Bucket]]:
-    entries = ", ".join(
-        f"named_struct('span', {number}, 'value', {span.column}, "
-        f"'bucket', IF({span.contains()}, {span.bucket()}, NULL))"
+    entries = [
+        F.struct(*named(span=F.lit(number), value=F.col(span.column), bucket=span.bucket()))
         for number, span in enumerate(spans)
-    )
+    ]
     counted = (
-        rows.selectExpr(f"inline(array({entries}))")
-        .where("bucket IS NOT NULL")
+        rows.select(F.inline(F.array(*entries)))
+        .where(F.isnotnull("bucket"))
         .groupBy("span", "bucket")
-        .agg(*named(low="min(value)", high="max(value)", size="count(*)"))
+        .agg(*named(low=F.min("value"), high=F.max("value"), size=F.count("*")))
     )
     histograms = {span: [] for span in spans}
     for found in sorted(counted.collect()):

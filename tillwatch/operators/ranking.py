@@ -2,57 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from tillwatch.functions.expressions import derive, named, real
-from tillwatch.operators.history import Past, Timeline, with_history
-from tillwatch.operators.skew import find_heavy_keys
+from tillwatch.functions.columns import named, total_where
+from tillwatch.operators.history import Past, Timeline, with_measures
 from tillwatch.sources.folders import stage
 
 LEAST_PROBABILITY = 1e-15
 
 
-def binary_metrics(
-    rows: DataFrame, score: str, label: str, by: Sequence[str] = (), threshold: float = 0.5
-) -> DataFrame:
-    """One row per group: class counts, the confusion at `threshold`, ROC area, average precision, log loss.
+def binary_metrics(rows: DataFrame, score: str, label: str, threshold: float = 0.5) -> DataFrame:
+    """One row: class counts, the confusion above `threshold`, ROC area, average precision and log loss.
 
     Rows without a label are left out. Rows are counted per score and the counts summed from the
     highest score down, so no pairs are formed and no scores are binned.
     """
-    keys = [*by, "_all_scores"]
     levels = stage(
-        rows.where(f"{label} IN (0, 1)")
-        .selectExpr(*by, "true AS _all_scores", f"-{score} AS _falling", f"{label} AS _label")
-        .groupBy(*keys, "_falling")
-        .agg(*named(_ones="count_if(_label = 1)", _zeros="count_if(_label = 0)"))
+        rows.where(F.col(label).isin(0, 1))
+        .groupBy(*named(all_scores=F.lit(True), falling=-F.col(score)))
+        .agg(*named(ones=F.count_if(F.col(label) == 1), zeros=F.count_if(F.col(label) == 0)))
     )
-    above = {"_ones_above": Past("sum", "_ones"), "_zeros_above": Past("sum", "_zeros")}
-    ranked = with_history(levels, Timeline(keys, ["_falling"]), above, find_heavy_keys(levels, keys))
-    ranked = derive(ranked.fillna(0, list(above)), _score="-_falling", _predicted=f"_score > {real(threshold)}")
-
-    def surprise(probability: str) -> str:
-        return f"-ln(greatest({probability}, {real(LEAST_PROBABILITY)}))"
-
-    def rows_where(count: str, condition: str = "true") -> str:
-        return f"coalesce(sum(IF({condition}, {count}, 0)), 0)"
+    above = {"ones_above": Past("sum", "ones"), "zeros_above": Past("sum", "zeros")}
+    ranked = with_measures(levels, Timeline(["all_scores"], ["falling"]), above).fillna(0, list(above))
 
-    precision = "(_ones_above + _ones) / (_ones_above + _ones + _zeros_above + _zeros)"
+    ones, zeros, probability = F.col("ones"), F.col("zeros"), -F.col("falling")
+    ones_so_far, zeros_so_far = F.col("ones_above") + ones, F.col("zeros_above") + zeros
+    predicted = probability > threshold
+    true_positives = total_where(ones, predicted)
     figures = named(
-        labelled_rows=rows_where("_ones + _zeros"),
-        positives=rows_where("_ones"),
-        true_positives=rows_where("_ones", "_predicted"),
-        false_positives=rows_where("_zeros", "_predicted"),
-        false_negatives=rows_where("_ones", "NOT _predicted"),
-        true_negatives=rows_where("_zeros", "NOT _predicted"),
-        roc_auc="try_divide(sum(_zeros * (_ones_above + _ones / 2)), double(sum(_ones)) * sum(_zeros))",
-        average_precision=f"try_divide(sum(_ones * ({precision})), sum(_ones))",
-        log_loss=f"sum(_ones * {surprise('_score')} + _zeros * {surprise('1 - _score')}) / sum(_ones + _zeros)",
-    )
-    return derive(
-        ranked.groupBy(*by).agg(*figures),
-        precision="try_divide(true_positives, true_positives + false_positives)",
-        recall="try_divide(true_positives, positives)",
+        labelled_rows=total_where(ones + zeros),
+        positives=total_where(ones),
+        true_positives=true_positives,
+        false_positives=total_where(zeros, predicted),
+        false_negatives=total_where(ones, ~predicted),
+        true_negatives=total_where(zeros, ~predicted),
+        precision=F.try_divide(true_positives, total_where(ones + zeros, predicted)),
+        recall=F.try_divide(true_positives, F.sum(ones)),
+        roc_auc=F.try_divide(F.sum(zeros * (ones_so_far - ones / 2)), F.sum(ones).cast("double") * F.sum(zeros)),
+        average_precision=F.try_divide(F.sum(ones * (ones_so_far / (ones_so_far + zeros_so_far))), F.sum(ones)),
+        log_loss=F.sum(ones * _surprise(probability) + zeros * _surprise(1 - probability)) / F.sum(ones + zeros),
     )
+    return ranked.agg(*figures)
+
+
+def _surprise(probability: Column) -> Column:
+    return -F.log(F.greatest(probability, F.lit(LEAST_PROBABILITY)))

@@ -1,26 +1,29 @@
-"""Finding the keys that are too large for one task, and joining in spite of them."""
+"""How much one task may be given, and joins that stay balanced when one key holds most of the rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import derive, named, real
 from tillwatch.sources.folders import stage
 
 TASK_ROWS_SETTING = "spark.tillwatch.taskRows"
-DEFAULT_TASK_ROWS = 200_000
+DEFAULT_TASK_ROWS = 250_000
 
 # A table is never cut into more pieces than this. Whatever has one row per heavy key or per piece
 # is therefore small enough to broadcast, however large the table is.
-MAX_PIECES = 65_536
+MAX_PIECES = 262_144
 
-# A key at the size limit is expected to leave this many rows in the sample that sizes the keys.
-_SAMPLED_ROWS_AT_LIMIT = 400
+# A key at the size limit is expected to leave this many rows in a sample that sizes the keys.
+SAMPLED_ROWS_PER_TASK = 100
+
+# A measured table is broadcast up to this many bytes per task row: 64 MB by default.
+_BROADCAST_BYTES_PER_TASK_ROW = 256
+_BYTES_PER_CELL = 16
 
 
 def task_rows(spark: SparkSession, total_rows: int = 0) -> int:
@@ -32,92 +35,77 @@ def task_rows(spark: SparkSession, total_rows: int = 0) -> int:
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on shared columns, treating null as a value like any other."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
-
-
-def pinned(bounded: DataFrame) -> DataFrame:
-    """Evaluate a table with one row per piece once, for any number of broadcast joins."""
-    return bounded.sparkSession.createDataFrame(bounded.toArrow(), bounded.schema)
+    equal = [F.equal_null(key, other) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The keys of a table that hold more rows than one task should get."""
+    """The keys that hold more rows than one task should get, each with the `_pieces` that it needs."""
 
     keys: Sequence[str]
     table: DataFrame
-    pieces: int
-    task_rows: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
+        """Size the keys by a thin sample; None if none is heavy.
+
+        The sizes only decide how work is divided: a misjudged key is processed a little less
+        evenly, with the same result.
+        """
+        total_rows = rows.count()
+        limit = task_rows(rows.sparkSession, total_rows)
+        if total_rows <= limit:
+            return None
+        fraction = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
+        pieces = F.ceil(F.count("*") / (fraction * limit)).cast("int").alias("_pieces")
+        heavy = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(pieces).where(F.col("_pieces") > 1)
+        found = heavy.toArrow()
+        return cls(keys, rows.sparkSession.createDataFrame(found, heavy.schema)) if len(found) else None
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of heavy keys."""
         heavy = F.broadcast(self.table)
         return join_on(rows, heavy, self.keys, "left_anti"), join_on(rows, heavy, self.keys, "left_semi")
 
-    def salted(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Add `_salt`, an expression that may use `_pieces`, the number of tasks that the key needs."""
-        sized = join_on(rows, F.broadcast(self.table), self.keys, "left").fillna(1, "_pieces")
-        return derive(sized, _salt=salt).drop("_pieces")
-
+    def salted_join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Join rows to a table that has few rows per key, spreading each heavy key over many tasks.
 
-def find_heavy_keys(rows: DataFrame, keys: Sequence[str], total_rows: int | None = None) -> HeavyKeys | None:
-    """Look for heavy keys; None if there are none. Pass `total_rows` to save a count.
+        The salt is the number of the partition that a row comes from. It separates even identical
+        rows, and a retried task gives the same answer.
+        """
+        spread = self._salted(rows, F.pmod(F.spark_partition_id(), F.col("_pieces")))
+        copies = self._salted(table, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+        return join_on(spread, copies, [*self.keys, "_salt"], how).drop("_salt")
 
-    Sizes are estimated from a thin sample of the key columns. They only decide how the work is
-    divided: a misjudged key is processed a little less evenly, with the same result.
-    """
-    total_rows = rows.count() if total_rows is None else total_rows
-    limit = task_rows(rows.sparkSession, total_rows)
-    if total_rows <= limit:
-        return None
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    heavy = (
-        rows.selectExpr(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(*keys)
-        .agg(*named(_pieces=f"int(ceil(count(*) / {real(fraction * limit)}))"))
-        .where("_pieces > 1")
-    )
-    found = heavy.toArrow()
-    if not found.num_rows:
-        return None
-    table = rows.sparkSession.createDataFrame(found, heavy.schema)
-    return HeavyKeys(keys, table, sum(found["_pieces"].to_pylist()), limit)
-
-
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], heavy: HeavyKeys | None, how: str = "left"
-) -> DataFrame:
-    """Join rows to a table that has few rows per key, spreading each heavy key over many tasks.
-
-    The salt is the number of the partition that a row comes from. It separates even identical
-    rows, and a retried task gives the same answer.
-    """
-    if heavy is None:
-        return join_on(rows, table, keys, how)
-    spread = heavy.salted(rows, "pmod(spark_partition_id(), _pieces)")
-    copies = heavy.salted(table, "explode(sequence(0, _pieces - 1))")
-    return join_on(spread, copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", total_rows: int | None = None
-) -> DataFrame:
-    """`salted_join` for rows that are cheap to read twice, once to find their heavy keys."""
-    return salted_join(rows, table, keys, find_heavy_keys(rows, keys, total_rows), how)
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        sized = join_on(rows, F.broadcast(self.table), self.keys, "left").fillna(1, "_pieces")
+        return sized.withColumn("_salt", salt).drop("_pieces")
 
 
-def joiner(table: DataFrame, keys: Sequence[str], how: str = "inner") -> Callable[[DataFrame], DataFrame]:
-    """A function that joins rows to a narrow table which is usually small, but need not be.
+class Lookup:
+    """A narrow table with few rows per key, to be joined to rows of any skew.
 
-    The table is broadcast if it proves to fit one task. Otherwise the join is salted.
+    It is broadcast if it is known or measured to be small. Otherwise the join is salted.
     """
-    limit = task_rows(table.sparkSession)
-    head = table.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
-        staged = stage(table)
-        return lambda rows: lookup(rows, staged, keys, how)
-    small = F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
-    return lambda rows: join_on(rows, small, keys, how)
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], most_rows: int | None = None):
+        """`most_rows` is an upper bound on the table's rows. A low one saves staging and measuring it."""
+        limit = task_rows(table.sparkSession)
+        known_small = most_rows is not None and most_rows <= limit
+        self.keys = keys
+        self.table = table if known_small else stage(table)
+        self.is_small = known_small or _size_in_bytes(self.table) <= limit * _BROADCAST_BYTES_PER_TASK_ROW
+
+    def join(self, rows: DataFrame, how: str = "left", source: DataFrame | None = None) -> DataFrame:
+        """Null keys match each other. `source` has the keys of `rows` and is cheaper to read."""
+        if self.is_small:
+            return join_on(rows, F.broadcast(self.table), self.keys, how)
+        heavy = None if rows.isStreaming else HeavyKeys.find(rows if source is None else source, self.keys)
+        return heavy.salted_join(rows, self.table, how) if heavy else join_on(rows, self.table, self.keys, how)
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    row_count, *text_bytes = table.agg(F.count("*"), *texts).collect()[0]
+    return row_count * len(table.columns) * _BYTES_PER_CELL + sum(filter(None, text_bytes))

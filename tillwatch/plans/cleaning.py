@@ -4,53 +4,49 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.expressions import aliased
+from tillwatch.functions.columns import named
 from tillwatch.functions.privacy import hash_ip, mask_email, mask_phone
 from tillwatch.medallion import cleaning, quality
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.warehouse import Warehouse
 
 
-def _cleaned(spark: SparkSession, data_dir: str, names: str) -> DataFrame:
-    return cleaning.clean(Inputs(spark, data_dir).raw).selectExpr("transaction_id", *names.split())
-
-
 def clean_contact_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's capitalised full name, tidied email address and trimmed phone number."""
-    return _cleaned(spark, data_dir, "full_name email_address phone_number")
+    rows = cleaning.with_contact_fields(Inputs(spark, data_dir).raw)
+    return rows.select("transaction_id", "full_name", "email_address", "phone_number")
 
 
 def parse_money_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's amount and balance as numbers, null where the text holds none."""
-    return _cleaned(spark, data_dir, "amount_clean balance_clean")
+    rows = cleaning.with_money_fields(Inputs(spark, data_dir).raw)
+    return rows.select("transaction_id", "amount_clean", "balance_clean")
 
 
 def parse_time_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's transaction, account and load time in UTC, null where the text is unreadable."""
-    return _cleaned(spark, data_dir, "transaction_timestamp account_creation_date ingested_at")
+    return cleaning.with_time_fields(Inputs(spark, data_dir).raw).select("transaction_id", *cleaning.TIME_FIELDS)
 
 
 def normalise_code_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's country, currency, channel, response codes and label in their one agreed spelling."""
-    codes = """currency_code transaction_type transaction_status merchant_country card_network channel entry_mode
-        cvv_response_code avs_response auth_response_code three_d_secure_status is_fraud"""
-    return _cleaned(spark, data_dir, codes)
+    return cleaning.with_code_fields(Inputs(spark, data_dir).raw).select("transaction_id", *cleaning.CODE_FIELDS)
 
 
 def mask_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's masked email address and phone number and hashed IP address, for sharing."""
-    masked = aliased(
+    masked = named(
         email_masked=mask_email("email_address"),
         phone_masked=mask_phone("phone_number"),
         secure_ip_hash=hash_ip("ip_address"),
     )
-    return Inputs(spark, data_dir).raw.selectExpr("transaction_id", *masked)
+    return Inputs(spark, data_dir).raw.select("transaction_id", *masked)
 
 
 def raw_reject_quarantine(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the records without a readable amount or time in the quarantine table, and show why."""
     stored = Warehouse.at(spark, warehouse).quarantine.replace(cleaning.rejects(Inputs(spark, data_dir).raw))
-    return stored.selectExpr("transaction_id", "ingested_at", "amount_raw", "transaction_timestamp", "reject_reason")
+    return stored.select("transaction_id", "ingested_at", "amount_raw", "transaction_timestamp", "reject_reason")
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

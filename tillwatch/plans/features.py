@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.columns import named
 from tillwatch.medallion import features, repair, rules
 from tillwatch.medallion.cursors import newest
 from tillwatch.medallion.gold import with_features_per_load
@@ -13,16 +14,12 @@ from tillwatch.sources.tables import Table
 from tillwatch.sources.warehouse import Warehouse
 
 
-def _history_features(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return features.with_history_features(Inputs(spark, data_dir).history, names).selectExpr("transaction_id", *names)
-
-
 def _screened(inputs: Inputs) -> DataFrame:
     return rules.with_rule_verdict(inputs.history, rules.Watchlists(inputs.watchlists))
 
 
 def _backfilled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_features_per_load(Inputs(spark, data_dir).history.selectExpr(*features.HISTORY_INPUTS))
+    return with_features_per_load(Inputs(spark, data_dir).history.select(*features.HISTORY_INPUTS))
 
 
 def _store_backfill(spark: SparkSession, data_dir: str, warehouse: str | None) -> Table:
@@ -33,29 +30,30 @@ def _store_backfill(spark: SparkSession, data_dir: str, warehouse: str | None) -
 
 def transaction_row_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account age, hour, weekday, amount ratios and the postcode, country and fresh-account flags."""
-    rows = features.with_row_features(Inputs(spark, data_dir).history)
-    return rows.selectExpr("transaction_id", *features.ROW_FEATURES)
+    return Inputs(spark, data_dir).history.select("transaction_id", *named(**features.row_features()))
 
 
 def customer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of the customer's other transactions in the hour and the day up to each one."""
-    return _history_features(spark, data_dir, *features.VELOCITY)
+    rows = features.with_history_features(Inputs(spark, data_dir).history, [features.velocity], of_device=[])
+    return rows.select("transaction_id", "velocity_1h", "velocity_24h")
 
 
 def customer_recent_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes since the customer's last transaction, and the amount over the mean of the last ten."""
-    return _history_features(spark, data_dir, *features.RECENT_BEHAVIOUR)
+    rows = features.with_history_features(Inputs(spark, data_dir).history, [features.recent_behaviour], of_device=[])
+    return rows.select("transaction_id", "time_since_last_txn", "avg_amount_deviation")
 
 
 def device_usage_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many other transactions each transaction's device had made by then."""
-    rows = features.with_history_features(Inputs(spark, data_dir).history, list(features.DEVICE_USE))
-    return rows.selectExpr("transaction_id", "device_id", *features.DEVICE_USE)
+    rows = features.with_history_features(Inputs(spark, data_dir).history, of_customer=[])
+    return rows.select("transaction_id", "device_id", "device_risk_score")
 
 
 def baseline_rule_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's watchlist and threat flags, and the verdict that the fixed rules give."""
-    return _screened(Inputs(spark, data_dir)).selectExpr("transaction_id", *rules.RULE_COLUMNS)
+    return _screened(Inputs(spark, data_dir)).select("transaction_id", *rules.RULE_COLUMNS)
 
 
 def watchlist_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +70,7 @@ def baseline_recall_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history features as an incremental run after each load would have stored them, in one job."""
-    return _backfilled(spark, data_dir).selectExpr("transaction_id", "ingested_at", *features.HISTORY_FEATURES)
+    return _backfilled(spark, data_dir).select("transaction_id", "ingested_at", *features.HISTORY_FEATURES)
 
 
 def incremental_feature_drift(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

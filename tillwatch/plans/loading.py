@@ -58,4 +58,4 @@ def medallion_run_requests(spark: SparkSession, data_dir: str, warehouse: str |
     requests = loader.read_requests(inputs.load_runs, inputs.raw)
     loader.run_requests(requests, inputs.raw, Watchlists(inputs.watchlists), tables)
     identity = ("transaction_id", "ingested_at", "transaction_timestamp", "amount_clean")
-    return tables.gold.read().selectExpr(*identity, *HISTORY_FEATURES, "sql_baseline_flag")
+    return tables.gold.read().select(*identity, *HISTORY_FEATURES, "sql_baseline_flag")

@@ -1,8 +1,9 @@
-"""Queries that prepare, train, apply, measure and explain the fraud classifier."""
+"""Queries that prepare, train, apply, measure and explain the fraud classifier.
 
-from __future__ import annotations
+Those that apply the classifier use the one stored in the `warehouse`, and train it first if there is none.
+"""
 
-from typing import NamedTuple
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,29 +12,19 @@ from tillwatch.medallion.gold import rebuild_gold
 from tillwatch.medallion.rules import Watchlists
 from tillwatch.model import dataset, evaluation, explain
 from tillwatch.model.classifier import FraudModel, train
-from tillwatch.model.dataset import TrainingRows
-from tillwatch.sources.folders import stage
+from tillwatch.model.dataset import TimeSplit
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.warehouse import Warehouse
 
 
-class Trained(NamedTuple):
-    """A model fitted before the last window, with the rows on both sides of that cutoff."""
-
-    model: FraudModel
-    cutoff: int
-    training: TrainingRows
-    recent: DataFrame
-
-    @classmethod
-    def on(cls, rows: DataFrame) -> Trained:
-        cutoff = dataset.holdout_start(rows)
-        training = TrainingRows.before(rows, cutoff)
-        return cls(train(training), cutoff, training, rows.where(dataset.is_recent_row(cutoff)))
+def _split(spark: SparkSession, data_dir: str) -> TimeSplit:
+    return dataset.split_features(Inputs(spark, data_dir).history)
 
 
-def staged_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(dataset.feature_rows(Inputs(spark, data_dir).history))
+def _stored_model(tables: Warehouse, split: TimeSplit) -> FraudModel:
+    if FraudModel.is_stored(tables.spark, tables.model_path):
+        return FraudModel.load(tables.spark, tables.model_path)
+    return train(split).save(tables.spark, tables.model_path)
 
 
 def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,55 +38,51 @@ def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_model_train(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Train the classifier on all but the last 15 days, store it, and report on the training."""
-    trained = Trained.on(staged_features(spark, data_dir))
-    trained.model.save(spark, Warehouse.at(spark, warehouse).model_path)
-    return evaluation.training_report(trained.model, trained.training, trained.cutoff)
+    """Train the classifier on all but the last 15 days, store it in place of the old one, and report on it."""
+    split = _split(spark, data_dir)
+    return evaluation.training_report(train(split).save(spark, Warehouse.at(spark, warehouse).model_path), split)
 
 
 def fraud_model_score_recent(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Train and store the classifier, load it again, and score the transactions of the last 15 days."""
-    trained, path = Trained.on(staged_features(spark, data_dir)), Warehouse.at(spark, warehouse).model_path
-    trained.model.save(spark, path)
-    shown = ("transaction_id", "transaction_timestamp", "is_fraud", "predicted_is_fraud", "ai_fraud_score")
-    return FraudModel.load(spark, path).score(trained.recent).selectExpr(*shown)
+    """Load the stored classifier and give each transaction of the last 15 days its probability of fraud."""
+    split, path = _split(spark, data_dir), Warehouse.at(spark, warehouse).model_path
+    if not FraudModel.is_stored(spark, path):
+        train(split).save(spark, path)
+    scored = FraudModel.load(spark, path).score(split.recent)
+    return scored.select("transaction_id", "transaction_timestamp", "is_fraud", "predicted_is_fraud", "ai_fraud_score")
 
 
 def model_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts, precision, recall, ROC area and log loss on the unseen last 15 days."""
-    trained = Trained.on(staged_features(spark, data_dir))
-    return evaluation.holdout_report(trained.model.score(trained.recent))
+    """Confusion counts, precision, recall, ROC area and log loss of a new classifier on the unseen last 15 days."""
+    split = _split(spark, data_dir)
+    return evaluation.holdout_report(train(split).score(split.recent))
 
 
 def model_global_explanation(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The features ranked by the mean size of their Shapley contributions over the last 15 days."""
-    trained = Trained.on(staged_features(spark, data_dir))
-    stored = trained.model.save(spark, Warehouse.at(spark, warehouse).model_path)
-    return explain.feature_importance(trained.recent, stored)
+    split = _split(spark, data_dir)
+    return explain.feature_importance(split.recent, _stored_model(Warehouse.at(spark, warehouse), split))
 
 
 def model_row_explanations(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """For each transaction of the last 15 days, what every feature added to its log-odds of fraud."""
-    trained = Trained.on(staged_features(spark, data_dir))
-    stored = trained.model.save(spark, Warehouse.at(spark, warehouse).model_path)
-    shown = ("transaction_id", "ai_fraud_score", "base_log_odds", "contributions", "top_feature")
-    return explain.with_contributions(trained.recent, stored).selectExpr(*shown)
+    split = _split(spark, data_dir)
+    explained = explain.with_contributions(split.recent, _stored_model(Warehouse.at(spark, warehouse), split))
+    return explained.select("transaction_id", "ai_fraud_score", "base_log_odds", "contributions", "top_feature")
 
 
 def behaviour_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout quality of the classifier with and without the five history features."""
-    rows = staged_features(spark, data_dir)
-    return evaluation.ablation(rows, dataset.holdout_start(rows))
+    return evaluation.ablation(_split(spark, data_dir))
 
 
 def model_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC area in each of the last three 15-day windows, with a model trained just before each."""
-    rows = staged_features(spark, data_dir)
-    return evaluation.backtest(rows, dataset.holdout_start(rows))
+    return evaluation.backtest(_split(spark, data_dir))
 
 
 def published_decision_table(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """From silver to the dashboard: build gold, train, then score, examine, decide and store the last 15 days."""
+    """From silver to the dashboard: build gold, then score, examine, decide and store the last 15 days."""
     inputs, tables = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
-    gold = rebuild_gold(inputs.history, Watchlists(inputs.watchlists), tables.gold)
-    return publish(gold, Trained.on(gold).model.save(spark, tables.model_path), tables.published)
+    split = TimeSplit.before_last_window(rebuild_gold(inputs.history, Watchlists(inputs.watchlists), tables.gold))
+    return publish(split.recent, _stored_model(tables, split), tables.published)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.forensics import reports
+from tillwatch.forensics import diagnostics, reports
 from tillwatch.forensics.decision import with_decision
 from tillwatch.forensics.signals import ScoredWindow
 from tillwatch.forensics.window import with_fraud_score
@@ -70,30 +70,31 @@ def riskiest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_precision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of each forensic flag, and the frauds it finds that the model wouldn't block."""
-    return reports.signal_precision(ScoredWindow(_scored(spark, data_dir)).all_signals(["is_fraud"]))
+    return diagnostics.signal_precision(ScoredWindow(_scored(spark, data_dir)).all_signals(["is_fraud"]))
 
 
 def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts, recall and precision at five high percentiles of the model's score."""
-    return reports.threshold_sweep(_scored(spark, data_dir))
+    return diagnostics.threshold_sweep(_scored(spark, data_dir))
 
 
 def score_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the model's score."""
-    return reports.score_distribution(_scored(spark, data_dir))
+    return diagnostics.score_distribution(_scored(spark, data_dir))
 
 
 def score_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC area, average precision and log loss of the delivered scores."""
     metrics = binary_metrics(_scored(spark, data_dir), "ai_fraud_score", "is_fraud")
-    return metrics.selectExpr("labelled_rows", "positives AS fraud_rows", "roc_auc", "average_precision", "log_loss")
+    shown = metrics.select("labelled_rows", "positives", "roc_auc", "average_precision", "log_loss")
+    return shown.withColumnRenamed("positives", "fraud_rows")
 
 
 def approx_decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass estimates of the percentiles that the decisions and the sweep rest on."""
-    return reports.estimated_cutoffs(ScoredWindow(_scored(spark, data_dir)))
+    return diagnostics.estimated_cutoffs(ScoredWindow(_scored(spark, data_dir)))
 
 
 def merchant_category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how likely customers move from one merchant category to another."""
-    return reports.category_transitions(ScoredWindow(_scored(spark, data_dir)))
+    return diagnostics.category_transitions(ScoredWindow(_scored(spark, data_dir)))

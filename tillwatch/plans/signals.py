@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schemas
 from tillwatch.forensics import statistics as stats
-from tillwatch.forensics.decision import with_decision, with_reason
+from tillwatch.forensics.decision import DECISION_COLUMNS, with_decision, with_reason
 from tillwatch.forensics.signals import ScoredWindow
 from tillwatch.forensics.window import with_fraud_score
+from tillwatch.functions.columns import named
 from tillwatch.sources.inputs import Inputs
 
 
-def scored_window(spark: SparkSession, data_dir: str) -> ScoredWindow:
+def _window(spark: SparkSession, data_dir: str) -> ScoredWindow:
     return ScoredWindow(with_fraud_score(Inputs(spark, data_dir).scored))
 
 
@@ -20,118 +21,116 @@ def scored_window_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the statistics start from: the fraud probability, numbers with 0 for missing, and thin histories."""
     keep = ["group_key", "ai_fraud_score", "amount", "balance", "account_age"]
     renamed = {"amount": "amount_clean", "balance": "balance_clean", "account_age": "account_age_minutes"}
-    return scored_window(spark, data_dir).statistics(stats.SAMPLE_SIZE, keep=keep).withColumnsRenamed(renamed)
+    return _window(spark, data_dir).statistics(stats.sample_size, keep=keep).withColumnsRenamed(renamed)
 
 
 def amount_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts more than 1.5 interquartile ranges above the third quartile of the customer's past."""
-    return scored_window(spark, data_dir).statistics(stats.QUARTILE_FENCE)
+    return _window(spark, data_dir).statistics(stats.quartile_fence)
 
 
 def amount_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each amount in standard deviations from the customer's past mean, flagged beyond 3."""
-    return scored_window(spark, data_dir).statistics(stats.ZSCORE)
+    return _window(spark, data_dir).statistics(stats.zscore)
 
 
 def amount_mad_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each amount against the customer's past median and median deviation, flagged beyond 3.5."""
-    return scored_window(spark, data_dir).statistics(stats.ROBUST_ZSCORE)
+    return _window(spark, data_dir).statistics(stats.robust_zscore)
 
 
 def amount_running_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the customer's amounts so far that don't exceed this one, flagged above 98%."""
-    return scored_window(spark, data_dir).statistics(stats.PERCENTILE)
+    return _window(spark, data_dir).statistics(stats.running_percentile)
 
 
 def hourly_velocity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer's transactions in the hour that ends with this one, flagged from five."""
-    return scored_window(spark, data_dir).statistics(stats.VELOCITY)
+    return _window(spark, data_dir).statistics(stats.hourly_velocity)
 
 
 def poisson_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of the last hour's count at the customer's past hourly rate, flagged below 1%."""
-    return scored_window(spark, data_dir).statistics(stats.POISSON)
+    return _window(spark, data_dir).statistics(stats.poisson_burst)
 
 
 def odd_hour_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour in standard deviations from the customer's past hours, flagged beyond 2 at night."""
-    return scored_window(spark, data_dir).statistics(stats.ODD_HOUR)
+    return _window(spark, data_dir).statistics(stats.odd_hour)
 
 
 def spend_cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine between a transaction's amount and balance and the customer's past means of both."""
-    return scored_window(spark, data_dir).statistics(stats.COSINE)
+    return _window(spark, data_dir).statistics(stats.spend_cosine)
 
 
 def structuring_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts that come to a multiple of 100, or to at most ten below a multiple of 500."""
-    return stats.customer_statistics(scored_window(spark, data_dir).rows, [stats.STRUCTURING])
+    return _window(spark, data_dir).rows.select("transaction_id", *named(**stats.structuring()))
 
 
 def mahalanobis_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance of amount, balance and account age from the window's mean, flagged in the top 1%."""
-    rows = scored_window(spark, data_dir).distance_outliers()
-    return rows.selectExpr("transaction_id", "stat_mahalanobis_score", "stat_is_maha_anomaly")
+    rows = _window(spark, data_dir).distance_outliers()
+    return rows.select("transaction_id", "stat_mahalanobis_score", "stat_is_maha_anomaly")
 
 
 def merchant_category_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entropy of each customer's merchant categories, flagged in the top 5% of rows."""
-    return scored_window(spark, data_dir).erratic_customers()
+    return _window(spark, data_dir).erratic_customers()
 
 
 def rare_merchant_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each move from the customer's last merchant to this one, flagged if made fewer than five times."""
-    return scored_window(spark, data_dir).rare_paths()
+    return _window(spark, data_dir).rare_paths()
 
 
 def benford_high_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each customer's amounts that begin with 7, 8 or 9, flagged above one half."""
-    return scored_window(spark, data_dir).statistics(stats.BENFORD, keep=["first_digit"])
+    return _window(spark, data_dir).statistics(stats.benford, keep=["first_digit"])
 
 
 def isolation_forest_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How easily a forest of random trees isolates each transaction, flagged above 0.5."""
-    rows = scored_window(spark, data_dir).forest_outliers()
-    return rows.selectExpr("transaction_id", "stat_iso_score", "stat_is_iso_anomaly")
+    rows = _window(spark, data_dir).forest_outliers()
+    return rows.select("transaction_id", "stat_iso_score", "stat_is_iso_anomaly")
 
 
 def shared_device_ip_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers behind each transaction's device and IP address, flagged from eight."""
-    rows = scored_window(spark, data_dir).shared_entities()
-    return rows.selectExpr("transaction_id", "stat_device_shared_users", "stat_ip_shared_users", "stat_is_fraud_ring")
+    rows = _window(spark, data_dir).shared_entities()
+    return rows.select("transaction_id", "stat_device_shared_users", "stat_ip_shared_users", "stat_is_fraud_ring")
 
 
 def forensic_signal_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fourteen non-learned statistics for every scored transaction."""
-    names = [name for name in schemas.SIGNALS.names if "_iso_" not in name]
-    return scored_window(spark, data_dir).all_signals().selectExpr("transaction_id", "ai_fraud_score", *names)
+    rows = _window(spark, data_dir).all_signals()
+    return rows.select("transaction_id", "ai_fraud_score", *schemas.NON_LEARNED_SIGNALS)
 
 
 def approx_past_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles of the customer's past amounts at each transaction, estimated for very long histories."""
-    return scored_window(spark, data_dir).estimated_past_quartiles()
+    return _window(spark, data_dir).estimated_past_quartiles()
 
 
 def composite_risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's number of signals, its risk score from 0 to 100 and the score's band."""
-    rows = with_decision(scored_window(spark, data_dir).deciding_signals())
-    return rows.selectExpr("transaction_id", "stat_signal_count", "composite_risk_score", "risk_band")
+    rows = with_decision(_window(spark, data_dir).deciding_signals())
+    return rows.select("transaction_id", "stat_signal_count", "composite_risk_score", "risk_band")
 
 
 def risk_reason_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """For analysts, the signals that fired on each transaction, in words."""
-    return with_reason(scored_window(spark, data_dir).all_signals()).selectExpr("transaction_id", "risk_reason")
+    return with_reason(_window(spark, data_dir).all_signals()).select("transaction_id", "risk_reason")
 
 
 def final_risk_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each scored transaction is blocked, challenged with a one-time password or cleared."""
-    rows = with_decision(scored_window(spark, data_dir).deciding_signals())
-    return rows.selectExpr("transaction_id", "ai_fraud_score", "composite_risk_score", "final_ciso_decision")
+    rows = with_decision(_window(spark, data_dir).deciding_signals())
+    return rows.select("transaction_id", "ai_fraud_score", "composite_risk_score", "final_ciso_decision")
 
 
 def final_decision_with_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, band, reason and decision from all fifteen statistics, the isolation forest included."""
-    rows = with_reason(with_decision(scored_window(spark, data_dir).all_signals(isolation_forest=True)))
-    shown = """transaction_id ai_fraud_score stat_iso_score stat_is_iso_anomaly stat_signal_count
-        composite_risk_score risk_band risk_reason final_ciso_decision"""
-    return rows.selectExpr(*shown.split())
+    rows = with_reason(with_decision(_window(spark, data_dir).all_signals(isolation_forest=True)))
+    return rows.select("transaction_id", "ai_fraud_score", "stat_iso_score", "stat_is_iso_anomaly", *DECISION_COLUMNS)

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.forensics.decision import DECISION_COLUMNS
 from tillwatch.forensics.window import with_fraud_score
 from tillwatch.medallion.features import HISTORY_FEATURES
 from tillwatch.medallion.rules import Watchlists
-from tillwatch.plans.model import Trained, staged_features
+from tillwatch.model.classifier import FraudModel, train
+from tillwatch.model.dataset import split_features
 from tillwatch.sources.inputs import RAW_TRANSACTIONS, SCORED_TRANSACTIONS, SILVER_HISTORY, Inputs
-from tillwatch.sources.tables import Commits
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming import alerts, scoring, screening
 
@@ -57,20 +58,20 @@ def stream_history_features(spark: SparkSession, data_dir: str, warehouse: str |
     """Give each arriving transaction its history features from its own and all earlier loads."""
     silver = Inputs(spark, data_dir).stream(SILVER_HISTORY)
     stored = scoring.history_features(silver, Warehouse.at(spark, warehouse)).drain()
-    return stored.selectExpr("transaction_id", "ingested_at", *HISTORY_FEATURES)
+    return stored.select("transaction_id", "ingested_at", *HISTORY_FEATURES)
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Score arriving raw records with the stored classifier, first training it on the history if need be."""
     inputs, tables = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
-    if not Commits(spark, tables.model_path).live():
-        Trained.on(staged_features(spark, data_dir)).model.save(spark, tables.model_path)
+    if not FraudModel.is_stored(spark, tables.model_path):
+        train(split_features(inputs.history)).save(spark, tables.model_path)
     stored = scoring.model_scores(inputs.stream(RAW_TRANSACTIONS), inputs.history, tables).drain()
-    return stored.selectExpr("transaction_id", "is_fraud", "ai_fraud_score", "is_blocked")
+    return stored.select("transaction_id", "is_fraud", "ai_fraud_score", "is_blocked")
 
 
 def stream_live_decisions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Block, challenge or clear each scored transaction on arrival, judged against the last 15 days."""
     scored = with_fraud_score(Inputs(spark, data_dir).stream(SCORED_TRANSACTIONS))
     stored = scoring.live_decisions(scored, Warehouse.at(spark, warehouse)).drain()
-    return stored.selectExpr("transaction_id", "transaction_timestamp", "ai_fraud_score", *scoring.DECISION_COLUMNS)
+    return stored.select("transaction_id", "transaction_timestamp", "ai_fraud_score", *DECISION_COLUMNS)

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.sources.tables import Table
@@ -19,7 +20,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     # Spark turns one text into null, by default the empty one. Interchanged text never holds these noncharacters.
-    "nullValue": "￿￾",
+    "nullValue": "\uffff\ufffe",
 }
 READ_OPTIONS = {"csv": CSV_OPTIONS, "json": {}, "parquet": {}}
 
@@ -33,7 +34,7 @@ def read_delivery(spark: SparkSession, folder: str, file_format: str) -> DataFra
 def ingest_files(folders: Mapping[str, str], table: Table) -> DataFrame:
     """Append the records of one folder per format, each with its `file_format`, and return them as stored."""
     deliveries = [
-        read_delivery(table.spark, folder, file_format).selectExpr("*", f"'{file_format}' AS file_format")
+        read_delivery(table.spark, folder, file_format).withColumn("file_format", F.lit(file_format))
         for file_format, folder in folders.items()
     ]
     return table.append(reduce(DataFrame.unionByName, deliveries))

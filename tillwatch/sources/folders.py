@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Unlike Spark's default INT96, this type carries the statistics that let time filters skip files.
 _PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -66,11 +71,27 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and read them back.
 
     This cuts the lineage in a way that outlives any executor, and later passes read only the
-    columns that they need. The folder is removed when the application ends.
+    columns that they need. The folder is removed when the `staging_scope` or the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
     write_parquet(rows, path)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
+    _staged_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that `stage` made within the block, so that a long-running job doesn't pile them up."""
+    staged: list[str] = []
+    outer = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(outer)
+        for path in staged:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)

@@ -70,7 +70,7 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, label: str) -> DataFrame:
-        declared = rows.selectExpr(*self.schema.names).to(self.schema)
+        declared = rows.select(self.schema.names).to(self.schema)
         return self._scan(self._commits.add(lambda folder: write_parquet(declared, folder), label))
 
     def exists(self) -> bool:
@@ -95,6 +95,10 @@ class Table:
         """Add rows without touching the earlier ones, and return the added rows as stored."""
         return self._write(rows, "append")
 
+    def compact(self) -> None:
+        """Rewrite many small appends as one, so that reads stay cheap."""
+        self.replace(self.read())
+
     def has_batch(self, batch_id: int) -> bool:
         return self._commits.find(f"batch{batch_id}") is not None
 
@@ -120,18 +124,18 @@ class KeyedTable:
 
     def _newest(self) -> DataFrame:
         values = [name for name in self._changes.schema.names if name not in self.keys]
-        newest = F.expr(f"max_by(struct({', '.join(values)}), batch_id) AS newest")
-        return self._changes.read().groupBy(*self.keys).agg(newest).selectExpr(*self.keys, "newest.*")
+        newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
+        return self._changes.read().groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
 
     def read(self) -> DataFrame:
-        return self._newest().selectExpr(*self.schema.names)
+        return self._newest().select(self.schema.names)
 
     def has_batch(self, batch_id: int) -> bool:
         return self._changes.has_batch(batch_id)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or update rows by key, unless an earlier attempt at this batch already did."""
-        self._changes.append_batch(rows.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+        self._changes.append_batch(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def compact(self) -> None:
         """Fold the changes into one row per key, so that reads stay cheap."""

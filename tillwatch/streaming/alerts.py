@@ -6,7 +6,8 @@ history to one task. A batch is added to that table, and only what it touches is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.forensics import statistics as stats
@@ -14,10 +15,9 @@ from tillwatch.forensics.rings import entity_uses
 from tillwatch.forensics.signals import RING_SIZE
 from tillwatch.forensics.window import prepare
 from tillwatch.functions import clock
-from tillwatch.functions.expressions import derive, named
-from tillwatch.operators.skew import joiner
-from tillwatch.operators.windows import over
+from tillwatch.operators.skew import Lookup
 from tillwatch.schemas import TEXT, TIME, WHOLE, fields
+from tillwatch.sources.folders import stage
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.job import StreamJob
 
@@ -32,27 +32,24 @@ RING_ALERTS = StructType(fields(TEXT, "entity_kind entity") + fields(WHOLE, "cus
 def velocity_alerts(silver: DataFrame, warehouse: Warehouse) -> StreamJob:
     """An alert for each transaction that is at least its customer's fifth within an hour."""
     seen = warehouse.table("transaction_times", TRANSACTION_TIMES)
-    hour = clock.floor_div("micros", clock.HOUR)
+    time = F.timestamp_micros("micros")
 
     def changed_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
         new = seen.append_batch(batch, batch_id)
         # A new row can change counts in its own clock hour and the next; those need the hour before.
+        steps = [-1, 0, 1]
         hours = (
-            new.selectExpr("group_key", "micros", "explode(array(-1, 0, 1)) AS step")
-            .groupBy("group_key", *named(_hour=f"{hour} + step"))
-            .agg(*named(_affected="max(step) >= 0"))
-        )
-        times = seen.read()
-        nearby = joiner(hours, ["group_key", "_hour"])(derive(times, _hour=hour)).distinct()
-        counted = stats.customer_statistics(nearby, [stats.VELOCITY], ["group_key", "micros", "_affected"], times.count())
-        return counted.where("_affected AND stat_is_velocity_anomaly = 1").selectExpr(
-            "transaction_id",
-            "group_key AS customer_id",
-            "timestamp_micros(micros) AS transaction_timestamp",
-            "stat_txns_last_1h AS txns_last_1h",
+            new.withColumn("_step", F.explode(F.lit(steps)))
+            .groupBy("group_key", (clock.epoch_hour(time) + F.col("_step")).alias("_hour"))
+            .agg((F.max("_step") >= 0).alias("_affected"))
         )
+        touched = Lookup(hours, ["group_key", "_hour"], len(steps) * new.count())
+        nearby = stage(touched.join(seen.read().withColumn("_hour", clock.epoch_hour(time)), "inner").distinct())
+        counted = stats.customer_statistics(nearby, [stats.hourly_velocity], ["group_key", "micros", "_affected"])
+        alerts = counted.where("_affected AND stat_is_velocity_anomaly = 1").withColumn("transaction_timestamp", time)
+        return alerts.withColumnsRenamed({"group_key": "customer_id", "stat_txns_last_1h": "txns_last_1h"})
 
-    timed = prepare(silver.where("transaction_timestamp IS NOT NULL")).selectExpr(*TRANSACTION_TIMES.names)
+    timed = prepare(silver.dropna(subset="transaction_timestamp")).select(TRANSACTION_TIMES.names)
     return StreamJob(timed, warehouse.keyed_table("velocity_alerts", VELOCITY_ALERTS, "transaction_id"), changed_alerts)
 
 
@@ -60,22 +57,21 @@ def ring_alerts(silver: DataFrame, warehouse: Warehouse) -> StreamJob:
     """An alert for each device and IP address with eight or more customers, and the load that made it so."""
     seen = warehouse.table("entity_users", ENTITY_USERS)
     entity = ["entity_kind", "entity"]
+    user = [*entity, "customer_id"]
 
     def changed_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
+        uses = batch.groupBy(user).agg(F.min("ingested_at").alias("first_loaded"))
+        known = seen.read().groupBy(user).agg(F.min("first_loaded").alias("_known"))
         # Only a customer who is new to an entity, or known there from a later load, is news.
-        uses = batch.groupBy(*entity, "customer_id").agg(*named(first_loaded="min(ingested_at)"))
-        known = seen.read().groupBy(*entity, "customer_id").agg(*named(_known="min(first_loaded)"))
-        news = uses.join(known, [*entity, "customer_id"], "left").where("_known IS NULL OR first_loaded < _known")
-        touched = seen.append_batch(news, batch_id).selectExpr(*entity).distinct()
+        is_news = F.isnull("_known") | (F.col("first_loaded") < F.col("_known"))
+        news = seen.append_batch(uses.join(known, user, "left").where(is_news), batch_id)
 
-        users = (
-            joiner(touched, entity)(seen.read())
-            .groupBy(*entity, "customer_id")
-            .agg(*named(reached_at="min(first_loaded)"))
-        )
-        # Each task keeps only an entity's first few users before this window's shuffle.
-        deciding = derive(users, _place=f"row_number() {over(entity, ['reached_at'])}").where(f"_place = {RING_SIZE}")
-        return users.groupBy(*entity).agg(*named(customers="count(*)")).join(deciding, entity)
+        touched = Lookup(news.select(entity).distinct(), entity, news.count())
+        users = touched.join(seen.read(), "left_semi").groupBy(user).agg(F.min("first_loaded").alias("reached_at"))
+        # Spark cuts each task's users of an entity down to the first few before this window's shuffle.
+        place = F.row_number().over(Window.partitionBy(entity).orderBy("reached_at"))
+        deciding = users.withColumn("_place", place).where(F.col("_place") == RING_SIZE)
+        return users.groupBy(entity).agg(F.count("reached_at").alias("customers")).join(deciding, entity)
 
     alerts = warehouse.keyed_table("ring_alerts", RING_ALERTS, *entity)
     return StreamJob(entity_uses(silver, "ingested_at"), alerts, changed_alerts)

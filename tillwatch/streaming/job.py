@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.session import session_defaults
+from tillwatch.sources.folders import staging_scope
 from tillwatch.sources.tables import KeyedTable, Table
 
 # No row is ever too late for these jobs, so their state never expires and has to live on disk.
@@ -52,5 +53,6 @@ class StreamJob:
         if self.sink.has_batch(batch_id):
             # A replayed batch must still be read, so that its state is committed.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with staging_scope(batch.sparkSession):
             self.sink.append_batch(self.per_batch(batch, batch_id) if self.per_batch else batch, batch_id)

@@ -7,19 +7,20 @@ stores both a batch's results and its share of the history. Stored rows are neve
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
-from tillwatch.forensics.decision import MODEL_BLOCKS
+from tillwatch.forensics.decision import DECISION_COLUMNS, model_blocks
 from tillwatch.forensics.publish import decide_in_full
 from tillwatch.forensics.window import FORENSIC_INPUTS
-from tillwatch.functions.expressions import derive, flag
+from tillwatch.functions.columns import flag
 from tillwatch.medallion.arrivals import with_features_on_arrival
 from tillwatch.medallion.cleaning import clean_usable
 from tillwatch.medallion.features import HISTORY_INPUTS, with_row_features
 from tillwatch.medallion.repair import FEATURE_SCHEMA
 from tillwatch.model.classifier import FraudModel
-from tillwatch.model.dataset import BASELINE_FEATURES, holdout_start, is_recent_row
+from tillwatch.model.dataset import BASELINE_FEATURES, TimeSplit
 from tillwatch.sources.folders import stage
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.job import StreamJob
@@ -28,7 +29,6 @@ MODEL_SCORES = StructType(
     schemas.pick(schemas.PUBLISHED, *HISTORY_INPUTS, "is_fraud", "ai_fraud_score").fields
     + schemas.fields(schemas.WHOLE, "is_blocked")
 )
-DECISION_COLUMNS = ("stat_signal_count", "composite_risk_score", "risk_band", "risk_reason", "final_ciso_decision")
 LIVE_DECISIONS = schemas.pick(schemas.PUBLISHED, *FORENSIC_INPUTS, *DECISION_COLUMNS)
 
 
@@ -39,7 +39,7 @@ def history_features(silver: DataFrame, warehouse: Warehouse) -> StreamJob:
     def featured(batch: DataFrame, batch_id: int) -> DataFrame:
         return with_features_on_arrival(stage(batch), sink.read() if sink.exists() else None)
 
-    return StreamJob(silver.selectExpr(*HISTORY_INPUTS), sink, featured)
+    return StreamJob(silver.select(*HISTORY_INPUTS), sink, featured)
 
 
 def model_scores(raw: DataFrame, history: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -48,11 +48,12 @@ def model_scores(raw: DataFrame, history: DataFrame, warehouse: Warehouse) -> St
     sink = warehouse.table("arrival_scores", MODEL_SCORES)
 
     def scored(batch: DataFrame, batch_id: int) -> DataFrame:
-        earlier = history.selectExpr(*HISTORY_INPUTS).unionByName(sink.read().selectExpr(*HISTORY_INPUTS))
-        return derive(model.score(with_features_on_arrival(stage(batch), earlier)), is_blocked=flag(MODEL_BLOCKS))
+        earlier = history.select(*HISTORY_INPUTS).unionByName(sink.read().select(*HISTORY_INPUTS))
+        featured = with_features_on_arrival(stage(batch), earlier)
+        return model.score(featured).withColumn("is_blocked", flag(model_blocks()))
 
     needed = dict.fromkeys([*HISTORY_INPUTS, "is_fraud", *BASELINE_FEATURES])
-    return StreamJob(with_row_features(clean_usable(raw)).selectExpr(*needed), sink, scored)
+    return StreamJob(with_row_features(clean_usable(raw)).select(*needed), sink, scored)
 
 
 def live_decisions(scored: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -64,10 +65,9 @@ def live_decisions(scored: DataFrame, warehouse: Warehouse) -> StreamJob:
     sink = warehouse.table("live_decisions", LIVE_DECISIONS)
 
     def decided(batch: DataFrame, batch_id: int) -> DataFrame:
-        known = derive(stage(batch), _arrived="true").unionByName(
-            sink.read().selectExpr(*FORENSIC_INPUTS, "false AS _arrived")
-        )
-        window = known.where(f"_arrived OR {is_recent_row(holdout_start(known))}")
+        earlier = sink.read().select(*FORENSIC_INPUTS, F.lit(False).alias("_arrived"))
+        known = stage(batch).withColumn("_arrived", F.lit(True)).unionByName(earlier)
+        window = known.where(F.col("_arrived") | TimeSplit.before_last_window(known).is_recent)
         return decide_in_full(window, *FORENSIC_INPUTS, "_arrived").where("_arrived")
 
-    return StreamJob(scored.selectExpr(*FORENSIC_INPUTS), sink, decided)
+    return StreamJob(scored.select(*FORENSIC_INPUTS), sink, decided)

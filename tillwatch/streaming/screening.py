@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
 from tillwatch.forensics.window import prepare
 from tillwatch.functions import clock
-from tillwatch.functions.expressions import named, total_where
+from tillwatch.functions.columns import named, total_where
 from tillwatch.medallion.cleaning import clean_usable
 from tillwatch.medallion.rules import RULE_COLUMNS, Watchlists, with_rule_verdict
 from tillwatch.schemas import REAL, TEXT, TIME, WHOLE, fields
@@ -37,35 +38,36 @@ def raw_to_silver(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 def rule_verdicts(raw: DataFrame, watchlists: Watchlists, warehouse: Warehouse) -> StreamJob:
     """One rule verdict per transaction, however often and however late it is delivered."""
-    verdicts = with_rule_verdict(clean_usable(raw), watchlists).selectExpr(*VERDICTS.names)
+    verdicts = with_rule_verdict(clean_usable(raw), watchlists).select(VERDICTS.names)
     return StreamJob(verdicts.dropDuplicates(["transaction_id"]), warehouse.table("rule_verdicts", VERDICTS))
 
 
 def hourly_verdict_totals(silver: DataFrame, watchlists: Watchlists, warehouse: Warehouse) -> StreamJob:
     """Rows, frauds and money per UTC hour and rule verdict; a late row updates its own hour."""
-    totals = (
-        with_rule_verdict(silver.where("transaction_timestamp IS NOT NULL"), watchlists)
-        .groupBy(*named(hour_start=clock.start_of_hour("transaction_timestamp")), "sql_baseline_flag")
-        .agg(*named(txn_rows="count(*)", fraud_rows="count_if(is_fraud = 1)", amount_total=total_where("amount_clean")))
+    figures = named(
+        txn_rows=F.count("*"), fraud_rows=F.count_if(F.col("is_fraud") == 1), amount_total=total_where("amount_clean")
     )
+    screened = with_rule_verdict(silver.dropna(subset="transaction_timestamp"), watchlists)
+    hour = clock.start_of_hour("transaction_timestamp").alias("hour_start")
+    totals = screened.groupBy(hour, "sql_baseline_flag").agg(*figures)
     return StreamJob(totals, warehouse.keyed_table("hourly_totals", HOURLY_TOTALS, "hour_start", "sql_baseline_flag"))
 
 
 def customer_baselines(silver: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Each customer's usual amount, balance and hour. The state is a few numbers per customer."""
 
-    def deviation(column: str) -> str:
-        return f"IF(min({column}) < max({column}), stddev_samp({column}), 0D)"
+    def deviation(column: str) -> Column:
+        return F.when(F.min(column) < F.max(column), F.stddev_samp(column)).otherwise(0.0)
 
     figures = named(
-        txn_rows="count(*)",
-        amount_mean="avg(amount)",
+        txn_rows=F.count("*"),
+        amount_mean=F.avg("amount"),
         amount_std=deviation("amount"),
-        balance_mean="avg(balance)",
-        hour_mean="avg(hour)",
+        balance_mean=F.avg("balance"),
+        hour_mean=F.avg("hour"),
         hour_std=deviation("hour"),
-        first_seen="min(transaction_timestamp)",
-        last_seen="max(transaction_timestamp)",
+        first_seen=F.min("transaction_timestamp"),
+        last_seen=F.max("transaction_timestamp"),
     )
-    baselines = prepare(silver).groupBy(*named(customer_id="group_key")).agg(*figures)
+    baselines = prepare(silver).groupBy(F.col("group_key").alias("customer_id")).agg(*figures)
     return StreamJob(baselines, warehouse.keyed_table("customer_baselines", BASELINES, "customer_id"))
