@@ -12,12 +12,13 @@ import pyarrow.compute as pc
 Kernel = Callable[[pa.Table, np.ndarray], dict[str, np.ndarray | pa.Array]]
 
 
-def extend_groups(keys: Sequence[str], kernel: Kernel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Append the kernel's columns to rows that are sorted by their keys, turning NaN into null."""
+def apply_to_groups(
+    keys: Sequence[str], kernel: Kernel, names: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.StructArray]:
+    """The kernel's named results for rows that are sorted by their keys, with null in place of NaN."""
     for table in _whole_groups(keys, batches):
-        for name, values in kernel(table, _group_starts(table, keys)).items():
-            table = table.append_column(name, pa.array(values, from_pandas=True))
-        yield from table.to_batches()
+        results = kernel(table, _group_starts(table, keys))
+        yield pa.StructArray.from_arrays([pa.array(results[name], from_pandas=True) for name in names], names)
 
 
 def numbers(table: pa.Table, name: str | None, missing: float) -> np.ndarray:

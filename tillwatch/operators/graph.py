@@ -48,7 +48,8 @@ class SharedLinks:
         small, large = heavy.split(marked) if heavy else (marked, None)
 
         added = [StructField("hops", WHOLE), StructField("source", sources.schema["member"].dataType)]
-        searched = scan_groups(small.repartition("component"), ["component"], [], search_from_sources, added)
+        inputs = ["member", "link", "is_source"]
+        searched = scan_groups(small.repartition("component"), ["component"], [], inputs, search_from_sources, added)
         found = [_as_own_source(marks.table), searched.where("hops > 0").select("member", "hops", "source").distinct()]
         return reduce(DataFrame.unionByName, found + (_search_by_levels(stage(large)) if heavy else []))
 
@@ -64,7 +65,7 @@ def _components(edges: DataFrame, total_edges: int, depth: int = 0) -> DataFrame
     node = F.explode(F.array(*ends)).alias("node")
     if total_edges <= task_rows(edges.sparkSession):
         label = [StructField("component", edges.schema["left"].dataType)]
-        return scan_groups(edges.coalesce(1), [], ends, label_edges, label).select(node, "component").distinct()
+        return scan_groups(edges.coalesce(1), [], ends, ends, label_edges, label).select(node, "component").distinct()
 
     offer = F.least(*(F.struct(*named(rank=F.xxhash64(end, F.lit(depth)), node=F.col(end))) for end in ends))
     offers = edges.select(node, offer.alias("offer"))

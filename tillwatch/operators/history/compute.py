@@ -124,4 +124,6 @@ def _measured_by_version(clustered: DataFrame, timeline: Timeline, measures: Mea
     added += [StructField(name, REAL) for name in means]
     columns = {"version": timeline.version, "clock": timeline.clock, "weight": timeline.weight}
     kernel = partial(measure_visible, **columns, counts=counts, previous=previous, means=means)
-    return scan_groups(clustered, timeline.keys, timeline.order, kernel, added)
+    wanted = {*columns.values(), "_lag", *(measure.column for measure in measures.values())}
+    inputs = [name for name in clustered.columns if name in wanted]
+    return scan_groups(clustered, timeline.keys, timeline.order, inputs, kernel, added)

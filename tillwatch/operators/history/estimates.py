@@ -50,7 +50,7 @@ def estimate_past_quantiles(
     sketch = named(_rows=F.count("*"), _points=F.percentile_approx(column, midpoints, _ACCURACY))
     sketches = numbered.groupBy(*keys, "_epoch").agg(*sketch).repartition(*keys)
     kernel = partial(quantiles_of_sketches, quantiles=dict(quantiles))
-    per_epoch = scan_groups(sketches, keys, ["_epoch"], kernel, fields(REAL, " ".join(quantiles)))
+    per_epoch = scan_groups(sketches, keys, ["_epoch"], ["_rows", "_points"], kernel, fields(REAL, " ".join(quantiles)))
     later = Lookup(per_epoch.drop("_rows", "_points"), [*keys, "_epoch"]).join(numbered.where(F.col("_epoch") >= 0))
     ordinary = measure_whole_keys(ordinary_rows, timeline, position | exact)
     return ordinary.unionByName(beginnings.unionByName(later).drop("_epoch"))

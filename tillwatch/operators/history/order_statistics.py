@@ -24,6 +24,7 @@ from tillwatch.schemas import REAL, WHOLE, fields
 from tillwatch.sources.folders import stage
 
 _SLICE, _BIN = ["_key", "_slice"], ["_key", "_bin"]
+_STAND_IN_COLUMNS = ("_stands_for", "_value", "_distance", "_not_above")
 # Ranks added on both sides of a quantile's range, for rounding and interpolation.
 _MARGIN = 3
 
@@ -34,9 +35,11 @@ def with_order_statistics(
     """Add the order statistics among the measures to rows that are partitioned by the keys."""
     quantiles = {name: measure.fraction for name, measure in of_kind(measures, PastQuantile).items()}
     spreads, ranks = list(of_kind(measures, PastSpread)), list(of_kind(measures, PastRank))
-    kernel = partial(order_statistics, column=_column_of(measures), quantiles=quantiles, spreads=spreads, ranks=ranks)
+    column = _column_of(measures)
+    inputs = [name for name in (column, *_STAND_IN_COLUMNS) if name in clustered.columns]
+    kernel = partial(order_statistics, column=column, quantiles=quantiles, spreads=spreads, ranks=ranks)
     added = fields(REAL, " ".join([*quantiles, *spreads])) + fields(WHOLE, " ".join(ranks))
-    return scan_groups(clustered, keys, order, kernel, added)
+    return scan_groups(clustered, keys, order, inputs, kernel, added)
 
 
 def stand_ins(heavy: DataFrame, order: Sequence[str], measures: Measures, bin_rows: int) -> list[DataFrame]:
@@ -105,7 +108,8 @@ class _Grid:
         # With values falling within a slice, only earlier slices precede a value without exceeding it.
         counts = self._value_counts().withColumn("_falling", -F.col("_value")).repartition(*_BIN)
         kernel = partial(weight_not_above, column="_value", weight="_rows", name="_same_bin")
-        ranked = scan_groups(counts, _BIN, ["_slice", "_falling"], kernel, fields(WHOLE, "_same_bin"))
+        added = fields(WHOLE, "_same_bin")
+        ranked = scan_groups(counts, _BIN, ["_slice", "_falling"], ["_value", "_rows"], kernel, added)
         offsets = named(_not_above=F.col("_below") + F.col("_same_bin"), _stands_for=F.lit(0))
         return ranked.join(self._cells(), [*_BIN, "_slice"]).select(*_SLICE, "_value", *offsets)
 

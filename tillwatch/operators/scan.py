@@ -2,23 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillwatch.kernels.groups import Kernel, extend_groups
+from tillwatch.kernels.groups import Kernel, apply_to_groups
 
 
 def scan_groups(
-    clustered: DataFrame, keys: Sequence[str], order: Sequence[str], kernel: Kernel, added: list[StructField]
+    clustered: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    inputs: Sequence[str],
+    kernel: Kernel,
+    added: list[StructField],
 ) -> DataFrame:
-    """Add the columns that a kernel computes from groups of a bounded size, each in order.
+    """Add the columns that a kernel computes from the `inputs` of groups of a bounded size, each in order.
 
     The rows must already be partitioned by the keys, so that the scan can share the shuffle and
     the sort of window functions. Unlike `applyInPandas`, it hands thousands of small groups to
-    Python in one Arrow batch.
+    Python in one Arrow batch, and all other columns stay in the JVM.
     """
-    scan = partial(extend_groups, list(keys), kernel)
-    return clustered.sortWithinPartitions(*keys, *order).mapInArrow(scan, StructType(clustered.schema.fields + added))
+    keys, names = list(keys), [field.name for field in added]
+
+    @F.arrow_udf(StructType(added))
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return apply_to_groups(keys, kernel, names, map(pa.RecordBatch.from_struct_array, batches))
+
+    # A result depends on the neighbouring rows. As a nondeterministic call it keeps Catalyst from
+    # moving a filter below it, and the generator that unpacks it does the same for a limit.
+    results = scan.asNondeterministic()(F.struct(*dict.fromkeys([*keys, *inputs])))
+    scanned = clustered.sortWithinPartitions(*keys, *order).withColumn("_results", results)
+    return scanned.select("*", F.inline(F.array("_results"))).drop("_results")
