@@ -1,4 +1,4 @@
-"""The table that the dashboard reads: the last window of gold, scored, examined and decided."""
+"""The whole defence on a window of gold: scored by the classifier, examined by the statistics, and decided."""
 
 from __future__ import annotations
 
@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.forensics.decision import with_decision, with_reason
+from tillwatch.forensics.reports import management_summary
 from tillwatch.forensics.signals import ScoredWindow
+from tillwatch.forensics.window import FORENSIC_INPUTS
+from tillwatch.functions import clock
+from tillwatch.functions.columns import bigint, named
 from tillwatch.functions.privacy import hash_ip
-from tillwatch.model.classifier import FraudModel
+from tillwatch.model.classifier import Boosting, FraudModel
+from tillwatch.model.dataset import TimeSplit
+from tillwatch.model.evaluation import score_unseen
+from tillwatch.session import side_by_side
 from tillwatch.sources.folders import stage
 from tillwatch.sources.tables import Table
 
@@ -31,3 +38,15 @@ def publish(recent: DataFrame, model: FraudModel, published: Table) -> DataFrame
     rows = scored.fillna(0, ["amount_clean", "balance_clean", "account_age_minutes"])
     joined = rows.join(decided.select("_row", *results), "_row")
     return published.replace(joined.withColumn("secure_ip_hash", hash_ip("ip_address")))
+
+
+def replay_windows(last: TimeSplit, windows: int = 3, settings: Boosting = Boosting()) -> DataFrame:
+    """The management summary of each of the last windows of gold, with a classifier trained just before it."""
+
+    def replay(number: int) -> DataFrame:
+        split = last.earlier(number - 1)
+        scored = stage(score_unseen(split, settings).select(*FORENSIC_INPUTS, "is_fraud"))
+        summary = management_summary(decide_in_full(scored, "is_fraud", "amount_clean"))
+        return summary.select(*named(window_no=bigint(number), window_start=clock.instant(split.cutoff)), "*")
+
+    return side_by_side(last.rows.sparkSession, replay, range(1, windows + 1))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.columns import where_computed
 from tillwatch.functions.parsing import ALL_LAYOUTS, parse_integer, parse_money, parse_time
-from tillwatch.functions.text import null_if_any, title_case, trim
+from tillwatch.functions.text import is_placeholder, null_if_any, title_case, trim
 
 # Each country code with the other spellings that stand for it.
 COUNTRY_SPELLINGS = {
@@ -75,6 +77,11 @@ def clean(raw: DataFrame) -> DataFrame:
     return with_contact_fields(with_code_fields(with_money_fields(with_time_fields(raw)))).select(schemas.SILVER.names)
 
 
+def without_placeholders(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """An optional, stricter step: turn words such as `N/A` and `None`, which `clean` mostly keeps, into null."""
+    return rows.withColumns({name: F.when(~is_placeholder(name), F.col(name)) for name in columns})
+
+
 def is_usable() -> Column:
     """Whether a cleaned row has both its amount and its transaction time."""
     return F.isnotnull("amount_clean") & F.isnotnull("transaction_timestamp")

@@ -35,8 +35,11 @@ class Request(NamedTuple):
 
 
 def adopt_history(history: DataFrame, watchlists: Watchlists, warehouse: Warehouse) -> None:
-    """Start silver and gold from typed rows whose raw records are gone."""
-    rebuild_gold(warehouse.silver.replace(history), watchlists, warehouse.gold)
+    """Start silver and gold, where they don't exist yet, from typed rows whose raw records are gone."""
+    if not warehouse.silver.exists():
+        warehouse.silver.replace(history)
+    if not warehouse.gold.exists():
+        rebuild_gold(history, watchlists, warehouse.gold)
 
 
 def refresh(

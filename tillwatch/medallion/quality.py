@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import HOUR
 from tillwatch.functions.columns import named, total_where
 from tillwatch.functions.text import is_placeholder, trim
-from tillwatch.medallion.cleaning import is_usable, with_money_fields, with_time_fields
+from tillwatch.medallion.cleaning import is_usable, with_money_fields, with_time_fields, without_placeholders
+from tillwatch.medallion.rules import Watchlists, with_rule_verdict
 
 LATE_AFTER = 48 * HOUR
 
@@ -47,6 +48,15 @@ def reconcile_loads(raw: DataFrame) -> DataFrame:
     return with_money_fields(with_time_fields(raw)).groupBy("ingested_at").agg(*figures)
 
 
+def placeholder_impact(silver: DataFrame, watchlists: Watchlists) -> DataFrame:
+    """Rows by their rule verdict, and by the one that they would get if a placeholder were no postcode."""
+    as_stored = with_rule_verdict(silver, watchlists).withColumnRenamed("sql_baseline_flag", "verdict")
+    strict = with_rule_verdict(without_placeholders(as_stored, ["billing_zip", "shipping_zip"]), watchlists)
+    label = F.col("is_fraud")
+    figures = named(txn_rows=F.count("*"), fraud_rows=F.count_if(label == 1), honest_rows=F.count_if(label == 0))
+    return strict.groupBy("verdict", F.col("sql_baseline_flag").alias("strict_verdict")).agg(*figures)
+
+
 def reconcile_layers(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Per load, its rows in silver and in gold, which agree after a complete run, and checksums of gold."""
     in_gold = named(

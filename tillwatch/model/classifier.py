@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import flag
 from tillwatch.model.dataset import FEATURES, TEXT_FEATURES, TimeSplit, is_validation
-from tillwatch.sources.folders import shared_root
+from tillwatch.sources.folders import checkpoint
 from tillwatch.sources.tables import Commits
 
 FRAUD_ABOVE = 0.5
@@ -93,13 +93,12 @@ def train(split: TimeSplit, features: Sequence[str] = FEATURES, settings: Boosti
     total_rows, _, validation_rows = split.counts
     if total_rows == validation_rows:
         raise ValueError("there are no labelled rows to fit before the cutoff")
-    # Boosting checkpoints its predictions in the shared folder every few trees.
-    shared_root(split.rows.sparkSession)
-
     preparation = _fit_preparation(split.training, features, settings.bins)
     weighted = _in_fixed_layout(split.training, total_rows).withColumns(
         {"_weight": split.class_weight, "_held_back": is_validation()}
     )
+    # Boosting reads its input in hundreds of jobs, and every few trees checkpoints its predictions too.
+    examples = checkpoint(preparation.transform(weighted).select("_features", "is_fraud", "_weight", "_held_back"))
     boosting = GBTClassifier(
         featuresCol="_features",
         labelCol="is_fraud",
@@ -117,7 +116,7 @@ def train(split: TimeSplit, features: Sequence[str] = FEATURES, settings: Boosti
     ).setProbabilityCol("_probability")
     if validation_rows:
         boosting.setValidationIndicatorCol("_held_back")
-    return FraudModel(PipelineModel([*preparation.stages, boosting.fit(preparation.transform(weighted))]))
+    return FraudModel(PipelineModel([*preparation.stages, boosting.fit(examples)]))
 
 
 def _in_fixed_layout(rows: DataFrame, total_rows: int) -> DataFrame:

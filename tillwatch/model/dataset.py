@@ -59,28 +59,46 @@ class TrainingCounts(NamedTuple):
     frauds: int
     validation_rows: int
 
+    @property
+    def can_teach(self) -> bool:
+        """Whether both classes occur and some rows are left for fitting."""
+        return 0 < self.frauds < self.rows and self.validation_rows < self.rows
+
 
 @dataclass(frozen=True)
 class TimeSplit:
-    """Rows divided at a cutoff, in epoch microseconds: a model learns before it and is judged from it on."""
+    """A model learns from the rows before `cutoff`, and is judged on those from there to any `end`.
+
+    Both are instants in epoch microseconds.
+    """
 
     rows: DataFrame
     cutoff: int | None
+    end: int | None = None
 
     @classmethod
     def before_last_window(cls, rows: DataFrame) -> TimeSplit:
         """If no row has a time, there is no cutoff and both sides are empty."""
-        end = newest(rows, "transaction_timestamp")
-        return cls(rows, None if end is None else end - WINDOW)
+        last_time = newest(rows, "transaction_timestamp")
+        return cls(rows, None if last_time is None else last_time - WINDOW)
+
+    def earlier(self, windows: int) -> TimeSplit:
+        """The split so many windows further back, which is judged on that one window."""
+        if not windows or self.cutoff is None:
+            return self
+        cutoff = self.cutoff - windows * WINDOW
+        return TimeSplit(self.rows, cutoff, cutoff + WINDOW)
 
     @property
     def is_recent(self) -> Column:
-        return F.col("transaction_timestamp") >= clock.instant(self.cutoff)
+        time = F.col("transaction_timestamp")
+        from_cutoff = time >= clock.instant(self.cutoff)
+        return from_cutoff if self.end is None else from_cutoff & (time < clock.instant(self.end))
 
     @property
     def is_training(self) -> Column:
         complete = F.col("is_fraud").isin(0, 1) & F.isnotnull("amount_clean") & F.isnotnull("balance_clean")
-        return ~self.is_recent & complete
+        return (F.col("transaction_timestamp") < clock.instant(self.cutoff)) & complete
 
     @property
     def recent(self) -> DataFrame:

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from typing import TypeVar
+import math
+from collections.abc import Sequence
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
 from tillwatch.functions.columns import bigint, named
 from tillwatch.model.classifier import FRAUD_ABOVE, Boosting, FraudModel, train
-from tillwatch.model.dataset import BASELINE_FEATURES, FEATURES, WINDOW, TimeSplit, is_validation
+from tillwatch.model.dataset import BASELINE_FEATURES, FEATURES, TimeSplit, is_validation
 from tillwatch.operators.ranking import binary_metrics
+from tillwatch.session import side_by_side
+from tillwatch.sources.folders import stage
 
 FEATURE_SETS = {"all": FEATURES, "baseline": BASELINE_FEATURES}
 
-Variant = TypeVar("Variant")
+_ROWS_PER_SWAP_GROUP = 1_000
 
 
 def training_report(model: FraudModel, split: TimeSplit) -> DataFrame:
@@ -54,43 +53,54 @@ def ablation(split: TimeSplit, settings: Boosting = Boosting()) -> DataFrame:
         )
         return _metrics(train(split, FEATURE_SETS[name], settings).score(split.recent)).select(figures)
 
-    return _side_by_side(split.rows.sparkSession, judge, FEATURE_SETS)
+    return side_by_side(split.rows.sparkSession, judge, FEATURE_SETS)
 
 
 def backtest(last: TimeSplit, windows: int = 3, settings: Boosting = Boosting()) -> DataFrame:
     """Train before each of the last windows and test on that window; window 1 starts at the given split."""
 
-    def split_before(number: int) -> TimeSplit:
-        return TimeSplit(last.rows, None if last.cutoff is None else last.cutoff - (number - 1) * WINDOW)
-
     def judge(number: int) -> DataFrame:
-        split = split_before(number)
-        tested = split.recent if number == 1 else split.recent.where(~split_before(number - 1).is_recent)
-        rows, frauds, validation_rows = split.counts
-        learnable = 0 < frauds < rows and validation_rows < rows
-        if learnable:
-            scored = train(split, settings=settings).score(tested)
-        else:
-            scored = tested.withColumn("ai_fraud_score", F.lit(0.0))
+        split = last.earlier(number - 1)
         figures = named(
             window_no=bigint(number),
             window_start=clock.instant(split.cutoff),
-            training_rows=bigint(rows),
+            training_rows=bigint(split.counts.rows),
             test_rows=F.col("labelled_rows"),
             test_frauds=F.col("positives"),
-            roc_auc=F.when(F.lit(learnable), F.col("roc_auc")),
+            roc_auc=F.when(F.lit(split.counts.can_teach), F.col("roc_auc")),
         )
-        return _metrics(scored).select(figures)
+        return _metrics(score_unseen(split, settings)).select(figures)
+
+    return side_by_side(last.rows.sparkSession, judge, range(1, windows + 1))
+
+
+def score_unseen(split: TimeSplit, settings: Boosting = Boosting()) -> DataFrame:
+    """Train before the cutoff and score the recent rows; all score 0 if there is nothing to learn from."""
+    if not split.counts.can_teach:
+        return split.recent.withColumn("ai_fraud_score", F.lit(0.0))
+    return train(split, settings=settings).score(split.recent)
+
 
-    return _side_by_side(last.rows.sparkSession, judge, range(1, windows + 1))
+def permutation_importance(model: FraudModel, rows: DataFrame) -> DataFrame:
+    """Per feature, the ROC area when each row takes that feature from another row, and the area lost.
 
+    Rows swap within small random groups, so there is no global order or join.
+    """
+    groups = math.ceil(rows.count() / _ROWS_PER_SWAP_GROUP) or 1
+    group = F.pmod(F.xxhash64("transaction_id", "_copy"), groups)
+    in_turn = Window.partitionBy(group).orderBy(F.xxhash64("_copy", "transaction_id"))
+    own = F.struct(*model.features)
+    # The numbers tell identical rows apart; they are staged so that a retried task draws alike.
+    numbered = stage(rows.withColumn("_copy", F.monotonically_increasing_id()))
+    paired = numbered.withColumn("_other", F.coalesce(F.lead(own).over(in_turn), F.first(own).over(in_turn)))
 
-def _metrics(scored: DataFrame) -> DataFrame:
-    return binary_metrics(scored, "ai_fraud_score", "is_fraud", FRAUD_ABOVE)
+    feature = F.col("feature")
+    swapped = {name: F.when(feature == name, F.col("_other")[name]).otherwise(F.col(name)) for name in model.features}
+    variants = paired.withColumn("feature", F.explode(F.lit([None, *model.features]))).withColumns(swapped)
+    areas = _metrics(model.score(variants), by=["feature"])
+    intact = F.max(F.when(feature.isNull(), F.col("roc_auc"))).over(Window.partitionBy())
+    return areas.select("feature", "roc_auc", (intact - F.col("roc_auc")).alias("auc_lost")).dropna(subset="feature")
 
 
-def _side_by_side(spark: SparkSession, judge: Callable[[Variant], DataFrame], variants: Iterable[Variant]) -> DataFrame:
-    """Boosting is a long chain of short jobs, so independent models are fitted at the same time."""
-    with ThreadPoolExecutor() as pool:
-        fits = [pool.submit(inheritable_thread_target(spark)(judge), variant) for variant in variants]
-        return reduce(DataFrame.unionByName, (fit.result() for fit in fits))
+def _metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return binary_metrics(scored, "ai_fraud_score", "is_fraud", FRAUD_ABOVE, by)

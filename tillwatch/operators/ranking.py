@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,19 +14,21 @@ from tillwatch.sources.folders import stage
 LEAST_PROBABILITY = 1e-15
 
 
-def binary_metrics(rows: DataFrame, score: str, label: str, threshold: float = 0.5) -> DataFrame:
-    """One row: class counts, the confusion above `threshold`, ROC area, average precision and log loss.
+def binary_metrics(
+    rows: DataFrame, score: str, label: str, threshold: float = 0.5, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group: class counts, the confusion above `threshold`, ROC area, average precision and log loss.
 
     Rows without a label are left out. Rows are counted per score and the counts summed from the
     highest score down, so no pairs are formed and no scores are binned.
     """
     levels = stage(
         rows.where(F.col(label).isin(0, 1))
-        .groupBy(*named(all_scores=F.lit(True), falling=-F.col(score)))
+        .groupBy(*by, *named(all_scores=F.lit(True), falling=-F.col(score)))
         .agg(*named(ones=F.count_if(F.col(label) == 1), zeros=F.count_if(F.col(label) == 0)))
     )
     above = {"ones_above": Past("sum", "ones"), "zeros_above": Past("sum", "zeros")}
-    ranked = with_measures(levels, Timeline(["all_scores"], ["falling"]), above).fillna(0, list(above))
+    ranked = with_measures(levels, Timeline([*by, "all_scores"], ["falling"]), above).fillna(0, list(above))
 
     ones, zeros, probability = F.col("ones"), F.col("zeros"), -F.col("falling")
     ones_so_far, zeros_so_far = F.col("ones_above") + ones, F.col("zeros_above") + zeros
@@ -43,7 +47,7 @@ def binary_metrics(rows: DataFrame, score: str, label: str, threshold: float = 0
         average_precision=F.try_divide(F.sum(ones * (ones_so_far / (ones_so_far + zeros_so_far))), F.sum(ones)),
         log_loss=F.sum(ones * _surprise(probability) + zeros * _surprise(1 - probability)) / F.sum(ones + zeros),
     )
-    return ranked.agg(*figures)
+    return ranked.groupBy(*by).agg(*figures)
 
 
 def _surprise(probability: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.columns import named
-from tillwatch.medallion import features, repair, rules
+from tillwatch.medallion import features, quality, repair, rules
 from tillwatch.medallion.cursors import newest
 from tillwatch.medallion.gold import with_features_per_load
 from tillwatch.model.dataset import WINDOW
@@ -68,6 +68,12 @@ def baseline_recall_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.recall_by_window(_screened(inputs), newest(inputs.history, "transaction_timestamp"), WINDOW)
 
 
+def placeholder_verdict_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many challenges, of frauds and of honest customers, are due only to a placeholder for a postcode."""
+    inputs = Inputs(spark, data_dir)
+    return quality.placeholder_impact(inputs.history, rules.Watchlists(inputs.watchlists))
+
+
 def gold_incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history features as an incremental run after each load would have stored them, in one job."""
     return _backfilled(spark, data_dir).select("transaction_id", "ingested_at", *features.HISTORY_FEATURES)

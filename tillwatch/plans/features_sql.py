@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tillwatch import schemas
 from tillwatch.medallion.rules import BLOCK, CHALLENGE, CLEAR, REVIEW
+from tillwatch.plans.cleaning_sql import trimmed
 
 HISTORY_COLUMNS = "velocity_1h, velocity_24h, time_since_last_txn, avg_amount_deviation, device_risk_score"
 RULE_COLUMNS = "is_bot_agent, is_bad_ip, is_drop_house, is_bin_attack, is_midnight_ghost, sql_baseline_flag"
@@ -131,6 +132,19 @@ WHERE transaction_timestamp IS NOT NULL
 GROUP BY window_no
 """
 
+_STRICT_POSTCODES = ", ".join(
+    f"if(lower({trimmed(name)}) IN ('', 'n/a', 'null', 'none'), NULL, {name}) AS {name}"
+    for name in ("billing_zip", "shipping_zip")
+)
+VERDICTS_WITHOUT_PLACEHOLDERS = f"""
+SELECT stored.sql_baseline_flag AS verdict, strict.sql_baseline_flag AS strict_verdict, count(*) AS txn_rows,
+    count(*) FILTER (stored.is_fraud = 1) AS fraud_rows, count(*) FILTER (stored.is_fraud = 0) AS honest_rows
+FROM ({SCREENED_HISTORY}) AS stored
+JOIN ({with_rule_verdict(f"(SELECT DISTINCT * REPLACE ({_STRICT_POSTCODES}) FROM silver_history)")}) AS strict
+    USING (transaction_id)
+GROUP BY ALL
+"""
+
 INCREMENTAL_FEATURES = f"SELECT transaction_id, ingested_at, {HISTORY_COLUMNS} FROM ({_BACKFILLED})"
 
 COUNT_SHORTFALLS = f"""

@@ -1,4 +1,7 @@
-"""Queries that store the raw, silver and gold tables, by full rebuild or by increments."""
+"""Queries that store the raw, silver and gold tables, by full rebuild or by increments.
+
+An increment that finds no tables in the `warehouse` starts them from the silver history.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.medallion import loader
 from tillwatch.medallion.features import HISTORY_FEATURES
-from tillwatch.medallion.gold import rebuild_gold
+from tillwatch.medallion.gold import append_gold_with_full_history, rebuild_gold
 from tillwatch.medallion.rules import Watchlists
 from tillwatch.medallion.silver import append_silver, rebuild_silver
 from tillwatch.sources.inputs import Inputs
@@ -22,7 +25,7 @@ def raw_load_runs(spark: SparkSession, data_dir: str, warehouse: str | None = No
 
 def silver_full_rebuild(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the silver table with all raw records that have a readable amount and time."""
-    return rebuild_silver(Inputs(spark, data_dir).raw, Warehouse.at(spark, warehouse).silver)
+    return rebuild_silver(Inputs(spark, data_dir).raw_to_clean, Warehouse.at(spark, warehouse).silver)
 
 
 def gold_full_rebuild(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -33,29 +36,39 @@ def gold_full_rebuild(spark: SparkSession, data_dir: str, warehouse: str | None
 
 def medallion_full_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild silver from all raw records and gold from that silver, and return gold."""
-    inputs = Inputs(spark, data_dir)
-    return loader.refresh(inputs.raw, Watchlists(inputs.watchlists), Warehouse.at(spark, warehouse), reset=True)
+    inputs, tables = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
+    return loader.refresh(inputs.raw_to_clean, Watchlists(inputs.watchlists), tables, reset=True)
 
 
 def silver_incremental_append(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Start silver from the history, append the raw records loaded since, and return those rows."""
+    """Append to silver the raw records loaded after its newest load, and return those rows."""
     inputs, silver = Inputs(spark, data_dir), Warehouse.at(spark, warehouse).silver
-    silver.replace(inputs.history)
-    return append_silver(inputs.raw, silver)
+    if not silver.exists():
+        silver.replace(inputs.history)
+    return append_silver(inputs.raw_to_clean, silver)
 
 
 def medallion_incremental_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Start silver and gold from the history, carry the newer raw records in, and return the new gold rows."""
+    """Carry the newly loaded raw records into silver and then gold, and return the new gold rows."""
+    inputs, tables = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
+    watchlists = Watchlists(inputs.watchlists)
+    loader.adopt_history(inputs.history, watchlists, tables)
+    return loader.refresh(inputs.raw_to_clean, watchlists, tables)
+
+
+def gold_append_full_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """As `medallion_incremental_refresh`, but each new row's features see all loads up to its own."""
     inputs, tables = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
     watchlists = Watchlists(inputs.watchlists)
     loader.adopt_history(inputs.history, watchlists, tables)
-    return loader.refresh(inputs.raw, watchlists, tables)
+    append_silver(inputs.raw_to_clean, tables.silver)
+    return append_gold_with_full_history(tables.silver.read(), watchlists, tables.gold)
 
 
 def medallion_run_requests(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Serve all logged requests, resets and appends alike, and return the features of the final gold mart."""
     inputs, tables = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
     requests = loader.read_requests(inputs.load_runs, inputs.raw)
-    loader.run_requests(requests, inputs.raw, Watchlists(inputs.watchlists), tables)
+    loader.run_requests(requests, inputs.raw_to_clean, Watchlists(inputs.watchlists), tables)
     identity = ("transaction_id", "ingested_at", "transaction_timestamp", "amount_clean")
     return tables.gold.read().select(*identity, *HISTORY_FEATURES, "sql_baseline_flag")

@@ -40,6 +40,14 @@ APPENDED_GOLD = gold_of(
     where=f"ingested_at > {_HISTORY_CURSOR}",
 )
 
+APPENDED_GOLD_WITH_FULL_HISTORY = f"""
+WITH appended AS MATERIALIZED ({APPENDED_SILVER}), seen AS (
+    SELECT * FROM (SELECT DISTINCT ingested_at AS run FROM appended)
+    JOIN (FROM silver_history UNION ALL FROM appended) ON ingested_at <= run
+)
+{gold_of("seen", "run", "ingested_at = run")}
+"""
+
 GOLD_AFTER_ALL_REQUESTS = f"""
 WITH requests AS ({_REQUESTS}), surviving AS (
     SELECT loaded, if(turn <= (SELECT max(turn) FROM requests WHERE resets), 0, turn) AS own_run

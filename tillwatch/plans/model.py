@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.forensics.publish import publish
+from tillwatch.forensics.publish import publish, replay_windows
 from tillwatch.medallion.gold import rebuild_gold
 from tillwatch.medallion.rules import Watchlists
 from tillwatch.model import dataset, evaluation, explain
@@ -21,6 +21,10 @@ def _split(spark: SparkSession, data_dir: str) -> TimeSplit:
     return dataset.split_features(Inputs(spark, data_dir).history)
 
 
+def _split_gold(inputs: Inputs, tables: Warehouse) -> TimeSplit:
+    return TimeSplit.before_last_window(rebuild_gold(inputs.history, Watchlists(inputs.watchlists), tables.gold))
+
+
 def _stored_model(tables: Warehouse, split: TimeSplit) -> FraudModel:
     if FraudModel.is_stored(tables.spark, tables.model_path):
         return FraudModel.load(tables.spark, tables.model_path)
@@ -64,6 +68,12 @@ def model_global_explanation(spark: SparkSession, data_dir: str, warehouse: str
     return explain.feature_importance(split.recent, _stored_model(Warehouse.at(spark, warehouse), split))
 
 
+def model_permutation_importance(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """How much ROC area the classifier loses on the last 15 days when each feature in turn is shuffled."""
+    split = _split(spark, data_dir)
+    return evaluation.permutation_importance(_stored_model(Warehouse.at(spark, warehouse), split), split.recent)
+
+
 def model_row_explanations(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """For each transaction of the last 15 days, what every feature added to its log-odds of fraud."""
     split = _split(spark, data_dir)
@@ -83,6 +93,11 @@ def model_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_decision_table(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """From silver to the dashboard: build gold, then score, examine, decide and store the last 15 days."""
-    inputs, tables = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
-    split = TimeSplit.before_last_window(rebuild_gold(inputs.history, Watchlists(inputs.watchlists), tables.gold))
+    tables = Warehouse.at(spark, warehouse)
+    split = _split_gold(Inputs(spark, data_dir), tables)
     return publish(split.recent, _stored_model(tables, split), tables.published)
+
+
+def decision_rolling_backtest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Block rate, recall and false alarms of the whole defence in each of the last three 15-day windows."""
+    return replay_windows(_split_gold(Inputs(spark, data_dir), Warehouse.at(spark, warehouse)))

@@ -20,7 +20,8 @@ from tillwatch.streaming import alerts, scoring, screening
 
 def stream_raw_to_silver(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Clean raw files as they arrive and append their usable records to silver."""
-    raw = Inputs(spark, data_dir).stream(RAW_TRANSACTIONS)
+    inputs = Inputs(spark, data_dir)
+    raw = inputs.spread(RAW_TRANSACTIONS, inputs.stream(RAW_TRANSACTIONS))
     return screening.raw_to_silver(raw, Warehouse.at(spark, warehouse)).drain()
 
 

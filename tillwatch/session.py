@@ -1,11 +1,17 @@
-"""Spark sessions with the settings that suit the library's jobs."""
+"""Spark sessions with the settings that suit the library's jobs, and running jobs side by side in one."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
+from functools import reduce
+from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Variant = TypeVar("Variant")
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -41,7 +47,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]):
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
     """Like `session_settings`, but a value that the session already sets wins."""
     unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
     return session_settings(spark, unset)
+
+
+def side_by_side(spark: SparkSession, build: Callable[[Variant], DataFrame], variants: Iterable[Variant]) -> DataFrame:
+    """The union of a frame per variant, built at the same time.
+
+    This keeps the cluster busy when building a frame is a long chain of short jobs, as boosting is.
+    """
+    with ThreadPoolExecutor() as pool:
+        builds = [pool.submit(inheritable_thread_target(spark)(build), variant) for variant in variants]
+        return reduce(DataFrame.unionByName, (started.result() for started in builds))

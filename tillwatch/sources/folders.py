@@ -38,9 +38,10 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The length of a file in bytes; None if the path is a folder or a pattern."""
     file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -56,6 +57,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint in the shared folder. Unlike `stage`, it keeps partitions and row order."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing has used yet."""
     return f"{shared_root(spark)}/tillwatch-{purpose}-{uuid.uuid4().hex}"

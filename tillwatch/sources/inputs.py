@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
-from tillwatch.sources.folders import is_file
+from tillwatch.sources.folders import file_size
 
 RAW_TRANSACTIONS = "raw_transactions"
 SILVER_HISTORY = "silver_history"
@@ -24,6 +24,9 @@ INPUT_SCHEMAS = {
     LOAD_RUNS: schemas.LOAD_RUNS,
 }
 
+# A smaller file isn't worth a shuffle, and a larger one has enough row groups to be read in parallel.
+_SIZES_TO_SPREAD = range(1 << 20, 256 << 20)
+
 
 def arriving_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -32,7 +35,7 @@ def arriving_files(
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if is_file(spark, path):
+    if file_size(spark, path) is not None:
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
@@ -54,10 +57,21 @@ class Inputs:
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         return arriving_files(self.spark, self.path(table), INPUT_SCHEMAS[table], files_per_batch)
 
+    def spread(self, table: str, rows: DataFrame) -> DataFrame:
+        """Share out the rows of a table that is one modest file, which a single task would read and process."""
+        if (file_size(self.spark, self.path(table)) or 0) in _SIZES_TO_SPREAD:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        return rows
+
     @property
     def raw(self) -> DataFrame:
         return self.read(RAW_TRANSACTIONS)
 
+    @property
+    def raw_to_clean(self) -> DataFrame:
+        """The raw records, laid out for the costly work of cleaning every column."""
+        return self.spread(RAW_TRANSACTIONS, self.raw)
+
     @property
     def history(self) -> DataFrame:
         return self.read(SILVER_HISTORY)
