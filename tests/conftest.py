@@ -1,3 +1,52 @@
-from tests.support import spark, split_heavy_keys, task_size
+"""The Spark session and the data that the tests share."""
 
-__all__ = ["spark", "split_heavy_keys", "task_size"]
+import pytest
+
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import TINY_TASK_ROWS
+from tillwatch.operators.skew import TASK_ROWS_SETTING
+from tillwatch.session import build_session, session_settings
+from tillwatch.sources.inputs import Inputs
+from tillwatch.sources.warehouse import Warehouse
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    """A session far from UTC, so that any dependence on the session time zone shows."""
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.sql.session.timeZone": "Australia/Lord_Howe",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def odd(spark, tmp_path_factory):
+    return Inputs(spark, write_tables(tmp_path_factory.mktemp("odd"), odd_tables()))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def split_heavy_keys(spark):
+    """Shrink tasks and Arrow batches until small tables take the paths meant for huge keys."""
+    settings = {TASK_ROWS_SETTING: str(TINY_TASK_ROWS), "spark.sql.execution.arrow.maxRecordsPerBatch": "11"}
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture(params=["whole_keys", "split_keys"])
+def task_size(request):
+    """Run a test once as it is and once with heavy keys split."""
+    if request.param == "split_keys":
+        request.getfixturevalue("split_heavy_keys")

@@ -35,6 +35,7 @@ SQL_OF_QUERY = {
     features.baseline_rule_verdict: features_sql.RULE_VERDICTS,
     features.watchlist_hit_report: features_sql.WATCHLIST_HITS,
     features.baseline_recall_by_window: features_sql.RULE_RECALL_PER_WINDOW,
+    features.placeholder_verdict_impact: features_sql.VERDICTS_WITHOUT_PLACEHOLDERS,
     features.gold_incremental_backfill: features_sql.INCREMENTAL_FEATURES,
     features.incremental_feature_drift: features_sql.COUNT_SHORTFALLS,
     features.gold_late_row_repair: features_sql.VELOCITY_CORRECTIONS,
@@ -44,6 +45,7 @@ SQL_OF_QUERY = {
     loading.medallion_full_refresh: loading_sql.GOLD_OF_ALL_RECORDS,
     loading.silver_incremental_append: loading_sql.APPENDED_SILVER,
     loading.medallion_incremental_refresh: loading_sql.APPENDED_GOLD,
+    loading.gold_append_full_history: loading_sql.APPENDED_GOLD_WITH_FULL_HISTORY,
     loading.medallion_run_requests: loading_sql.GOLD_AFTER_ALL_REQUESTS,
     signals.scored_window_inputs: signals_sql.WINDOW_INPUTS,
     signals.amount_iqr_outliers: signals_sql.QUARTILE_FENCES,

@@ -1,4 +1,4 @@
-"""Fixtures and comparisons shared by the tests."""
+"""Builders and comparisons shared by the tests."""
 
 from __future__ import annotations
 
@@ -12,11 +12,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillwatch.operators.skew import TASK_ROWS_SETTING
-from tillwatch.session import build_session, session_settings
 from tillwatch.sources.inputs import INPUT_SCHEMAS
 
 TINY_TASK_ROWS = 16
@@ -26,36 +25,9 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    """A session far from UTC, so that any dependence on the session time zone shows."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.sql.session.timeZone": "Australia/Lord_Howe",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
-
-
-@pytest.fixture
-def split_heavy_keys(spark):
-    """Shrink tasks and Arrow batches until small tables take the paths meant for huge keys."""
-    settings = {TASK_ROWS_SETTING: str(TINY_TASK_ROWS), "spark.sql.execution.arrow.maxRecordsPerBatch": "11"}
-    with session_settings(spark, settings):
-        yield
-
-
-@pytest.fixture(params=["whole_keys", "split_keys"])
-def task_size(request):
-    """Run a test once as it is and once with heavy keys split."""
-    if request.param == "split_keys":
-        request.getfixturevalue("split_heavy_keys")
+def frame(spark: SparkSession, schema: StructType, rows: Iterable[dict]) -> DataFrame:
+    """A table from rows that give only the columns that matter; the others are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
@@ -109,7 +81,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
