@@ -178,7 +178,7 @@ def test_a_slice_and_its_digest_stay_small_after_a_burst(spark):
     table = spark.range(20_000).withColumns({"owner": F.lit("one"), "clock": clock, "value": F.sin("id")})
     measures = {"count": CountUpTo(LAG), "median": PastQuantile("value", 0.5), "previous": Previous("value")}
     cuts = Cuts.find(table, TIMELINE.keys, TIMELINE.order, slice_rows, [LAG])
-    sizes = Slices(table, TIMELINE, measures, cuts, slice_rows).gather(table).groupBy("_slice").count()
+    sizes = Slices(table, TIMELINE, measures, cuts, slice_rows).gather(table, 20_000).groupBy("_slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 8 * slice_rows
 
 

@@ -1,7 +1,6 @@
 """Streams that get their files in several deliveries, and are stopped in between at the worst moment."""
 
 import shutil
-from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -9,11 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.stated_queries import SQL_OF_QUERY
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tillwatch.forensics.decision import DECISION_COLUMNS
 from tillwatch.model.classifier import Boosting, train
 from tillwatch.model.dataset import split_features
-from tillwatch.plans import loading, signals, streams
+from tillwatch.plans import signals, streams, streams_sql
 from tillwatch.sources.inputs import RAW_TRANSACTIONS, SCORED_TRANSACTIONS, SILVER_HISTORY, WATCHLISTS
 from tillwatch.sources.tables import Table
 
@@ -77,14 +76,10 @@ def test_history_is_kept_across_batches(odd, deliver, task_size):
     assert_matches_sql(deliver(query, SILVER_HISTORY, as_whole_loads), SQL_OF_QUERY[query], odd.folder)
 
 
-def test_streamed_scores_equal_those_of_the_same_rows_in_gold(spark, odd, deliver, warehouse, tmp_path_factory):
+def test_streamed_scores_are_those_of_the_features_known_on_arrival(spark, odd, deliver, warehouse):
     model = train(split_features(odd.history), settings=Boosting(most_trees=3)).save(spark, warehouse.model_path)
     streamed = deliver(streams.stream_model_scoring, RAW_TRANSACTIONS, as_whole_loads)
-
-    usable = Path(shutil.copytree(odd.folder, tmp_path_factory.mktemp("usable"), dirs_exist_ok=True))
-    kept = odd.raw.join(loading.silver_full_rebuild(spark, odd.folder), "transaction_id", "left_semi")
-    pq.write_table(kept.toArrow(), usable / f"{RAW_TRANSACTIONS}.parquet")
-    scored = model.score(loading.gold_append_full_history(spark, str(usable)))
+    scored = model.score(spark.createDataFrame(run_sql(streams_sql.GOLD_OF_ARRIVING_RECORDS, odd.folder)))
     expected = scored.selectExpr("transaction_id", "is_fraud", "ai_fraud_score", "int(ai_fraud_score >= 0.75)")
     assert_same_rows(rows_of(streamed), rows_of(expected))
 

@@ -13,6 +13,7 @@ from tillwatch.functions import clock
 from tillwatch.medallion.gold import append_gold, rebuild_gold
 from tillwatch.medallion.rules import Watchlists
 from tillwatch.medallion.silver import append_silver, rebuild_silver
+from tillwatch.sources.folders import staging_scope
 from tillwatch.sources.tables import Table
 from tillwatch.sources.warehouse import Warehouse
 
@@ -49,10 +50,11 @@ def refresh(
 
     Each table keeps its own cursor, so after a stop at any point the next call completes the work.
     """
-    if reset:
-        return rebuild_gold(rebuild_silver(raw, warehouse.silver), watchlists, warehouse.gold)
-    append_silver(raw, warehouse.silver)
-    return append_gold(warehouse.silver.read(), watchlists, warehouse.gold, run_times)
+    with staging_scope(warehouse.spark):
+        if reset:
+            return rebuild_gold(rebuild_silver(raw, warehouse.silver), watchlists, warehouse.gold)
+        append_silver(raw, warehouse.silver)
+        return append_gold(warehouse.silver.read(), watchlists, warehouse.gold, run_times)
 
 
 def land(records: DataFrame, raw: Table, reset: bool = False) -> None:

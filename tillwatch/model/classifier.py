@@ -23,8 +23,9 @@ FRAUD_ABOVE = 0.5
 # Below every real value, so that a tree can give missing numbers a branch of their own.
 _MISSING = -1e30
 _LARGEST = 1e30
-_ROWS_PER_PARTITION = 20_000
-_MOST_PARTITIONS_PER_CORE = 4
+# Every partition sends a histogram per tree node, so there are no more of them than these sizes ask for.
+_LEAST_PARTITION_ROWS = 10_000
+_MOST_PARTITION_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -121,8 +122,8 @@ def train(split: TimeSplit, features: Sequence[str] = FEATURES, settings: Boosti
 
 def _in_fixed_layout(rows: DataFrame, total_rows: int) -> DataFrame:
     """Boosting samples rows by their place in a partition. A fixed layout makes reruns and retries agree."""
-    most_partitions = _MOST_PARTITIONS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    partitions = min(math.ceil(total_rows / _ROWS_PER_PARTITION), most_partitions)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = math.ceil(max(min(cores, total_rows / _LEAST_PARTITION_ROWS), total_rows / _MOST_PARTITION_ROWS))
     # Repeats of a transaction differ only in the features that look back at one another.
     identity = ("transaction_id", "time_since_last_txn", "avg_amount_deviation")
     return rows.repartition(partitions, "transaction_id").sortWithinPartitions(*identity)

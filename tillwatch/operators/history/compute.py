@@ -27,7 +27,7 @@ from tillwatch.operators.history.order_statistics import with_order_statistics
 from tillwatch.operators.history.slices import Slices
 from tillwatch.operators.history.timeline import Frames, Timeline
 from tillwatch.operators.scan import scan_groups
-from tillwatch.operators.skew import task_rows
+from tillwatch.operators.skew import clustered_by, task_rows
 from tillwatch.schemas import REAL, WHOLE
 from tillwatch.sources.folders import stage
 
@@ -81,21 +81,21 @@ def with_measures(
     cuts = Cuts.find(source, timeline.keys, timeline.order, limit, lags) if most_rows > limit else None
 
     if cuts is None:
-        return measure_whole_keys(rows, timeline, measures)
+        return measure_whole_keys(rows, timeline, measures, most_rows)
     if cuts.has_large_ties:
         # Identical rows can be divided only by a number, and all passes must see the same one.
         numbered = stage(rows.withColumn("_copy", F.monotonically_increasing_id()))
         by_copy = replace(timeline, order=[*timeline.order, "_copy"])
         return with_measures(numbered, by_copy, measures, most_rows=most_rows).drop("_copy")
     slices = Slices(source, timeline, measures, cuts, limit)
-    measured = _measured(slices.gather(rows), slices.timeline, measures, slices.value_of)
+    measured = _measured(slices.gather(rows, most_rows), slices.timeline, measures, slices.value_of)
     return measured.where(F.isnull("_stands_for")).select(*rows.columns, *measures)
 
 
-def measure_whole_keys(rows: DataFrame, timeline: Timeline, measures: Measures) -> DataFrame:
+def measure_whole_keys(rows: DataFrame, timeline: Timeline, measures: Measures, most_rows: int = 0) -> DataFrame:
     """`with_measures` for keys that are known to fit a task."""
-    frames = Frames(timeline)
-    return _measured(rows.repartition(*timeline.keys), timeline, measures, lambda _, measure: measure.within(frames))
+    frames, clustered = Frames(timeline), clustered_by(rows, timeline.keys, most_rows)
+    return _measured(clustered, timeline, measures, lambda _, measure: measure.within(frames))
 
 
 def _measured(

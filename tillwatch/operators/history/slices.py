@@ -16,6 +16,7 @@ from tillwatch.operators.cuts import Cuts
 from tillwatch.operators.history import order_statistics
 from tillwatch.operators.history.measures import Carried, CountUpTo, Entropy, Measures, Recent, Windowed, of_kind
 from tillwatch.operators.history.timeline import Frames, Timeline
+from tillwatch.operators.skew import clustered_by
 from tillwatch.sources.folders import stage
 
 _BEFORE_ALL_TICKS = -(2**62)
@@ -53,7 +54,7 @@ class Slices(Frames):
             return F.coalesce(f"_carry_{name}", measure.within(self))
         return measure.within(self)
 
-    def gather(self, rows: DataFrame) -> DataFrame:
+    def gather(self, rows: DataFrame, most_rows: int) -> DataFrame:
         """Shuffle each slice together with its digest. Own rows are those without a `_stands_for`."""
         # The rows of a tick that is cut may lie in several slices, so only stand-ins count them.
         weight = F.when(F.col("_on_cut"), 0).otherwise(Frames(self._uncut).weight(0))
@@ -66,7 +67,7 @@ class Slices(Frames):
             mixed = _stacked([mixed, located.withColumn("_clock", clock).drop("_cuts")])
         else:
             mixed = mixed.withColumn("_stands_for", F.lit(None).cast("long"))
-        return self._with_carries(mixed.repartition(*self.timeline.keys))
+        return self._with_carries(clustered_by(mixed, self.timeline.keys, most_rows))
 
     def _placed(self, attached: DataFrame) -> DataFrame:
         rows = self._cuts.with_piece(attached, "_slice")

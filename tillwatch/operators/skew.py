@@ -32,6 +32,16 @@ def task_rows(spark: SparkSession, total_rows: int = 0) -> int:
     return max(configured, math.ceil(total_rows / MAX_PIECES))
 
 
+def clustered_by(rows: DataFrame, keys: Sequence[str], most_rows: int = 0) -> DataFrame:
+    """Partition rows by their keys; a large table into enough tasks for its rows, in whole waves of the cluster.
+
+    Left to itself Spark would size the tasks by compressed bytes, and pile up rows that are nearly identical.
+    """
+    spark = rows.sparkSession
+    tasks, cores = most_rows / task_rows(spark, most_rows), spark.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(tasks / cores) * cores, *keys) if tasks > 1 else rows.repartition(*keys)
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on shared columns, treating null as a value like any other."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -70,6 +70,17 @@ def gold_of(silver: str, scope: str = "true", where: str = "true") -> str:
     return f"SELECT {', '.join(schemas.GOLD.names)} FROM ({with_rule_verdict(f'({featured})')}) WHERE {where}"
 
 
+def gold_on_arrival(arriving: str) -> str:
+    """The gold rows of a query's silver rows, each seeing the history and the arrivals up to its own load."""
+    return f"""
+    WITH arriving AS MATERIALIZED ({arriving}), seen AS (
+        SELECT * FROM (SELECT DISTINCT ingested_at AS run FROM arriving)
+        JOIN (SELECT *, true AS is_old FROM silver_history UNION ALL SELECT *, false FROM arriving)
+            ON is_old OR ingested_at <= run
+    )
+    {gold_of("seen", "run", "ingested_at = run AND NOT is_old")}"""
+
+
 def features_per_load(visible: str) -> str:
     """Each history row's features over the rows that meet a condition on `loaded` and `previous`."""
     seen = f"""(

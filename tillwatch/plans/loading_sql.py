@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tillwatch.plans.cleaning_sql import CLEANED_RECORDS, cleaned_rows
-from tillwatch.plans.features_sql import HISTORY_COLUMNS, gold_of
+from tillwatch.plans.features_sql import HISTORY_COLUMNS, gold_of, gold_on_arrival
 
 _USABLE = "NOT (amount_clean IS NULL OR transaction_timestamp IS NULL)"
 _DELIVERED = cleaned_rows("(FROM raw_transactions WHERE NOT (amount_raw IS NULL OR transaction_timestamp IS NULL))")
@@ -40,13 +40,7 @@ APPENDED_GOLD = gold_of(
     where=f"ingested_at > {_HISTORY_CURSOR}",
 )
 
-APPENDED_GOLD_WITH_FULL_HISTORY = f"""
-WITH appended AS MATERIALIZED ({APPENDED_SILVER}), seen AS (
-    SELECT * FROM (SELECT DISTINCT ingested_at AS run FROM appended)
-    JOIN (FROM silver_history UNION ALL FROM appended) ON ingested_at <= run
-)
-{gold_of("seen", "run", "ingested_at = run")}
-"""
+APPENDED_GOLD_WITH_FULL_HISTORY = gold_on_arrival(APPENDED_SILVER)
 
 GOLD_AFTER_ALL_REQUESTS = f"""
 WITH requests AS ({_REQUESTS}), surviving AS (

@@ -9,6 +9,7 @@ from tillwatch.plans.features_sql import (
     SCREENED_HISTORY,
     UTC_TIME,
     features_per_load,
+    gold_on_arrival,
     with_rule_verdict,
 )
 from tillwatch.plans.loading_sql import REBUILT_SILVER
@@ -56,6 +57,8 @@ FROM (SELECT entity_kind, entity, customer_id, min(ingested_at) AS first_load FR
 GROUP BY ALL HAVING count(*) >= 8
 """
 
+GOLD_OF_ARRIVING_RECORDS = gold_on_arrival(REBUILT_SILVER)
+
 FEATURES_ON_ARRIVAL = f"""
 SELECT transaction_id, ingested_at, {HISTORY_COLUMNS} FROM ({features_per_load("ingested_at <= loaded")})
 """

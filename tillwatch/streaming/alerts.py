@@ -32,19 +32,10 @@ RING_ALERTS = StructType(fields(TEXT, "entity_kind entity") + fields(WHOLE, "cus
 def velocity_alerts(silver: DataFrame, warehouse: Warehouse) -> StreamJob:
     """An alert for each transaction that is at least its customer's fifth within an hour."""
     seen = warehouse.table("transaction_times", TRANSACTION_TIMES)
-    time = F.timestamp_micros("micros")
 
     def changed_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
-        new = seen.append_batch(batch, batch_id)
-        # A new row can change counts in its own clock hour and the next; those need the hour before.
-        steps = [-1, 0, 1]
-        hours = (
-            new.withColumn("_step", F.explode(F.lit(steps)))
-            .groupBy("group_key", (clock.epoch_hour(time) + F.col("_step")).alias("_hour"))
-            .agg((F.max("_step") >= 0).alias("_affected"))
-        )
-        touched = Lookup(hours, ["group_key", "_hour"], len(steps) * new.count())
-        nearby = stage(touched.join(seen.read().withColumn("_hour", clock.epoch_hour(time)), "inner").distinct())
+        new, time = seen.append_batch(batch.distinct(), batch_id), F.timestamp_micros("micros")
+        nearby = stage(_within_reach(new, seen.read())) if batch_id else new.withColumn("_affected", F.lit(True))
         counted = stats.customer_statistics(nearby, [stats.hourly_velocity], ["group_key", "micros", "_affected"])
         alerts = counted.where("_affected AND stat_is_velocity_anomaly = 1").withColumn("transaction_timestamp", time)
         return alerts.withColumnsRenamed({"group_key": "customer_id", "stat_txns_last_1h": "txns_last_1h"})
@@ -53,6 +44,21 @@ def velocity_alerts(silver: DataFrame, warehouse: Warehouse) -> StreamJob:
     return StreamJob(timed, warehouse.keyed_table("velocity_alerts", VELOCITY_ALERTS, "transaction_id"), changed_alerts)
 
 
+def _within_reach(new: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct transactions whose counts may be `_affected` by the new ones, and those that they count.
+
+    A new row can change counts in its own clock hour and the next; those need the hour before.
+    """
+    steps, hour = [-1, 0, 1], clock.epoch_hour(F.timestamp_micros("micros"))
+    hours = (
+        new.withColumn("_step", F.explode(F.lit(steps)))
+        .groupBy("group_key", (hour + F.col("_step")).alias("_hour"))
+        .agg((F.max("_step") >= 0).alias("_affected"))
+    )
+    touched = Lookup(hours, ["group_key", "_hour"], len(steps) * new.count())
+    return touched.join(seen.withColumn("_hour", hour), "inner").distinct()
+
+
 def ring_alerts(silver: DataFrame, warehouse: Warehouse) -> StreamJob:
     """An alert for each device and IP address with eight or more customers, and the load that made it so."""
     seen = warehouse.table("entity_users", ENTITY_USERS)
