@@ -1,14 +1,17 @@
 """Streams that get their files in several deliveries, and are stopped in between at the worst moment."""
 
 import shutil
+from datetime import timedelta
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.odd_tables import START
 from tests.stated_queries import SQL_OF_QUERY
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
+from tillwatch import schemas
 from tillwatch.forensics.decision import DECISION_COLUMNS
 from tillwatch.model.classifier import Boosting, train
 from tillwatch.model.dataset import split_features
@@ -84,11 +87,25 @@ def test_streamed_scores_are_those_of_the_features_known_on_arrival(spark, odd,
     assert_same_rows(rows_of(streamed), rows_of(expected))
 
 
-def test_each_row_is_decided_once_against_what_had_arrived(spark, odd, deliver):
+def test_each_row_is_decided_once(spark, odd, deliver):
     live = deliver(streams.stream_live_decisions, SCORED_TRANSACTIONS, as_whole_loads)
     assert_same_rows(rows_of(live.dropna().select("transaction_id")), rows_of(odd.scored.select("transaction_id")))
 
 
+def test_a_live_decision_remembers_fifteen_days_and_no_more(spark, warehouse, tmp_path):
+    def paying(day, customers):
+        made = START + timedelta(days=day)
+        return [{"customer_id": one, "device_id": "kiosk", "transaction_timestamp": made} for one in customers]
+
+    for number, rows in enumerate([paying(0, "aaaabcdefg"), paying(0.01, "ah"), paying(16, "a")]):
+        numbered = [row | {"transaction_id": f"t{number}{place}"} for place, row in enumerate(rows)]
+        frame(spark, schemas.SCORED, numbered).write.parquet(f"{tmp_path}/{SCORED_TRANSACTIONS}.parquet", "append")
+        live = streams.stream_live_decisions(spark, str(tmp_path), warehouse.root)
+    reasons = dict(rows_of(live.select("transaction_id", "risk_reason")))
+    assert {name for name, reason in reasons.items() if "velocity" in reason} == {"t10"}
+    assert {name for name, reason in reasons.items() if "(ring)" in reason} == {"t10", "t11"}
+
+
 def test_a_window_that_arrives_at_once_is_decided_as_in_a_batch(spark, odd):
     shown = ("transaction_id", *DECISION_COLUMNS)
     queries = (streams.stream_live_decisions, signals.final_decision_with_forest)

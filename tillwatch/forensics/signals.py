@@ -86,7 +86,8 @@ class ScoredWindow:
         return rows.withColumns(_high_flags(rows, ["stat_behavior_entropy"]))
 
     def rare_paths(self) -> DataFrame:
-        return self._with_path_counts(stage(self.statistics(stats.merchant_path)))
+        rows = stage(self.statistics(stats.merchant_path))
+        return self._with_path_counts(rows, rows)
 
     def shared_entities(self) -> DataFrame:
         return self._with_shared_users(self.rows)
@@ -114,15 +115,24 @@ class ScoredWindow:
 
     def all_signals(self, keep: Sequence[str] = (), isolation_forest: bool = False) -> DataFrame:
         """The fourteen non-learned statistics, and the isolation forest if asked for."""
+        rows = stage(self.customer_signals(keep))
+        return self.with_window_signals(rows, rows, isolation_forest)
+
+    def customer_signals(self, keep: Sequence[str] = (), customers: Lookup | None = None) -> DataFrame:
+        """The first step of `all_signals`, for everyone or for the `customers` with some `group_key`."""
+        rows = customers.join(self.with_distance, "left_semi") if customers else self.with_distance
         carried = ["ai_fraud_score", "stat_mahalanobis_score", *DISTANCE_FEATURES, *_SHARED_USERS, *keep]
-        rows = stage(self.statistics(*_DECIDING, *_DESCRIBING, keep=carried))
-        added = _high_flags(rows, list(CUTOFF_PERCENTS)) | stats.structuring()
+        return customer_statistics(rows, [*_DECIDING, *_DESCRIBING], carried, self.total_rows)
+
+    def with_window_signals(self, rows: DataFrame, everyone: DataFrame, isolation_forest: bool) -> DataFrame:
+        """The second step: judge some rows of `customer_signals` against those of the whole window."""
+        added = _high_flags(everyone, list(CUTOFF_PERCENTS)) | stats.structuring()
         if isolation_forest:
-            added |= self._forest(rows)
-        return self._with_shared_users(self._with_path_counts(rows)).withColumns(added)
+            added |= self._forest(everyone)
+        return self._with_shared_users(self._with_path_counts(rows, everyone)).withColumns(added)
 
-    def _with_path_counts(self, rows: DataFrame) -> DataFrame:
-        counted = self._with_count(rows, rows, "behavior_path", F.count("*"), "path_rows")
+    def _with_path_counts(self, rows: DataFrame, everyone: DataFrame) -> DataFrame:
+        counted = self._with_count(rows, everyone, "behavior_path", F.count("*"), "path_rows")
         return counted.withColumn("stat_is_rare_behavior_path", flag(F.col("path_rows") < RARE_BELOW))
 
     def _with_shared_users(self, rows: DataFrame, exact_from: int = 2) -> DataFrame:

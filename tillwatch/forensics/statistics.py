@@ -150,11 +150,15 @@ def odd_hour(mean: Column, deviation: Column) -> Outputs:
 
 @uses(PastMean("amount"), PastMean("balance"))
 def spend_cosine(usual_amount: Column, usual_balance: Column) -> Outputs:
-    """Taken from the angle between the two directions, since their lengths could overflow."""
-    amount, balance = F.col("amount"), F.col("balance")
-    has_no_direction = ((amount == 0) & (balance == 0)) | ((usual_amount == 0) & (usual_balance == 0))
-    angle = F.zeroifnull(F.atan2(amount, balance) - F.atan2(usual_amount, usual_balance))
-    return {"stat_cosine_similarity": F.when(has_no_direction, 0.0).otherwise(F.cos(angle))}
+    """Both directions are scaled to length 1 first, so that no product can overflow."""
+
+    def direction(amount: Column, balance: Column) -> tuple[Column, Column]:
+        length = F.hypot(amount, balance)
+        return F.try_divide(amount, length), F.try_divide(balance, length)
+
+    own = direction(F.col("amount"), F.col("balance"))
+    usual = direction(F.coalesce(usual_amount, "amount"), F.coalesce(usual_balance, "balance"))
+    return {"stat_cosine_similarity": F.zeroifnull(own[0] * usual[0] + own[1] * usual[1])}
 
 
 @uses(Previous("merchant_name"))

@@ -26,7 +26,7 @@ CONTEXT = 2 * clock.DAY
 
 def rebuild_gold(silver: DataFrame, watchlists: Watchlists, gold: Table) -> DataFrame:
     """Replace the mart with features over all of silver, and return it as stored."""
-    return gold.replace(_finished(with_history_features(silver), watchlists, silver))
+    return gold.replace(_finished(with_history_features(_packed(silver)), watchlists, silver))
 
 
 def append_gold(silver: DataFrame, watchlists: Watchlists, gold: Table, run_times: Sequence[int] = ()) -> DataFrame:
@@ -44,9 +44,10 @@ def append_gold(silver: DataFrame, watchlists: Watchlists, gold: Table, run_time
 
     in_reach = _loaded_after(silver, runs[0]["_cursor"] - CONTEXT)
     if len(runs) == 1:
-        featured = _loaded_after(with_history_features(in_reach), cursor)
+        featured = _loaded_after(with_history_features(_packed(in_reach)), cursor)
     else:
-        featured = _with_features_per_run(pending, in_reach, gold.spark.createDataFrame(pa.Table.from_pylist(runs)))
+        run_table = gold.spark.createDataFrame(pa.Table.from_pylist(runs))
+        featured = _with_features_per_run(_packed(pending), in_reach, run_table)
     return gold.append(_finished(featured, watchlists, pending))
 
 
@@ -58,7 +59,7 @@ def append_gold_with_full_history(silver: DataFrame, watchlists: Watchlists, gol
     """
     cursor = newest(gold.read(), "ingested_at")
     pending, earlier = _loaded_after(silver, cursor), silver.where(F.col("ingested_at") <= clock.instant(cursor))
-    return gold.append(_finished(with_features_on_arrival(pending, earlier), watchlists, pending))
+    return gold.append(_finished(with_features_on_arrival(_packed(pending), earlier), watchlists, pending))
 
 
 def with_features_per_load(silver: DataFrame) -> DataFrame:
@@ -105,6 +106,12 @@ def _with_features_per_run(pending: DataFrame, in_reach: DataFrame, runs: DataFr
     return featured.where(loaded > cursor).drop("_day", "_cursor", "_run")
 
 
+def _packed(silver: DataFrame) -> DataFrame:
+    """Columns that no history feature reads travel as one struct, which each step copies in one piece."""
+    passengers = [name for name in silver.columns if name not in HISTORY_INPUTS]
+    return silver.select(*HISTORY_INPUTS, F.struct(*passengers).alias("_passengers"))
+
+
 def _finished(featured: DataFrame, watchlists: Watchlists, source: DataFrame) -> DataFrame:
     """Row-level columns are added last, so that they pass through no shuffle."""
-    return with_row_features(with_rule_verdict(featured, watchlists, source))
+    return with_row_features(with_rule_verdict(featured.select("*", "_passengers.*"), watchlists, source))

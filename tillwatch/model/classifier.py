@@ -45,7 +45,7 @@ class Boosting:
     least_split_gain: float = 0.1
     least_leaf_weight: float = 600
     largest_least_leaf_share: float = 0.02
-    least_progress: float = 0.001
+    least_progress: float = 0.01
     bins: int = 64
     seed: int = 42
 

@@ -25,11 +25,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """Sorted names of the folders directly under `parent` that contain the named file."""
-    file_system, pattern = _locate(spark, f"{parent}/*/{file_name}")
-    found = file_system.globStatus(pattern) or []
-    return sorted(found[index].getPath().getParent().getName() for index in range(len(found)))
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(found[index].getPath().getName() for index in range(len(found)))
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -1,7 +1,7 @@
 """Parquet tables whose writes are all or nothing.
 
-Every write goes to a new numbered folder inside the table, and counts once a marker file stands
-beside its data. The table is its last replacing write plus the appends after it. A job that dies
+Every write goes to a new numbered folder inside the table, and counts once a marker file of the
+same name exists. The table is its last replacing write plus the appends after it. A job that dies
 half-way therefore leaves the table as it was, a table can be rebuilt from itself, and nothing is
 ever deleted: superseded folders are left to the retention rules of the storage. A table takes one
 writer at a time.
@@ -10,20 +10,27 @@ writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
-from tillwatch.sources.folders import folders_holding, touch, write_parquet
+from tillwatch.sources.folders import file_names, touch, write_parquet
 
-_MARKER = "_COMMITTED"
+_MARKERS = "_finished"
 _REPLACE = "replace"
 
 
+class _Write(NamedTuple):
+    number: int
+    label: str
+    folder: str
+
+
 @dataclass(frozen=True)
 class Commits:
     """The finished writes under a path, each in a folder named `<number>-<label>-<token>`."""
@@ -31,26 +38,28 @@ class Commits:
     spark: SparkSession
     path: str
 
-    def _finished(self) -> list[tuple[int, str, str]]:
-        names = folders_holding(self.spark, self.path, _MARKER)
-        return [(int(name.split("-")[0]), name.split("-")[1], f"{self.path}/{name}") for name in names]
+    def _finished(self) -> Iterator[_Write]:
+        for name in file_names(self.spark, f"{self.path}/{_MARKERS}"):
+            number, label, _ = name.split("-")
+            yield _Write(int(number), label, f"{self.path}/{name}")
 
     def find(self, label: str) -> str | None:
         """The folder of the finished write with this label, if there is one."""
-        return next((folder for _, finished, folder in self._finished() if finished == label), None)
+        return next((done.folder for done in self._finished() if done.label == label), None)
 
     def live(self) -> list[str]:
         """The folders from the last replacing write onward."""
-        finished = self._finished()
-        first = max((number for number, label, _ in finished if label == _REPLACE), default=0)
-        return [folder for number, _, folder in finished if number >= first]
+        finished = list(self._finished())
+        first = max((done.number for done in finished if done.label == _REPLACE), default=0)
+        return [done.folder for done in finished if done.number >= first]
 
     def add(self, write: Callable[[str], None], label: str = _REPLACE) -> str:
         """Let `write` fill a new folder, and mark that folder as finished."""
-        number = max((number for number, _, _ in self._finished()), default=0) + 1
-        folder = f"{self.path}/{number:09d}-{label}-{uuid.uuid4().hex[:8]}"
+        number = max((done.number for done in self._finished()), default=0) + 1
+        name = f"{number:09d}-{label}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/{name}"
         write(folder)
-        touch(self.spark, f"{folder}/{_MARKER}")
+        touch(self.spark, f"{self.path}/{_MARKERS}/{name}")
         return folder
 
 

@@ -67,11 +67,7 @@ def ring_alerts(silver: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def changed_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
         uses = batch.groupBy(user).agg(F.min("ingested_at").alias("first_loaded"))
-        known = seen.read().groupBy(user).agg(F.min("first_loaded").alias("_known"))
-        # Only a customer who is new to an entity, or known there from a later load, is news.
-        is_news = F.isnull("_known") | (F.col("first_loaded") < F.col("_known"))
-        news = seen.append_batch(uses.join(known, user, "left").where(is_news), batch_id)
-
+        news = seen.append_batch(_unknown_uses(uses, seen.read(), user) if batch_id else uses, batch_id)
         touched = Lookup(news.select(entity).distinct(), entity, news.count())
         users = touched.join(seen.read(), "left_semi").groupBy(user).agg(F.min("first_loaded").alias("reached_at"))
         # Spark cuts each task's users of an entity down to the first few before this window's shuffle.
@@ -81,3 +77,10 @@ def ring_alerts(silver: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     alerts = warehouse.keyed_table("ring_alerts", RING_ALERTS, *entity)
     return StreamJob(entity_uses(silver, "ingested_at"), alerts, changed_alerts)
+
+
+def _unknown_uses(uses: DataFrame, seen: DataFrame, user: list[str]) -> DataFrame:
+    """The uses by a customer who is new to the entity, or known there only from a later load."""
+    arrived = Lookup(uses, user)
+    met = arrived.join(seen.withColumnRenamed("first_loaded", "_known_since"), "inner")
+    return arrived.table.join(met.where(F.col("_known_since") <= F.col("first_loaded")), user, "left_anti")

@@ -19,6 +19,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_BATCHES_PER_COMPACTION = 100
 
 
 @dataclass(frozen=True)
@@ -56,3 +57,5 @@ class StreamJob:
             return
         with staging_scope(batch.sparkSession):
             self.sink.append_batch(self.per_batch(batch, batch_id) if self.per_batch else batch, batch_id)
+        if isinstance(self.sink, KeyedTable) and (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+            self.sink.compact()

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
-from tillwatch.forensics.decision import DECISION_COLUMNS, model_blocks
-from tillwatch.forensics.publish import decide_in_full
-from tillwatch.forensics.window import FORENSIC_INPUTS
+from tillwatch.forensics.decision import DECISION_COLUMNS, model_blocks, with_decision, with_reason
+from tillwatch.forensics.signals import ScoredWindow
+from tillwatch.forensics.window import FORENSIC_INPUTS, prepare
 from tillwatch.functions.columns import flag
 from tillwatch.medallion.arrivals import with_features_on_arrival
 from tillwatch.medallion.cleaning import clean_usable
@@ -21,6 +21,7 @@ from tillwatch.medallion.features import HISTORY_INPUTS, with_row_features
 from tillwatch.medallion.repair import FEATURE_SCHEMA
 from tillwatch.model.classifier import FraudModel
 from tillwatch.model.dataset import BASELINE_FEATURES, TimeSplit
+from tillwatch.operators.skew import Lookup
 from tillwatch.sources.folders import stage
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.job import StreamJob
@@ -29,7 +30,12 @@ MODEL_SCORES = StructType(
     schemas.pick(schemas.PUBLISHED, *HISTORY_INPUTS, "is_fraud", "ai_fraud_score").fields
     + schemas.fields(schemas.WHOLE, "is_blocked")
 )
-LIVE_DECISIONS = schemas.pick(schemas.PUBLISHED, *FORENSIC_INPUTS, *DECISION_COLUMNS)
+LIVE_DECISIONS = StructType(
+    schemas.pick(schemas.PUBLISHED, *FORENSIC_INPUTS, *DECISION_COLUMNS).fields
+    + schemas.pick(schemas.SIGNALS, "stat_zscore", "stat_txns_last_1h", "stat_behavior_entropy").fields
+    + schemas.fields(schemas.TEXT, "behavior_path")
+    + schemas.fields(schemas.WHOLE, "past_rows")
+)
 
 
 def history_features(silver: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -59,15 +65,21 @@ def model_scores(raw: DataFrame, history: DataFrame, warehouse: Warehouse) -> St
 def live_decisions(scored: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Decide each batch against the last 15 days received so far, with all fifteen statistics.
 
-    The window's quantiles, path counts and forest move with every batch, so a batch costs about
-    as much as the window. A row that arrives too late for the window is still decided.
+    Only the histories of the batch's customers are put in order again. The window's quantiles, path
+    counts and forest take the other rows as they were when decided. A row that arrives too late
+    for the window is still decided.
     """
     sink = warehouse.table("live_decisions", LIVE_DECISIONS)
+    is_new = F.col("_arrived").isNotNull()
 
     def decided(batch: DataFrame, batch_id: int) -> DataFrame:
-        earlier = sink.read().select(*FORENSIC_INPUTS, F.lit(False).alias("_arrived"))
-        known = stage(batch).withColumn("_arrived", F.lit(True)).unionByName(earlier)
-        window = known.where(F.col("_arrived") | TimeSplit.before_last_window(known).is_recent)
-        return decide_in_full(window, *FORENSIC_INPUTS, "_arrived").where("_arrived")
+        arrived = stage(batch)
+        known = arrived.withColumn("_arrived", F.lit(True)).unionByName(sink.read(), allowMissingColumns=True)
+        window = ScoredWindow(known.where(is_new | TimeSplit.before_last_window(known).is_recent))
+        customers = Lookup(prepare(arrived).select("group_key").distinct(), ["group_key"]) if batch_id else None
+
+        new = stage(window.customer_signals([*FORENSIC_INPUTS, "_arrived"], customers).where(is_new))
+        everyone = new.unionByName(window.with_distance.where(~is_new), allowMissingColumns=True)
+        return with_reason(with_decision(window.with_window_signals(new, everyone, isolation_forest=True)))
 
     return StreamJob(scored.select(*FORENSIC_INPUTS), sink, decided)
