@@ -172,13 +172,20 @@ def test_ordinary_keys_need_one_shuffle(spark):
     assert plan.count("Sort [") == 2
 
 
+@pytest.mark.usefixtures("split_heavy_keys")
+def test_the_rows_of_heavy_keys_are_shuffled_only_once_too(spark):
+    table = spark.createDataFrame(histories(), SCHEMA).withColumnRenamed("version", "passenger")
+    steps = physical_plan(with_measures(table, TIMELINE, MEASURES), "formatted").split("\n\n")[1:]
+    assert sum(") Exchange" in step and "passenger" in step for step in steps) == 1
+
+
 def test_a_slice_and_its_digest_stay_small_after_a_burst(spark):
     slice_rows = 500
     clock = F.when(F.col("id") < 19_000, F.col("id")).otherwise(F.col("id") * LAG)
     table = spark.range(20_000).withColumns({"owner": F.lit("one"), "clock": clock, "value": F.sin("id")})
     measures = {"count": CountUpTo(LAG), "median": PastQuantile("value", 0.5), "previous": Previous("value")}
     cuts = Cuts.find(table, TIMELINE.keys, TIMELINE.order, slice_rows, [LAG])
-    sizes = Slices(table, TIMELINE, measures, cuts, slice_rows).gather(table, 20_000).groupBy("_slice").count()
+    sizes = Slices(table, TIMELINE, measures, cuts).gather(table, tasks=8).groupBy("_slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 8 * slice_rows
 
 

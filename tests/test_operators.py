@@ -29,8 +29,8 @@ def test_cuts_divide_a_heavy_key_evenly_even_within_one_tick(spark):
     sizes = rows_of(cuts.with_piece(cuts.attach(rows), "piece").groupBy("owner", "piece").count())
     assert max(size for _, _, size in sizes) < 3 * 2_000
     assert {piece for owner, piece, _ in sizes if owner >= 0} == {0}
-    assert not cuts.has_large_ties
-    assert Cuts.find(rows, ["owner"], ["clock"], 2_000).has_large_ties
+    assert (cuts.largest_key, cuts.largest_tie) == (pytest.approx(30_000, rel=0.2), 2_000)
+    assert Cuts.find(rows, ["owner"], ["clock"], 2_000).largest_tie == pytest.approx(15_000, rel=0.3)
     assert Cuts.find(rows, ["owner"], ["clock"], 60_000) is None
 
 

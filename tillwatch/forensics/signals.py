@@ -18,6 +18,7 @@ from tillwatch.operators.isolation_forest import isolation_score
 from tillwatch.operators.mahalanobis import fit_distance
 from tillwatch.operators.quantiles import exact_quantiles
 from tillwatch.operators.skew import HeavyKeys, Lookup
+from tillwatch.session import concurrently
 from tillwatch.sources.folders import stage
 
 RING_SIZE = 8
@@ -108,9 +109,12 @@ class ScoredWindow:
 
     def deciding_signals(self, keep: Sequence[str] = ()) -> DataFrame:
         """Just the non-learned signals that bear on the risk score and the decision."""
-        ranked = ["ai_fraud_score", "stat_mahalanobis_score"]
-        flags = _high_flags(self.with_distance, ranked) | stats.structuring()
-        rows = self.statistics(*_DECIDING, keep=[*ranked, "amount", *_SHARED_USERS, *keep])
+        measured, ranked = self.with_distance, ["ai_fraud_score", "stat_mahalanobis_score"]
+        rows, flags = concurrently(
+            measured.sparkSession,
+            lambda: self.statistics(*_DECIDING, keep=[*ranked, "amount", *_SHARED_USERS, *keep]),
+            lambda: _high_flags(measured, ranked) | stats.structuring(),
+        )
         return self._with_shared_users(rows, exact_from=RING_SIZE).drop(*_SHARED_USERS.values()).withColumns(flags)
 
     def all_signals(self, keep: Sequence[str] = (), isolation_forest: bool = False) -> DataFrame:

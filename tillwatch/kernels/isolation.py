@@ -43,6 +43,6 @@ def mean_path_length(forest: pd.DataFrame, points: np.ndarray) -> np.ndarray:
         width = len(tree.path_length)
         node = np.ones(len(points), np.int64)
         for _ in range(width.bit_length() - 1):
-            node = 2 * node + (flat[row_start + tree.feature[node]] > tree.threshold[node])
-        total += tree.path_length[node - width]
+            node += node + (flat.take(row_start + tree.feature.take(node)) > tree.threshold.take(node))
+        total += tree.path_length.take(node - width)
     return total / len(forest)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named
-from tillwatch.operators.skew import SAMPLED_ROWS_PER_TASK, join_on
+from tillwatch.operators.skew import SAMPLED_ROWS_PER_PIECE, join_on
 
 
 @dataclass(frozen=True)
@@ -25,9 +25,10 @@ class Cuts:
     keys: Sequence[str]
     order: Sequence[str]
     table: DataFrame
-    most_cuts: int
-    # Whether some rows that tie in the whole order are too many for one piece.
-    has_large_ties: bool
+    piece_rows: int
+    # Estimates of the most rows in one key, and of the most that tie in the whole order and can't be divided.
+    largest_key: int
+    largest_tie: int
 
     @classmethod
     def find(
@@ -38,7 +39,7 @@ class Cuts:
         With `shifts`, the pieces are also balanced in the rows that lie that much earlier in the
         leading column. The sample only steers the division of work, never a result.
         """
-        fraction = min(1.0, SAMPLED_ROWS_PER_TASK / piece_rows)
+        fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / piece_rows)
         leading = F.col(order[0])
         sample = rows.select(*keys, *order).sample(fraction, seed=0)
         if shifts:
@@ -49,17 +50,16 @@ class Cuts:
         numbered = sample.withColumn("_place", F.row_number().over(in_order) - 1)
         marks = numbered.where((F.col("_place") > 0) & (F.col("_place") % step == 0))
         cuts = marks.withColumn("_cut", _point(order, F.lag(leading).over(in_order).eqNullSafe(leading)))
-        per_key = named(_cuts=F.sort_array(F.collect_set("_cut")), _marks=F.count("*"))
+        per_key = named(_cuts=F.sort_array(F.collect_list("_cut")), _marks=F.sum("count"), _tied=F.max("count"))
 
-        found = cuts.groupBy(*keys).agg(*per_key).toArrow()
+        found = cuts.groupBy(*keys, "_cut").count().groupBy(*keys).agg(*per_key).toArrow()
         if not len(found):
             return None
-        sizes = pc.list_value_length(found["_cuts"]).to_numpy()
-        repeated = bool((sizes < found["_marks"].to_numpy()).any())
+        largest_key, largest_tie = (piece_rows * pc.max(found[marks]).as_py() for marks in ("_marks", "_tied"))
         if "_key" not in keys:
             found = found.append_column("_key", pa.array(range(len(found)), pa.int32()))
-        table = rows.sparkSession.createDataFrame(found.drop_columns("_marks"))
-        return cls(keys, order, table, int(sizes.max()), repeated)
+        table = rows.sparkSession.createDataFrame(found.drop_columns(["_marks", "_tied"]))
+        return cls(keys, order, table, piece_rows, largest_key, largest_tie)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add `_key` and `_cuts`, both null for an ordinary key. Drop `_cuts` before any shuffle."""
@@ -83,8 +83,8 @@ class Cuts:
 
     def _with_cuts_passed(self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]) -> DataFrame:
         """A binary search, unrolled so that it stays in generated code and never copies the array."""
-        passed = F.lit(0)
-        for bit in reversed(range(self.most_cuts.bit_length())):
+        passed, most_cuts = F.lit(0), self.largest_key // self.piece_rows
+        for bit in reversed(range(most_cuts.bit_length())):
             further = passed + (1 << bit)
             rows = rows.withColumn(name, F.when(is_passed(F.get("_cuts", further - 1)), further).otherwise(passed))
             passed = F.col(name)

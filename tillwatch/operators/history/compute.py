@@ -27,7 +27,7 @@ from tillwatch.operators.history.order_statistics import with_order_statistics
 from tillwatch.operators.history.slices import Slices
 from tillwatch.operators.history.timeline import Frames, Timeline
 from tillwatch.operators.scan import scan_groups
-from tillwatch.operators.skew import clustered_by, task_rows
+from tillwatch.operators.skew import slice_rows, task_count, task_rows
 from tillwatch.schemas import REAL, WHOLE
 from tillwatch.sources.folders import stage
 
@@ -74,27 +74,28 @@ def with_measures(
     as `source` a frame that has the same rows in those columns. `most_rows`, an upper bound on
     their number, saves a count.
     """
-    source = rows if source is None else source
+    spark, source = rows.sparkSession, rows if source is None else source
     most_rows = source.count() if most_rows is None else most_rows
-    limit = task_rows(rows.sparkSession, most_rows)
+    limit, size = task_rows(spark, most_rows), slice_rows(spark, most_rows)
     lags = sorted({count.lag for count in of_kind(measures, CountUpTo).values()} - {0})
-    cuts = Cuts.find(source, timeline.keys, timeline.order, limit, lags) if most_rows > limit else None
+    cuts = Cuts.find(source, timeline.keys, timeline.order, size, lags) if most_rows > limit else None
 
-    if cuts is None:
+    if cuts is None or cuts.largest_key < limit:
         return measure_whole_keys(rows, timeline, measures, most_rows)
-    if cuts.has_large_ties:
+    if cuts.largest_tie > limit:
         # Identical rows can be divided only by a number, and all passes must see the same one.
         numbered = stage(rows.withColumn("_copy", F.monotonically_increasing_id()))
         by_copy = replace(timeline, order=[*timeline.order, "_copy"])
         return with_measures(numbered, by_copy, measures, most_rows=most_rows).drop("_copy")
-    slices = Slices(source, timeline, measures, cuts, limit)
-    measured = _measured(slices.gather(rows, most_rows), slices.timeline, measures, slices.value_of)
+    slices = Slices(source, timeline, measures, cuts)
+    measured = _measured(slices.gather(rows, task_count(spark, most_rows)), slices.timeline, measures, slices.value_of)
     return measured.where(F.isnull("_stands_for")).select(*rows.columns, *measures)
 
 
 def measure_whole_keys(rows: DataFrame, timeline: Timeline, measures: Measures, most_rows: int = 0) -> DataFrame:
     """`with_measures` for keys that are known to fit a task."""
-    frames, clustered = Frames(timeline), clustered_by(rows, timeline.keys, most_rows)
+    frames, tasks = Frames(timeline), task_count(rows.sparkSession, most_rows)
+    clustered = rows.repartition(tasks, *timeline.keys) if tasks else rows.repartition(*timeline.keys)
     return _measured(clustered, timeline, measures, lambda _, measure: measure.within(frames))
 
 

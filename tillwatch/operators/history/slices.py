@@ -16,7 +16,6 @@ from tillwatch.operators.cuts import Cuts
 from tillwatch.operators.history import order_statistics
 from tillwatch.operators.history.measures import Carried, CountUpTo, Entropy, Measures, Recent, Windowed, of_kind
 from tillwatch.operators.history.timeline import Frames, Timeline
-from tillwatch.operators.skew import clustered_by
 from tillwatch.sources.folders import stage
 
 _BEFORE_ALL_TICKS = -(2**62)
@@ -25,9 +24,10 @@ _BEFORE_ALL_TICKS = -(2**62)
 class Slices(Frames):
     """Window frames over slices and their stand-ins. An ordinary key is one slice without any."""
 
-    def __init__(self, source: DataFrame, timeline: Timeline, measures: Measures, cuts: Cuts, slice_rows: int):
-        super().__init__(Timeline([*timeline.keys, "_slice"], ["_clock", *timeline.order], "_weight", timeline.version))
-        self._uncut, self._measures, self._cuts, self._slice_rows = timeline, measures, cuts, slice_rows
+    def __init__(self, source: DataFrame, timeline: Timeline, measures: Measures, cuts: Cuts):
+        one_slice = [*timeline.keys, "_slice", "_task"]
+        super().__init__(Timeline(one_slice, ["_clock", *timeline.order], "_weight", timeline.version))
+        self._uncut, self._measures, self._cuts = timeline, measures, cuts
         self._version = [timeline.version] if timeline.version else []
         inputs = [*timeline.order, *self._version, *(measure.column for measure in measures.values())]
         self._heavy = stage(
@@ -54,7 +54,7 @@ class Slices(Frames):
             return F.coalesce(f"_carry_{name}", measure.within(self))
         return measure.within(self)
 
-    def gather(self, rows: DataFrame, most_rows: int) -> DataFrame:
+    def gather(self, rows: DataFrame, tasks: int) -> DataFrame:
         """Shuffle each slice together with its digest. Own rows are those without a `_stands_for`."""
         # The rows of a tick that is cut may lie in several slices, so only stand-ins count them.
         weight = F.when(F.col("_on_cut"), 0).otherwise(Frames(self._uncut).weight(0))
@@ -67,7 +67,9 @@ class Slices(Frames):
             mixed = _stacked([mixed, located.withColumn("_clock", clock).drop("_cuts")])
         else:
             mixed = mixed.withColumn("_stands_for", F.lit(None).cast("long"))
-        return self._with_carries(clustered_by(mixed, self.timeline.keys, most_rows))
+        # The slices of a key go to consecutive tasks, whereas hashing them would put several in one.
+        task = F.pmod(F.hash(*self._uncut.keys).cast("long") + F.col("_slice"), tasks).cast("int")
+        return self._with_carries(mixed.withColumn("_task", task).repartitionById(tasks, "_task"))
 
     def _placed(self, attached: DataFrame) -> DataFrame:
         rows = self._cuts.with_piece(attached, "_slice")
@@ -77,7 +79,7 @@ class Slices(Frames):
         return F.get("_cuts", F.col("_slice") - 1)[self._uncut.clock]
 
     def _stand_ins(self) -> list[DataFrame]:
-        values = order_statistics.stand_ins(self._heavy, self._uncut.order, self._measures, self._slice_rows)
+        values = order_statistics.stand_ins(self._heavy, self._uncut.order, self._measures, self._cuts.piece_rows)
         stand_ins = [part.withColumn("_clock", F.lit(_BEFORE_ALL_TICKS)) for part in values]
         if counts := of_kind(self._measures, CountUpTo):
             stand_ins.append(self._earlier_ticks(sorted({count.lag for count in counts.values()})))

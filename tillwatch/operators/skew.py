@@ -17,9 +17,10 @@ DEFAULT_TASK_ROWS = 250_000
 # A table is never cut into more pieces than this. Whatever has one row per heavy key or per piece
 # is therefore small enough to broadcast, however large the table is.
 MAX_PIECES = 262_144
+_SLICES_PER_TASK = 4
 
-# A key at the size limit is expected to leave this many rows in a sample that sizes the keys.
-SAMPLED_ROWS_PER_TASK = 100
+# Samples that steer the division of work take about this many rows from each piece.
+SAMPLED_ROWS_PER_PIECE = 100
 
 # A measured table is broadcast up to this many bytes per task row: 64 MB by default.
 _BROADCAST_BYTES_PER_TASK_ROW = 256
@@ -32,14 +33,18 @@ def task_rows(spark: SparkSession, total_rows: int = 0) -> int:
     return max(configured, math.ceil(total_rows / MAX_PIECES))
 
 
-def clustered_by(rows: DataFrame, keys: Sequence[str], most_rows: int = 0) -> DataFrame:
-    """Partition rows by their keys; a large table into enough tasks for its rows, in whole waves of the cluster.
+def slice_rows(spark: SparkSession, total_rows: int) -> int:
+    """The size to which a heavy key is cut. A slice shares its task with ordinary keys, so it is kept smaller."""
+    return math.ceil(max(task_rows(spark) / _SLICES_PER_TASK, total_rows / MAX_PIECES))
 
-    Left to itself Spark would size the tasks by compressed bytes, and pile up rows that are nearly identical.
+
+def task_count(spark: SparkSession, total_rows: int) -> int | None:
+    """Enough tasks for a table's rows, in whole waves of the cluster; None if it fits one task.
+
+    Left to itself Spark sizes tasks by compressed bytes, and so piles up rows that are nearly identical.
     """
-    spark = rows.sparkSession
-    tasks, cores = most_rows / task_rows(spark, most_rows), spark.sparkContext.defaultParallelism
-    return rows.repartition(math.ceil(tasks / cores) * cores, *keys) if tasks > 1 else rows.repartition(*keys)
+    tasks, cores = total_rows / task_rows(spark, total_rows), spark.sparkContext.defaultParallelism
+    return math.ceil(tasks / cores) * cores if tasks > 1 else None
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -67,7 +72,7 @@ class HeavyKeys:
         limit = task_rows(rows.sparkSession, total_rows)
         if total_rows <= limit:
             return None
-        fraction = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
+        fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / limit)
         pieces = F.ceil(F.count("*") / (fraction * limit)).cast("int").alias("_pieces")
         heavy = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(pieces).where(F.col("_pieces") > 1)
         found = heavy.toArrow()

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
-from functools import reduce
-from typing import TypeVar
+from contextvars import copy_context
+from functools import partial, reduce
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -53,11 +54,13 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
     return session_settings(spark, unset)
 
 
-def side_by_side(spark: SparkSession, build: Callable[[Variant], DataFrame], variants: Iterable[Variant]) -> DataFrame:
-    """The union of a frame per variant, built at the same time.
-
-    This keeps the cluster busy when building a frame is a long chain of short jobs, as boosting is.
-    """
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps. Run at the same time, chains of short jobs keep the cluster busy."""
     with ThreadPoolExecutor() as pool:
-        builds = [pool.submit(inheritable_thread_target(spark)(build), variant) for variant in variants]
-        return reduce(DataFrame.unionByName, (started.result() for started in builds))
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
+def side_by_side(spark: SparkSession, build: Callable[[Variant], DataFrame], variants: Iterable[Variant]) -> DataFrame:
+    """The union of one frame per variant, built concurrently."""
+    return reduce(DataFrame.unionByName, concurrently(spark, *(partial(build, variant) for variant in variants)))
