@@ -26,6 +26,7 @@ from tillwatch.operators.history import (
     RecentMean,
     Timeline,
     Total,
+    Visibility,
     with_measures,
 )
 from tillwatch.operators.history.estimates import estimate_past_quantiles
@@ -87,7 +88,7 @@ def histories(copies: int = 3) -> list[Event]:
         for step in range(chance.randrange(150, 260)):
             clock += 0 if 60 < step < 120 and owner == "rising" else chance.choice([0, 1, 999, LAG // 4, LAG])
             kind = chance.choice(["a", "b", "c", None])
-            rows.append(Event(owner, clock, len(rows), shape(step), kind, chance.randrange(6)))
+            rows.append(Event(owner, clock, len(rows), shape(step), kind, chance.randrange(-4, 5)))
     rows += [Event("noisy", 5, -1, 12.5, "a", 2)] * copies
     rows += [Event("constant", step, step, 19.99) for step in range(4 * TINY_TASK_ROWS)]
     rows += [Event(f"short{size}", step, step, chance.random(), "a") for size in range(5) for step in range(size)]
@@ -145,14 +146,19 @@ def test_measures_match_brute_force(spark, task_size, copies):
     assert_same_rows(rows_of(measured.select(*Event._fields, *MEASURES)), brute_force(rows))
 
 
-@pytest.mark.parametrize("copies", [3, 5 * TINY_TASK_ROWS])
-def test_rows_see_no_later_version(spark, task_size, copies):
+@pytest.mark.parametrize("copies, oldest", [(3, None), (5 * TINY_TASK_ROWS, "oldest")])
+def test_rows_see_only_their_range_of_versions(spark, task_size, copies, oldest):
+    def sees(row: Event, other: Event) -> bool:
+        return other.version <= max(row.version, 0) and (not oldest or other.version >= min(row.version - 2, 0))
+
     rows, expected = histories(copies), []
     for own in in_order(rows):
         for position, row in enumerate(own):
-            past, known = ([one for one in part if one.version <= row.version] for part in (own[:position], own))
+            past, known = ([other for other in part if sees(row, other)] for part in (own[:position], own))
             expected.append(row + looking_back(row, past, known))
-    measured = with_measures(spark.createDataFrame(rows, SCHEMA), replace(TIMELINE, version="version"), LOOKING_BACK)
+    ranges = ("least(version - 2, 0) AS oldest", "greatest(version, 0) AS newest")
+    timeline = replace(TIMELINE, visibility=Visibility("version", oldest, "newest"))
+    measured = with_measures(spark.createDataFrame(rows, SCHEMA).selectExpr("*", *ranges), timeline, LOOKING_BACK)
     assert_same_rows(rows_of(measured.select(*Event._fields, *LOOKING_BACK)), expected)
 
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.odd_tables import START
+from tests.odd_tables import START, odd_tables, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, rows_of
 from tillwatch import schemas
 from tillwatch.medallion import features, loader
@@ -16,7 +16,7 @@ from tillwatch.medallion.repair import FEATURE_SCHEMA, VELOCITY_COUNTS, repair_v
 from tillwatch.medallion.rules import RULE_COLUMNS, Watchlists, with_rule_verdict
 from tillwatch.medallion.silver import append_silver
 from tillwatch.plans import features_sql, loading_sql, streams_sql
-from tillwatch.plans.features import customer_velocity
+from tillwatch.plans.features import customer_velocity, gold_incremental_backfill
 from tillwatch.sources.warehouse import Warehouse
 
 
@@ -87,6 +87,15 @@ def test_a_backlog_leaves_the_same_tables_as_one_request_at_a_time(spark, odd, w
         assert_same_rows(*(rows_of(getattr(tables, name).read()) for tables in (warehouse, one_by_one)))
 
 
+def test_a_backfill_of_frequent_loads_gives_each_its_own_two_days(spark, tmp_path):
+    history = [
+        row | {"ingested_at": row["ingested_at"] + timedelta(hours=int(row["transaction_id"], 16) % 24)}
+        for row in odd_tables()["silver_history"]
+    ]
+    folder = write_tables(tmp_path, {"silver_history": history})
+    assert_matches_sql(gold_incremental_backfill(spark, folder), features_sql.INCREMENTAL_FEATURES, folder)
+
+
 def test_a_repair_changes_only_the_counts_and_only_once(odd, warehouse):
     table = warehouse.table("features", FEATURE_SCHEMA)
     before = table.replace(with_features_per_load(odd.history))

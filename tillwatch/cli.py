@@ -38,9 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _load(options: argparse.Namespace) -> None:
     """Land delivered records, then extend or rebuild silver and gold."""
     spark = build_session()
-    records = read_delivery(spark, options.records, options.format)
+    warehouse = Warehouse(spark, options.warehouse)
+    records = read_delivery(spark, options.records, options.format) if options.records else warehouse.raw.no_rows()
     watchlists = Watchlists(spark.read.schema(schemas.WATCHLISTS).parquet(options.watchlists))
-    written = loader.run(records, watchlists, Warehouse(spark, options.warehouse), options.reset)
+    written = loader.run(records, watchlists, warehouse, options.reset)
     print(f"{written.count()} gold rows written")
 
 
@@ -91,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     load = command("load", _load)
-    load.add_argument("--records", required=True, help="file or folder of raw records")
+    load.add_argument("--records", help="file or folder of raw records; leave it out to finish a stopped run")
     load.add_argument("--format", choices=READ_OPTIONS, default="parquet")
     load.add_argument("--watchlists", required=True, help="Parquet table of kind and listed_value")
     load.add_argument("--reset", action="store_true", help="replace the tables instead of appending")

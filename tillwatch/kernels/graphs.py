@@ -23,24 +23,24 @@ def label_edges(table: pa.Table, starts: np.ndarray) -> dict[str, pa.Array]:
     return {"component": pa.array(map(root, lefts), table["left"].type)}
 
 
-def search_from_sources(table: pa.Table, starts: np.ndarray) -> dict[str, pa.Array]:
-    """Breadth-first search over memberships. Sources start in order, so the least one wins a tie."""
-    members = table["member"].to_pylist()
+def search_from_frontier(table: pa.Table, starts: np.ndarray) -> dict[str, pa.Array]:
+    """Breadth-first search over memberships. The frontier starts in order of source, so the least wins a tie."""
+    members, links, distances, sources = (table[name].to_pylist() for name in ("member", "link", "hops", "source"))
     links_of, members_of = defaultdict(list), defaultdict(list)
-    for member, link in zip(members, table["link"].to_pylist()):
+    for member, link in zip(members, links):
         links_of[member].append(link)
         members_of[link].append(member)
 
-    queue = deque(sorted(set(table["member"].filter(table["is_source"]).to_pylist())))
-    hops, nearest = dict.fromkeys(queue, 0), {source: source for source in queue}
+    hops, nearest = dict(zip(members, distances)), dict(zip(members, sources))
+    queue = deque(sorted((member for member in hops if hops[member] is not None), key=nearest.get))
     while queue:
         member = queue.popleft()
         for link in links_of[member]:
             for other in members_of.pop(link, ()):
-                if other not in hops:
+                if hops[other] is None:
                     hops[other], nearest[other] = hops[member] + 1, nearest[member]
                     queue.append(other)
     return {
-        "hops": pa.array(map(hops.get, members), pa.int64()),
-        "source": pa.array(map(nearest.get, members), table["member"].type),
+        "found_hops": pa.array(map(hops.get, members), pa.int64()),
+        "found_source": pa.array(map(nearest.get, members), table["source"].type),
     }

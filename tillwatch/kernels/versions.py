@@ -1,8 +1,8 @@
-"""History as it was known: a row sees only the rows of its own and earlier versions."""
+"""History as it was known: each row sees only the rows in its own range of versions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
 
 import numpy as np
@@ -11,31 +11,42 @@ import pyarrow as pa
 from tillwatch.kernels.groups import numbers
 from tillwatch.kernels.wavelet import weight_at_most
 
+_FAR = 2**62
+
 
 def measure_visible(
     table: pa.Table,
     starts: np.ndarray,
-    version: str,
+    visibility: Sequence[str | None],
     clock: str,
     weight: str | None,
     counts: Mapping[str, int],
     previous: Mapping[str, tuple[str, int]],
     means: Mapping[str, tuple[str, int]],
 ) -> dict[str, np.ndarray | pa.Array]:
-    """By output name: counts up to a lag, and previous values and means of a column at a depth."""
-    versions, added = table[version].to_numpy(), {}
-    ticks = table[clock].to_numpy()
+    """By output name: counts up to a lag, and previous values and means of a column at a depth.
+
+    `visibility` names the columns of a row's version and of the oldest and newest that it sees.
+    """
+    versions, oldest, newest = (numbers(table, name, unset) for name, unset in zip(visibility, (0, -_FAR, _FAR)))
+    distinct = np.unique(versions)
+    codes, too_old, newest_seen = (distinct.searchsorted(at, "right") for at in (versions, oldest - 1, newest))
+    added = {}
     for name, lag in counts.items():
         weights = numbers(table, weight, 0 if weight else 1) * (numbers(table, "_lag", lag) == lag)
-        added[name] = weight_at_most(versions, weights, np.stack((starts, _ends(ticks, starts, lag))), versions)
+        ranges = np.stack((starts, _ends(table[clock].to_numpy(), starts, lag)))
+        added[name] = weight_at_most(codes, weights, ranges, newest_seen)
+        if too_old.any():
+            added[name] -= weight_at_most(codes, weights, ranges, too_old)
+
+    deepest = max((depth for _, depth in (*previous.values(), *means.values())), default=0)
+    found = np.array(list(islice(_steps_back(versions, oldest, newest, starts), deepest)))
     for name, (column, depth) in previous.items():
-        *_, found = islice(_steps_back(versions, starts), depth)
-        added[name] = table[column].combine_chunks().take(pa.array(found, mask=found < 0))
+        added[name] = table[column].combine_chunks().take(pa.array(found[depth - 1], mask=found[depth - 1] < 0))
     for name, (column, depth) in means.items():
-        found = np.stack(list(islice(_steps_back(versions, starts), depth))[::-1])
-        values = np.where(found >= 0, numbers(table, column, np.nan)[found], np.nan)
+        values = np.where(found >= 0, numbers(table, column, np.nan)[found], np.nan)[:depth]
         with np.errstate(invalid="ignore"):
-            added[name] = np.nansum(values, axis=0) / np.count_nonzero(~np.isnan(values), axis=0)
+            added[name] = np.nansum(values[::-1], axis=0) / np.count_nonzero(~np.isnan(values), axis=0)
     return added
 
 
@@ -46,18 +57,30 @@ def _ends(ticks: np.ndarray, starts: np.ndarray, lag: int) -> np.ndarray:
     return place.searchsorted(limit, "right")
 
 
-def _steps_back(versions: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-    """For each row, the index of the last earlier row that it sees, then of the one before; -1 if none."""
-    # least[k][i] is the lowest version among the 2^k rows that end at row i.
-    least, longest = [versions], (np.arange(starts.size) - starts).max()
-    while (width := 1 << (len(least) - 1)) < longest:
-        least.append(np.concatenate((least[-1][:width], np.minimum(least[-1][width:], least[-1][:-width]))))
+def _steps_back(
+    versions: np.ndarray, oldest: np.ndarray, newest: np.ndarray, starts: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each row, the index of the last earlier row that it sees, then of the one before; -1 if none.
+
+    Every range of versions contains 0. A run of rows is therefore hidden if, on both sides of 0,
+    its nearest version is out of reach, and runs of 2^k rows can be skipped at once.
+    """
+    reach = np.stack((newest, -oldest))
+    distances = np.stack((versions, -versions))
+    # nearest[k][side, i] is the least distance from 0 among the 2^k rows that end at row i.
+    nearest, longest = [np.where(distances < 0, _FAR + 1, distances)], (np.arange(starts.size) - starts).max()
+    while (width := 1 << (len(nearest) - 1)) < longest:
+        shorter = nearest[-1]
+        nearest.append(np.hstack((shorter[:, :width], np.minimum(shorter[:, width:], shorter[:, :-width]))))
+
+    def is_hidden(level: int, rows: np.ndarray) -> np.ndarray:
+        return (nearest[level].take(at[rows], axis=1, mode="clip") > reach.take(rows, axis=1)).all(axis=0)
 
     at = np.arange(versions.size)
     while True:
         at -= 1
-        hidden = np.flatnonzero((at >= starts) & (versions.take(at, mode="clip") > versions))
-        for level in reversed(range(len(least))):
-            all_later = least[level].take(at[hidden], mode="clip") > versions[hidden]
-            at[hidden] -= all_later * (1 << level)
+        looking = np.flatnonzero(at >= starts)
+        skipping = looking[is_hidden(0, looking)]
+        for level in reversed(range(len(nearest))):
+            at[skipping] -= is_hidden(level, skipping) << level
         yield np.where(at >= starts, at, -1)

@@ -13,13 +13,14 @@ from tillwatch.functions.columns import named
 from tillwatch.medallion import features
 from tillwatch.medallion.cursors import Loads
 from tillwatch.medallion.features import HISTORY_INPUTS, NO_TIME, RECENT_TRANSACTIONS, with_second
-from tillwatch.operators.history import with_statistics
+from tillwatch.operators.history import Visibility, with_statistics
 from tillwatch.operators.skew import Lookup
 from tillwatch.sources.folders import stage
 
 # Earlier rows form load 0, and the arriving loads are numbered from 1.
-_CUSTOMER = replace(features.CUSTOMER_TIMELINE, version="_load")
-_DEVICE = replace(features.DEVICE_TIMELINE, version="_load", weight="_uses")
+_UP_TO_OWN_LOAD = Visibility("_load", oldest=None, newest="_load")
+_CUSTOMER = replace(features.CUSTOMER_TIMELINE, visibility=_UP_TO_OWN_LOAD)
+_DEVICE = replace(features.DEVICE_TIMELINE, visibility=_UP_TO_OWN_LOAD, weight="_uses")
 
 # A slice of a heavy key is sent a few rows per load, so this bounds the size of a task.
 LOADS_AT_ONCE = 10_000

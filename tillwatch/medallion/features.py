@@ -9,7 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
-from tillwatch.operators.history import CountUpTo, Previous, RecentMean, Statistic, Timeline, uses, with_statistics
+from tillwatch.operators.history import (
+    CountUpTo,
+    Previous,
+    RecentMean,
+    Statistic,
+    Timeline,
+    Visibility,
+    uses,
+    with_statistics,
+)
 
 HIGH_RISK_COUNTRIES = ("RU", "CH")
 FRESH_ACCOUNT_MINUTES = 3 * 24 * 60
@@ -77,15 +86,16 @@ def with_history_features(
     of_customer: Sequence[Statistic] = (velocity, recent_behaviour),
     of_device: Sequence[Statistic] = (device_use,),
     scope: Sequence[str] = (),
+    visibility: Visibility | None = None,
 ) -> DataFrame:
     """Add history features, with one shuffle by customer and one by device.
 
-    Rows see each other only if they agree in the `scope` columns.
+    Rows see each other only if they agree in the `scope` columns, and as far as `visibility` allows.
     """
     total_rows = silver.count()
     rows = source = with_second(silver)
     for timeline, statistics in ((CUSTOMER_TIMELINE, of_customer), (DEVICE_TIMELINE, of_device)):
         if statistics:
-            scoped = replace(timeline, keys=[*timeline.keys, *scope])
+            scoped = replace(timeline, keys=[*timeline.keys, *scope], visibility=visibility)
             rows = with_statistics(rows, scoped, statistics, source, total_rows)
     return rows.drop("_second")

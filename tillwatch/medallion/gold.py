@@ -1,14 +1,13 @@
 """Rebuilding and extending the gold mart.
 
 An incremental run gives features to the rows loaded after its cursor, and lets them see two days
-of earlier loads. Any number of such runs is computed in one job, with the run as part of the key.
+of earlier loads. Any number of such runs is computed in one job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from tillwatch.medallion.arrivals import with_features_on_arrival
 from tillwatch.medallion.cursors import Loads, newest
 from tillwatch.medallion.features import HISTORY_INPUTS, with_history_features, with_row_features
 from tillwatch.medallion.rules import Watchlists, with_rule_verdict
+from tillwatch.operators.history import Visibility
 from tillwatch.operators.skew import Lookup
 from tillwatch.sources.tables import Table
 
@@ -37,17 +37,18 @@ def append_gold(silver: DataFrame, watchlists: Watchlists, gold: Table, run_time
     """
     cursor = newest(gold.read(), "ingested_at")
     pending = _loaded_after(silver, cursor)
-    runs = _pending_runs(pending, cursor, run_times)
-    if not runs:
+    limits = _run_limits(pending, cursor, run_times)
+    if not limits:
         gold.create_if_missing()
         return gold.no_rows()
 
-    in_reach = _loaded_after(silver, runs[0]["_cursor"] - CONTEXT)
-    if len(runs) == 1:
+    in_reach = _loaded_after(silver, limits[0] - CONTEXT)
+    if len(limits) == 2:
         featured = _loaded_after(with_history_features(_packed(in_reach)), cursor)
     else:
-        run_table = gold.spark.createDataFrame(pa.Table.from_pylist(runs))
-        featured = _with_features_per_run(_packed(pending), in_reach, run_table)
+        run = _count_before_load(limits)
+        own = _packed(pending).withColumns({"_cursor": F.lit(limits)[run - 1], "_last_load": F.lit(limits)[run]})
+        featured = _with_features_per_run(own, in_reach)
     return gold.append(_finished(featured, watchlists, pending))
 
 
@@ -64,46 +65,51 @@ def append_gold_with_full_history(silver: DataFrame, watchlists: Watchlists, gol
 
 def with_features_per_load(silver: DataFrame) -> DataFrame:
     """Add the history features that an incremental run after every load would have stored."""
-    loads = Loads(silver).in_sequence()
-    runs = loads.select(*named(_cursor=F.coalesce("previous", F.col("loaded") - 1), _run=F.col("loaded")))
-    return _with_features_per_run(silver, silver, runs)
+    loaded = F.col("loaded")
+    run = named(ingested_at=F.timestamp_micros(loaded), _cursor=F.coalesce("previous", loaded - 1), _last_load=loaded)
+    runs = Lookup(Loads(silver).in_sequence().select(run), ["ingested_at"])
+    return _with_features_per_run(runs.join(silver), silver)
 
 
 def _loaded_after(rows: DataFrame, cursor: int | None) -> DataFrame:
     return rows if cursor is None else rows.where(F.col("ingested_at") > clock.instant(cursor))
 
 
-def _pending_runs(pending: DataFrame, cursor: int | None, run_times: Sequence[int]) -> list[dict[str, int]]:
-    """The runs that have rows, in order. Each owns the loads after its `_cursor` up to its `_run`."""
+def _count_before_load(times: Sequence[int]) -> Column:
+    """How many of these few instants lie before the row's load."""
+    return F.size(F.filter(F.lit(list(times)), lambda time: time < F.unix_micros("ingested_at")))
+
+
+def _run_limits(pending: DataFrame, cursor: int | None, run_times: Sequence[int]) -> list[int]:
+    """The first cursor, then the last load of each run that has rows; nothing if none has."""
     loaded = F.unix_micros("ingested_at")
-    runs_missed = F.size(F.filter(F.lit(list(run_times)), lambda time: loaded > time))
-    ends = named(first=F.min(loaded), last=F.max(loaded))
-    spans = pending.dropna(subset="ingested_at").groupBy(runs_missed).agg(*ends)
-    runs = []
-    for span in sorted(spans.collect()):
-        runs.append({"_cursor": span.first - 1 if cursor is None else cursor, "_run": span.last})
-        cursor = span.last
-    return runs
+    runs = pending.where(loaded.isNotNull()).groupBy(_count_before_load(run_times))
+    spans = sorted(runs.agg(*named(first=F.min(loaded), last=F.max(loaded))).collect())
+    if not spans:
+        return []
+    return [spans[0].first - 1 if cursor is None else cursor, *(span.last for span in spans)]
 
 
-def _with_features_per_run(pending: DataFrame, in_reach: DataFrame, runs: DataFrame) -> DataFrame:
-    """History features for several runs at once.
+def _with_features_per_run(own: DataFrame, in_reach: DataFrame) -> DataFrame:
+    """History features for rows that each name the `_cursor` and the `_last_load` of their run.
 
-    A row is copied to the later runs that see it, with only the columns that the features read.
-    Rows meet runs by an equality on the day of the load, so there is no range join.
+    The runs that end in the same two-day period are computed together, each row seeing only the
+    loads of its own run. However frequent the runs are, a row is thus context to at most two
+    periods. It meets them by an equality on the day of its load, so there is no range join.
     """
-    loaded, cursor, last_load = F.unix_micros("ingested_at"), F.col("_cursor"), F.col("_run")
-    days = F.sequence(*(clock.epoch_day(F.timestamp_micros(end)) for end in (cursor - CONTEXT, last_load)))
-    runs_by_day = Lookup(runs.withColumn("_day", F.explode(days)), ["_day"])
-
-    def with_runs(rows: DataFrame, after: Column, until: Column) -> DataFrame:
-        joined = runs_by_day.join(rows.withColumn("_day", clock.epoch_day("ingested_at")), "inner")
-        return joined.where((loaded > after) & (loaded <= until))
-
-    own = with_runs(pending, cursor, last_load)
-    context = with_runs(in_reach.select(*HISTORY_INPUTS), cursor - CONTEXT, cursor)
-    featured = with_history_features(own.unionByName(context, allowMissingColumns=True), scope=["_run"])
-    return featured.where(loaded > cursor).drop("_day", "_cursor", "_run")
+    loaded, cursor, period = F.unix_micros("ingested_at"), F.col("_cursor"), F.col("_period")
+    own = own.withColumn("_period", F.col("_last_load") - F.pmod("_last_load", CONTEXT))
+
+    days = F.sequence(*(clock.epoch_day(F.timestamp_micros(end)) for end in (cursor - CONTEXT, cursor)))
+    periods = own.groupBy("_period").agg(F.min(cursor).alias("_cursor")).withColumn("_day", F.explode(days))
+    dated = in_reach.select(*HISTORY_INPUTS, clock.epoch_day("ingested_at").alias("_day"))
+    context = Lookup(periods, ["_day"]).join(dated, "inner").where(loaded.between(cursor - CONTEXT + 1, cursor))
+
+    times = {"_loaded": loaded, "_oldest": cursor - CONTEXT + 1, "_newest": F.col("_last_load")}
+    rows = own.unionByName(context.drop("_day", "_cursor"), allowMissingColumns=True)
+    rows = rows.withColumns({name: time - period for name, time in times.items()}).drop("_cursor", "_last_load")
+    featured = with_history_features(rows, scope=["_period"], visibility=Visibility(*times))
+    return featured.where(F.isnotnull("_newest")).drop("_period", *times)
 
 
 def _packed(silver: DataFrame) -> DataFrame:

@@ -7,19 +7,21 @@ other, so a link with a million members costs a million rows.
 from __future__ import annotations
 
 from functools import cached_property, reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillwatch.functions.columns import bigint, named
-from tillwatch.kernels.graphs import label_edges, search_from_sources
+from tillwatch.kernels.graphs import label_edges, search_from_frontier
 from tillwatch.operators.scan import scan_groups
 from tillwatch.operators.skew import HeavyKeys, Lookup, task_rows
 from tillwatch.schemas import WHOLE
 from tillwatch.sources.folders import stage
 
+# How far a search first advances in a large component before it looks whether the rest has fallen apart.
+_FIRST_LEVELS = 4
+
 
 class SharedLinks:
     """The distinct memberships of those links that have two or more members."""
@@ -39,19 +41,29 @@ class SharedLinks:
         return stage(Lookup(labels, ["member"], self.total_rows).join(self._rows.drop("_hub")))
 
     def nearest_sources(self, sources: DataFrame) -> DataFrame:
-        """`hops` to the nearest of the distinct source members, and the least `source` at that distance.
+        """`hops` to the nearest of the distinct source members, and the least `source` at that distance."""
+        start = stage(sources.select("member", *named(hops=bigint(0), source=F.col("member"))))
+        return reduce(DataFrame.unionByName, self._search(start, _FIRST_LEVELS), start)
+
+    def _search(self, frontier: DataFrame, most_levels: int) -> list[DataFrame]:
+        """The members beyond a frontier of equally distant ones.
 
         Components that fit a task are searched there in one pass, however long their chains are.
+        In larger ones the frontier advances by joins, until what lies beyond it falls apart.
         """
-        marks = Lookup(sources.withColumn("is_source", F.lit(True)), ["member"])
-        marked, heavy = marks.join(self.with_components), HeavyKeys.find(self.with_components, ["component"])
-        small, large = heavy.split(marked) if heavy else (marked, None)
-
-        added = [StructField("hops", WHOLE), StructField("source", sources.schema["member"].dataType)]
-        inputs = ["member", "link", "is_source"]
-        searched = scan_groups(small.repartition("component"), ["component"], [], inputs, search_from_sources, added)
-        found = [_as_own_source(marks.table), searched.where("hops > 0").select("member", "hops", "source").distinct()]
-        return reduce(DataFrame.unionByName, found + (_search_by_levels(stage(large)) if heavy else []))
+        marked = Lookup(frontier, ["member"], frontier.count()).join(self.with_components)
+        heavy = HeavyKeys.find(self.with_components, ["component"])
+        if heavy is None:
+            return [_search_in_tasks(marked)]
+        small, large = heavy.split(marked)
+        large = stage(large)
+        *passed, frontier = _advance(large, most_levels)
+        found = [_search_in_tasks(small), *passed[1:], frontier]
+        if frontier.isEmpty():
+            return found
+        behind = Lookup(reduce(DataFrame.unionByName, passed).select("member"), ["member"])
+        beyond = SharedLinks(behind.join(large.select("member", "link"), "left_anti"))
+        return found + beyond._search(frontier, 2 * most_levels)
 
 
 def _components(edges: DataFrame, total_edges: int, depth: int = 0) -> DataFrame:
@@ -82,26 +94,30 @@ def _components(edges: DataFrame, total_edges: int, depth: int = 0) -> DataFrame
     return above.join(merges.table).select("node", F.coalesce("component", "merged").alias("component"))
 
 
-def _search_by_levels(memberships: DataFrame) -> list[DataFrame]:
-    """Breadth-first search by joins, for components of any size: one staged table per distance from 1."""
-    pairs = memberships.select("member", "link")
+def _search_in_tasks(marked: DataFrame) -> DataFrame:
+    """Breadth-first search within small components, from the members that already have their `hops`."""
+    added = [StructField("found_hops", WHOLE), StructField("found_source", marked.schema["member"].dataType)]
+    inputs = ["member", "link", "hops", "source"]
+    searched = scan_groups(marked.repartition("component"), ["component"], [], inputs, search_from_frontier, added)
+    reached = searched.where(F.isnull("hops") & F.isnotnull("found_hops"))
+    return reached.select("member", *named(hops=F.col("found_hops"), source=F.col("found_source"))).distinct()
+
+
+def _advance(marked: DataFrame, most_levels: int) -> list[DataFrame]:
+    """Breadth-first search by joins: the members that already have their `hops`, then each next level."""
+    pairs = marked.select("member", "link")
     crowded = {key: HeavyKeys.find(pairs, [key]) for key in pairs.columns}
 
     def spread(reached: DataFrame, over: str, to: str) -> DataFrame:
-        reached = reached.select(over, "source")
         met = crowded[over].salted_join(pairs, reached, "inner") if crowded[over] else pairs.join(reached, over)
-        return met.groupBy(to).agg(F.min("source").alias("source"))
+        return met.groupBy(to, "hops").agg(F.min("source").alias("source"))
 
-    levels = [stage(_as_own_source(memberships.where("is_source")).distinct())]
-    for hops in count(1):
+    levels = [stage(marked.where(F.isnotnull("hops")).select("member", "hops", "source").distinct())]
+    for _ in range(most_levels):
         neighbours = spread(spread(levels[-1], "member", "link"), "link", "member")
         # A neighbour that isn't new can only be at the last distance or the one before it.
         fresh = neighbours.join(reduce(DataFrame.unionByName, levels[-2:]), "member", "left_anti")
-        level = stage(fresh.withColumn("hops", bigint(hops)))
-        if level.isEmpty():
-            return levels[1:]
-        levels.append(level)
-
-
-def _as_own_source(members: DataFrame) -> DataFrame:
-    return members.select("member", *named(hops=bigint(0), source=F.col("member")))
+        levels.append(stage(fresh.withColumn("hops", F.col("hops") + 1)))
+        if levels[-1].isEmpty():
+            break
+    return levels

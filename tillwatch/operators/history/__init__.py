@@ -18,7 +18,7 @@ from tillwatch.operators.history.measures import (
     RecentMean,
     Total,
 )
-from tillwatch.operators.history.timeline import Timeline
+from tillwatch.operators.history.timeline import Timeline, Visibility
 
 __all__ = [
     "CountUpTo",
@@ -34,6 +34,7 @@ __all__ = [
     "Statistic",
     "Timeline",
     "Total",
+    "Visibility",
     "uses",
     "with_measures",
     "with_statistics",

@@ -102,7 +102,7 @@ def measure_whole_keys(rows: DataFrame, timeline: Timeline, measures: Measures,
 def _measured(
     clustered: DataFrame, timeline: Timeline, measures: Measures, value_of: Callable[[str, Windowed], Column]
 ) -> DataFrame:
-    if timeline.version:
+    if timeline.visibility:
         return _measured_by_version(clustered, timeline, measures)
     # Counts are ordered by the clock alone. Coming last, they reuse the sort of the other windows.
     windowed = sorted(of_kind(measures, Windowed).items(), key=lambda entry: isinstance(entry[1], CountUpTo))
@@ -123,8 +123,9 @@ def _measured_by_version(clustered: DataFrame, timeline: Timeline, measures: Mea
     added = [StructField(name, WHOLE) for name in counts]
     added += [StructField(name, clustered.schema[column].dataType) for name, (column, _) in previous.items()]
     added += [StructField(name, REAL) for name in means]
-    columns = {"version": timeline.version, "clock": timeline.clock, "weight": timeline.weight}
+    columns = {"visibility": tuple(timeline.visibility), "clock": timeline.clock, "weight": timeline.weight}
     kernel = partial(measure_visible, **columns, counts=counts, previous=previous, means=means)
-    wanted = {*columns.values(), "_lag", *(measure.column for measure in measures.values())}
+    measured = (measure.column for measure in measures.values())
+    wanted = {*timeline.visibility, timeline.clock, timeline.weight, "_lag", *measured}
     inputs = [name for name in clustered.columns if name in wanted]
     return scan_groups(clustered, timeline.keys, timeline.order, inputs, kernel, added)

@@ -26,9 +26,9 @@ class Slices(Frames):
 
     def __init__(self, source: DataFrame, timeline: Timeline, measures: Measures, cuts: Cuts):
         one_slice = [*timeline.keys, "_slice", "_task"]
-        super().__init__(Timeline(one_slice, ["_clock", *timeline.order], "_weight", timeline.version))
+        super().__init__(Timeline(one_slice, ["_clock", *timeline.order], "_weight", timeline.visibility))
         self._uncut, self._measures, self._cuts = timeline, measures, cuts
-        self._version = [timeline.version] if timeline.version else []
+        self._version = [timeline.visibility.version] if timeline.visibility else []
         inputs = [*timeline.order, *self._version, *(measure.column for measure in measures.values())]
         self._heavy = stage(
             self._placed(cuts.attach(source, "inner")).select(

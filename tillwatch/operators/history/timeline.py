@@ -5,24 +5,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+class Visibility(NamedTuple):
+    """BIGINT columns that limit what a row sees: its `version`, and the `oldest` and `newest` that it sees.
+
+    A version is, for instance, the time at which the row was loaded. Every row's range must contain 0.
+    """
+
+    version: str
+    oldest: str | None
+    newest: str
+
+
 @dataclass(frozen=True)
 class Timeline:
     """The columns that group rows into histories and those that order each history.
 
     The first order column is the clock, a number that is never null. A row counts as `weight` rows
-    in `CountUpTo`. Given a `version` column of whole numbers from 0, such as the number of the load
-    that brought the row, a row sees only the rows of its own and lower versions.
+    in `CountUpTo`.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     weight: str | None = None
-    version: str | None = None
+    visibility: Visibility | None = None
 
     @property
     def clock(self) -> str:
