@@ -33,6 +33,13 @@ def test_a_mistaken_query_is_refused(odd, arguments):
         cli.main(["query", *arguments, "--data", odd.folder])
 
 
+def test_a_missing_model_or_table_is_named(tmp_path):
+    with pytest.raises(SystemExit, match="no model has been stored"):
+        cli.main(["publish", "--warehouse", str(tmp_path)])
+    with pytest.raises(SystemExit, match="nothing at .*scored_transactions"):
+        cli.main(["query", "business_summary", "--data", str(tmp_path)])
+
+
 def test_every_query_is_listed_with_one_line_about_it(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()

@@ -30,7 +30,7 @@ from tillwatch.operators.history import (
     with_measures,
 )
 from tillwatch.operators.history.estimates import estimate_past_quantiles
-from tillwatch.operators.history.slices import Slices
+from tillwatch.operators.history.slices import gather_slices
 from tillwatch.operators.skew import HeavyKeys
 
 
@@ -191,7 +191,7 @@ def test_a_slice_and_its_digest_stay_small_after_a_burst(spark):
     table = spark.range(20_000).withColumns({"owner": F.lit("one"), "clock": clock, "value": F.sin("id")})
     measures = {"count": CountUpTo(LAG), "median": PastQuantile("value", 0.5), "previous": Previous("value")}
     cuts = Cuts.find(table, TIMELINE.keys, TIMELINE.order, slice_rows, [LAG])
-    sizes = Slices(table, TIMELINE, measures, cuts).gather(table, tasks=8).groupBy("_slice").count()
+    sizes = gather_slices(table, table, TIMELINE, measures, cuts, tasks=8).groupBy("_slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 8 * slice_rows
 
 

@@ -6,6 +6,8 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from tillwatch import schemas
 from tillwatch.forensics import diagnostics, reports
 from tillwatch.forensics.publish import publish
@@ -32,7 +34,14 @@ _DAILY_REPORTS = (
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.run(options)
+    try:
+        options.run(options)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SystemExit(f"there is nothing at {error.getMessageParameters()['path']}") from None
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -49,7 +58,7 @@ def _train(options: argparse.Namespace) -> None:
     """Train the classifier on gold without its last 15 days, and store it."""
     warehouse = Warehouse(build_session(), options.warehouse)
     split = TimeSplit.before_last_window(warehouse.gold.read())
-    training_report(train(split).save(warehouse.spark, warehouse.model_path), split).show()
+    training_report(train(split).save(warehouse.spark, warehouse.model_path), split).show(truncate=False)
 
 
 def _publish(options: argparse.Namespace) -> None:

@@ -48,7 +48,7 @@ def refresh(
 ) -> DataFrame:
     """Carry raw records into silver and then gold, and return the gold rows that were written.
 
-    Each table keeps its own cursor, so after a stop at any point the next call completes the work.
+    Each table keeps its own cursor, so after a stop at any point the same call completes the work.
     """
     with staging_scope(warehouse.spark):
         if reset:

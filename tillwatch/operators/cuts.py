@@ -39,20 +39,10 @@ class Cuts:
         With `shifts`, the pieces are also balanced in the rows that lie that much earlier in the
         leading column. The sample only steers the division of work, never a result.
         """
-        fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / piece_rows)
-        leading = F.col(order[0])
-        sample = rows.select(*keys, *order).sample(fraction, seed=0)
-        if shifts:
-            sample = sample.withColumn(order[0], F.explode(F.array(leading, *(leading + shift for shift in shifts))))
-
-        in_order = Window.partitionBy(*keys).orderBy(*order)
-        step = round(fraction * piece_rows) * (1 + len(shifts))
-        numbered = sample.withColumn("_place", F.row_number().over(in_order) - 1)
-        marks = numbered.where((F.col("_place") > 0) & (F.col("_place") % step == 0))
-        cuts = marks.withColumn("_cut", _point(order, F.lag(leading).over(in_order).eqNullSafe(leading)))
+        marks = _sampled_marks(rows, keys, order, piece_rows, shifts).groupBy(*keys, "_cut").count()
         per_key = named(_cuts=F.sort_array(F.collect_list("_cut")), _marks=F.sum("count"), _tied=F.max("count"))
-
-        found = cuts.groupBy(*keys, "_cut").count().groupBy(*keys).agg(*per_key).toArrow()
+        # There is one mark per piece, so `piece_rows` bounds what is collected.
+        found = marks.groupBy(*keys).agg(*per_key).toArrow()
         if not len(found):
             return None
         largest_key, largest_tie = (piece_rows * pc.max(found[marks]).as_py() for marks in ("_marks", "_tied"))
@@ -81,6 +71,10 @@ class Cuts:
             attached, name, lambda cut: F.when(cut["_within"], cut[leading] < value).otherwise(cut[leading] <= value)
         )
 
+    def start_of(self, piece: str) -> Column:
+        """The value of the leading column at which a piece begins; null for a key's first piece."""
+        return F.get("_cuts", F.col(piece) - 1)[self.order[0]]
+
     def _with_cuts_passed(self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]) -> DataFrame:
         """A binary search, unrolled so that it stays in generated code and never copies the array."""
         passed, most_cuts = F.lit(0), self.largest_key // self.piece_rows
@@ -92,5 +86,20 @@ class Cuts:
         return rows.withColumn(name, F.explode(F.array(passed)))
 
 
+def _sampled_marks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int, shifts: Sequence[int]
+) -> DataFrame:
+    """A `_cut` for each piece's worth of a key's sampled rows; rows that tie in the order repeat theirs."""
+    fraction, leading = min(1.0, SAMPLED_ROWS_PER_PIECE / piece_rows), F.col(order[0])
+    sample = rows.select(*keys, *order).sample(fraction, seed=0)
+    shifted = sample.withColumn(order[0], F.explode(F.array(leading, *(leading + shift for shift in shifts))))
+
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    step = round(fraction * piece_rows) * (1 + len(shifts))
+    numbered = shifted.withColumn("_place", F.row_number().over(in_order) - 1)
+    marks = numbered.where((F.col("_place") > 0) & (F.col("_place") % step == 0))
+    return marks.withColumn("_cut", _point(order, F.lag(leading).over(in_order).eqNullSafe(leading)))
+
+
 def _point(order: Sequence[str], within: Column) -> Column:
     return F.struct(order[0], within.alias("_within"), *order[1:])

@@ -24,7 +24,7 @@ from tillwatch.operators.history.measures import (
     of_kind,
 )
 from tillwatch.operators.history.order_statistics import with_order_statistics
-from tillwatch.operators.history.slices import Slices
+from tillwatch.operators.history.slices import SliceFrames, gather_slices
 from tillwatch.operators.history.timeline import Frames, Timeline
 from tillwatch.operators.scan import scan_groups
 from tillwatch.operators.skew import slice_rows, task_count, task_rows
@@ -87,26 +87,25 @@ def with_measures(
         numbered = stage(rows.withColumn("_copy", F.monotonically_increasing_id()))
         by_copy = replace(timeline, order=[*timeline.order, "_copy"])
         return with_measures(numbered, by_copy, measures, most_rows=most_rows).drop("_copy")
-    slices = Slices(source, timeline, measures, cuts)
-    measured = _measured(slices.gather(rows, task_count(spark, most_rows)), slices.timeline, measures, slices.value_of)
+    slices = gather_slices(rows, source, timeline, measures, cuts, task_count(spark, most_rows))
+    measured = _measured(slices, SliceFrames(timeline), measures)
     return measured.where(F.isnull("_stands_for")).select(*rows.columns, *measures)
 
 
 def measure_whole_keys(rows: DataFrame, timeline: Timeline, measures: Measures, most_rows: int = 0) -> DataFrame:
     """`with_measures` for keys that are known to fit a task."""
-    frames, tasks = Frames(timeline), task_count(rows.sparkSession, most_rows)
+    tasks = task_count(rows.sparkSession, most_rows)
     clustered = rows.repartition(tasks, *timeline.keys) if tasks else rows.repartition(*timeline.keys)
-    return _measured(clustered, timeline, measures, lambda _, measure: measure.within(frames))
+    return _measured(clustered, Frames(timeline), measures)
 
 
-def _measured(
-    clustered: DataFrame, timeline: Timeline, measures: Measures, value_of: Callable[[str, Windowed], Column]
-) -> DataFrame:
+def _measured(clustered: DataFrame, frames: Frames, measures: Measures) -> DataFrame:
+    timeline = frames.timeline
     if timeline.visibility:
         return _measured_by_version(clustered, timeline, measures)
     # Counts are ordered by the clock alone. Coming last, they reuse the sort of the other windows.
     windowed = sorted(of_kind(measures, Windowed).items(), key=lambda entry: isinstance(entry[1], CountUpTo))
-    rows = clustered.withColumns({name: value_of(name, measure) for name, measure in windowed})
+    rows = clustered.withColumns({name: measure.value(frames, name) for name, measure in windowed})
     if of_kind(measures, OrderStatistic):
         return with_order_statistics(rows, timeline.keys, timeline.order, measures)
     return rows

@@ -27,6 +27,14 @@ class Windowed(Measure):
     def within(self, frames: Frames) -> Column:
         """The value, going by the rows in the frames."""
 
+    def continued(self, frames: Frames, carry: Column) -> Column:
+        """The value in a slice of a history. The carry is null where there is nothing to receive."""
+        return self.within(frames)
+
+    def value(self, frames: Frames, name: str) -> Column:
+        carry = frames.carry(name)
+        return self.within(frames) if carry is None else self.continued(frames, carry)
+
 
 @dataclass(frozen=True)
 class CountUpTo(Windowed):
@@ -76,10 +84,6 @@ class Carried(Windowed):
     def carry(self, summary: Column, slices: Frames) -> Column:
         """What a slice receives, from frames over the summaries of its key."""
 
-    @abstractmethod
-    def continued(self, frames: Frames, carry: Column) -> Column:
-        """The value within a slice. The carry is null where there is nothing to receive."""
-
 
 def _plus(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
@@ -203,8 +207,11 @@ class Entropy(Windowed):
         known = F.count(self.column).over(by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         return F.zeroifnull(F.avg(self._surprise(equal, known)).over(frames.whole))
 
+    def continued(self, frames: Frames, carry: Column) -> Column:
+        return F.coalesce(carry, self.within(frames))
+
     def per_key(self, rows: DataFrame, key: str, name: str) -> DataFrame:
-        """The entropy of a few large keys, from counts that are combined before the shuffle."""
+        """The carry of a few large keys, from counts that are combined before the shuffle."""
         values = rows.groupBy(key, self.column).agg(F.count(self.column).alias("_equal"))
         totals = values.groupBy(key).agg(F.sum("_equal").alias("_known"))
         equal, known = F.col("_equal"), F.col("_known")

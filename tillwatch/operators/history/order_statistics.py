@@ -42,8 +42,8 @@ def with_order_statistics(
     return scan_groups(clustered, keys, order, inputs, kernel, added)
 
 
-def stand_ins(heavy: DataFrame, order: Sequence[str], measures: Measures, bin_rows: int) -> list[DataFrame]:
-    """What the slices of the heavy rows must know about earlier values, for the order statistics asked."""
+def earlier_values(heavy: DataFrame, order: Sequence[str], measures: Measures, bin_rows: int) -> list[DataFrame]:
+    """The stand-ins that the slices of the heavy rows need for the order statistics among the measures."""
     if not of_kind(measures, OrderStatistic):
         return []
     column = _column_of(measures)

@@ -1,7 +1,14 @@
 """Slices of heavy keys, each with a digest of the history before it.
 
-A digest is made of stand-in rows, which sort before the slice's own rows and so fall into the same
-window frames, and of carried values. Both come from a narrow copy of the heavy keys' rows.
+A digest consists of carried values and of stand-in rows. Stand-ins sort before the slice's own
+rows, and so fall into the same window frames as the real past would. An ordinary key is a single
+slice without a digest. These working columns appear here and in the modules that make stand-ins:
+
+    _key, _slice   the number of a heavy key, and of a slice within it from 0 to `_last_slice`
+    _on_cut        whether the row has the clock value, or tick, at which its slice begins
+    _clock         the tick by which a row or stand-in is sorted
+    _weight, _lag  what it adds to counts, and the one lag for which it does so, if not for all
+    _stands_for    null on own rows; on a stand-in, the number of earlier values that it represents
 """
 
 from __future__ import annotations
@@ -9,37 +16,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import bigint, named
 from tillwatch.operators.cuts import Cuts
-from tillwatch.operators.history import order_statistics
-from tillwatch.operators.history.measures import Carried, CountUpTo, Entropy, Measures, Recent, Windowed, of_kind
+from tillwatch.operators.history import order_statistics, stand_ins
+from tillwatch.operators.history.measures import Carried, CountUpTo, Entropy, Measures, Recent, of_kind
 from tillwatch.operators.history.timeline import Frames, Timeline
 from tillwatch.sources.folders import stage
 
-_BEFORE_ALL_TICKS = -(2**62)
-
-
-class Slices(Frames):
-    """Window frames over slices and their stand-ins. An ordinary key is one slice without any."""
-
-    def __init__(self, source: DataFrame, timeline: Timeline, measures: Measures, cuts: Cuts):
-        one_slice = [*timeline.keys, "_slice", "_task"]
-        super().__init__(Timeline(one_slice, ["_clock", *timeline.order], "_weight", timeline.visibility))
-        self._uncut, self._measures, self._cuts = timeline, measures, cuts
-        self._version = [timeline.visibility.version] if timeline.visibility else []
-        inputs = [*timeline.order, *self._version, *(measure.column for measure in measures.values())]
-        self._heavy = stage(
-            self._placed(cuts.attach(source, "inner")).select(
-                "_key",
-                "_slice",
-                "_on_cut",
-                F.size("_cuts").alias("_last_slice"),
-                Frames(timeline).weight(0).alias("_rows"),
-                *dict.fromkeys(filter(None, inputs)),
-            )
-        )
+
+class SliceFrames(Frames):
+    """Window frames over the result of `gather_slices`."""
+
+    def __init__(self, uncut: Timeline):
+        one_slice = [*uncut.keys, "_slice", "_task"]
+        super().__init__(Timeline(one_slice, ["_clock", *uncut.order], "_weight", uncut.visibility))
 
     def own(self, column: str) -> Column:
         return F.when(F.isnull("_stands_for"), F.col(column))
@@ -47,99 +40,64 @@ class Slices(Frames):
     def weight(self, lag: int) -> Column:
         return F.when(F.coalesce("_lag", F.lit(lag)) == lag, F.col("_weight"))
 
-    def value_of(self, name: str, measure: Windowed) -> Column:
-        if isinstance(measure, Carried):
-            return measure.continued(self, F.col(f"_carry_{name}"))
-        if isinstance(measure, Entropy):
-            return F.coalesce(f"_carry_{name}", measure.within(self))
-        return measure.within(self)
-
-    def gather(self, rows: DataFrame, tasks: int) -> DataFrame:
-        """Shuffle each slice together with its digest. Own rows are those without a `_stands_for`."""
-        # The rows of a tick that is cut may lie in several slices, so only stand-ins count them.
-        weight = F.when(F.col("_on_cut"), 0).otherwise(Frames(self._uncut).weight(0))
-        placed = self._placed(self._cuts.attach(rows))
-        mixed = placed.withColumns({"_clock": F.col(self._uncut.clock), "_weight": weight}).drop("_cuts", "_on_cut")
-        if stand_ins := self._stand_ins():
-            # Whole rows stand in at the tick of the cut, and so directly before the slice's own.
-            located = _stacked(stand_ins).join(F.broadcast(self._cuts.table), "_key")
-            clock = F.coalesce("_clock", self._opening_tick()) if "_clock" in located.columns else self._opening_tick()
-            mixed = _stacked([mixed, located.withColumn("_clock", clock).drop("_cuts")])
-        else:
-            mixed = mixed.withColumn("_stands_for", F.lit(None).cast("long"))
-        # The slices of a key go to consecutive tasks, whereas hashing them would put several in one.
-        task = F.pmod(F.hash(*self._uncut.keys).cast("long") + F.col("_slice"), tasks).cast("int")
-        return self._with_carries(mixed.withColumn("_task", task).repartitionById(tasks, "_task"))
-
-    def _placed(self, attached: DataFrame) -> DataFrame:
-        rows = self._cuts.with_piece(attached, "_slice")
-        return rows.withColumn("_on_cut", self._opening_tick().eqNullSafe(F.col(self._uncut.clock)))
-
-    def _opening_tick(self) -> Column:
-        return F.get("_cuts", F.col("_slice") - 1)[self._uncut.clock]
-
-    def _stand_ins(self) -> list[DataFrame]:
-        values = order_statistics.stand_ins(self._heavy, self._uncut.order, self._measures, self._cuts.piece_rows)
-        stand_ins = [part.withColumn("_clock", F.lit(_BEFORE_ALL_TICKS)) for part in values]
-        if counts := of_kind(self._measures, CountUpTo):
-            stand_ins.append(self._earlier_ticks(sorted({count.lag for count in counts.values()})))
-        if recent := of_kind(self._measures, Recent):
-            stand_ins.append(self._last_rows(list(recent.values())))
-        return stand_ins
-
-    def _earlier_ticks(self, lags: Sequence[int]) -> DataFrame:
-        """Stand-ins that hold the weight of earlier ticks, for each lag.
-
-        A row starts to count once the lag has passed. The slice in which that happens needs its
-        exact tick; for all later slices it is just part of one total.
-        """
-        clock, exact, due_in = F.col(self._uncut.clock), F.col("_exact"), F.col("_due_in")
-        rows = self._cuts.attach_by_number(self._heavy).withColumn("_lag", F.explode(F.lit(lags)))
-        rows = self._cuts.with_first_piece_of(rows, "_due_in", clock + F.col("_lag"))
-        series = ["_key", "_last_slice", "_lag", *self._version, "_clock"]
-        folded = (
-            rows.withColumn("_exact", F.explode(F.lit([True, False])))
-            .where(~exact | F.col("_on_cut") | (due_in != F.col("_slice")))
-            .withColumns({"_clock": F.when(exact, clock), "_slice": F.when(exact, due_in).otherwise(due_in + 1)})
-            .where(F.col("_slice") <= F.col("_last_slice"))
-            .groupBy(*series, "_slice")
-            .agg(F.sum("_rows").alias("_rows"))
-        )
-        along = Window.partitionBy(*series).orderBy("_slice")
-        until = F.when(F.isnull("_clock"), F.coalesce(F.lead("_slice").over(along) - 1, "_last_slice"))
-        totals = folded.withColumns({"_weight": F.sum("_rows").over(along), "_until": F.coalesce(until, "_slice")})
-        return totals.select(
-            "_key",
-            F.explode(F.sequence("_slice", "_until")).alias("_slice"),
-            F.coalesce("_clock", F.lit(_BEFORE_ALL_TICKS)).alias("_clock"),
-            "_lag",
-            "_weight",
-            *self._version,
-            F.lit(0).alias("_stands_for"),
-        )
-
-    def _last_rows(self, recent: Sequence[Recent]) -> DataFrame:
-        """Copies of the last few rows that each version has before a slice; no other row can matter."""
-        order, depth = self._uncut.order, max(measure.depth for measure in recent)
-        columns = dict.fromkeys([*order, *self._version, *(measure.column for measure in recent)])
-        backward = Window.partitionBy("_key", "_slice", *self._version).orderBy(*map(F.desc, order))
-        tails = self._heavy.withColumn("_from_end", F.row_number().over(backward)).where(F.col("_from_end") <= depth)
-        outdated_in = F.lead("_slice", depth).over(Window.partitionBy("_key", *self._version).orderBy("_slice", *order))
-        needed = tails.withColumn("_until", F.coalesce(outdated_in, "_last_slice")).where("_until > _slice")
-        visited = F.explode(F.sequence(F.col("_slice") + 1, "_until"))
-        return needed.select("_key", visited.alias("_slice"), *columns, F.lit(0).alias("_stands_for"))
-
-    def _with_carries(self, rows: DataFrame) -> DataFrame:
-        """Add `_carry_<name>` columns, from tables with at most one row per slice."""
-        if carried := of_kind(self._measures, Carried):
-            slices = Frames(Timeline(["_key"], ["_slice"]))
-            summaries = [measure.summary().alias(name) for name, measure in carried.items()]
-            carries = [measure.carry(F.col(name), slices).alias(f"_carry_{name}") for name, measure in carried.items()]
-            per_slice = self._heavy.groupBy("_key", "_slice").agg(*summaries).select("_key", "_slice", *carries)
-            rows = rows.join(F.broadcast(per_slice), ["_key", "_slice"], "left")
-        for name, entropy in of_kind(self._measures, Entropy).items():
-            rows = rows.join(F.broadcast(entropy.per_key(self._heavy, "_key", f"_carry_{name}")), "_key", "left")
-        return rows
+    def carry(self, name: str) -> Column:
+        return F.col(_carry_of(name))
+
+
+def gather_slices(
+    rows: DataFrame, source: DataFrame, timeline: Timeline, measures: Measures, cuts: Cuts, tasks: int
+) -> DataFrame:
+    """Shuffle each slice of the rows together with its digest, which is made from `source`."""
+    heavy = _heavy_rows(source, timeline, measures, cuts)
+    # The rows of a tick that is cut may lie in several slices, so only stand-ins count them.
+    weight = F.when(F.col("_on_cut"), 0).otherwise(timeline.row_weight)
+    working = {"_clock": F.col(timeline.clock), "_weight": weight, "_stands_for": bigint(None)}
+    parts = [_placed(cuts.attach(rows), cuts).withColumns(working).drop("_cuts", "_on_cut")]
+    if leaders := _stand_ins(heavy, timeline, measures, cuts):
+        parts.append(_stacked(leaders).join(F.broadcast(cuts.table.drop("_cuts")), "_key"))
+
+    # The slices of a key go to consecutive tasks, whereas hashing them would put several in one.
+    task = F.pmod(F.hash(*timeline.keys).cast("long") + F.col("_slice"), tasks).cast("int")
+    return _with_carries(_stacked(parts).withColumn("_task", task).repartitionById(tasks, "_task"), heavy, measures)
+
+
+def _placed(attached: DataFrame, cuts: Cuts) -> DataFrame:
+    on_cut = cuts.start_of("_slice").eqNullSafe(F.col(cuts.order[0]))
+    return cuts.with_piece(attached, "_slice").withColumn("_on_cut", on_cut)
+
+
+def _heavy_rows(source: DataFrame, timeline: Timeline, measures: Measures, cuts: Cuts) -> DataFrame:
+    """A narrow copy of the heavy keys' rows, so that no part of the digests reads the whole table."""
+    measured = (measure.column for measure in measures.values() if measure.column)
+    inputs = dict.fromkeys([*timeline.order, *timeline.version_columns, *measured])
+    working = named(_last_slice=F.size("_cuts"), _weight=timeline.row_weight)
+    return stage(_placed(cuts.attach(source, "inner"), cuts).select("_key", "_slice", "_on_cut", *working, *inputs))
+
+
+def _stand_ins(heavy: DataFrame, timeline: Timeline, measures: Measures, cuts: Cuts) -> list[DataFrame]:
+    parts = order_statistics.earlier_values(heavy, timeline.order, measures, cuts.piece_rows)
+    if lags := sorted({count.lag for count in of_kind(measures, CountUpTo).values()}):
+        parts.append(stand_ins.earlier_ticks(heavy, timeline, cuts, lags))
+    if recent := list(of_kind(measures, Recent).values()):
+        parts.append(stand_ins.last_rows(heavy, timeline, cuts, recent))
+    return parts
+
+
+def _with_carries(rows: DataFrame, heavy: DataFrame, measures: Measures) -> DataFrame:
+    """Add the carried values, from tables with at most one row per slice."""
+    if carried := of_kind(measures, Carried):
+        slices = Frames(Timeline(["_key"], ["_slice"]))
+        summaries = [measure.summary().alias(name) for name, measure in carried.items()]
+        carries = [measure.carry(F.col(name), slices).alias(_carry_of(name)) for name, measure in carried.items()]
+        per_slice = heavy.groupBy("_key", "_slice").agg(*summaries).select("_key", "_slice", *carries)
+        rows = rows.join(F.broadcast(per_slice), ["_key", "_slice"], "left")
+    for name, entropy in of_kind(measures, Entropy).items():
+        rows = rows.join(F.broadcast(entropy.per_key(heavy, "_key", _carry_of(name))), "_key", "left")
+    return rows
+
+
+def _carry_of(name: str) -> str:
+    return f"_carry_{name}"
 
 
 def _stacked(parts: Sequence[DataFrame]) -> DataFrame:

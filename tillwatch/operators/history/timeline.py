@@ -39,6 +39,14 @@ class Timeline:
     def clock(self) -> str:
         return self.order[0]
 
+    @property
+    def row_weight(self) -> Column:
+        return F.col(self.weight) if self.weight else F.lit(1)
+
+    @property
+    def version_columns(self) -> list[str]:
+        return [self.visibility.version] if self.visibility else []
+
 
 class Frames:
     """Window frames over the histories of a timeline."""
@@ -68,4 +76,8 @@ class Frames:
 
     def weight(self, lag: int) -> Column:
         """What a row adds to the count with this lag."""
-        return F.col(self.timeline.weight) if self.timeline.weight else F.lit(1)
+        return self.timeline.row_weight
+
+    def carry(self, name: str) -> Column | None:
+        """What the measure with this name receives from outside the frames; nothing for whole histories."""
+        return None
