@@ -21,7 +21,7 @@ _TEXTS = {
     "customer_id": ["guest"] * 14 + [" guest", "guest\t", "", "Ünï", "😀", "～", *(f"c{n}" for n in range(22))],
     "device_id": ["kiosk"] * 12 + [None] * 6 + ["", " kiosk", *(f"d{n}" for n in range(25))],
     "ip_address": ["192.0.2.1"] * 5 + [None, "None", "192.0.2.66", "192.0.2.66 ", "2001:db8::1"],
-    "shipping_address": [None, "1 Drop Lane", "1 drop lane", 'Flat "B",\n2 Elm Road', "x" * 3000, *["3 Oak Way"] * 20],
+    "shipping_address": [None, "1 Drop Lane", "1 drop lane", '"B",\r\n2\rElm Rd\\', "x" * 3000, *["3 Oak Way"] * 20],
     "billing_zip": [None, "", "N/A", *["01234"] * 9],
     "shipping_zip": [None, "", " null", "99999", *["01234"] * 12],
     "card_bin": [None, "400000", "511111", "511111"],

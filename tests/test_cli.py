@@ -12,14 +12,14 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 
-def test_load_train_and_publish(odd, warehouse, capsys):
+def test_load_train_and_publish(spark, odd, warehouse, capsys):
     delivery = ["--records", odd.path(RAW_TRANSACTIONS), "--watchlists", odd.path(WATCHLISTS)]
-    for command in (["load", *delivery, "--reset"], ["train"], ["publish"]):
+    for command in (["load", *delivery, "--reset"], ["train"], ["publish", "--view", "decisions"]):
         cli.main([*command, "--warehouse", warehouse.root])
     printed = capsys.readouterr().out
     assert f"{warehouse.gold.read().count()} gold rows written" in printed
     assert "validation_auc" in printed and "overall_recall" in printed
-    assert not warehouse.published.read().isEmpty()
+    assert spark.table("decisions").count() == warehouse.published.read().count() > 0
 
 
 def test_a_query_writes_its_result(spark, odd, tmp_path):

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -15,11 +16,21 @@ from tillwatch.operators.isolation_forest import isolation_score
 from tillwatch.operators.mahalanobis import fit_distance
 from tillwatch.operators.quantiles import exact_quantiles
 from tillwatch.operators.ranking import binary_metrics
-from tillwatch.operators.skew import MAX_PIECES, Lookup, task_rows
+from tillwatch.operators.skew import MAX_PIECES, Lookup, slice_rows
 
 
-def test_tasks_grow_so_that_the_number_of_pieces_is_bounded(spark):
-    assert 10**13 / task_rows(spark, 10**13) <= MAX_PIECES
+@pytest.mark.parametrize("total_rows", [10**8, 10**10, 10**12, 10**14])
+def test_slices_grow_so_that_their_number_and_its_square_stay_small(spark, total_rows):
+    slices = total_rows / slice_rows(spark, total_rows)
+    assert slices <= MAX_PIECES and slices**2 < total_rows / 10
+
+
+def test_a_search_among_the_most_cuts_keeps_a_small_plan(spark):
+    rows = spark.range(1_000).withColumn("owner", F.lit(0))
+    cuts = replace(Cuts.find(rows, ["owner"], ["id"], 100), largest_key=100 * MAX_PIECES)
+    third_piece = cuts.with_piece(cuts.attach(rows), "piece").where("piece = 2").select("id")
+    assert len(physical_plan(third_piece)) < 20_000
+    assert sorted(rows_of(third_piece)) == [(number,) for number in range(200, 300)]
 
 
 def test_cuts_divide_a_heavy_key_evenly_even_within_one_tick(spark):

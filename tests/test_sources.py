@@ -41,6 +41,15 @@ def test_a_table_appends_and_replaces_under_its_schema(spark, warehouse):
     assert sorted(rows_of(earlier)) == [("a", 1), ("b", 2)]
 
 
+def test_a_view_shows_only_the_live_writes(spark, warehouse):
+    table = warehouse.table("pairs", PAIRS)
+    table.append(pairs(spark, a=1))
+    table.replace(pairs(spark, b=2))
+    table.append(pairs(spark, c=3))
+    table.expose_as("live_pairs")
+    assert sorted(rows_of(spark.table("live_pairs"))) == [("b", 2), ("c", 3)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     table = warehouse.table("pairs", PAIRS)
     table.append(pairs(spark, a=1))

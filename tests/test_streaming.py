@@ -1,12 +1,14 @@
 """Streams that get their files in several deliveries, and are stopped in between at the worst moment."""
 
 import shutil
+from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.odd_tables import START
 from tests.stated_queries import SQL_OF_QUERY
@@ -16,8 +18,9 @@ from tillwatch.forensics.decision import DECISION_COLUMNS
 from tillwatch.model.classifier import Boosting, train
 from tillwatch.model.dataset import split_features
 from tillwatch.plans import signals, streams, streams_sql
-from tillwatch.sources.inputs import RAW_TRANSACTIONS, SCORED_TRANSACTIONS, SILVER_HISTORY, WATCHLISTS
+from tillwatch.sources.inputs import RAW_TRANSACTIONS, SCORED_TRANSACTIONS, SILVER_HISTORY, WATCHLISTS, Inputs
 from tillwatch.sources.tables import Table
+from tillwatch.streaming.screening import customer_baselines
 
 
 def in_any_order(table):
@@ -74,6 +77,21 @@ def test_order_batching_and_stops_change_nothing(odd, deliver, query, table_name
     assert_matches_sql(deliver(query, table_name, in_any_order), SQL_OF_QUERY[query], odd.folder)
 
 
+def test_a_running_stream_takes_files_as_they_come(spark, odd, warehouse, tmp_path):
+    inbox = Inputs(spark, str(tmp_path))
+    is_fraud = F.col("is_fraud").eqNullSafe(1)
+    odd.history.where(is_fraud).coalesce(1).write.parquet(inbox.path(SILVER_HISTORY))
+    job = customer_baselines(inbox.stream(SILVER_HISTORY, files_per_batch=1), warehouse)
+    running = replace(job, batches_per_compaction=2).start(every="100 milliseconds")
+    try:
+        odd.history.where(~is_fraud).repartition(2).write.parquet(inbox.path(SILVER_HISTORY), "append")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert job.sink.has_batch(2)
+    assert_matches_sql(job.sink.read(), streams_sql.CUSTOMER_BASELINES, odd.folder)
+
+
 def test_history_is_kept_across_batches(odd, deliver, task_size):
     query = streams.stream_history_features
     assert_matches_sql(deliver(query, SILVER_HISTORY, as_whole_loads), SQL_OF_QUERY[query], odd.folder)

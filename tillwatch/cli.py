@@ -66,6 +66,8 @@ def _publish(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.warehouse)
     model = FraudModel.load(warehouse.spark, warehouse.model_path)
     published = publish(TimeSplit.before_last_window(warehouse.gold.read()).recent, model, warehouse.published)
+    if options.view:
+        warehouse.published.expose_as(options.view)
     for make_report in _DAILY_REPORTS:
         report = make_report(published)
         report.orderBy(report.columns).show(truncate=False)
@@ -105,7 +107,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--format", choices=READ_OPTIONS, default="parquet")
     load.add_argument("--watchlists", required=True, help="Parquet table of kind and listed_value")
     load.add_argument("--reset", action="store_true", help="replace the tables instead of appending")
-    for job in (load, command("train", _train), command("publish", _publish)):
+    training, publishing = command("train", _train), command("publish", _publish)
+    publishing.add_argument("--view", help="catalog view to point at the published table")
+    for job in (load, training, publishing):
         job.add_argument("--warehouse", required=True, help="folder of the stored tables and the model")
 
     query = command("query", _query)

@@ -161,9 +161,17 @@ def spend_cosine(usual_amount: Column, usual_balance: Column) -> Outputs:
     return {"stat_cosine_similarity": F.zeroifnull(own[0] * usual[0] + own[1] * usual[1])}
 
 
-@uses(Previous("merchant_name"))
-def merchant_path(previous: Column) -> Outputs:
-    return {"behavior_path": F.concat(F.coalesce(previous, F.lit(NO_PREVIOUS)), F.lit(" -> "), "merchant_name")}
+def path_through(column: str) -> Statistic:
+    """The move from the previous transaction's value of a text column to this one's."""
+
+    @uses(Previous(column))
+    def path(previous: Column) -> Outputs:
+        return {"behavior_path": F.concat(F.coalesce(previous, F.lit(NO_PREVIOUS)), F.lit(" -> "), column)}
+
+    return path
+
+
+merchant_path = path_through("merchant_name")
 
 
 @uses(Previous("merchant_category_code"))

@@ -45,6 +45,7 @@ class Boosting:
     least_split_gain: float = 0.1
     least_leaf_weight: float = 600
     largest_least_leaf_share: float = 0.02
+    # Training stops at the first tree that lowers the validation loss by less than this share.
     least_progress: float = 0.01
     bins: int = 64
     seed: int = 42
@@ -94,12 +95,10 @@ def train(split: TimeSplit, features: Sequence[str] = FEATURES, settings: Boosti
     total_rows, _, validation_rows = split.counts
     if total_rows == validation_rows:
         raise ValueError("there are no labelled rows to fit before the cutoff")
-    preparation = _fit_preparation(split.training, features, settings.bins)
-    weighted = _in_fixed_layout(split.training, total_rows).withColumns(
-        {"_weight": split.class_weight, "_held_back": is_validation()}
-    )
+    preparation = _fit_preparation(split.training, features, min(settings.bins, total_rows - validation_rows))
+    prepared = preparation.transform(_weighted_examples(split))
     # Boosting reads its input in hundreds of jobs, and every few trees checkpoints its predictions too.
-    examples = checkpoint(preparation.transform(weighted).select("_features", "is_fraud", "_weight", "_held_back"))
+    examples = checkpoint(prepared.select("_features", "is_fraud", "_weight", "_held_back"))
     boosting = GBTClassifier(
         featuresCol="_features",
         labelCol="is_fraud",
@@ -120,21 +119,24 @@ def train(split: TimeSplit, features: Sequence[str] = FEATURES, settings: Boosti
     return FraudModel(PipelineModel([*preparation.stages, boosting.fit(examples)]))
 
 
-def _in_fixed_layout(rows: DataFrame, total_rows: int) -> DataFrame:
-    """Boosting samples rows by their place in a partition. A fixed layout makes reruns and retries agree."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def _weighted_examples(split: TimeSplit) -> DataFrame:
+    """The distinct training rows, weighted by class and by their copies, so that no flood of copies fills a task.
+
+    Boosting samples rows by their place in a partition. A fixed layout makes reruns and retries agree.
+    """
+    total_rows, cores = split.counts.rows, split.rows.sparkSession.sparkContext.defaultParallelism
     partitions = math.ceil(max(min(cores, total_rows / _LEAST_PARTITION_ROWS), total_rows / _MOST_PARTITION_ROWS))
-    # Repeats of a transaction differ only in the features that look back at one another.
-    identity = ("transaction_id", "time_since_last_txn", "avg_amount_deviation")
-    return rows.repartition(partitions, "transaction_id").sortWithinPartitions(*identity)
+    counted = split.training.groupBy("transaction_id", "is_fraud", *FEATURES).count()
+    laid_out = counted.repartition(partitions, "transaction_id").sortWithinPartitions("transaction_id", *FEATURES)
+    return laid_out.withColumns({"_weight": split.class_weight * F.col("count"), "_held_back": is_validation()})
 
 
-def _fit_preparation(rows: DataFrame, features: Sequence[str], bins: int) -> PipelineModel:
+def _fit_preparation(rows: DataFrame, features: Sequence[str], most_categories: int) -> PipelineModel:
     """Each text feature keeps its commonest values; rare, unseen and null ones share one more category."""
     texts = [name for name in features if name in TEXT_FEATURES]
     counts = rows.unpivot([], texts, "feature", "value").dropna().groupBy("feature", "value").count()
     place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "value"))
-    common = counts.withColumn("place", place).where(F.col("place") < bins)
+    common = counts.withColumn("place", place).where(F.col("place") < most_categories)
     categories = StringIndexer(
         inputCols=texts,
         outputCols=[f"_encoded_{name}" for name in texts],

@@ -27,7 +27,7 @@ from tillwatch.operators.history.order_statistics import with_order_statistics
 from tillwatch.operators.history.slices import SliceFrames, gather_slices
 from tillwatch.operators.history.timeline import Frames, Timeline
 from tillwatch.operators.scan import scan_groups
-from tillwatch.operators.skew import slice_rows, task_count, task_rows
+from tillwatch.operators.skew import partitioned_by, slice_rows, task_count, task_rows
 from tillwatch.schemas import REAL, WHOLE
 from tillwatch.sources.folders import stage
 
@@ -94,9 +94,7 @@ def with_measures(
 
 def measure_whole_keys(rows: DataFrame, timeline: Timeline, measures: Measures, most_rows: int = 0) -> DataFrame:
     """`with_measures` for keys that are known to fit a task."""
-    tasks = task_count(rows.sparkSession, most_rows)
-    clustered = rows.repartition(tasks, *timeline.keys) if tasks else rows.repartition(*timeline.keys)
-    return _measured(clustered, Frames(timeline), measures)
+    return _measured(partitioned_by(rows, timeline.keys, most_rows), Frames(timeline), measures)
 
 
 def _measured(clustered: DataFrame, frames: Frames, measures: Measures) -> DataFrame:

@@ -20,6 +20,7 @@ from tillwatch.kernels.order import order_statistics, weight_not_above
 from tillwatch.operators.cuts import Cuts
 from tillwatch.operators.history.measures import Measures, OrderStatistic, PastQuantile, PastRank, PastSpread, of_kind
 from tillwatch.operators.scan import scan_groups
+from tillwatch.operators.skew import partitioned_by
 from tillwatch.schemas import REAL, WHOLE, fields
 from tillwatch.sources.folders import stage
 
@@ -82,6 +83,7 @@ class _Grid:
         bins = Cuts.find(rows, ["_key"], ["_value"], bin_rows)
         rows = rows.select(*_SLICE, "_last_slice", "_value")
         self.points = bins.with_piece(bins.attach(rows), "_bin") if bins else rows.withColumn("_bin", F.lit(0))
+        self.most_bins = bins.largest_key // bin_rows + 1 if bins else 1
 
     def values_around(self, fractions: Collection[float]) -> DataFrame:
         """For each slice, the earlier values near these quantiles, and one value for each other bin."""
@@ -121,6 +123,8 @@ class _Grid:
         counts = self.points.groupBy(*_BIN, F.col("_slice").alias("_from"), "_last_slice").agg(
             *named(_rows=F.count("*"), _any_value=F.min("_value"))
         )
+        # Few counts can fill a large grid, so tasks are sized for the grid.
+        counts = partitioned_by(counts, _BIN, self.most_bins**2)
         down_the_bin = Window.partitionBy(*_BIN).orderBy("_from")
         until = F.coalesce(F.lead("_from").over(down_the_bin) - 1, "_last_slice")
         steps = counts.withColumns({"_until": until, "_so_far": F.sum("_rows").over(down_the_bin)})

@@ -17,6 +17,9 @@ DEFAULT_TASK_ROWS = 250_000
 # A table is never cut into more pieces than this. Whatever has one row per heavy key or per piece
 # is therefore small enough to broadcast, however large the table is.
 MAX_PIECES = 262_144
+# This many pieces cost little, however small the table is.
+_HARMLESS_PIECES = 1_024
+
 _SLICES_PER_TASK = 4
 
 # Samples that steer the division of work take about this many rows from each piece.
@@ -27,15 +30,20 @@ _BROADCAST_BYTES_PER_TASK_ROW = 256
 _BYTES_PER_CELL = 16
 
 
+def most_pieces(total_rows: int) -> int:
+    """Into how many pieces a table may be cut. Some digests grow with the square of this number."""
+    return min(max(math.isqrt(total_rows) // 4, _HARMLESS_PIECES), MAX_PIECES)
+
+
 def task_rows(spark: SparkSession, total_rows: int = 0) -> int:
     """How many rows of one group a task may be given, for a table of this size."""
     configured = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    return max(configured, math.ceil(total_rows / MAX_PIECES))
+    return max(configured, math.ceil(total_rows / most_pieces(total_rows)))
 
 
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
     """The size to which a heavy key is cut. A slice shares its task with ordinary keys, so it is kept smaller."""
-    return math.ceil(max(task_rows(spark) / _SLICES_PER_TASK, total_rows / MAX_PIECES))
+    return math.ceil(max(task_rows(spark) / _SLICES_PER_TASK, total_rows / most_pieces(total_rows)))
 
 
 def task_count(spark: SparkSession, total_rows: int) -> int | None:
@@ -47,6 +55,12 @@ def task_count(spark: SparkSession, total_rows: int) -> int | None:
     return math.ceil(tasks / cores) * cores if tasks > 1 else None
 
 
+def partitioned_by(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
+    """Partition by the keys into `task_count` tasks, or as Spark sees fit if the rows are few."""
+    tasks = task_count(rows.sparkSession, most_rows)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on shared columns, treating null as a value like any other."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -25,11 +25,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
-    found = file_system.listStatus(location) if file_system.exists(location) else []
-    return sorted(found[index].getPath().getName() for index in range(len(found)))
+def names_last_first(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder in falling order, fetched from the JVM only as far as they are read."""
+    file_system, pattern = _locate(spark, f"{folder}/*")
+    found = file_system.globStatus(pattern) or []
+    return (found[index].getPath().getName() for index in reversed(range(len(found))))
 
 
 def touch(spark: SparkSession, path: str) -> None:

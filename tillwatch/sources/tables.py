@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
-from tillwatch.sources.folders import file_names, touch, write_parquet
+from tillwatch.sources.folders import names_last_first, touch, write_parquet
 
 _MARKERS = "_finished"
-_REPLACE = "replace"
+_REPLACE, _APPEND, _BATCH = "replace", "append", "batch"
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
     number: int
     label: str
     folder: str
@@ -38,27 +38,26 @@ class Commits:
     spark: SparkSession
     path: str
 
-    def _finished(self) -> Iterator[_Write]:
-        for name in file_names(self.spark, f"{self.path}/{_MARKERS}"):
+    def newest_first(self) -> Iterator[Write]:
+        for name in names_last_first(self.spark, f"{self.path}/{_MARKERS}"):
             number, label, _ = name.split("-")
-            yield _Write(int(number), label, f"{self.path}/{name}")
-
-    def find(self, label: str) -> str | None:
-        """The folder of the finished write with this label, if there is one."""
-        return next((done.folder for done in self._finished() if done.label == label), None)
+            yield Write(int(number), label, f"{self.path}/{name}")
 
     def live(self) -> list[str]:
         """The folders from the last replacing write onward."""
-        finished = list(self._finished())
-        first = max((done.number for done in finished if done.label == _REPLACE), default=0)
-        return [done.folder for done in finished if done.number >= first]
-
-    def add(self, write: Callable[[str], None], label: str = _REPLACE) -> str:
-        """Let `write` fill a new folder, and mark that folder as finished."""
-        number = max((done.number for done in self._finished()), default=0) + 1
+        folders = []
+        for write in self.newest_first():
+            folders.append(write.folder)
+            if write.label == _REPLACE:
+                break
+        return folders[::-1]
+
+    def add(self, fill: Callable[[str], None], label: str = _REPLACE) -> str:
+        """Let `fill` write a new folder, and mark that folder as finished."""
+        number = next((write.number for write in self.newest_first()), 0) + 1
         name = f"{number:09d}-{label}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.path}/{name}"
-        write(folder)
+        fill(folder)
         touch(self.spark, f"{self.path}/{_MARKERS}/{name}")
         return folder
 
@@ -89,6 +88,12 @@ class Table:
         """The table as it stands now; later writes don't change the returned frame."""
         return self._scan(*self._commits.live())
 
+    def expose_as(self, view: str) -> None:
+        """Point a catalog view at the table as it stands now, for SQL clients and dashboards."""
+        folders = ",".join(folder.rpartition("/")[2] for folder in self._commits.live())
+        location = f"{self.path}/{{{folders}}}".replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")
+
     def no_rows(self) -> DataFrame:
         return self._scan()
 
@@ -102,19 +107,26 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows without touching the earlier ones, and return the added rows as stored."""
-        return self._write(rows, "append")
+        return self._write(rows, _APPEND)
 
     def compact(self) -> None:
         """Rewrite many small appends as one, so that reads stay cheap."""
         self.replace(self.read())
 
     def has_batch(self, batch_id: int) -> bool:
-        return self._commits.find(f"batch{batch_id}") is not None
+        return self._folder_of_batch(batch_id) is not None
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows of a stream's batch, unless an earlier attempt already did, and return them as stored."""
-        stored = self._commits.find(f"batch{batch_id}")
-        return self._scan(stored) if stored else self._write(rows, f"batch{batch_id}")
+        stored = self._folder_of_batch(batch_id)
+        return self._scan(stored) if stored else self._write(rows, f"{_BATCH}{batch_id}")
+
+    def _folder_of_batch(self, batch_id: int) -> str | None:
+        """Batch numbers only rise, so the search ends at the first one that isn't greater."""
+        for write in self._commits.newest_first():
+            if write.label.startswith(_BATCH) and (stored := int(write.label.removeprefix(_BATCH))) <= batch_id:
+                return write.folder if stored == batch_id else None
+        return None
 
 
 @dataclass(frozen=True)

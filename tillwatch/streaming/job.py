@@ -20,7 +20,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_BATCHES_PER_COMPACTION = 100
 
 
 @dataclass(frozen=True)
@@ -28,12 +27,13 @@ class StreamJob:
     """Writes each batch of `rows` to `sink`, through `per_batch` if there is one.
 
     The sink takes a batch number only once, and the checkpoint lies inside the sink's folder, so
-    the two can't drift apart.
+    the two can't drift apart. A keyed sink is compacted from time to time.
     """
 
     rows: DataFrame
     sink: Table | KeyedTable
     per_batch: Callable[[DataFrame, int], DataFrame] | None = None
+    batches_per_compaction: int = 100
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '1 minute', or by default until all that has arrived is done."""
@@ -58,5 +58,5 @@ class StreamJob:
             return
         with staging_scope(batch.sparkSession):
             self.sink.append_batch(self.per_batch(batch, batch_id) if self.per_batch else batch, batch_id)
-        if isinstance(self.sink, KeyedTable) and (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+        if isinstance(self.sink, KeyedTable) and (batch_id + 1) % self.batches_per_compaction == 0:
             self.sink.compact()
