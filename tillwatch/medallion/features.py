@@ -87,15 +87,17 @@ def with_history_features(
     of_device: Sequence[Statistic] = (device_use,),
     scope: Sequence[str] = (),
     visibility: Visibility | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Add history features, with one shuffle by customer and one by device.
 
     Rows see each other only if they agree in the `scope` columns, and as far as `visibility` allows.
+    `most_rows`, an upper bound on their number, saves a count.
     """
-    total_rows = silver.count()
+    most_rows = silver.count() if most_rows is None else most_rows
     rows = source = with_second(silver)
     for timeline, statistics in ((CUSTOMER_TIMELINE, of_customer), (DEVICE_TIMELINE, of_device)):
         if statistics:
             scoped = replace(timeline, keys=[*timeline.keys, *scope], visibility=visibility)
-            rows = with_statistics(rows, scoped, statistics, source, total_rows)
+            rows = with_statistics(rows, scoped, statistics, source, most_rows)
     return rows.drop("_second")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +20,13 @@ from tillwatch.medallion.features import HISTORY_INPUTS, with_history_features,
 from tillwatch.medallion.rules import Watchlists, with_rule_verdict
 from tillwatch.operators.history import Visibility
 from tillwatch.operators.skew import Lookup
+from tillwatch.sources.folders import stage
 from tillwatch.sources.tables import Table
 
 CONTEXT = 2 * clock.DAY
+_MOST_CONTEXT_DATES = CONTEXT // clock.DAY + 1
+# A row appears in its own run's period, and as context in at most two others.
+_MOST_COPIES = 3
 
 
 def rebuild_gold(silver: DataFrame, watchlists: Watchlists, gold: Table) -> DataFrame:
@@ -46,9 +51,10 @@ def append_gold(silver: DataFrame, watchlists: Watchlists, gold: Table, run_time
     if len(limits) == 2:
         featured = _loaded_after(with_history_features(_packed(in_reach)), cursor)
     else:
+        runs = gold.spark.createDataFrame(pa.table({"_cursor": limits[:-1], "_last_load": limits[1:]}))
         run = _count_before_load(limits)
         own = _packed(pending).withColumns({"_cursor": F.lit(limits)[run - 1], "_last_load": F.lit(limits)[run]})
-        featured = _with_features_per_run(own, in_reach)
+        featured = _with_features_per_run(own, in_reach, runs, len(limits) - 1)
     return gold.append(_finished(featured, watchlists, pending))
 
 
@@ -65,10 +71,10 @@ def append_gold_with_full_history(silver: DataFrame, watchlists: Watchlists, gol
 
 def with_features_per_load(silver: DataFrame) -> DataFrame:
     """Add the history features that an incremental run after every load would have stored."""
-    loaded = F.col("loaded")
+    loads, loaded = Loads(silver), F.col("loaded")
     run = named(ingested_at=F.timestamp_micros(loaded), _cursor=F.coalesce("previous", loaded - 1), _last_load=loaded)
-    runs = Lookup(Loads(silver).in_sequence().select(run), ["ingested_at"])
-    return _with_features_per_run(runs.join(silver), silver)
+    runs = stage(loads.in_sequence().select(run))
+    return _with_features_per_run(Lookup(runs, ["ingested_at"], loads.count).join(silver), silver, runs, loads.count)
 
 
 def _loaded_after(rows: DataFrame, cursor: int | None) -> DataFrame:
@@ -90,25 +96,31 @@ def _run_limits(pending: DataFrame, cursor: int | None, run_times: Sequence[int]
     return [spans[0].first - 1 if cursor is None else cursor, *(span.last for span in spans)]
 
 
-def _with_features_per_run(own: DataFrame, in_reach: DataFrame) -> DataFrame:
-    """History features for rows that each name the `_cursor` and the `_last_load` of their run.
+def _with_features_per_run(own: DataFrame, in_reach: DataFrame, runs: DataFrame, run_count: int) -> DataFrame:
+    """History features for rows that each name the `_cursor` and the `_last_load` of one of the runs.
 
     The runs that end in the same two-day period are computed together, each row seeing only the
-    loads of its own run. However frequent the runs are, a row is thus context to at most two
-    periods. It meets them by an equality on the day of its load, so there is no range join.
+    loads of its own run, so frequent runs cost no more copies of a row than daily ones. Context
+    rows meet their periods by an equality on the day of the load; there is no range join.
     """
-    loaded, cursor, period = F.unix_micros("ingested_at"), F.col("_cursor"), F.col("_period")
-    own = own.withColumn("_period", F.col("_last_load") - F.pmod("_last_load", CONTEXT))
+    loaded, cursor, last_load = F.unix_micros("ingested_at"), F.col("_cursor"), F.col("_last_load")
+    period, oldest = last_load - F.pmod(last_load, CONTEXT), cursor - CONTEXT + 1
 
-    days = F.sequence(*(clock.epoch_day(F.timestamp_micros(end)) for end in (cursor - CONTEXT, cursor)))
-    periods = own.groupBy("_period").agg(F.min(cursor).alias("_cursor")).withColumn("_day", F.explode(days))
+    days = F.sequence(*(clock.epoch_day(F.timestamp_micros(end)) for end in (oldest, cursor)))
+    periods = runs.groupBy(period.alias("_period")).agg(F.min(cursor).alias("_cursor"))
+    periods_by_day = Lookup(periods.withColumn("_day", F.explode(days)), ["_day"], _MOST_CONTEXT_DATES * run_count)
     dated = in_reach.select(*HISTORY_INPUTS, clock.epoch_day("ingested_at").alias("_day"))
-    context = Lookup(periods, ["_day"]).join(dated, "inner").where(loaded.between(cursor - CONTEXT + 1, cursor))
-
-    times = {"_loaded": loaded, "_oldest": cursor - CONTEXT + 1, "_newest": F.col("_last_load")}
-    rows = own.unionByName(context.drop("_day", "_cursor"), allowMissingColumns=True)
-    rows = rows.withColumns({name: time - period for name, time in times.items()}).drop("_cursor", "_last_load")
-    featured = with_history_features(rows, scope=["_period"], visibility=Visibility(*times))
+    context = periods_by_day.join(dated, "inner").where(loaded.between(oldest, cursor)).drop("_day", "_cursor")
+
+    times = {"_loaded": loaded, "_oldest": oldest, "_newest": last_load}
+    rows = (
+        own.withColumn("_period", period)
+        .unionByName(context, allowMissingColumns=True)
+        .withColumns({name: time - F.col("_period") for name, time in times.items()})
+        .drop("_cursor", "_last_load")
+    )
+    most_rows = _MOST_COPIES * in_reach.count()
+    featured = with_history_features(rows, scope=["_period"], visibility=Visibility(*times), most_rows=most_rows)
     return featured.where(F.isnotnull("_newest")).drop("_period", *times)
 
 

@@ -13,22 +13,20 @@ from tillwatch.medallion.features import HISTORY_FEATURES
 from tillwatch.medallion.rules import Watchlists
 from tillwatch.model.classifier import FraudModel, train
 from tillwatch.model.dataset import split_features
-from tillwatch.sources.inputs import RAW_TRANSACTIONS, SCORED_TRANSACTIONS, SILVER_HISTORY, Inputs
+from tillwatch.sources.inputs import SCORED_TRANSACTIONS, SILVER_HISTORY, Inputs
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming import alerts, scoring, screening
 
 
 def stream_raw_to_silver(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Clean raw files as they arrive and append their usable records to silver."""
-    inputs = Inputs(spark, data_dir)
-    raw = inputs.spread(RAW_TRANSACTIONS, inputs.stream(RAW_TRANSACTIONS))
-    return screening.raw_to_silver(raw, Warehouse.at(spark, warehouse)).drain()
+    return screening.raw_to_silver(Inputs(spark, data_dir).arriving_raw, Warehouse.at(spark, warehouse)).drain()
 
 
 def stream_rule_verdicts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Give each arriving transaction its threat flags and rule verdict, once."""
     inputs, tables = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
-    return screening.rule_verdicts(inputs.stream(RAW_TRANSACTIONS), Watchlists(inputs.watchlists), tables).drain()
+    return screening.rule_verdicts(inputs.arriving_raw, Watchlists(inputs.watchlists), tables).drain()
 
 
 def stream_hourly_verdict_totals(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -67,7 +65,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, warehouse: str | No
     inputs, tables = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
     if not FraudModel.is_stored(spark, tables.model_path):
         train(split_features(inputs.history)).save(spark, tables.model_path)
-    stored = scoring.model_scores(inputs.stream(RAW_TRANSACTIONS), inputs.history, tables).drain()
+    stored = scoring.model_scores(inputs.arriving_raw, inputs.history, tables).drain()
     return stored.select("transaction_id", "is_fraud", "ai_fraud_score", "is_blocked")
 
 

@@ -57,20 +57,19 @@ class Inputs:
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         return arriving_files(self.spark, self.path(table), INPUT_SCHEMAS[table], files_per_batch)
 
-    def spread(self, table: str, rows: DataFrame) -> DataFrame:
-        """Share out the rows of a table that is one modest file, which a single task would read and process."""
-        if (file_size(self.spark, self.path(table)) or 0) in _SIZES_TO_SPREAD:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism)
-        return rows
-
     @property
     def raw(self) -> DataFrame:
         return self.read(RAW_TRANSACTIONS)
 
     @property
     def raw_to_clean(self) -> DataFrame:
-        """The raw records, laid out for the costly work of cleaning every column."""
-        return self.spread(RAW_TRANSACTIONS, self.raw)
+        """The raw records, laid out for costly work on their text."""
+        return self._spread(RAW_TRANSACTIONS, self.raw)
+
+    @property
+    def arriving_raw(self) -> DataFrame:
+        """`raw_to_clean` as a stream."""
+        return self._spread(RAW_TRANSACTIONS, self.stream(RAW_TRANSACTIONS))
 
     @property
     def history(self) -> DataFrame:
@@ -87,3 +86,9 @@ class Inputs:
     @property
     def load_runs(self) -> DataFrame:
         return self.read(LOAD_RUNS)
+
+    def _spread(self, table: str, rows: DataFrame) -> DataFrame:
+        """Share out the rows of a table that is one modest file, which a single task would read and process."""
+        if (file_size(self.spark, self.path(table)) or 0) in _SIZES_TO_SPREAD:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, "_metadata.row_index")
+        return rows
