@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import rows_of
+from tests.support import frame, rows_of
 from tillwatch import schemas
+from tillwatch.functions.clock import DAY
 from tillwatch.sources.deliveries import ingest_files, read_delivery
 from tillwatch.sources.folders import CHECKPOINT_SETTING, stage, staging_scope
 
@@ -69,6 +70,21 @@ def test_a_batch_counts_once_even_after_compaction(spark, warehouse, keyed, expe
     assert contents(table) == expected
 
 
+def test_a_loaded_table_knows_its_cursor_and_skips_old_writes(spark, warehouse):
+    def loads(*stamps):
+        return frame(spark, schemas.RAW, [{"ingested_at": stamp} for stamp in stamps])
+
+    raw = warehouse.raw
+    assert raw.cursor() is None
+    newest_write = raw.append(loads("1970-01-02 00:00:00", " 1970-01-06 00:00:00"))
+    raw.append(loads("1970-01-03 00:00:00"))
+    raw.append(loads("unreadable"))
+    assert raw.cursor() == 5 * DAY
+    assert sorted(raw.read_recent(2 * DAY).inputFiles()) == sorted(newest_write.inputFiles())
+    raw.replace(loads("1969-12-31 00:00:00"))
+    assert raw.cursor() == -DAY
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
     lasting = stage(spark.range(3))
     with staging_scope(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName, bigint
@@ -61,6 +61,11 @@ def instant(micros: int | None) -> Column:
     return F.timestamp_micros(bigint(micros))
 
 
+def newest(rows: DataFrame, time: ColumnOrName) -> int | None:
+    """The greatest value of a time column as an instant; None if there is none."""
+    return rows.agg(F.unix_micros(F.max(time))).collect()[0][0]
+
+
 def plain_text(micros: int) -> str:
     """An instant written as the loader stamps it, such as `2025-04-07 09:05:03`."""
     return (_EPOCH + timedelta(microseconds=micros)).isoformat(sep=" ", timespec="seconds")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import SECONDS_PER_DAY
 from tillwatch.functions.columns import named
 from tillwatch.medallion import features
-from tillwatch.medallion.cursors import Loads
 from tillwatch.medallion.features import HISTORY_INPUTS, NO_TIME, RECENT_TRANSACTIONS, with_second
+from tillwatch.medallion.loads import Loads
 from tillwatch.operators.history import Visibility, with_statistics
 from tillwatch.operators.skew import Lookup
 from tillwatch.sources.folders import stage

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from tillwatch.functions import clock
 from tillwatch.functions.columns import named
 from tillwatch.medallion.arrivals import with_features_on_arrival
-from tillwatch.medallion.cursors import Loads, newest
 from tillwatch.medallion.features import HISTORY_INPUTS, with_history_features, with_row_features
+from tillwatch.medallion.loads import Loads
 from tillwatch.medallion.rules import Watchlists, with_rule_verdict
 from tillwatch.operators.history import Visibility
 from tillwatch.operators.skew import Lookup
 from tillwatch.sources.folders import stage
-from tillwatch.sources.tables import Table
+from tillwatch.sources.tables import LoadedTable
 
 CONTEXT = 2 * clock.DAY
 _MOST_CONTEXT_DATES = CONTEXT // clock.DAY + 1
@@ -29,18 +29,20 @@ _MOST_CONTEXT_DATES = CONTEXT // clock.DAY + 1
 _MOST_COPIES = 3
 
 
-def rebuild_gold(silver: DataFrame, watchlists: Watchlists, gold: Table) -> DataFrame:
+def rebuild_gold(silver: DataFrame, watchlists: Watchlists, gold: LoadedTable) -> DataFrame:
     """Replace the mart with features over all of silver, and return it as stored."""
     return gold.replace(_finished(with_history_features(_packed(silver)), watchlists, silver))
 
 
-def append_gold(silver: DataFrame, watchlists: Watchlists, gold: Table, run_times: Sequence[int] = ()) -> DataFrame:
+def append_gold(
+    silver: DataFrame, watchlists: Watchlists, gold: LoadedTable, run_times: Sequence[int] = ()
+) -> DataFrame:
     """Append the silver rows loaded after the mart's newest load, and return them as stored.
 
     The new loads are taken together as one run. Given `run_times`, the result is instead that of
     separate runs at those times, each taking what had been loaded by then.
     """
-    cursor = newest(gold.read(), "ingested_at")
+    cursor = gold.cursor()
     pending = _loaded_after(silver, cursor)
     limits = _run_limits(pending, cursor, run_times)
     if not limits:
@@ -58,13 +60,19 @@ def append_gold(silver: DataFrame, watchlists: Watchlists, gold: Table, run_time
     return gold.append(_finished(featured, watchlists, pending))
 
 
-def append_gold_with_full_history(silver: DataFrame, watchlists: Watchlists, gold: Table) -> DataFrame:
+def context_start(gold: LoadedTable) -> int | None:
+    """The load time after which `append_gold` needs the silver rows; None if it needs them all."""
+    cursor = gold.cursor()
+    return None if cursor is None else cursor - CONTEXT
+
+
+def append_gold_with_full_history(silver: DataFrame, watchlists: Watchlists, gold: LoadedTable) -> DataFrame:
     """Like `append_gold`, but each new row sees its own load and all earlier ones, however old.
 
     This reads six columns of the whole silver table, and in return device counts and the features
     of late rows don't fall short of what the classifier was trained on.
     """
-    cursor = newest(gold.read(), "ingested_at")
+    cursor = gold.cursor()
     pending, earlier = _loaded_after(silver, cursor), silver.where(F.col("ingested_at") <= clock.instant(cursor))
     return gold.append(_finished(with_features_on_arrival(_packed(pending), earlier), watchlists, pending))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
-from tillwatch.medallion.gold import append_gold, rebuild_gold
+from tillwatch.medallion.gold import append_gold, context_start, rebuild_gold
 from tillwatch.medallion.rules import Watchlists
 from tillwatch.medallion.silver import append_silver, rebuild_silver
 from tillwatch.sources.folders import staging_scope
@@ -54,7 +54,8 @@ def refresh(
         if reset:
             return rebuild_gold(rebuild_silver(raw, warehouse.silver), watchlists, warehouse.gold)
         append_silver(raw, warehouse.silver)
-        return append_gold(warehouse.silver.read(), watchlists, warehouse.gold, run_times)
+        recent = warehouse.silver.read_recent(context_start(warehouse.gold))
+        return append_gold(recent, watchlists, warehouse.gold, run_times)
 
 
 def land(records: DataFrame, raw: Table, reset: bool = False) -> None:
@@ -72,7 +73,8 @@ def run(
 ) -> DataFrame:
     """Serve a request: land its records and refresh silver and gold from the raw table."""
     land(records, warehouse.raw, reset)
-    return refresh(warehouse.raw.read(), watchlists, warehouse, reset, run_times)
+    raw = warehouse.raw.read() if reset else warehouse.raw.read_recent(warehouse.silver.cursor())
+    return refresh(raw, watchlists, warehouse, reset, run_times)
 
 
 def read_requests(load_runs: DataFrame, deliveries: DataFrame) -> list[Request]:

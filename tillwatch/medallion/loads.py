@@ -1,19 +1,14 @@
-"""How far a table has got. A cursor is read from the table itself, so a run needs no other state."""
+"""The loads of a table, in order. A load is all rows with one `ingested_at`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import ColumnOrName, named
+from tillwatch.functions.columns import named
 from tillwatch.operators.history import Past, Timeline, with_measures
 
 
-def newest(rows: DataFrame, time: ColumnOrName) -> int | None:
-    """The greatest value of a time column, in epoch microseconds; None if there is none."""
-    return rows.agg(F.unix_micros(F.max(time))).collect()[0][0]
-
-
 class Loads:
     """The distinct load times of a table."""
 

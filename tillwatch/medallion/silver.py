@@ -8,25 +8,24 @@ from pyspark.sql import functions as F
 from tillwatch.functions import clock
 from tillwatch.functions.columns import where_computed
 from tillwatch.medallion.cleaning import clean, clean_usable
-from tillwatch.medallion.cursors import newest
-from tillwatch.sources.tables import Table
+from tillwatch.sources.tables import LoadedTable
 
 # 1 January 1900, the cursor of an empty table.
 BEFORE_ALL_LOADS = -25_567 * clock.DAY
 
 
-def rebuild_silver(raw: DataFrame, silver: Table) -> DataFrame:
+def rebuild_silver(raw: DataFrame, silver: LoadedTable) -> DataFrame:
     """Replace the table with the usable records, and return it as stored."""
     return silver.replace(clean_usable(raw))
 
 
-def append_silver(raw: DataFrame, silver: Table) -> DataFrame:
+def append_silver(raw: DataFrame, silver: LoadedTable) -> DataFrame:
     """Append the records loaded after the table's newest load, and return them as stored.
 
     Unlike a rebuild, this keeps a record whose amount or time is present but unreadable, with null
     in that column.
     """
-    cursor = newest(silver.read(), "ingested_at")
+    cursor = silver.cursor()
     cursor = BEFORE_ALL_LOADS if cursor is None else cursor
     loaded = F.col("ingested_at")
     # Load stamps sort as text, so this test lets the scan skip old files. Padded stamps sort

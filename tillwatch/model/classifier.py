@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import flag
 from tillwatch.model.dataset import FEATURES, TEXT_FEATURES, TimeSplit, is_validation
 from tillwatch.sources.folders import checkpoint
-from tillwatch.sources.tables import Commits
+from tillwatch.sources.tables import Writes
 
 FRAUD_ABOVE = 0.5
 
@@ -60,18 +60,22 @@ class FraudModel:
 
     @staticmethod
     def is_stored(spark: SparkSession, path: str) -> bool:
-        return bool(Commits(spark, path).live())
+        return any(Writes(spark, path).live())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FraudModel:
-        stored = Commits(spark, path).live()
-        if not stored:
+        stored = next(Writes(spark, path).live(), None)
+        if stored is None:
             raise FileNotFoundError(f"no model has been stored at {path}")
-        return cls(PipelineModel.load(stored[-1]), stored[-1])
+        return cls(PipelineModel.load(stored.folder), stored.folder)
 
     def save(self, spark: SparkSession, path: str) -> FraudModel:
         """Store the model in place of the earlier one, which stays in use until this one is complete."""
-        return FraudModel(self.pipeline, Commits(spark, path).add(self.pipeline.save))
+        writes = Writes(spark, path)
+        folder = writes.next_folder()
+        self.pipeline.save(folder)
+        writes.finish(folder)
+        return FraudModel(self.pipeline, folder)
 
     @property
     def trees(self) -> GBTClassificationModel:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
-from tillwatch.medallion.cursors import newest
 from tillwatch.medallion.features import HISTORY_FEATURES, with_history_features, with_row_features
 from tillwatch.sources.folders import stage
 
@@ -79,7 +78,7 @@ class TimeSplit:
     @classmethod
     def before_last_window(cls, rows: DataFrame) -> TimeSplit:
         """If no row has a time, there is no cutoff and both sides are empty."""
-        last_time = newest(rows, "transaction_timestamp")
+        last_time = clock.newest(rows, "transaction_timestamp")
         return cls(rows, None if last_time is None else last_time - WINDOW)
 
     def earlier(self, windows: int) -> TimeSplit:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.clock import newest
 from tillwatch.functions.columns import named
 from tillwatch.medallion import features, quality, repair, rules
-from tillwatch.medallion.cursors import newest
 from tillwatch.medallion.gold import with_features_per_load
 from tillwatch.model.dataset import WINDOW
 from tillwatch.sources.inputs import Inputs

@@ -1,16 +1,15 @@
 """Parquet tables whose writes are all or nothing.
 
-Every write goes to a new numbered folder inside the table, and counts once a marker file of the
-same name exists. The table is its last replacing write plus the appends after it. A job that dies
-half-way therefore leaves the table as it was, a table can be rebuilt from itself, and nothing is
-ever deleted: superseded folders are left to the retention rules of the storage. A table takes one
-writer at a time.
+Every write goes to a new numbered folder inside the table, and counts once a marker file names it.
+The table is its last replacing write plus the appends after it. A job that dies half-way therefore
+leaves the table as it was, a table can be rebuilt from itself, and nothing is ever deleted:
+superseded folders are left to the retention rules of the storage. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
+from tillwatch.functions.clock import newest
+from tillwatch.functions.parsing import parse_time
+from tillwatch.functions.text import trim
 from tillwatch.sources.folders import names_last_first, touch, write_parquet
 
 _MARKERS = "_finished"
@@ -29,37 +31,36 @@ class Write(NamedTuple):
     number: int
     label: str
     folder: str
+    note: int | None
 
 
 @dataclass(frozen=True)
-class Commits:
-    """The finished writes under a path, each in a folder named `<number>-<label>-<token>`."""
+class Writes:
+    """The writes under a path. Folders are named `<number>-<label>-<token>`, and markers `<folder>@<note>`."""
 
     spark: SparkSession
     path: str
 
+    def next_folder(self, label: str = _REPLACE) -> str:
+        number = next((write.number for write in self.newest_first()), 0) + 1
+        return f"{self.path}/{number:09d}-{label}-{uuid.uuid4().hex[:8]}"
+
+    def finish(self, folder: str, note: int | None = None) -> None:
+        """Make a filled folder count."""
+        touch(self.spark, f"{self.path}/{_MARKERS}/{_name_of(folder)}@{'' if note is None else note}")
+
     def newest_first(self) -> Iterator[Write]:
-        for name in names_last_first(self.spark, f"{self.path}/{_MARKERS}"):
+        for marker in names_last_first(self.spark, f"{self.path}/{_MARKERS}"):
+            name, note = marker.split("@")
             number, label, _ = name.split("-")
-            yield Write(int(number), label, f"{self.path}/{name}")
+            yield Write(int(number), label, f"{self.path}/{name}", int(note) if note else None)
 
-    def live(self) -> list[str]:
-        """The folders from the last replacing write onward."""
-        folders = []
+    def live(self) -> Iterator[Write]:
+        """The finished writes back to the last replacing one."""
         for write in self.newest_first():
-            folders.append(write.folder)
+            yield write
             if write.label == _REPLACE:
-                break
-        return folders[::-1]
-
-    def add(self, fill: Callable[[str], None], label: str = _REPLACE) -> str:
-        """Let `fill` write a new folder, and mark that folder as finished."""
-        number = next((write.number for write in self.newest_first()), 0) + 1
-        name = f"{number:09d}-{label}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.path}/{name}"
-        fill(folder)
-        touch(self.spark, f"{self.path}/{_MARKERS}/{name}")
-        return folder
+                return
 
 
 @dataclass(frozen=True)
@@ -70,33 +71,22 @@ class Table:
     path: str
     schema: StructType
 
-    @property
-    def _commits(self) -> Commits:
-        return Commits(self.spark, self.path)
-
-    def _scan(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _write(self, rows: DataFrame, label: str) -> DataFrame:
-        declared = rows.select(self.schema.names).to(self.schema)
-        return self._scan(self._commits.add(lambda folder: write_parquet(declared, folder), label))
-
     def exists(self) -> bool:
-        return bool(self._commits.live())
+        return any(self._writes.live())
 
     def read(self) -> DataFrame:
         """The table as it stands now; later writes don't change the returned frame."""
-        return self._scan(*self._commits.live())
+        return self._scan(*(write.folder for write in self._writes.live()))
+
+    def no_rows(self) -> DataFrame:
+        return self._scan()
 
     def expose_as(self, view: str) -> None:
         """Point a catalog view at the table as it stands now, for SQL clients and dashboards."""
-        folders = ",".join(folder.rpartition("/")[2] for folder in self._commits.live())
-        location = f"{self.path}/{{{folders}}}".replace("`", "``")
+        names = ",".join(_name_of(write.folder) for write in self._writes.live())
+        location = f"{self.path}/{{{names}}}".replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")
 
-    def no_rows(self) -> DataFrame:
-        return self._scan()
-
     def create_if_missing(self) -> None:
         if not self.exists():
             self.replace(self.no_rows())
@@ -121,14 +111,50 @@ class Table:
         stored = self._folder_of_batch(batch_id)
         return self._scan(stored) if stored else self._write(rows, f"{_BATCH}{batch_id}")
 
+    @property
+    def _writes(self) -> Writes:
+        return Writes(self.spark, self.path)
+
+    def _scan(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, label: str) -> DataFrame:
+        folder = self._writes.next_folder(label)
+        write_parquet(rows.select(self.schema.names).to(self.schema), folder)
+        stored = self._scan(folder)
+        self._writes.finish(folder, self._note_on(stored))
+        return stored
+
+    def _note_on(self, stored: DataFrame) -> int | None:
+        return None
+
     def _folder_of_batch(self, batch_id: int) -> str | None:
         """Batch numbers only rise, so the search ends at the first one that isn't greater."""
-        for write in self._commits.newest_first():
+        for write in self._writes.newest_first():
             if write.label.startswith(_BATCH) and (stored := int(write.label.removeprefix(_BATCH))) <= batch_id:
                 return write.folder if stored == batch_id else None
         return None
 
 
+class LoadedTable(Table):
+    """A table of loads. Each write notes its newest `ingested_at`, so an incremental run opens no old files."""
+
+    def cursor(self) -> int | None:
+        """The time of the newest load, in epoch microseconds; None if there is none."""
+        return max((write.note for write in self._writes.live() if write.note is not None), default=None)
+
+    def read_recent(self, after: int | None) -> DataFrame:
+        """The writes that hold a load later than a time, with any older rows that they also hold."""
+        if after is None:
+            return self.read()
+        recent = (write for write in self._writes.live() if write.note is not None and write.note > after)
+        return self._scan(*(write.folder for write in recent))
+
+    def _note_on(self, stored: DataFrame) -> int | None:
+        is_text = self.schema["ingested_at"].dataType == schemas.TEXT
+        return newest(stored, parse_time(trim("ingested_at")) if is_text else "ingested_at")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that a stream keeps current: a batch writes only the rows it changes, and the newest wins."""
@@ -138,18 +164,8 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
 
-    @property
-    def _changes(self) -> Table:
-        logged = StructType(self.schema.fields + schemas.fields(schemas.WHOLE, "batch_id"))
-        return Table(self.spark, self.path, logged)
-
-    def _newest(self) -> DataFrame:
-        values = [name for name in self._changes.schema.names if name not in self.keys]
-        newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
-        return self._changes.read().groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
-
     def read(self) -> DataFrame:
-        return self._newest().select(self.schema.names)
+        return self._current().select(self.schema.names)
 
     def has_batch(self, batch_id: int) -> bool:
         return self._changes.has_batch(batch_id)
@@ -160,4 +176,18 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold the changes into one row per key, so that reads stay cheap."""
-        self._changes.replace(self._newest())
+        self._changes.replace(self._current())
+
+    @property
+    def _changes(self) -> Table:
+        logged = StructType(self.schema.fields + schemas.fields(schemas.WHOLE, "batch_id"))
+        return Table(self.spark, self.path, logged)
+
+    def _current(self) -> DataFrame:
+        values = [name for name in self._changes.schema.names if name not in self.keys]
+        last_change = F.max_by(F.struct(*values), "batch_id").alias("last_change")
+        return self._changes.read().groupBy(*self.keys).agg(last_change).select(*self.keys, "last_change.*")
+
+
+def _name_of(folder: str) -> str:
+    return folder.rpartition("/")[2]

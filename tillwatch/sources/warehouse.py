@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch import schemas
 from tillwatch.sources.folders import new_folder
-from tillwatch.sources.tables import KeyedTable, Table
+from tillwatch.sources.tables import KeyedTable, LoadedTable, Table
 
 
 @dataclass(frozen=True)
@@ -29,20 +29,20 @@ class Warehouse:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, keys)
 
     @property
-    def raw(self) -> Table:
-        return self.table("raw", schemas.RAW)
+    def raw(self) -> LoadedTable:
+        return LoadedTable(self.spark, f"{self.root}/raw", schemas.RAW)
 
     @property
     def quarantine(self) -> Table:
         return self.table("quarantine", schemas.QUARANTINE)
 
     @property
-    def silver(self) -> Table:
-        return self.table("silver", schemas.SILVER)
+    def silver(self) -> LoadedTable:
+        return LoadedTable(self.spark, f"{self.root}/silver", schemas.SILVER)
 
     @property
-    def gold(self) -> Table:
-        return self.table("gold", schemas.GOLD)
+    def gold(self) -> LoadedTable:
+        return LoadedTable(self.spark, f"{self.root}/gold", schemas.GOLD)
 
     @property
     def published(self) -> Table:
