@@ -38,20 +38,24 @@ FIGURES = {
 
 
 def decisions_by_label(decided: DataFrame) -> DataFrame:
+    """The labelled rows counted by decision and true label."""
     return decided.dropna(subset="is_fraud").groupBy("final_ciso_decision", "is_fraud").agg(*_figures("txn_rows"))
 
 
 def risk_bands(decided: DataFrame) -> DataFrame:
+    """Volume, fraud, money and mean score per risk band, ranked by volume."""
     figures = _figures("txn_rows", "fraud_rows", "amount_total", "fraud_amount", "mean_score")
     bands = _outcomes(decided).groupBy("risk_band").agg(*figures)
     return bands.withColumn("size_rank", _rank_by(F.desc("txn_rows"), "risk_band"))
 
 
 def signal_counts(decided: DataFrame) -> DataFrame:
+    """Volume and fraud by the number of signals that fired."""
     return _outcomes(decided).groupBy("stat_signal_count").agg(*_figures("txn_rows", "fraud_rows"))
 
 
 def management_summary(decided: DataFrame) -> DataFrame:
+    """One row: what became of the frauds and of the honest transactions, and the money at stake."""
     frauds = _figures("txn_rows", "fraud_rows", "frauds_blocked", "frauds_challenged", "frauds_missed")
     others = _figures("honest_blocked", "honest_challenged", "cleared_rows")
     results = _figures("block_rate", "fraud_recall", "amount_total", "missed_amount")
@@ -59,6 +63,7 @@ def management_summary(decided: DataFrame) -> DataFrame:
 
 
 def attack_types(decided: DataFrame) -> DataFrame:
+    """Decisions and money per attack type, whatever the label says."""
     counts = _figures("txn_rows", "customers", "blocked_rows", "challenged_rows", "cleared_rows")
     results = _figures("stop_rate", "amount_total", "cleared_amount")
     return _outcomes(decided).groupBy("attack_type").agg(*counts, *results)
@@ -76,12 +81,14 @@ def countries_and_categories(decided: DataFrame) -> DataFrame:
 
 
 def daily_trend(decided: DataFrame) -> DataFrame:
+    """Decisions, recall and missed money per UTC day of the transaction."""
     counts = _figures("txn_rows", "blocked_rows", "challenged_rows", "fraud_rows")
     results = _figures("block_rate", "fraud_recall", "amount_total", "missed_amount")
     return _outcomes(decided).groupBy(clock.utc_date("transaction_timestamp").alias("txn_date")).agg(*counts, *results)
 
 
 def verdicts_against_decisions(decided: DataFrame) -> DataFrame:
+    """Each pair of rule verdict and final decision, with its frauds and honest transactions."""
     pairs = _outcomes(decided).groupBy("sql_baseline_flag", "final_ciso_decision")
     return pairs.agg(*_figures("txn_rows", "fraud_rows", "honest_rows", "fraud_amount"))
 

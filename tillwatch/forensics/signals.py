@@ -80,20 +80,25 @@ class ScoredWindow:
         return customer_statistics(rows, statistics, keep, self.total_rows)
 
     def distance_outliers(self) -> DataFrame:
+        """The Mahalanobis distance, flagged in the window's top percent."""
         return self.with_distance.withColumns(_high_flags(self.with_distance, ["stat_mahalanobis_score"]))
 
     def erratic_customers(self) -> DataFrame:
+        """The entropy of the customer's merchant categories, flagged in the window's top five percent."""
         rows = stage(self.statistics(stats.category_entropy))
         return rows.withColumns(_high_flags(rows, ["stat_behavior_entropy"]))
 
     def rare_paths(self) -> DataFrame:
+        """The move from the previous merchant, and how often anyone in the window makes it."""
         rows = stage(self.statistics(stats.merchant_path))
         return self._with_path_counts(rows, rows)
 
     def shared_entities(self) -> DataFrame:
+        """The customers behind the device and the IP address, flagged as a ring from eight."""
         return self._with_shared_users(self.rows)
 
     def forest_outliers(self) -> DataFrame:
+        """The isolation forest's score and flag, with the six features that it judges."""
         statistics = (stats.place_in_history, stats.zscore, stats.hourly_velocity)
         rows = stage(self.statistics(*statistics, keep=["stat_mahalanobis_score", *DISTANCE_FEATURES]))
         return rows.withColumns(self._forest(rows))
@@ -130,10 +135,13 @@ class ScoredWindow:
 
     def with_window_signals(self, rows: DataFrame, everyone: DataFrame, isolation_forest: bool) -> DataFrame:
         """The second step: judge some rows of `customer_signals` against those of the whole window."""
-        added = _high_flags(everyone, list(CUTOFF_PERCENTS)) | stats.structuring()
-        if isolation_forest:
-            added |= self._forest(everyone)
-        return self._with_shared_users(self._with_path_counts(rows, everyone)).withColumns(added)
+        counted, flags, forest = concurrently(
+            rows.sparkSession,
+            lambda: self._with_shared_users(self._with_path_counts(rows, everyone)),
+            lambda: _high_flags(everyone, list(CUTOFF_PERCENTS)) | stats.structuring(),
+            lambda: self._forest(everyone) if isolation_forest else {},
+        )
+        return counted.withColumns(flags | forest)
 
     def _with_path_counts(self, rows: DataFrame, everyone: DataFrame) -> DataFrame:
         counted = self._with_count(rows, everyone, "behavior_path", F.count("*"), "path_rows")

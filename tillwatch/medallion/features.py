@@ -51,6 +51,7 @@ def row_features() -> dict[str, Column]:
 
 
 def with_row_features(silver: DataFrame) -> DataFrame:
+    """Add `row_features`. Works alike on tables and streams."""
     return silver.withColumns(row_features())
 
 

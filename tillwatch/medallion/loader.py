@@ -13,6 +13,7 @@ from tillwatch.functions import clock
 from tillwatch.medallion.gold import append_gold, context_start, rebuild_gold
 from tillwatch.medallion.rules import Watchlists
 from tillwatch.medallion.silver import append_silver, rebuild_silver
+from tillwatch.session import concurrently
 from tillwatch.sources.folders import staging_scope
 from tillwatch.sources.tables import Table
 from tillwatch.sources.warehouse import Warehouse
@@ -37,10 +38,11 @@ class Request(NamedTuple):
 
 def adopt_history(history: DataFrame, watchlists: Watchlists, warehouse: Warehouse) -> None:
     """Start silver and gold, where they don't exist yet, from typed rows whose raw records are gone."""
-    if not warehouse.silver.exists():
-        warehouse.silver.replace(history)
-    if not warehouse.gold.exists():
-        rebuild_gold(history, watchlists, warehouse.gold)
+    starts = {
+        warehouse.silver: lambda: warehouse.silver.replace(history),
+        warehouse.gold: lambda: rebuild_gold(history, watchlists, warehouse.gold),
+    }
+    concurrently(warehouse.spark, *(start for table, start in starts.items() if not table.exists()))
 
 
 def refresh(
@@ -49,6 +51,7 @@ def refresh(
     """Carry raw records into silver and then gold, and return the gold rows that were written.
 
     Each table keeps its own cursor, so after a stop at any point the same call completes the work.
+    See `append_gold` for `run_times`.
     """
     with staging_scope(warehouse.spark):
         if reset:
@@ -79,7 +82,7 @@ def run(
 
 def read_requests(load_runs: DataFrame, deliveries: DataFrame) -> list[Request]:
     """The logged requests in order. If several start in one second, the first gets the records."""
-    log = load_runs.selectExpr("unix_micros(started_at) AS start", "run_id", "reset_data").take(MAX_REQUESTS + 1)
+    log = load_runs.select(F.unix_micros("started_at").alias("start"), "run_id", "reset_data").take(MAX_REQUESTS + 1)
     if len(log) > MAX_REQUESTS:
         raise ValueError(f"play at most {MAX_REQUESTS} requests at a time")
     unclaimed = _records_per_stamp(deliveries, {clock.plain_text(entry.start) for entry in log})
@@ -91,17 +94,19 @@ def read_requests(load_runs: DataFrame, deliveries: DataFrame) -> list[Request]:
 
 def land_requests(requests: Sequence[Request], deliveries: DataFrame, raw: Table) -> DataFrame:
     """Play requests into the raw table, and report what each one loaded and what is left of it."""
-    report, size = [], raw.read().count()
+    sizes = [raw.read().count()]
     for together in _in_writes(requests):
         land(_records_of(together, deliveries), raw, together[0].reset)
-        for request in together:
-            size = request.record_count + (0 if request.reset and request.record_count else size)
-            report.append((request.run_id, request.record_count, size))
+    for request in requests:
+        sizes.append(request.record_count + (0 if request.reset and request.record_count else sizes[-1]))
     stored = _records_per_stamp(raw.read(), {request.stamp for request in requests})
-    surviving = [stored.get(request.stamp, 0) if request.record_count else 0 for request in requests]
-    names = ("run_id", "rows_loaded", "rows_in_table", "rows_surviving")
-    rows = [dict(zip(names, (*line, left))) for line, left in zip(report, surviving)]
-    return raw.spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(names, pa.int64()))))
+    report = {
+        "run_id": [request.run_id for request in requests],
+        "rows_loaded": [request.record_count for request in requests],
+        "rows_in_table": sizes[1:],
+        "rows_surviving": [stored.get(request.stamp, 0) if request.record_count else 0 for request in requests],
+    }
+    return raw.spark.createDataFrame(pa.table(report, pa.schema(dict.fromkeys(report, pa.int64()))))
 
 
 def run_requests(

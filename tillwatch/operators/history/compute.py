@@ -74,12 +74,15 @@ def with_measures(
     as `source` a frame that has the same rows in those columns. `most_rows`, an upper bound on
     their number, saves a count.
     """
-    spark, source = rows.sparkSession, rows if source is None else source
+    spark = rows.sparkSession
+    source = rows if source is None else source
     most_rows = source.count() if most_rows is None else most_rows
-    limit, size = task_rows(spark, most_rows), slice_rows(spark, most_rows)
-    lags = sorted({count.lag for count in of_kind(measures, CountUpTo).values()} - {0})
-    cuts = Cuts.find(source, timeline.keys, timeline.order, size, lags) if most_rows > limit else None
+    limit = task_rows(spark, most_rows)
+    if most_rows <= limit:
+        return measure_whole_keys(rows, timeline, measures)
 
+    lags = sorted({count.lag for count in of_kind(measures, CountUpTo).values()} - {0})
+    cuts = Cuts.find(source, timeline.keys, timeline.order, slice_rows(spark, most_rows), lags)
     if cuts is None or cuts.largest_key < limit:
         return measure_whole_keys(rows, timeline, measures, most_rows)
     if cuts.largest_tie > limit:

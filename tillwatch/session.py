@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial, reduce
 from typing import Any, TypeVar
@@ -23,6 +25,10 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# How many open `session_defaults` blocks rely on each setting of a session.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Results are the same in any session; these settings only help."""
@@ -48,10 +54,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
-    """Like `session_settings`, but a value that the session already sets wins."""
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    return session_settings(spark, unset)
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like `session_settings`, but a value that the session sets itself wins, and blocks may overlap in time."""
+    with _defaults_lock:
+        lent = [name for name in settings if _borrowers[spark, name] or spark.conf.get(name, None) is None]
+        for name in lent:
+            _borrowers[spark, name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            for name in lent:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -14,6 +14,8 @@ from tillwatch.sources.tables import KeyedTable, LoadedTable, Table
 
 @dataclass(frozen=True)
 class Warehouse:
+    """A folder with one subfolder per table. Nothing is created before the first write."""
+
     spark: SparkSession
     root: str
 
