@@ -37,7 +37,7 @@ class SharedLinks:
     def with_components(self) -> DataFrame:
         """The memberships with `component`, one member that stands for all who are joined by chains of links."""
         spokes = self._rows.select(*named(left=F.col("member"), right=F.col("_hub")))
-        labels = _components(spokes, self.total_rows).withColumnRenamed("node", "member")
+        labels = connected_components(spokes, self.total_rows).withColumnRenamed("node", "member")
         return stage(Lookup(labels, ["member"], self.total_rows).join(self._rows.drop("_hub")))
 
     def nearest_sources(self, sources: DataFrame) -> DataFrame:
@@ -66,8 +66,8 @@ class SharedLinks:
         return found + beyond._search(frontier, 2 * most_levels)
 
 
-def _components(edges: DataFrame, total_edges: int, depth: int = 0) -> DataFrame:
-    """(`node`, `component`) for the ends of the edges, by random contraction.
+def connected_components(edges: DataFrame, total_edges: int, depth: int = 0) -> DataFrame:
+    """(`node`, `component`) for the `left` and `right` ends of the edges, by random contraction.
 
     Every node merges into the neighbour, or itself, with the lowest hash. That removes a quarter of
     the nodes or more whatever the shape of the graph (Łącki, Mirrokni and Włodarczyk, 2018), and
@@ -90,7 +90,8 @@ def _components(edges: DataFrame, total_edges: int, depth: int = 0) -> DataFrame
     remaining = contracted.where("left <> right").select(*named(left=F.least(*ends), right=F.greatest(*ends)))
     remaining = stage(remaining.distinct())
 
-    above = Lookup(_components(remaining, remaining.count(), depth + 1).withColumnRenamed("node", "merged"), ["merged"])
+    labels = connected_components(remaining, remaining.count(), depth + 1)
+    above = Lookup(labels.withColumnRenamed("node", "merged"), ["merged"])
     return above.join(merges.table).select("node", F.coalesce("component", "merged").alias("component"))
 
 

@@ -112,6 +112,12 @@ class HeavyKeys:
         return sized.withColumn("_salt", salt).drop("_pieces")
 
 
+def balanced_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled join that salts the heavy keys of `rows`. Sizing them reads `rows`, which should be stored."""
+    heavy = HeavyKeys.find(rows, keys)
+    return heavy.salted_join(rows, table, how) if heavy else join_on(rows, table, keys, how)
+
+
 class Lookup:
     """A narrow table with few rows per key, to be joined to rows of any skew.
 
@@ -135,6 +141,8 @@ class Lookup:
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    row_count, *text_bytes = table.agg(F.count("*"), *texts).collect()[0]
-    return row_count * len(table.columns) * _BYTES_PER_CELL + sum(filter(None, text_bytes))
+    """Texts count by their length, and arrays of numbers by their elements."""
+    texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    arrays = [F.sum(F.array_size(name)) * _BYTES_PER_CELL for name, kind in table.dtypes if kind.startswith("array")]
+    row_count, *varying = table.agg(F.count("*"), *texts, *arrays).collect()[0]
+    return row_count * len(table.columns) * _BYTES_PER_CELL + sum(filter(None, varying))
