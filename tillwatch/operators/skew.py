@@ -112,9 +112,11 @@ class HeavyKeys:
         return sized.withColumn("_salt", salt).drop("_pieces")
 
 
-def balanced_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffled join that salts the heavy keys of `rows`. Sizing them reads `rows`, which should be stored."""
-    heavy = HeavyKeys.find(rows, keys)
+def balanced_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
+    """A shuffled join that salts the heavy keys of `rows`. `source` has the same keys and is cheaper to read."""
+    heavy = HeavyKeys.find(rows if source is None else source, keys)
     return heavy.salted_join(rows, table, how) if heavy else join_on(rows, table, keys, how)
 
 
