@@ -15,12 +15,14 @@ from tillwatch.llm.chat import ChatTemplate, format_conversations
 from tillwatch.llm.corpus import in_fold, read_table, words_of
 from tillwatch.llm.decontamination import find_benchmark_overlap
 from tillwatch.llm.language_model import score_with_ngrams
+from tillwatch.llm.licenses import scan_licenses, train_license_model
 from tillwatch.llm.near_duplicates import group_near_duplicates
 from tillwatch.llm.packing import pack_documents
 from tillwatch.llm.quality_classifier import score_quality, train_quality_network
 from tillwatch.llm.quality_rules import Rule, apply_rules, learn_rules
 from tillwatch.llm.reply_trees import as_reply_chains
 from tillwatch.llm.substrings import remove_repeated_passages
+from tillwatch.llm.toxicity import score_toxicity, train_toxicity_model
 
 _TOKENIZER_FILE = "word_bpe_49k.json"
 _END_ID = 1
@@ -68,6 +70,26 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with a fifth of the labels held out of training."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = train_toxicity_model(documents, _labels(spark, data_dir, "toxic").where(~held_out))
+    return _with_verdict(score_toxicity(documents, model), held_out, 0.5)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document declares, and how many likely notices remain to be reviewed."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"), train_license_model())
+    confirmed = F.filter("findings", lambda finding: finding.confirmed)
+    report = named(
+        licenses=F.array_join("licenses", ","),
+        probability=F.array_max(confirmed).probability,
+        n_confirmed=F.size(confirmed).cast("long"),
+        n_unconfirmed=(F.size("findings") - F.size(confirmed)).cast("long"),
+    )
+    return scanned.select("doc_id", "license", *report)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at 75% shared five-word shingles."""
     return group_near_duplicates(read_table(spark, data_dir, "documents"))
