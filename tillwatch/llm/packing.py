@@ -12,7 +12,8 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tillwatch.llm.corpus import map_texts, store, texts_of
 from tillwatch.llm.kernels.tokens import TextEncoder, WordEncoder, cut_into_pieces
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_SLOTS = "length long, first_rank long, repeats long, first_sequence long, offset long"
+_SLOT = ["length", "first_rank", "repeats", "first_sequence", "offset"]
 _BYTES_PER_ID = 4
 _CHUNK_BYTES = 4 << 20
 _LEAST_LANE_PIECES = 128
@@ -119,7 +120,8 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, .
 
 def _place(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(pieces.groupBy("length").count().collect())
-    slots = pieces.sparkSession.createDataFrame(pd.DataFrame(_slots(histogram, capacity)), _SLOTS)
+    planned = np.array(list(_slots(histogram, capacity)), np.int64).reshape(-1, len(_SLOT))
+    slots = pieces.sparkSession.createDataFrame(pa.table(list(planned.T), _SLOT))
     turn = F.col("rank") - F.col("first_rank")
     placed = _ranked(pieces, histogram).join(F.broadcast(slots), "length").where(turn.between(0, F.col("repeats") - 1))
     return placed.select(*pieces.columns, (F.col("first_sequence") + turn).alias("sequence_id"), "offset")
