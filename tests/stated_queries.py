@@ -46,6 +46,7 @@ SQL_OF_QUERY = {
     loading.silver_incremental_append: loading_sql.APPENDED_SILVER,
     loading.medallion_incremental_refresh: loading_sql.APPENDED_GOLD,
     loading.gold_append_full_history: loading_sql.APPENDED_GOLD_WITH_FULL_HISTORY,
+    loading.medallion_named_tables: loading_sql.LOAD_TOTALS_AT_EACH_STAGE,
     loading.medallion_run_requests: loading_sql.GOLD_AFTER_ALL_REQUESTS,
     signals.scored_window_inputs: signals_sql.WINDOW_INPUTS,
     signals.amount_iqr_outliers: signals_sql.QUARTILE_FENCES,
@@ -84,6 +85,7 @@ SQL_OF_QUERY = {
     rings.fraud_ring_components: rings_sql.RING_MEMBERS,
     rings.drop_address_exposure_hops: rings_sql.HOPS_TO_DROP_ADDRESSES,
     model.training_feature_table: model_sql.WEIGHTED_TRAINING_ROWS,
+    model.model_input_drift: model_sql.FEATURE_STABILITY,
     streams.stream_raw_to_silver: loading_sql.REBUILT_SILVER,
     streams.stream_rule_verdicts: streams_sql.VERDICT_PER_TRANSACTION,
     streams.stream_hourly_verdict_totals: streams_sql.HOURLY_VERDICT_TOTALS,

@@ -6,12 +6,15 @@ import contextlib
 import io
 import math
 import os
+import re
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +25,8 @@ TINY_TASK_ROWS = 16
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -85,3 +90,14 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
+
+
+def partitions_of(files: Iterable[str]) -> set[int]:
+    """The numbers of the partitions in which some files of a stored table lie."""
+    return {int(number) for file in files for number in re.findall(r"/part=(-?\d+)/", file)}
+
+
+def roc_area(scores: pd.Series, is_fraud: pd.Series) -> float:
+    """The share of pairs in which the fraud scores higher, ties counting half."""
+    frauds = is_fraud.sum()
+    return (scores.rank()[is_fraud].sum() - frauds * (frauds + 1) / 2) / (frauds * (~is_fraud).sum())

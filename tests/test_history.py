@@ -31,7 +31,6 @@ from tillwatch.operators.history import (
 )
 from tillwatch.operators.history.estimates import estimate_past_quantiles
 from tillwatch.operators.history.slices import gather_slices
-from tillwatch.operators.skew import HeavyKeys
 
 
 class Event(NamedTuple):
@@ -195,12 +194,13 @@ def test_a_slice_and_its_digest_stay_small_after_a_burst(spark):
     assert sizes.agg(F.max("count")).first()[0] < 8 * slice_rows
 
 
-@pytest.mark.usefixtures("split_heavy_keys")
-def test_estimated_quantiles_keep_their_rank_error(spark):
+def test_estimated_quantiles_keep_their_rank_error_and_do_not_depend_on_the_task_size(spark, request):
     rows = histories(copies=1) + [Event("long", step, step, step % 977 + step / 10) for step in range(6_000)]
     table, fractions = spark.createDataFrame(rows, SCHEMA), {"low": 0.25, "high": 0.75}
-    estimated = estimate_past_quantiles(table, TIMELINE, "value", fractions, HeavyKeys.find(table, ["owner"]))
-    found = {(row.owner, row.id): row for row in estimated.collect()}
+    estimated = estimate_past_quantiles(table, TIMELINE, "value", fractions).collect()
+    request.getfixturevalue("split_heavy_keys")
+    assert set(estimate_past_quantiles(table.repartition(5), TIMELINE, "value", fractions).collect()) == set(estimated)
+    found = {(row.owner, row.id): row for row in estimated}
     assert len(found) == len(rows)
     for own in in_order(rows):
         values = np.array([row.value for row in own])

@@ -6,17 +6,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import START, odd_tables, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, partitions_of, physical_plan, rows_of
 from tillwatch import schemas
+from tillwatch.forensics.publish import last_window
+from tillwatch.functions.clock import DAY
 from tillwatch.medallion import features, loader
 from tillwatch.medallion.arrivals import with_features_on_arrival
 from tillwatch.medallion.cleaning import clean_usable
-from tillwatch.medallion.gold import append_gold, with_features_per_load
+from tillwatch.medallion.gold import append_gold, context_start, with_features_per_load
 from tillwatch.medallion.repair import FEATURE_SCHEMA, VELOCITY_COUNTS, repair_velocity
 from tillwatch.medallion.rules import RULE_COLUMNS, Watchlists, with_rule_verdict
 from tillwatch.medallion.silver import append_silver
 from tillwatch.plans import features_sql, loading_sql, streams_sql
-from tillwatch.plans.features import customer_velocity, gold_incremental_backfill
+from tillwatch.plans.features import (
+    customer_velocity,
+    gold_incremental_backfill,
+    gold_late_row_repair,
+    incremental_feature_drift,
+)
+from tillwatch.plans.loading import raw_load_runs
 from tillwatch.sources.warehouse import Warehouse
 
 
@@ -78,7 +86,7 @@ def test_appending_to_a_missing_mart_equals_a_rebuild(odd, watchlists, warehouse
 
 
 def test_a_backlog_leaves_the_same_tables_as_one_request_at_a_time(spark, odd, watchlists, warehouse):
-    requests, one_by_one = loader.read_requests(odd.load_runs, odd.raw), Warehouse.at(spark)
+    requests, one_by_one = list(loader.read_requests(odd.load_runs, odd.raw)), Warehouse.at(spark)
     loader.run_requests(requests, odd.raw, watchlists, warehouse)
     for request in requests:
         records = odd.raw.where((F.col("ingested_at") == request.stamp) & F.lit(request.record_count > 0))
@@ -87,6 +95,32 @@ def test_a_backlog_leaves_the_same_tables_as_one_request_at_a_time(spark, odd, w
         assert_same_rows(*(rows_of(getattr(tables, name).read()) for tables in (warehouse, one_by_one)))
 
 
+def test_a_log_of_several_pages_is_played_in_full(spark, odd, monkeypatch):
+    monkeypatch.setattr(loader, "REQUESTS_PER_PAGE", 3)
+    assert odd.load_runs.count() > 2 * loader.REQUESTS_PER_PAGE
+    assert_matches_sql(raw_load_runs(spark, odd.folder), loading_sql.RAW_ROWS_PER_REQUEST, odd.folder)
+
+
+def test_increments_and_publishing_open_only_recent_dates_also_after_compaction(spark, watchlists, warehouse):
+    def daily(name):
+        times = [START + timedelta(days=day) for day in range(25)]
+        rows = [{"transaction_id": f"{name}{time}", "transaction_timestamp": time, "ingested_at": time} for time in times]
+        return frame(spark, schemas.GOLD, rows)
+
+    for table in (warehouse.silver, warehouse.gold):
+        table.append(daily("first"))
+        table.append(daily("second"))
+    today = warehouse.gold.cursor() // DAY
+    for _ in range(2):
+        context = warehouse.silver.read_recent(context_start(warehouse.gold))
+        assert partitions_of(context.inputFiles()) == set(range(today - 2, today + 1))
+        assert partitions_of(last_window(warehouse).inputFiles()) == set(range(today - 15, today + 1))
+        assert last_window(warehouse).count() == 2 * 16
+        warehouse.silver.compact()
+        warehouse.gold.compact()
+    assert len(warehouse.gold.read().inputFiles()) == 25
+
+
 def test_a_backfill_of_frequent_loads_gives_each_its_own_two_days(spark, tmp_path):
     history = [
         row | {"ingested_at": row["ingested_at"] + timedelta(hours=int(row["transaction_id"], 16) % 24)}
@@ -97,15 +131,23 @@ def test_a_backfill_of_frequent_loads_gives_each_its_own_two_days(spark, tmp_pat
 
 
 def test_a_repair_changes_only_the_counts_and_only_once(odd, warehouse):
-    table = warehouse.table("features", FEATURE_SCHEMA)
+    table = warehouse.dated_table("features", FEATURE_SCHEMA)
     before = table.replace(with_features_per_load(odd.history))
-    assert not repair_velocity(table).isEmpty()
+    corrected = table.parts_of(before.join(repair_velocity(table), "transaction_id", "left_semi")) - {None}
     after = table.read()
+    assert partitions_of(set(before.inputFiles()) - set(after.inputFiles())) == corrected
+    assert set() < corrected < partitions_of(after.inputFiles())
     assert_matches_sql(after.select("transaction_id", *VELOCITY_COUNTS), features_sql.VELOCITY_COUNTS, odd.folder)
     assert_same_rows(rows_of(after.drop(*VELOCITY_COUNTS)), rows_of(before.drop(*VELOCITY_COUNTS)))
     assert repair_velocity(table).isEmpty()
 
 
+def test_a_repair_lasts_through_later_queries_on_the_warehouse(spark, odd, warehouse):
+    assert not gold_late_row_repair(spark, odd.folder, warehouse.root).isEmpty()
+    assert incremental_feature_drift(spark, odd.folder, warehouse.root).where("velocity_24h_differs > 0").isEmpty()
+    assert gold_late_row_repair(spark, odd.folder, warehouse.root).isEmpty()
+
+
 def test_many_arriving_loads_are_taken_a_few_at_a_time(odd):
     featured = with_features_on_arrival(odd.history, loads_at_once=5)
     shown = featured.select("transaction_id", "ingested_at", *features.HISTORY_FEATURES)

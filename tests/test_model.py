@@ -1,19 +1,22 @@
 """The classifier: what it may learn from, how well it does on unseen rows, and its explanations."""
 
+import json
 import math
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_dir, rows_of, run_sql
-from tillwatch import schemas
-from tillwatch.forensics.publish import replay_windows
+from tests.support import assert_matches_sql, assert_same_rows, data_dir, roc_area, rows_of, run_sql
 from tillwatch.model import dataset, evaluation, explain
 from tillwatch.model.classifier import Boosting, FraudModel, train
 from tillwatch.model.dataset import FEATURES, TEXT_FEATURES, TimeSplit
-from tillwatch.plans import loading, model_sql
+from tillwatch.model.drift import input_drift
 from tillwatch.plans import model as model_plans
+from tillwatch.plans import model_sql
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.warehouse import Warehouse
 
@@ -70,12 +73,55 @@ def test_training_stops_early_and_ranks_well(trained, split):
     assert report.validation_auc > 0.8
 
 
-def test_the_stored_model_finds_fraud_in_the_holdout(model, split):
-    report = evaluation.holdout_report(model.score(split.recent)).first()
-    assert sum(report[2:6]) == report.labelled_rows
+def test_the_curve_falls_and_ends_at_the_stored_model(spark, trained, model, split):
+    warehouse, report = trained
+    curve = model_plans.model_training_curve(spark, data_dir("sf0.1"), warehouse.root).orderBy("round_no").collect()
+    assert [row[:2] for row in curve] == [(number + 1, report.training_rows) for number in range(report.rounds)]
+    assert curve[-1].validation_auc == pytest.approx(report.validation_auc)
+
+    sides = {"weight": split.class_weight, "held_back": dataset.is_validation()}
+    rows = model.score(split.training).withColumns(sides).select(*sides, "is_fraud", "ai_fraud_score").toPandas()
+    rows["loss"] = -np.log(abs(1 - rows.is_fraud - rows.ai_fraud_score))
+    for name, side in (("fit_loss", rows[~rows.held_back]), ("validation_loss", rows[rows.held_back])):
+        assert curve[-1][name] == pytest.approx(np.average(side.loss, weights=side.weight))
+        assert curve[-1][name] < min(curve[0][name], 0.6)
+
+
+def test_the_holdout_report_agrees_with_the_scores_and_finds_fraud(spark, model, split):
+    report = model_plans.model_holdout_evaluation(spark, data_dir("sf0.1")).first()
+    rows = model.score(split.recent).select("is_fraud", "ai_fraud_score").dropna().toPandas()
+    fraud, flagged = rows.is_fraud == 1, rows.ai_fraud_score > 0.5
+    assert (report.true_positives, report.false_positives) == ((fraud & flagged).sum(), (~fraud & flagged).sum())
+    assert sum(report[2:6]) == report.labelled_rows == len(rows)
+    assert report.roc_auc == pytest.approx(roc_area(rows.ai_fraud_score, fraud))
     assert report.roc_auc > 0.8 and report.fraud_recall > 0.6
 
 
+def test_rare_values_of_a_feature_with_hundreds_are_learned(spark):
+    is_fraud = F.col("id") % 41 == 0
+    code = F.when(is_fraud, 9_000 + F.col("id") % 10).otherwise(F.col("id") % 200)
+    constants = {name: F.lit("same" if name in TEXT_FEATURES else 1.0) for name in FEATURES}
+    identity = {"transaction_id": F.col("id").cast("string"), "transaction_timestamp": F.timestamp_micros("id")}
+    told = {"merchant_category_code": code.cast("string"), "is_fraud": is_fraud.cast("long")}
+    split = TimeSplit(spark.range(8_000).withColumns(constants | identity | told), cutoff=6_000)
+    report = evaluation.holdout_report(train(split, settings=QUICK).score(split.recent)).first()
+    assert (report.roc_auc, report.fraud_recall, report.false_positives) == (1, 1, 0)
+
+
+def test_a_small_sample_is_boosted_too_and_alike_on_any_number_of_cores(spark):
+    folder, warehouse = data_dir("sf0.01"), Warehouse.at(spark)
+    assert model_plans.fraud_model_train(spark, folder, warehouse.root).first().rounds > 2
+    here = model_plans.fraud_model_score_recent(spark, folder, warehouse.root)
+    on_one_core = f"""if True:
+        import json
+        from tillwatch.plans.model import fraud_model_score_recent
+        from tillwatch.session import build_session
+        scored = fraud_model_score_recent(build_session("local[1]", {{"spark.sql.shuffle.partitions": "3"}}), {folder!r})
+        print(json.dumps(scored.select("transaction_id", "ai_fraud_score").collect()))"""
+    there = json.loads(subprocess.check_output([sys.executable, "-c", on_one_core], cwd=Path(__file__).parents[1]))
+    assert_same_rows(rows_of(here.select("transaction_id", "ai_fraud_score")), map(tuple, there))
+
+
 def test_missing_huge_and_unseen_values_are_scored(model, split):
     for text, number in ((None, None), ("never seen", 1e308)):
         strange = {name: F.lit(text).cast("string") if name in TEXT_FEATURES else F.lit(number) for name in FEATURES}
@@ -108,8 +154,10 @@ def test_one_class_gives_a_constant_model_and_no_rows_give_none(spark, odd_split
         train(TimeSplit(odd_split.rows, None))
 
 
-def test_contributions_add_up_to_the_score(model, split, odd_split):
-    explained = explain.with_contributions(split.recent.unionByName(odd_split.rows), model).toArrow().to_pydict()
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_contributions_add_up_to_the_score(spark, odd, trained, model, data):
+    folder = data_dir("sf0.1") if data == "sample" else odd.folder
+    explained = model_plans.model_row_explanations(spark, folder, trained[0].root).toArrow().to_pydict()
     contributions = np.array(explained["contributions"])
     log_odds = contributions.sum(axis=1) + explained["base_log_odds"]
     assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(explained["ai_fraud_score"], abs=1e-9)
@@ -117,19 +165,20 @@ def test_contributions_add_up_to_the_score(model, split, odd_split):
     assert contributions.any(axis=0).tolist() == (model.trees.featureImportances.toArray() > 0).tolist()
 
 
-def test_uninformative_features_matter_little(model, split):
-    ranked = explain.feature_importance(split.recent, model).orderBy("importance_rank").collect()
+def test_uninformative_features_matter_little(spark, trained):
+    stored = (spark, data_dir("sf0.1"), trained[0].root)
+    ranked = model_plans.model_global_explanation(*stored).orderBy("importance_rank").collect()
     assert sorted(row.feature for row in ranked) == sorted(FEATURES)
     assert sum(row.importance for row in ranked) == pytest.approx(1)
     assert sum(row.importance for row in ranked if row.feature in UNINFORMATIVE) < 0.25
 
-    lost = {row.feature: row.auc_lost for row in evaluation.permutation_importance(model, split.recent).collect()}
+    lost = {row.feature: row.auc_lost for row in model_plans.model_permutation_importance(*stored).collect()}
     assert lost[ranked[0].feature] > max(abs(lost[name]) for name in UNINFORMATIVE)
     assert all(lost[row.feature] == 0 for row in ranked if row.importance == 0)
 
 
-def test_both_feature_sets_are_judged_on_the_same_rows(split):
-    with_history, without = evaluation.ablation(split, QUICK).orderBy("feature_set").collect()
+def test_both_feature_sets_are_judged_on_the_same_rows(spark, split):
+    with_history, without = sorted(model_plans.behaviour_feature_ablation(spark, data_dir("sf0.1")).collect())
     assert (with_history.features, without.features) == (21, 16)
     assert with_history.holdout_rows == without.holdout_rows == split.recent.dropna(subset="is_fraud").count()
     assert min(with_history.roc_auc, without.roc_auc) > 0.7
@@ -145,17 +194,15 @@ def test_backtests_divide_the_last_days_among_their_windows(spark, odd, odd_spli
     assert [(row.test_rows, row.test_frauds) for row in of_model] == [line[2:] for line in expected]
     assert of_model[0].training_rows > of_model[1].training_rows > of_model[2].training_rows
 
-    gold = TimeSplit.before_last_window(loading.gold_full_rebuild(spark, odd.folder))
-    of_decisions = replay_windows(gold, settings=QUICK).orderBy("window_no").collect()
-    assert [(row.txn_rows, row.fraud_rows) for row in of_decisions] == [line[1::2] for line in expected]
 
+def test_detection_holds_in_each_of_the_last_windows(spark):
+    report = model_plans.model_rolling_backtest(spark, data_dir("sf0.1"))
+    assert [kind for _, kind in report.dtypes] == ["bigint", "timestamp", "bigint", "bigint", "bigint", "double"]
+    assert sorted(row.window_no for row in report.collect() if row.roc_auc >= 0.75) == [1, 2, 3]
 
-def test_the_published_table_holds_every_recent_row_with_its_score(spark, odd, trained):
-    warehouse, _ = trained
-    published = model_plans.published_decision_table(spark, odd.folder, warehouse.root)
-    scored = model_plans.fraud_model_score_recent(spark, odd.folder, warehouse.root).drop("predicted_is_fraud")
-    recent = f"SELECT 1 FROM silver_history WHERE transaction_timestamp >= {model_sql.HOLDOUT_START}"
-    assert warehouse.published.read().schema == schemas.PUBLISHED
-    assert_same_rows(rows_of(published.select(scored.columns)), rows_of(scored))
-    complete = published.dropna(subset=["stat_iso_score", "risk_reason", "final_ciso_decision", "secure_ip_hash"])
-    assert complete.count() == len(run_sql(recent, odd.folder))
+
+def test_drift_on_the_sample_and_without_training_rows(spark, odd_split):
+    folder = data_dir("sf0.01")
+    assert_matches_sql(model_plans.model_input_drift(spark, folder), model_sql.FEATURE_STABILITY, folder)
+    all_recent = input_drift(TimeSplit(odd_split.rows, cutoff=-(10**9))).collect()
+    assert {(row.feature, row.stability_index) for row in all_recent} == {(name, None) for name in FEATURES}

@@ -56,6 +56,13 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, entries, text_lengt
     assert_same_rows(rows_of(joined), [(key, values.get(key)) for key in keys])
 
 
+@pytest.mark.usefixtures("split_heavy_keys")
+def test_long_texts_stop_a_broadcast_even_when_the_rows_are_few(spark):
+    addresses = spark.range(2).select(F.repeat(F.col("id").cast("string"), 5_000).alias("address"))
+    assert not Lookup(addresses, ["address"], most_rows=2).is_small
+    assert Lookup(spark.range(2), ["id"], most_rows=2).is_small
+
+
 def test_quantiles_are_exact(spark):
     chance, percents = np.random.default_rng(3), (0, 1, 25, 50, 80, 99, 100)
     columns = {

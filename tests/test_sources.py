@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import frame, rows_of
+from tests.support import frame, partitions_of, rows_of
 from tillwatch import schemas
 from tillwatch.functions.clock import DAY
 from tillwatch.sources.deliveries import ingest_files, read_delivery
@@ -42,13 +42,27 @@ def test_a_table_appends_and_replaces_under_its_schema(spark, warehouse):
     assert sorted(rows_of(earlier)) == [("a", 1), ("b", 2)]
 
 
-def test_a_view_shows_only_the_live_writes(spark, warehouse):
+def test_a_view_follows_every_write(spark, warehouse):
+    def by_name():
+        return sorted(rows_of(spark.sql("SELECT key, value FROM live_pairs")))
+
+    warehouse.table("pairs", PAIRS).expose_as("live_pairs")
     table = warehouse.table("pairs", PAIRS)
+    assert by_name() == [] and not table.exists()
     table.append(pairs(spark, a=1))
+    assert by_name() == [("a", 1)]
+    table.replace(pairs(spark, b=2))
+    table.append(pairs(spark, c=3))
+    assert by_name() == [("b", 2), ("c", 3)]
+
+
+def test_only_folders_that_are_no_longer_read_are_superseded(spark, warehouse):
+    table = warehouse.table("pairs", PAIRS)
+    replaced = {str(Path(urlparse(file).path).parent) for file in table.append(pairs(spark, a=1)).inputFiles()}
+    assert table.superseded_folders() == []
     table.replace(pairs(spark, b=2))
     table.append(pairs(spark, c=3))
-    table.expose_as("live_pairs")
-    assert sorted(rows_of(spark.table("live_pairs"))) == [("b", 2), ("c", 3)]
+    assert set(table.superseded_folders()) == replaced
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
@@ -70,17 +84,21 @@ def test_a_batch_counts_once_even_after_compaction(spark, warehouse, keyed, expe
     assert contents(table) == expected
 
 
-def test_a_loaded_table_knows_its_cursor_and_skips_old_writes(spark, warehouse):
+def test_a_dated_table_knows_its_cursor_and_skips_old_loads_even_after_compaction(spark, warehouse):
     def loads(*stamps):
         return frame(spark, schemas.RAW, [{"ingested_at": stamp} for stamp in stamps])
 
     raw = warehouse.raw
     assert raw.cursor() is None
-    newest_write = raw.append(loads("1970-01-02 00:00:00", " 1970-01-06 00:00:00"))
+    raw.append(loads("1970-01-02 00:00:00", " 1970-01-06 00:00:00"))
     raw.append(loads("1970-01-03 00:00:00"))
     raw.append(loads("unreadable"))
     assert raw.cursor() == 5 * DAY
-    assert sorted(raw.read_recent(2 * DAY).inputFiles()) == sorted(newest_write.inputFiles())
+    assert rows_of(raw.read_recent(3 * DAY).select("ingested_at")) == [(" 1970-01-06 00:00:00",)]
+    assert partitions_of(raw.read_recent(2 * DAY).inputFiles()) == {5}
+    raw.append(loads("1970-01-02 08:00:00", "1970-01-06 00:00:00"))
+    raw.compact()
+    assert (raw.cursor(), raw.read().count(), partitions_of(raw.read_recent(2 * DAY).inputFiles())) == (5 * DAY, 6, {5})
     raw.replace(loads("1969-12-31 00:00:00"))
     assert raw.cursor() == -DAY
 

@@ -3,23 +3,31 @@
 import shutil
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tests.odd_tables import START
+from tests.odd_tables import START, write_tables
 from tests.stated_queries import SQL_OF_QUERY
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
 from tillwatch import schemas
-from tillwatch.forensics.decision import DECISION_COLUMNS
+from tillwatch.functions.clock import DAY
+from tillwatch.medallion.features import HISTORY_FEATURES
+from tillwatch.medallion.rules import Watchlists
 from tillwatch.model.classifier import Boosting, train
 from tillwatch.model.dataset import split_features
-from tillwatch.plans import signals, streams, streams_sql
+from tillwatch.plans import streams, streams_sql
+from tillwatch.session import session_settings
 from tillwatch.sources.inputs import RAW_TRANSACTIONS, SCORED_TRANSACTIONS, SILVER_HISTORY, WATCHLISTS, Inputs
-from tillwatch.sources.tables import Table
+from tillwatch.sources.tables import MOST_PIECES_PER_PART, Table
+from tillwatch.streaming.alerts import TRANSACTION_TIMES, velocity_alerts
+from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.scoring import history_features
 from tillwatch.streaming.screening import customer_baselines
 
 
@@ -105,9 +113,10 @@ def test_streamed_scores_are_those_of_the_features_known_on_arrival(spark, odd,
     assert_same_rows(rows_of(streamed), rows_of(expected))
 
 
-def test_each_row_is_decided_once(spark, odd, deliver):
+def test_each_row_is_decided_once_and_alike_however_its_load_was_batched(spark, odd, deliver):
     live = deliver(streams.stream_live_decisions, SCORED_TRANSACTIONS, as_whole_loads)
     assert_same_rows(rows_of(live.dropna().select("transaction_id")), rows_of(odd.scored.select("transaction_id")))
+    assert_same_rows(rows_of(live), rows_of(streams.stream_live_decisions(spark, odd.folder)))
 
 
 def test_a_live_decision_remembers_fifteen_days_and_no_more(spark, warehouse, tmp_path):
@@ -124,7 +133,73 @@ def test_a_live_decision_remembers_fifteen_days_and_no_more(spark, warehouse, tm
     assert {name for name, reason in reasons.items() if "(ring)" in reason} == {"t10", "t11"}
 
 
-def test_a_window_that_arrives_at_once_is_decided_as_in_a_batch(spark, odd):
-    shown = ("transaction_id", *DECISION_COLUMNS)
-    queries = (streams.stream_live_decisions, signals.final_decision_with_forest)
-    assert_same_rows(*(rows_of(query(spark, odd.folder).select(*shown)) for query in queries))
+def test_customers_weeks_apart_are_no_ring_and_no_row_sees_a_later_load(spark, tmp_path):
+    def paying(device, number, days, load):
+        times = {"transaction_timestamp": START + timedelta(days=days), "ingested_at": START + timedelta(days=load)}
+        return {"transaction_id": f"{device}{number}", "customer_id": f"{device}{number}", "device_id": device, **times}
+
+    rows = [paying("rental", number, 20 * number, 141) for number in range(8)]
+    rows += [paying("kiosk", number, 140, 141 + number // 7) for number in range(8)]
+    live = streams.stream_live_decisions(spark, write_tables(tmp_path, {SCORED_TRANSACTIONS: rows}))
+    reasons = dict(rows_of(live.select("transaction_id", "risk_reason")))
+    assert len(reasons) == len(rows) and {name for name in reasons if "(ring)" in reasons[name]} == {"kiosk7"}
+
+
+@pytest.fixture
+def day_by_day(spark, tmp_path, monkeypatch):
+    """Streams one load a day, then one of rows from the first day. Gives the stored rows that each batch opened."""
+    scan, opened = Table._scan, []
+
+    def counting_scan(table, folders):
+        folders = list(folders)
+        files = (file for folder in folders for file in Path(table.path, folder).glob("*.parquet"))
+        opened.extend(pq.read_metadata(file).num_rows for file in files)
+        return scan(table, folders)
+
+    def run(make_job, days):
+        inputs, per_batch = Inputs(spark, write_tables(tmp_path, {})), []
+        Path(inputs.path(SILVER_HISTORY)).unlink()
+        for load, day in enumerate([*range(days), 0]):
+            made = {"transaction_timestamp": START + timedelta(days=day), "ingested_at": START + timedelta(days=load)}
+            one = {"customer_id": "regular", "device_id": "phone", "amount_clean": load + 1.0, **made}
+            rows = frame(spark, schemas.SILVER, [one | {"transaction_id": f"{load}-{copy}"} for copy in range(4)])
+            rows.coalesce(1).write.parquet(inputs.path(SILVER_HISTORY), "append")
+        job = make_job(inputs.stream(SILVER_HISTORY, files_per_batch=1))
+
+        def measured(batch, batch_id):
+            opened.clear()
+            result = job.per_batch(batch, batch_id)
+            per_batch.append(sum(opened))
+            return result
+
+        monkeypatch.setattr(Table, "_scan", counting_scan)
+        return replace(job, per_batch=measured).drain(), inputs.folder, per_batch
+
+    return run
+
+
+def test_alerts_cost_the_same_after_a_month_and_count_very_late_rows(warehouse, day_by_day):
+    alerts, folder, opened = day_by_day(lambda silver: velocity_alerts(silver, warehouse), days=30)
+    assert_matches_sql(alerts, streams_sql.VELOCITY_ALERTS, folder)
+    assert alerts.count() == 8 and max(opened) <= 2 * opened[2]
+    assert len({Path(file).parent for file in alerts.inputFiles()}) < MOST_PIECES_PER_PART
+    assert warehouse.dated_table("transaction_times", TRANSACTION_TIMES).read().count() == 31 * 4
+
+
+def test_features_stop_reading_settled_loads_and_count_very_late_rows(warehouse, day_by_day):
+    stored, folder, opened = day_by_day(lambda silver: history_features(silver, warehouse, DAY), days=8)
+    featured = stored.select("transaction_id", "ingested_at", *HISTORY_FEATURES)
+    assert_matches_sql(featured, streams_sql.FEATURES_ON_ARRIVAL, folder)
+    assert opened[5] == opened[6] == opened[7] < opened[8]
+
+
+@pytest.mark.usefixtures("split_heavy_keys")
+def test_a_hot_address_is_spread_when_the_watchlist_is_too_large_to_broadcast(spark, warehouse, tmp_path):
+    listed = [{"kind": "bad_ip", "listed_value": f"2001:db8::{number}"} for number in range(300)]
+    guests = [{"transaction_id": f"t{number}", "ip_address": "2001:db8::7"} for number in range(400)]
+    inputs = Inputs(spark, write_tables(tmp_path, {WATCHLISTS: listed, SILVER_HISTORY: guests}))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        marked = Watchlists(inputs.watchlists, max_inline_entries=10).mark(inputs.stream(SILVER_HISTORY))
+        sink = warehouse.table("tasks", StructType.fromDDL("_on_bad_ip boolean, task int"))
+        per_task = StreamJob(marked.withColumn("task", F.spark_partition_id()), sink).drain().groupBy(sink.schema.names).count().collect()
+    assert sum(size for listed, _, size in per_task if listed) == 400 and max(size for *_, size in per_task) < 200

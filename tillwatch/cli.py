@@ -1,4 +1,4 @@
-"""The command line: the three regular jobs on a warehouse, and any ready-made query."""
+"""The command line: the regular jobs on a warehouse, and any ready-made query."""
 
 from __future__ import annotations
 
@@ -13,8 +13,8 @@ from tillwatch.forensics import diagnostics, reports
 from tillwatch.forensics.publish import publish
 from tillwatch.medallion import loader
 from tillwatch.medallion.rules import Watchlists
-from tillwatch.model.classifier import FraudModel, train
-from tillwatch.model.dataset import TimeSplit
+from tillwatch.model.classifier import train
+from tillwatch.model.dataset import split_gold
 from tillwatch.model.evaluation import training_report
 from tillwatch.plans.catalog import QUERIES, stores_tables
 from tillwatch.session import build_session
@@ -29,7 +29,9 @@ _DAILY_REPORTS = (
     diagnostics.threshold_sweep,
     reports.signal_counts,
     reports.management_summary,
+    reports.dashboard,
 )
+_MOST_PRINTED_LINES = 1_000
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -57,20 +59,32 @@ def _load(options: argparse.Namespace) -> None:
 def _train(options: argparse.Namespace) -> None:
     """Train the classifier on gold without its last 15 days, and store it."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    split = TimeSplit.before_last_window(warehouse.gold.read())
+    split = split_gold(warehouse.gold.read())
     training_report(train(split).save(warehouse.spark, warehouse.model_path), split).show(truncate=False)
 
 
 def _publish(options: argparse.Namespace) -> None:
     """Score and decide the last 15 days of gold, store the result and print the daily reports."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    model = FraudModel.load(warehouse.spark, warehouse.model_path)
-    published = publish(TimeSplit.before_last_window(warehouse.gold.read()).recent, model, warehouse.published)
+    published = publish(warehouse)
     if options.view:
         warehouse.published.expose_as(options.view)
     for make_report in _DAILY_REPORTS:
         report = make_report(published)
-        report.orderBy(report.columns).show(truncate=False)
+        report.orderBy(report.columns).show(_MOST_PRINTED_LINES, truncate=False)
+
+
+def _expose(options: argparse.Namespace) -> None:
+    """Name silver, gold and the published table in the catalog; later runs keep the names current."""
+    print(*Warehouse(build_session(), options.warehouse).expose(options.prefix).values(), sep="\n")
+
+
+def _superseded(options: argparse.Namespace) -> None:
+    """List the folders that raw, silver, gold and the published table no longer use."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    for table in (warehouse.raw, warehouse.silver, warehouse.gold, warehouse.published):
+        for folder in table.superseded_folders():
+            print(folder)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -109,7 +123,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--reset", action="store_true", help="replace the tables instead of appending")
     training, publishing = command("train", _train), command("publish", _publish)
     publishing.add_argument("--view", help="catalog view to point at the published table")
-    for job in (load, training, publishing):
+    exposing = command("expose", _expose)
+    exposing.add_argument("--prefix", default="tillwatch_", help="what stands before silver, gold and published")
+    for job in (load, training, publishing, exposing, command("superseded", _superseded)):
         job.add_argument("--warehouse", required=True, help="folder of the stored tables and the model")
 
     query = command("query", _query)

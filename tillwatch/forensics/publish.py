@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.forensics.decision import with_decision, with_reason
-from tillwatch.forensics.reports import management_summary
+from tillwatch.forensics.reports import management_summary, undecided_summary
 from tillwatch.forensics.signals import ScoredWindow
 from tillwatch.forensics.window import FORENSIC_INPUTS
 from tillwatch.functions import clock
 from tillwatch.functions.columns import bigint, named
 from tillwatch.functions.privacy import hash_ip
-from tillwatch.model.classifier import Boosting, FraudModel
-from tillwatch.model.dataset import TimeSplit
-from tillwatch.model.evaluation import score_unseen
+from tillwatch.medallion.loader import refresh
+from tillwatch.medallion.rules import Watchlists
+from tillwatch.model.classifier import Boosting, FraudModel, train
+from tillwatch.model.dataset import WINDOW, TimeSplit
 from tillwatch.session import side_by_side
-from tillwatch.sources.folders import stage
-from tillwatch.sources.tables import Table
+from tillwatch.sources.folders import stage, staging_scope
+from tillwatch.sources.warehouse import Warehouse
 
 
 def decide_in_full(scored: DataFrame, *keep: str) -> DataFrame:
@@ -26,27 +27,48 @@ def decide_in_full(scored: DataFrame, *keep: str) -> DataFrame:
     return with_reason(with_decision(ScoredWindow(scored).all_signals(keep, isolation_forest=True)))
 
 
-def publish(recent: DataFrame, model: FraudModel, published: Table) -> DataFrame:
-    """Replace the published table with a window of gold rows, and return it as stored.
+def detect(raw: DataFrame, watchlists: Watchlists, warehouse: Warehouse) -> DataFrame:
+    """The scheduled run: append new raw records to silver and gold, then publish. Repeating it changes nothing."""
+    refresh(raw, watchlists, warehouse)
+    return publish(warehouse)
 
-    The wide rows are scored once and set aside with a row number. Only a few of their columns pass
-    through the statistics, and the results are joined back on that number, which can't be skewed.
-    """
+
+def publish(warehouse: Warehouse) -> DataFrame:
+    """Replace the published table with gold's last window as the stored classifier sees it, and return it."""
+    model = FraudModel.load(warehouse.spark, warehouse.model_path)
+    with staging_scope(warehouse.spark):
+        return warehouse.published.replace(_decided(last_window(warehouse), model))
+
+
+def last_window(warehouse: Warehouse) -> DataFrame:
+    """The gold rows of the last 15 days. Only the partitions of those dates are opened."""
+    return TimeSplit.before_last_window(warehouse.gold.read_last(WINDOW)).recent
+
+
+def _decided(recent: DataFrame, model: FraudModel) -> DataFrame:
+    """The wide rows are scored once and set aside with a row number. Only a few of their columns pass
+    through the statistics, and the results are joined back on that number, which can't be skewed."""
     scored = stage(model.score(recent).withColumn("_row", F.monotonically_increasing_id()))
     decided = decide_in_full(scored, "_row")
     results = [name for name in schemas.PUBLISHED.names if name in decided.columns and name not in scored.columns]
     rows = scored.fillna(0, ["amount_clean", "balance_clean", "account_age_minutes"])
     joined = rows.join(decided.select("_row", *results), "_row")
-    return published.replace(joined.withColumn("secure_ip_hash", hash_ip("ip_address")))
+    return joined.withColumn("secure_ip_hash", hash_ip("ip_address"))
 
 
 def replay_windows(last: TimeSplit, windows: int = 3, settings: Boosting = Boosting()) -> DataFrame:
-    """The management summary of each of the last windows of gold, with a classifier trained just before it."""
+    """The management summary of each of the last windows of gold, with a classifier trained just before it.
+
+    A window with nothing to train on has its volumes, and null for all that would follow from decisions.
+    """
 
     def replay(number: int) -> DataFrame:
         split = last.earlier(number - 1)
-        scored = stage(score_unseen(split, settings).select(*FORENSIC_INPUTS, "is_fraud"))
-        summary = management_summary(decide_in_full(scored, "is_fraud", "amount_clean"))
+        if split.counts.can_teach:
+            scored = stage(train(split, settings=settings).score(split.recent).select(*FORENSIC_INPUTS, "is_fraud"))
+            summary = management_summary(decide_in_full(scored, "is_fraud", "amount_clean"))
+        else:
+            summary = undecided_summary(split.recent)
         return summary.select(*named(window_no=bigint(number), window_start=clock.instant(split.cutoff)), "*")
 
     return side_by_side(last.rows.sparkSession, replay, range(1, windows + 1))

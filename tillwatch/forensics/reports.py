@@ -35,6 +35,15 @@ FIGURES = {
     "max_score": "max(composite_risk_score)",
     "top_transaction_id": "min(struct(-composite_risk_score AS risk, transaction_id)).transaction_id",
 }
+# The dashboard's breakdowns, and the columns that each groups by.
+BREAKDOWNS = {
+    "total": [],
+    "attack": ["attack_type"],
+    "country": ["merchant_country"],
+    "category": ["merchant_category_code"],
+    "country_category": ["merchant_country", "merchant_category_code"],
+    "day": ["txn_date"],
+}
 
 
 def decisions_by_label(decided: DataFrame) -> DataFrame:
@@ -62,6 +71,26 @@ def management_summary(decided: DataFrame) -> DataFrame:
     return _outcomes(decided).agg(*frauds, *others, *results).withColumnRenamed("fraud_recall", "overall_recall")
 
 
+def undecided_summary(rows: DataFrame) -> DataFrame:
+    """The `management_summary` of rows without decisions: their volumes, and null for the rest."""
+    summary = management_summary(rows.withColumn("final_ciso_decision", F.lit(None).cast("string")))
+    unknown = summary.drop("txn_rows", "fraud_rows", "amount_total").dtypes
+    return summary.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown})
+
+
+def dashboard(decided: DataFrame) -> DataFrame:
+    """The totals and all five breakdowns of the dashboard, from one aggregation."""
+    columns = list(dict.fromkeys(name for names in BREAKDOWNS.values() for name in names))
+    grouped = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in columns)))
+    breakdown = F.coalesce(*(F.when(grouped == F.lit(names), label) for label, names in BREAKDOWNS.items()))
+    names = ["txn_rows", "fraud_rows", "blocked_rows", "challenged_rows", "cleared_rows"]
+    names += ["frauds_blocked", "frauds_challenged", "honest_blocked", "block_rate", "fraud_recall"]
+    names += ["amount_total", "fraud_amount", "missed_amount"]
+    dated = _outcomes(decided).withColumn("txn_date", clock.utc_date("transaction_timestamp"))
+    groups = dated.groupingSets(list(BREAKDOWNS.values()), *columns)
+    return groups.agg(breakdown.alias("breakdown"), *_figures(*names)).select("breakdown", *columns, *names)
+
+
 def attack_types(decided: DataFrame) -> DataFrame:
     """Decisions and money per attack type, whatever the label says."""
     counts = _figures("txn_rows", "customers", "blocked_rows", "challenged_rows", "cleared_rows")

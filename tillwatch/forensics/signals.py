@@ -17,7 +17,7 @@ from tillwatch.operators.history.estimates import estimate_past_quantiles
 from tillwatch.operators.isolation_forest import isolation_score
 from tillwatch.operators.mahalanobis import fit_distance
 from tillwatch.operators.quantiles import exact_quantiles
-from tillwatch.operators.skew import HeavyKeys, Lookup
+from tillwatch.operators.skew import Lookup
 from tillwatch.session import concurrently
 from tillwatch.sources.folders import stage
 
@@ -69,10 +69,14 @@ class ScoredWindow:
         return self._total_rows
 
     @cached_property
+    def _distance(self) -> Column:
+        distance, self._total_rows = fit_distance(self.rows, DISTANCE_FEATURES)
+        return distance
+
+    @property
     def with_distance(self) -> DataFrame:
         """The rows with the Mahalanobis distance of their amount, balance and account age."""
-        distance, self._total_rows = fit_distance(self.rows, DISTANCE_FEATURES)
-        return self.rows.withColumn("stat_mahalanobis_score", distance)
+        return self.rows.withColumn("stat_mahalanobis_score", self._distance)
 
     def statistics(self, *statistics: Statistic, keep: Sequence[str] = ()) -> DataFrame:
         """The outputs of some of the statistics in `tillwatch.forensics.statistics`."""
@@ -104,12 +108,11 @@ class ScoredWindow:
         return rows.withColumns(self._forest(rows))
 
     def estimated_past_quartiles(self) -> DataFrame:
-        """One row per distinct transaction; exact for all but the accounts that outgrow a task."""
+        """One row per distinct transaction; exact for an account's first thousand."""
         timeline = stats.CUSTOMER_TIMELINE
         rows = self.rows.select(*timeline.keys, *timeline.order, "amount")
         quartiles = {"past_q1": 0.25, "past_median": 0.5, "past_q3": 0.75}
-        heavy = HeavyKeys.find(rows, timeline.keys)
-        estimated = estimate_past_quantiles(rows.distinct(), timeline, "amount", quartiles, heavy)
+        estimated = estimate_past_quantiles(stage(rows.distinct()), timeline, "amount", quartiles)
         return estimated.select("transaction_id", "past_rows", *quartiles)
 
     def deciding_signals(self, keep: Sequence[str] = ()) -> DataFrame:
@@ -127,11 +130,12 @@ class ScoredWindow:
         rows = stage(self.customer_signals(keep))
         return self.with_window_signals(rows, rows, isolation_forest)
 
-    def customer_signals(self, keep: Sequence[str] = (), customers: Lookup | None = None) -> DataFrame:
-        """The first step of `all_signals`, for everyone or for the `customers` with some `group_key`."""
-        rows = customers.join(self.with_distance, "left_semi") if customers else self.with_distance
+    def customer_signals(self, keep: Sequence[str] = (), histories: DataFrame | None = None) -> DataFrame:
+        """The first step of `all_signals`, for the window's rows or for the prepared rows of other `histories`."""
+        rows = (self.rows if histories is None else histories).withColumn("stat_mahalanobis_score", self._distance)
         carried = ["ai_fraud_score", "stat_mahalanobis_score", *DISTANCE_FEATURES, *_SHARED_USERS, *keep]
-        return customer_statistics(rows, [*_DECIDING, *_DESCRIBING], carried, self.total_rows)
+        most_rows = self.total_rows if histories is None else None
+        return customer_statistics(rows, [*_DECIDING, *_DESCRIBING], carried, most_rows)
 
     def with_window_signals(self, rows: DataFrame, everyone: DataFrame, isolation_forest: bool) -> DataFrame:
         """The second step: judge some rows of `customer_signals` against those of the whole window."""
@@ -161,7 +165,7 @@ class ScoredWindow:
         makes the rest small enough to broadcast.
         """
         counts = source.where(F.isnotnull(key)).groupBy(key).agg(count.alias(name)).where(F.col(name) >= exact_from)
-        joined = Lookup(counts, [key], self.total_rows // exact_from).join(rows, source=source)
+        joined = Lookup(counts, [key]).join(rows, source=source)
         return joined.withColumn(name, F.when(F.isnotnull(key), F.coalesce(name, F.lit(1))))
 
     def _forest(self, rows: DataFrame) -> dict[str, Column]:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import SECONDS_PER_DAY
 from tillwatch.functions.columns import named
 from tillwatch.medallion import features
-from tillwatch.medallion.features import HISTORY_INPUTS, NO_TIME, RECENT_TRANSACTIONS, with_second
+from tillwatch.medallion.features import NO_TIME, with_second
 from tillwatch.medallion.loads import Loads
+from tillwatch.medallion.memory import Memory, as_uses, last_few
 from tillwatch.operators.history import Visibility, with_statistics
 from tillwatch.operators.skew import Lookup
 from tillwatch.sources.folders import stage
@@ -27,25 +28,26 @@ LOADS_AT_ONCE = 10_000
 
 
 def with_features_on_arrival(
-    arrived: DataFrame, earlier: DataFrame | None = None, loads_at_once: int = LOADS_AT_ONCE
+    arrived: DataFrame, earlier: Memory | None = None, loads_at_once: int = LOADS_AT_ONCE
 ) -> DataFrame:
     """Add the history features to rows of one or more whole loads, all later than those in `earlier`.
 
     A row sees its own load and all before it, so the result doesn't depend on how loads are batched.
     """
+    if earlier:
+        earlier.settle()
     loads, load = Loads(arrived), F.col("_load")
     numbers = loads.in_sequence().select(*named(ingested_at=F.timestamp_micros("loaded"), _load=F.col("number") + 1))
     numbered = Lookup(numbers, ["ingested_at"], loads.count).join(arrived)
 
     parts = []
     for done in range(0, max(loads.count, 1), loads_at_once):
-        known = [rows for rows in (earlier, numbered.where(load <= done) if done else None) if rows is not None]
         new = numbered.withColumn("_load", load - done).where(load.between(1, loads_at_once))
-        parts.append(_with_features(with_second(new), [with_second(rows.select(*HISTORY_INPUTS)) for rows in known]))
+        parts.append(_with_features(with_second(new), earlier, as_uses(numbered.where(load <= done)) if done else None))
     return reduce(DataFrame.unionByName, parts).select(*arrived.columns, *features.HISTORY_FEATURES)
 
 
-def _with_features(new: DataFrame, known: list[DataFrame]) -> DataFrame:
+def _with_features(new: DataFrame, earlier: Memory | None, just_before: DataFrame | None) -> DataFrame:
     new = new.withColumn("_uses", F.lit(1))
     steps = (
         (_CUSTOMER, [features.velocity, features.recent_behaviour], _customer_background),
@@ -54,31 +56,25 @@ def _with_features(new: DataFrame, known: list[DataFrame]) -> DataFrame:
     rows = new
     for timeline, statistics, background_of in steps:
         source = new
-        if known:
-            touched = _touched(new, reduce(DataFrame.unionByName, known), *timeline.keys)
-            background = stage(background_of(touched).withColumn("_load", F.lit(0)))
+        if earlier or just_before is not None:
+            first = F.min(F.nullif("_second", F.lit(NO_TIME))).alias("_from")
+            firsts = Lookup(new.groupBy(*timeline.keys).agg(first), timeline.keys)
+            touched = [earlier.recall(firsts)] if earlier else []
+            touched += [] if just_before is None else [firsts.join(just_before, "inner")]
+            background = stage(background_of(reduce(DataFrame.unionByName, touched)).withColumn("_load", F.lit(0)))
             rows, source = (part.unionByName(background, allowMissingColumns=True) for part in (rows, new))
         rows = with_statistics(rows, timeline, statistics, source).where(F.col("_load") > 0)
     return rows
 
 
-def _touched(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
-    """The old rows of the keys that have new ones, each with `_from`, the key's first new second."""
-    firsts = new.groupBy(key).agg(F.min(F.nullif("_second", F.lit(NO_TIME))).alias("_from"))
-    return Lookup(firsts, [key]).join(old, "inner")
-
-
 def _customer_background(touched: DataFrame) -> DataFrame:
     """Of the rows more than a day before a customer's new ones, only the last few can matter."""
     second = F.col("_second")
     near = (second == NO_TIME) | (second >= F.col("_from") - SECONDS_PER_DAY)
-    # Spark cuts each task's rows down to the last few before this window's shuffle.
-    from_end = F.row_number().over(Window.partitionBy("customer_id").orderBy(*map(F.desc, _CUSTOMER.order)))
-    last_few = touched.where(~near).withColumn("_from_end", from_end).where(F.col("_from_end") <= RECENT_TRANSACTIONS)
-    return touched.where(near).unionByName(last_few.drop("_from_end")).drop("_from")
+    return touched.where(near).unionByName(last_few(touched.where(~near))).drop("_from")
 
 
 def _device_background(touched: DataFrame) -> DataFrame:
     """All uses before a device's new ones count alike, so they fold into one weighted row."""
     second = F.when(F.col("_second") == NO_TIME, NO_TIME).otherwise(F.greatest("_second", "_from"))
-    return touched.groupBy("device_id", second.alias("_second")).agg(F.count("*").alias("_uses"))
+    return touched.groupBy("device_id", second.alias("_second")).agg(F.sum("_uses").alias("_uses"))

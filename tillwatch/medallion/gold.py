@@ -17,11 +17,12 @@ from tillwatch.functions.columns import named
 from tillwatch.medallion.arrivals import with_features_on_arrival
 from tillwatch.medallion.features import HISTORY_INPUTS, with_history_features, with_row_features
 from tillwatch.medallion.loads import Loads
+from tillwatch.medallion.memory import Memory
 from tillwatch.medallion.rules import Watchlists, with_rule_verdict
 from tillwatch.operators.history import Visibility
 from tillwatch.operators.skew import Lookup
 from tillwatch.sources.folders import stage
-from tillwatch.sources.tables import LoadedTable
+from tillwatch.sources.tables import DatedTable
 
 CONTEXT = 2 * clock.DAY
 _MOST_CONTEXT_DATES = CONTEXT // clock.DAY + 1
@@ -29,13 +30,13 @@ _MOST_CONTEXT_DATES = CONTEXT // clock.DAY + 1
 _MOST_COPIES = 3
 
 
-def rebuild_gold(silver: DataFrame, watchlists: Watchlists, gold: LoadedTable) -> DataFrame:
+def rebuild_gold(silver: DataFrame, watchlists: Watchlists, gold: DatedTable) -> DataFrame:
     """Replace the mart with features over all of silver, and return it as stored."""
     return gold.replace(_finished(with_history_features(_packed(silver)), watchlists, silver))
 
 
 def append_gold(
-    silver: DataFrame, watchlists: Watchlists, gold: LoadedTable, run_times: Sequence[int] = ()
+    silver: DataFrame, watchlists: Watchlists, gold: DatedTable, run_times: Sequence[int] = ()
 ) -> DataFrame:
     """Append the silver rows loaded after the mart's newest load, and return them as stored.
 
@@ -60,21 +61,22 @@ def append_gold(
     return gold.append(_finished(featured, watchlists, pending))
 
 
-def context_start(gold: LoadedTable) -> int | None:
+def context_start(gold: DatedTable) -> int | None:
     """The load time after which `append_gold` needs the silver rows; None if it needs them all."""
     cursor = gold.cursor()
     return None if cursor is None else cursor - CONTEXT
 
 
-def append_gold_with_full_history(silver: DataFrame, watchlists: Watchlists, gold: LoadedTable) -> DataFrame:
+def append_gold_with_full_history(silver: DatedTable, watchlists: Watchlists, gold: DatedTable) -> DataFrame:
     """Like `append_gold`, but each new row sees its own load and all earlier ones, however old.
 
-    This reads six columns of the whole silver table, and in return device counts and the features
-    of late rows don't fall short of what the classifier was trained on.
+    This keeps a digest of silver's settled loads, and in return device counts and the features of
+    late rows don't fall short of what the classifier was trained on.
     """
     cursor = gold.cursor()
-    pending, earlier = _loaded_after(silver, cursor), silver.where(F.col("ingested_at") <= clock.instant(cursor))
-    return gold.append(_finished(with_features_on_arrival(_packed(pending), earlier), watchlists, pending))
+    pending = _loaded_after(silver.read_recent(cursor), cursor)
+    featured = with_features_on_arrival(_packed(pending), Memory(silver, cursor))
+    return gold.append(_finished(featured, watchlists, pending))
 
 
 def with_features_per_load(silver: DataFrame) -> DataFrame:

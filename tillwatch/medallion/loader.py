@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,14 +16,16 @@ from tillwatch.medallion.gold import append_gold, context_start, rebuild_gold
 from tillwatch.medallion.rules import Watchlists
 from tillwatch.medallion.silver import append_silver, rebuild_silver
 from tillwatch.session import concurrently
-from tillwatch.sources.folders import staging_scope
+from tillwatch.sources.folders import stage, staging_scope
 from tillwatch.sources.tables import Table
 from tillwatch.sources.warehouse import Warehouse
 
-# The log of requests steers the writes, so it is collected; this bounds it.
-MAX_REQUESTS = 100_000
+# The log of requests steers the writes, so it passes through this process, a page at a time.
+REQUESTS_PER_PAGE = 10_000
 _MAX_REQUESTS_PER_WRITE = 100
 
+_LANDED = pa.schema({"run_id": "int64", "rows_loaded": "int64", "rows_in_table": "int64", "ingested_at": "string"})
+
 
 class Request(NamedTuple):
     """A request to the loader. Its records are those stamped with its start, to the second."""
@@ -80,37 +84,36 @@ def run(
     return refresh(raw, watchlists, warehouse, reset, run_times)
 
 
-def read_requests(load_runs: DataFrame, deliveries: DataFrame) -> list[Request]:
+def read_requests(load_runs: DataFrame, deliveries: DataFrame) -> Iterator[Request]:
     """The logged requests in order. If several start in one second, the first gets the records."""
-    log = load_runs.select(F.unix_micros("started_at").alias("start"), "run_id", "reset_data").take(MAX_REQUESTS + 1)
-    if len(log) > MAX_REQUESTS:
-        raise ValueError(f"play at most {MAX_REQUESTS} requests at a time")
-    unclaimed = _records_per_stamp(deliveries, {clock.plain_text(entry.start) for entry in log})
-    return [
-        Request(entry.run_id, entry.start, unclaimed.pop(clock.plain_text(entry.start), 0), bool(entry.reset_data))
-        for entry in sorted(log, key=lambda entry: (entry.start, entry.run_id))
-    ]
-
-
-def land_requests(requests: Sequence[Request], deliveries: DataFrame, raw: Table) -> DataFrame:
+    log = load_runs.select(F.unix_micros("started_at").alias("start"), "run_id", "reset_data")
+    delivered, last_stamp = stage(deliveries.groupBy("ingested_at").count()), None
+    for page in _pages(log.orderBy("start", "run_id").toLocalIterator()):
+        stamps = [clock.plain_text(entry.start) for entry in page]
+        wanted = log.sparkSession.createDataFrame(pa.table({"ingested_at": stamps}))
+        record_counts = dict(delivered.join(wanted, "ingested_at", "left_semi").collect())
+        for entry, stamp in zip(page, stamps):
+            record_count, last_stamp = 0 if stamp == last_stamp else record_counts.get(stamp, 0), stamp
+            yield Request(entry.run_id, entry.start, record_count, bool(entry.reset_data))
+
+
+def land_requests(requests: Iterable[Request], deliveries: DataFrame, raw: Table) -> DataFrame:
     """Play requests into the raw table, and report what each one loaded and what is left of it."""
-    sizes = [raw.read().count()]
-    for together in _in_writes(requests):
-        land(_records_of(together, deliveries), raw, together[0].reset)
-    for request in requests:
-        sizes.append(request.record_count + (0 if request.reset and request.record_count else sizes[-1]))
-    stored = _records_per_stamp(raw.read(), {request.stamp for request in requests})
-    report = {
-        "run_id": [request.run_id for request in requests],
-        "rows_loaded": [request.record_count for request in requests],
-        "rows_in_table": sizes[1:],
-        "rows_surviving": [stored.get(request.stamp, 0) if request.record_count else 0 for request in requests],
-    }
-    return raw.spark.createDataFrame(pa.table(report, pa.schema(dict.fromkeys(report, pa.int64()))))
+    size, pages = raw.read().count(), [raw.spark.createDataFrame(_LANDED.empty_table())]
+    for page in _pages(requests):
+        for together in _in_writes(page):
+            land(_records_of(together, deliveries), raw, together[0].reset)
+        lines = []
+        for request in page:
+            size = request.record_count + (0 if request.reset and request.record_count else size)
+            lines.append((request.run_id, request.record_count, size, request.stamp if request.record_count else None))
+        pages.append(stage(raw.spark.createDataFrame(pa.table(list(zip(*lines)), schema=_LANDED))))
+    report = reduce(DataFrame.unionByName, pages).join(raw.read().groupBy("ingested_at").count(), "ingested_at", "left")
+    return report.select("run_id", "rows_loaded", "rows_in_table", F.zeroifnull("count").alias("rows_surviving"))
 
 
 def run_requests(
-    requests: Sequence[Request], deliveries: DataFrame, watchlists: Watchlists, warehouse: Warehouse
+    requests: Iterable[Request], deliveries: DataFrame, watchlists: Watchlists, warehouse: Warehouse
 ) -> None:
     """Leave the tables as if `run` had served each request in turn."""
     for together in _in_writes(requests):
@@ -134,6 +137,7 @@ def _records_of(requests: Sequence[Request], deliveries: DataFrame) -> DataFrame
     return deliveries.where(F.col("ingested_at").isin([request.stamp for request in requests if request.record_count]))
 
 
-def _records_per_stamp(records: DataFrame, stamps: set[str]) -> dict[str, int]:
-    wanted = records.sparkSession.createDataFrame(pa.table({"ingested_at": pa.array(sorted(stamps), pa.string())}))
-    return dict(records.groupBy("ingested_at").count().join(wanted, "ingested_at", "left_semi").collect())
+def _pages(entries: Iterable) -> Iterator[list]:
+    remaining = iter(entries)
+    while page := list(islice(remaining, REQUESTS_PER_PAGE)):
+        yield page

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import HOUR
 from tillwatch.functions.columns import named, total_where
 from tillwatch.functions.text import is_placeholder, trim
 from tillwatch.medallion.cleaning import is_usable, with_money_fields, with_time_fields, without_placeholders
-from tillwatch.medallion.rules import Watchlists, with_rule_verdict
+from tillwatch.medallion.rules import BLOCK, Watchlists, with_rule_verdict
 
 LATE_AFTER = 48 * HOUR
 
@@ -67,3 +67,15 @@ def reconcile_layers(silver: DataFrame, gold: DataFrame) -> DataFrame:
     )
     in_silver = silver.groupBy("ingested_at").agg(F.count("*").alias("silver_rows"))
     return in_silver.join(gold.groupBy("ingested_at").agg(*in_gold), "ingested_at", "full").fillna(0)
+
+
+def named_layer_totals(spark: SparkSession, silver: str, gold: str) -> DataFrame:
+    """Rows, transactions and money per layer and load, read in plain SQL by the layers' names in the catalog."""
+    totals = """ingested_at, count(*) AS txn_rows, count(DISTINCT transaction_id) AS distinct_txns,
+        zeroifnull(sum(amount_clean)) AS amount_total"""
+    statement = f"""
+        SELECT 'gold' AS layer, {totals},
+            count_if(sql_baseline_flag = :block) AS blocked_rows, sum(device_risk_score) AS device_risk_total
+        FROM IDENTIFIER(:gold) GROUP BY ingested_at
+        UNION ALL SELECT 'silver', {totals}, NULL, NULL FROM IDENTIFIER(:silver) GROUP BY ingested_at"""
+    return spark.sql(statement, {"silver": silver, "gold": gold, "block": BLOCK})

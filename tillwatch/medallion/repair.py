@@ -11,6 +11,7 @@ from tillwatch import schemas
 from tillwatch.functions.columns import named
 from tillwatch.medallion.features import HISTORY_FEATURES, HISTORY_INPUTS, velocity, with_history_features
 from tillwatch.operators.skew import Lookup
+from tillwatch.sources.folders import stage
 from tillwatch.sources.tables import Table
 
 FEATURE_SCHEMA = schemas.pick(schemas.GOLD, *HISTORY_INPUTS, *HISTORY_FEATURES)
@@ -35,20 +36,23 @@ def feature_drift(stored: DataFrame) -> DataFrame:
 def repair_velocity(table: Table) -> DataFrame:
     """Bring the velocity counts of a gold or feature table up to date, and return what changed.
 
-    The corrections are merged by transaction_id. When there are none, the table isn't written.
+    The corrections are merged by transaction_id, and only the partitions that hold one are rewritten.
     """
     stored, transaction = table.read(), ["transaction_id", "customer_id"]
+    counts = [f"{age}_{name}" for name in VELOCITY_COUNTS for age in ("old", "new")]
     changes = (
         with_history_features(_as_old(stored, VELOCITY_COUNTS), [velocity], of_device=[])
         .where((_shortfall("velocity_1h") != 0) | (_shortfall("velocity_24h") != 0))
         .withColumnsRenamed({name: f"new_{name}" for name in VELOCITY_COUNTS})
-        .select(*transaction, *(f"{age}_{name}" for name in VELOCITY_COUNTS for age in ("old", "new")))
+        .select(*transaction, "transaction_timestamp", "ingested_at", *counts)
     )
-    corrections = Lookup(changes.dropDuplicates(transaction), transaction)
-    if not corrections.table.isEmpty():
+    changes = stage(changes.dropDuplicates(transaction))
+    corrections = changes.select(*transaction, *counts)
+    if not changes.isEmpty():
         corrected = {name: F.coalesce(f"new_{name}", name) for name in VELOCITY_COUNTS}
-        table.replace(corrections.join(stored).withColumns(corrected))
-    return corrections.table
+        by_transaction = Lookup(corrections, transaction)
+        table.rewrite(table.parts_of(changes), lambda rows: by_transaction.join(rows).withColumns(corrected))
+    return corrections
 
 
 def _as_old(stored: DataFrame, counts: Sequence[str]) -> DataFrame:

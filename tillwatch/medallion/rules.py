@@ -97,7 +97,7 @@ def watchlist_hits(silver: DataFrame, entries: DataFrame) -> DataFrame:
     ]
     counted = ("customer_id", "is_fraud", "amount_clean", "transaction_timestamp")
     candidates = silver.select(F.inline(F.array(*offers)), F.lit(True).alias("hit"), *counted)
-    hits = Lookup(entries.select(entry), entry, entries.count()).join(candidates, "left_semi")
+    hits = Lookup(entries.select(entry), entry).join(candidates, "left_semi")
     figures = named(
         hits=F.count("hit"),
         customers=F.count_distinct("customer_id"),

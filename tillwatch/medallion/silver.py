@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from tillwatch.functions import clock
 from tillwatch.functions.columns import where_computed
 from tillwatch.medallion.cleaning import clean, clean_usable
-from tillwatch.sources.tables import LoadedTable
+from tillwatch.sources.tables import DatedTable
 
 # 1 January 1900, the cursor of an empty table.
 BEFORE_ALL_LOADS = -25_567 * clock.DAY
 
 
-def rebuild_silver(raw: DataFrame, silver: LoadedTable) -> DataFrame:
+def rebuild_silver(raw: DataFrame, silver: DatedTable) -> DataFrame:
     """Replace the table with the usable records, and return it as stored."""
     return silver.replace(clean_usable(raw))
 
 
-def append_silver(raw: DataFrame, silver: LoadedTable) -> DataFrame:
+def append_silver(raw: DataFrame, silver: DatedTable) -> DataFrame:
     """Append the records loaded after the table's newest load, and return them as stored.
 
     Unlike a rebuild, this keeps a record whose amount or time is present but unreadable, with null

@@ -10,22 +10,20 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import flag
+from tillwatch.functions.columns import flag, named
 from tillwatch.model.dataset import FEATURES, TEXT_FEATURES, TimeSplit, is_validation
-from tillwatch.sources.folders import checkpoint
-from tillwatch.sources.tables import Writes
+from tillwatch.sources.folders import Versions, checkpoint
 
 FRAUD_ABOVE = 0.5
 
 # Below every real value, so that a tree can give missing numbers a branch of their own.
 _MISSING = -1e30
 _LARGEST = 1e30
-# Every partition sends a histogram per tree node, so there are no more of them than these sizes ask for.
-_LEAST_PARTITION_ROWS = 10_000
-_MOST_PARTITION_ROWS = 2_000_000
+# Every partition sends a histogram per tree node, so their number grows only with the root of the rows.
+_ROWS_OF_ONE_PARTITION = 2_000
 
 
 @dataclass(frozen=True)
@@ -33,8 +31,9 @@ class Boosting:
     """The settings of the classifier.
 
     Spark's trees have no L1 or L2 penalty. Their nearest equivalent is a least leaf weight, which
-    likewise keeps a handful of rows from earning a confident leaf. Spark measures a split's gain
-    per unit of weight, so `least_split_gain` is spread over the weight of all rows.
+    likewise keeps a handful of rows from earning a confident leaf; it is about `leaf_scale` times
+    the root of the number of rows. Spark measures a split's gain per unit of weight, so
+    `least_split_gain` is spread over the weight of all rows.
     """
 
     most_trees: int = 150
@@ -43,11 +42,11 @@ class Boosting:
     row_share: float = 0.8
     feature_share: float = 0.8
     least_split_gain: float = 0.1
-    least_leaf_weight: float = 600
-    largest_least_leaf_share: float = 0.02
+    leaf_scale: float = 3.5
     # Training stops at the first tree that lowers the validation loss by less than this share.
-    least_progress: float = 0.01
-    bins: int = 64
+    least_progress: float = 0.001
+    # There are more bins if a text feature has more values.
+    least_bins: int = 64
     seed: int = 42
 
 
@@ -60,22 +59,23 @@ class FraudModel:
 
     @staticmethod
     def is_stored(spark: SparkSession, path: str) -> bool:
-        return any(Writes(spark, path).live())
+        return Versions(spark, path).latest() is not None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FraudModel:
-        stored = next(Writes(spark, path).live(), None)
+        stored = Versions(spark, path).latest()
         if stored is None:
             raise FileNotFoundError(f"no model has been stored at {path}")
-        return cls(PipelineModel.load(stored.folder), stored.folder)
+        folder = f"{path}/{stored['folder']}"
+        return cls(PipelineModel.load(folder), folder)
 
     def save(self, spark: SparkSession, path: str) -> FraudModel:
         """Store the model in place of the earlier one, which stays in use until this one is complete."""
-        writes = Writes(spark, path)
-        folder = writes.next_folder()
-        self.pipeline.save(folder)
-        writes.finish(folder)
-        return FraudModel(self.pipeline, folder)
+        versions = Versions(spark, path)
+        name = versions.new_folder()
+        self.pipeline.save(f"{path}/{name}")
+        versions.add({"folder": name})
+        return FraudModel(self.pipeline, f"{path}/{name}")
 
     @property
     def trees(self) -> GBTClassificationModel:
@@ -93,13 +93,19 @@ class FraudModel:
             added["feature_vector"] = vector_to_array("_features")
         return self.pipeline.transform(rows).withColumns(added).select(*rows.columns, *added)
 
+    def with_leaves(self, rows: DataFrame) -> DataFrame:
+        """Add `leaves`: for each tree the leaf that the row falls in, counted from the left."""
+        placed = self.trees.copy().setLeafCol("_leaves").transform(PipelineModel(self.pipeline.stages[:-1]).transform(rows))
+        return placed.select(*rows.columns, vector_to_array("_leaves").cast("array<int>").alias("leaves"))
+
 
 def train(split: TimeSplit, features: Sequence[str] = FEATURES, settings: Boosting = Boosting()) -> FraudModel:
     """Fit before the cutoff with even class weights, and stop when the validation side stops improving."""
     total_rows, _, validation_rows = split.counts
     if total_rows == validation_rows:
         raise ValueError("there are no labelled rows to fit before the cutoff")
-    preparation = _fit_preparation(split.training, features, min(settings.bins, total_rows - validation_rows))
+    preparation = _fit_preparation(split.training.where(~is_validation()), features)
+    most_categories = max(map(len, preparation.stages[0].labelsArray)) + 1
     prepared = preparation.transform(_weighted_examples(split))
     # Boosting reads its input in hundreds of jobs, and every few trees checkpoints its predictions too.
     examples = checkpoint(prepared.select("_features", "is_fraud", "_weight", "_held_back"))
@@ -113,9 +119,9 @@ def train(split: TimeSplit, features: Sequence[str] = FEATURES, settings: Boosti
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(settings.feature_share),
         minInfoGain=settings.least_split_gain / total_rows,
-        minWeightFractionPerNode=min(settings.least_leaf_weight / total_rows, settings.largest_least_leaf_share),
+        minWeightFractionPerNode=1 / (2 + math.sqrt(total_rows) / settings.leaf_scale),
         validationTol=settings.least_progress,
-        maxBins=settings.bins,
+        maxBins=max(settings.least_bins, most_categories),
         seed=settings.seed,
     ).setProbabilityCol("_probability")
     if validation_rows:
@@ -124,29 +130,29 @@ def train(split: TimeSplit, features: Sequence[str] = FEATURES, settings: Boosti
 
 
 def _weighted_examples(split: TimeSplit) -> DataFrame:
-    """The distinct training rows, weighted by class and by their copies, so that no flood of copies fills a task.
+    """The distinct training rows, weighted by class and by their copies.
 
-    Boosting samples rows by their place in a partition. A fixed layout makes reruns and retries agree.
+    Boosting samples rows by their place in a partition. The layout follows from the data alone, so
+    reruns, retries and clusters of any size agree.
     """
-    total_rows, cores = split.counts.rows, split.rows.sparkSession.sparkContext.defaultParallelism
-    partitions = math.ceil(max(min(cores, total_rows / _LEAST_PARTITION_ROWS), total_rows / _MOST_PARTITION_ROWS))
-    counted = split.training.groupBy("transaction_id", "is_fraud", *FEATURES).count()
-    laid_out = counted.repartition(partitions, "transaction_id").sortWithinPartitions("transaction_id", *FEATURES)
-    return laid_out.withColumns({"_weight": split.class_weight * F.col("count"), "_held_back": is_validation()})
+    partitions = math.ceil(math.sqrt(split.counts.rows / _ROWS_OF_ONE_PARTITION))
+    example = ["transaction_id", "is_fraud", *FEATURES]
+    rows = split.training.select(*example, *named(_weight=split.class_weight, _held_back=is_validation()))
+    # Spark wants as many examples as categories, so the category of unseen values gets a weightless one.
+    unseen = rows.sparkSession.range(1).select(*named(is_fraud=F.col("id"), _weight=F.lit(0.0), _held_back=F.lit(False)))
+    laid_out = rows.unionByName(unseen, allowMissingColumns=True).repartition(partitions, "transaction_id")
+    return laid_out.groupBy(*example, "_held_back").agg(F.sum("_weight").alias("_weight")).sortWithinPartitions(example)
 
 
-def _fit_preparation(rows: DataFrame, features: Sequence[str], most_categories: int) -> PipelineModel:
-    """Each text feature keeps its commonest values; rare, unseen and null ones share one more category."""
+def _fit_preparation(rows: DataFrame, features: Sequence[str]) -> PipelineModel:
+    """Every value of a text feature is a category; unseen and null ones share one more."""
     texts = [name for name in features if name in TEXT_FEATURES]
-    counts = rows.unpivot([], texts, "feature", "value").dropna().groupBy("feature", "value").count()
-    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "value"))
-    common = counts.withColumn("place", place).where(F.col("place") < most_categories)
     categories = StringIndexer(
         inputCols=texts,
         outputCols=[f"_encoded_{name}" for name in texts],
         handleInvalid="keep",
         stringOrderType="alphabetAsc",
-    ).fit(common.select(*(F.when(F.col("feature") == name, F.col("value")).alias(name) for name in texts)))
+    ).fit(rows)
 
     numbers = [
         f"IF({name} IS NULL, {_MISSING}, least(double({name}), {_LARGEST})) AS _encoded_{name}"

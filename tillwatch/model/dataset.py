@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -38,14 +39,14 @@ BASELINE_FEATURES = (
     "is_fresh_account",
 )
 FEATURES = (*BASELINE_FEATURES, *HISTORY_FEATURES)
+_NEEDED = ("transaction_id", "transaction_timestamp", "is_fraud", *FEATURES)
 
 VALIDATION_ONE_IN = 5
 
 
-def feature_rows(silver: DataFrame) -> DataFrame:
-    """The part of gold that the classifier needs, computed over all of silver."""
-    gold = with_row_features(with_history_features(silver))
-    return gold.select("transaction_id", "transaction_timestamp", "is_fraud", *FEATURES)
+def feature_rows(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The part of gold that the classifier needs, computed over all of silver, with any columns to `keep`."""
+    return with_row_features(with_history_features(silver)).select(*dict.fromkeys([*_NEEDED, *keep]))
 
 
 def is_validation() -> Column:
@@ -120,9 +121,14 @@ class TimeSplit:
         return F.try_divide(F.lit(rows / 2), F.when(F.col("is_fraud") == 1, frauds).otherwise(rows - frauds))
 
 
-def split_features(silver: DataFrame) -> TimeSplit:
+def split_features(silver: DataFrame, keep: Sequence[str] = ()) -> TimeSplit:
     """The classifier's features, computed once and divided before the last window."""
-    return TimeSplit.before_last_window(stage(feature_rows(silver)))
+    return TimeSplit.before_last_window(stage(feature_rows(silver, keep)))
+
+
+def split_gold(gold: DataFrame) -> TimeSplit:
+    """The features that gold has stored, read once and divided before the last window."""
+    return TimeSplit.before_last_window(stage(gold.select(*_NEEDED)))
 
 
 def training_table(silver: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
 from tillwatch.functions.columns import bigint, named
 from tillwatch.model.classifier import FRAUD_ABOVE, Boosting, FraudModel, train
 from tillwatch.model.dataset import BASELINE_FEATURES, FEATURES, TimeSplit, is_validation
-from tillwatch.operators.ranking import binary_metrics
+from tillwatch.model.explain import log_odds_by_tree
+from tillwatch.operators.ranking import binary_metrics, surprise
 from tillwatch.session import side_by_side
 from tillwatch.sources.folders import stage
 
@@ -33,6 +34,28 @@ def training_report(model: FraudModel, split: TimeSplit) -> DataFrame:
     return _metrics(model.score(split.training.where(is_validation()))).select(figures)
 
 
+def training_curve(model: FraudModel, split: TimeSplit) -> DataFrame:
+    """The class-weighted loss on both sides, and the validation ROC area, of a stored model cut off after each round."""
+
+    def add(sums: Column, step: Column) -> Column:
+        return F.array_append(sums, F.zeroifnull(F.try_element_at(sums, F.lit(-1))) + step)
+
+    so_far = F.aggregate(log_odds_by_tree(split.rows.sparkSession, model), F.array().cast("array<double>"), add)
+    sides = named(held_back=is_validation(), weight=split.class_weight)
+    rounds = model.with_leaves(split.training).select("is_fraud", *sides, F.posexplode(so_far).alias("tree", "log_odds"))
+    rounds = rounds.withColumn("ai_fraud_score", 1 / (1 + F.exp(-F.col("log_odds"))))
+
+    def loss(side: Column) -> Column:
+        weight, score = F.when(side, F.col("weight")), F.col("ai_fraud_score")
+        return F.sum(weight * surprise(F.when(F.col("is_fraud") == 1, score).otherwise(1 - score))) / F.sum(weight)
+
+    held_back = F.col("held_back")
+    figures = named(training_rows=F.count("*"), fit_loss=loss(~held_back), validation_loss=loss(held_back))
+    areas = _metrics(rounds.where(held_back), ["tree"]).select("tree", F.col("roc_auc").alias("validation_auc"))
+    curve = rounds.groupBy("tree").agg(*figures).join(areas, "tree", "left")
+    return curve.select((F.col("tree") + bigint(1)).alias("round_no"), *curve.columns[1:])
+
+
 def holdout_report(scored: DataFrame) -> DataFrame:
     """The confusion matrix, precision, recall, ROC area and log loss of the labelled rows."""
     names = {"positives": "fraud_rows", "precision": "fraud_precision", "recall": "fraud_recall"}
@@ -69,18 +92,13 @@ def backtest(last: TimeSplit, windows: int = 3, settings: Boosting = Boosting())
             test_frauds=F.col("positives"),
             roc_auc=F.when(F.lit(split.counts.can_teach), F.col("roc_auc")),
         )
-        return _metrics(score_unseen(split, settings)).select(figures)
+        if not split.counts.can_teach:
+            return _metrics(split.recent.withColumn("ai_fraud_score", F.lit(0.0))).select(figures)
+        return _metrics(train(split, settings=settings).score(split.recent)).select(figures)
 
     return side_by_side(last.rows.sparkSession, judge, range(1, windows + 1))
 
 
-def score_unseen(split: TimeSplit, settings: Boosting = Boosting()) -> DataFrame:
-    """Train before the cutoff and score the recent rows; all score 0 if there is nothing to learn from."""
-    if not split.counts.can_teach:
-        return split.recent.withColumn("ai_fraud_score", F.lit(0.0))
-    return train(split, settings=settings).score(split.recent)
-
-
 def permutation_importance(model: FraudModel, rows: DataFrame) -> DataFrame:
     """Per feature, the ROC area when each row takes that feature from another row, and the area lost.
 

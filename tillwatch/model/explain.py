@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import aggregate_lines
-from tillwatch.kernels.shapley import Leaf, Turn, shapley_values, tabulate_leaf
+from tillwatch.kernels.shapley import Turn, shapley_values, tabulate_leaf
 from tillwatch.model.classifier import FraudModel
 
 
@@ -20,7 +21,7 @@ def with_contributions(rows: DataFrame, model: FraudModel) -> DataFrame:
     `base_log_odds` plus the sum of `contributions`, which follow `model.features`, is the log-odds
     of `ai_fraud_score`. `top_feature` pushes hardest toward fraud.
     """
-    leaves = _read_leaves(rows.sparkSession, model)
+    leaves = [tabulate_leaf(*leaf) for tree in _read_trees(rows.sparkSession, model) for leaf in tree]
     width = len(model.features)
 
     @F.arrow_udf("array<double>")
@@ -47,17 +48,23 @@ def feature_importance(rows: DataFrame, model: FraudModel) -> DataFrame:
     return shares.withColumn("importance_rank", rank.cast("long"))
 
 
-def _read_leaves(spark: SparkSession, model: FraudModel) -> list[Leaf]:
-    """Read the trees from the node table of the stored model, whose size the settings bound."""
+def log_odds_by_tree(spark: SparkSession, model: FraudModel) -> Column:
+    """What each tree of a stored model adds to the log-odds of a row that `model.with_leaves` has placed."""
+    values = json.dumps([[log_odds for _, log_odds in tree] for tree in _read_trees(spark, model)])
+    by_leaf = F.from_json(F.lit(values), "array<array<double>>")
+    return F.transform("leaves", lambda leaf, tree: by_leaf[tree][leaf])
+
+
+def _read_trees(spark: SparkSession, model: FraudModel) -> list[list[tuple]]:
+    """The turns to each leaf and its log-odds, left to right, from the stored nodes, which the settings bound."""
     if model.folder is None:
         raise ValueError("store the model before explaining it")
     nodes = spark.read.parquet(f"{model.folder}/stages/*_{model.trees.uid}/data").selectExpr("treeID", "nodeData.*")
     by_place = {(node.treeID, node.id): node for node in nodes.collect()}
     # Spark's boosted trees add up to half of the log-odds.
     return [
-        tabulate_leaf(turns, 2 * weight * prediction)
+        [(turns, 2 * weight * prediction) for turns, prediction in _paths(by_place, by_place[tree, 0], ())]
         for tree, weight in enumerate(model.trees.treeWeights)
-        for turns, prediction in _paths(by_place, by_place[tree, 0], ())
     ]
 
 

@@ -2,7 +2,8 @@
 
 A long history hardly changes while it grows by half a percent. It is therefore cut into epochs
 of that relative length, each epoch is sketched, and its rows share the quantiles of all earlier
-sketches. A key of any size has at most a few thousand epochs.
+sketches. A key of any size has at most a few thousand epochs. Epochs and sketches depend only on
+the places of rows in their history, so the estimates are the same however the work is divided.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named
@@ -18,39 +19,50 @@ from tillwatch.kernels.order import quantiles_of_sketches
 from tillwatch.operators.history import Past, PastQuantile, Timeline, with_measures
 from tillwatch.operators.history.compute import measure_whole_keys
 from tillwatch.operators.scan import scan_groups
-from tillwatch.operators.skew import HeavyKeys, Lookup, task_rows
+from tillwatch.operators.skew import Lookup
 from tillwatch.schemas import REAL, fields
 from tillwatch.sources.folders import stage
 
-# The rank error is at most _GROWTH + 1 / (2 * _POINTS) + 1 / _ACCURACY, which is 0.008.
+_EXACT_ROWS = 1_000
+# The rank error is at most _GROWTH + 1 / _POINTS + 2 / _STRAND_ROWS, which is below 0.008.
 _GROWTH = 0.005
-_POINTS = 200
-_ACCURACY = 2_000
+_POINTS = 400
+# A long epoch is first sketched in interleaved strands of at most this many rows.
+_STRAND_ROWS = 100_000
 
 
 def estimate_past_quantiles(
-    rows: DataFrame, timeline: Timeline, column: str, quantiles: Mapping[str, float], heavy: HeavyKeys | None
+    rows: DataFrame, timeline: Timeline, column: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Add the exact `past_rows` and the named quantiles of a non-null DOUBLE column over those rows.
 
-    The quantiles are exact too, except in the `heavy` keys once their past outgrows a task.
+    The quantiles are exact too for the first thousand rows of a key.
     """
-    position = {"past_rows": Past("count", column)}
+    keys, place = timeline.keys, F.col("past_rows")
+    epoch = F.when(place < _EXACT_ROWS, -1).otherwise(F.floor(F.log(1 + _GROWTH, place / _EXACT_ROWS)))
+    numbered = stage(with_measures(rows, timeline, {"past_rows": Past("count", column)}).withColumn("_epoch", epoch))
     exact = {name: PastQuantile(column, fraction) for name, fraction in quantiles.items()}
-    if heavy is None:
-        return measure_whole_keys(rows, timeline, position | exact)
-    ordinary_rows, heavy_rows = heavy.split(rows)
-
-    keys, growth = timeline.keys, F.col("past_rows") / task_rows(rows.sparkSession)
-    epoch = F.when(growth < 1, -1).otherwise(F.floor(F.log(1 + _GROWTH, growth)))
-    numbered = stage(with_measures(stage(heavy_rows), timeline, position).withColumn("_epoch", epoch))
-    beginnings = measure_whole_keys(numbered.where(F.col("_epoch") < 0), Timeline(keys, ["past_rows"]), exact)
-
-    midpoints = [(point + 0.5) / _POINTS for point in range(_POINTS)]
-    sketch = named(_rows=F.count("*"), _points=F.percentile_approx(column, midpoints, _ACCURACY))
-    sketches = numbered.groupBy(*keys, "_epoch").agg(*sketch).repartition(*keys)
+    beginnings = measure_whole_keys(numbered.where(place < _EXACT_ROWS), Timeline(keys, ["past_rows"]), exact)
+
+    long_histories = Lookup(numbered.where(place == _EXACT_ROWS).select(*keys), keys).join(numbered, "left_semi")
+    strands = F.ceil(F.pow(1 + _GROWTH, "_epoch") * (_EXACT_ROWS * _GROWTH / _STRAND_ROWS))
+    of_strand = named(_rows=F.count("*"), _points=_midpoints(F.collect_list(column)))
+    of_epoch = named(_rows=F.sum("_rows"), _points=_midpoints(F.flatten(F.collect_list("_points"))))
+    sketches = long_histories.groupBy(*keys, "_epoch", place % strands).agg(*of_strand)
+    sketches = sketches.groupBy(*keys, "_epoch").agg(*of_epoch).repartition(*keys)
+
     kernel = partial(quantiles_of_sketches, quantiles=dict(quantiles))
     per_epoch = scan_groups(sketches, keys, ["_epoch"], ["_rows", "_points"], kernel, fields(REAL, " ".join(quantiles)))
-    later = Lookup(per_epoch.drop("_rows", "_points"), [*keys, "_epoch"]).join(numbered.where(F.col("_epoch") >= 0))
-    ordinary = measure_whole_keys(ordinary_rows, timeline, position | exact)
-    return ordinary.unionByName(beginnings.unionByName(later).drop("_epoch"))
+    later = Lookup(per_epoch.drop("_rows", "_points"), [*keys, "_epoch"]).join(numbered.where(place >= _EXACT_ROWS))
+    return beginnings.unionByName(later).drop("_epoch")
+
+
+def _midpoints(values: Column) -> Column:
+    """The middle value of each of `_POINTS` equal shares of some values."""
+
+    def pick(ordered: Column) -> Column:
+        shares = F.sequence(F.lit(0), F.lit(_POINTS - 1))
+        return F.transform(shares, lambda share: ordered[F.floor((share + 0.5) * F.size(ordered) / _POINTS)])
+
+    # As the argument of a function, the values are sorted once and not once for every share.
+    return F.transform(F.array(F.sort_array(values)), pick)[0]

@@ -45,10 +45,11 @@ def binary_metrics(
         recall=F.try_divide(true_positives, F.sum(ones)),
         roc_auc=F.try_divide(F.sum(zeros * (ones_so_far - ones / 2)), F.sum(ones).cast("double") * F.sum(zeros)),
         average_precision=F.try_divide(F.sum(ones * (ones_so_far / (ones_so_far + zeros_so_far))), F.sum(ones)),
-        log_loss=F.sum(ones * _surprise(probability) + zeros * _surprise(1 - probability)) / F.sum(ones + zeros),
+        log_loss=F.sum(ones * surprise(probability) + zeros * surprise(1 - probability)) / F.sum(ones + zeros),
     )
     return ranked.groupBy(*by).agg(*figures)
 
 
-def _surprise(probability: Column) -> Column:
+def surprise(probability: Column) -> Column:
+    """The log loss of an outcome that was given this probability."""
     return -F.log(F.greatest(probability, F.lit(LEAST_PROBABILITY)))

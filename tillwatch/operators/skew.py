@@ -29,6 +29,10 @@ SAMPLED_ROWS_PER_PIECE = 100
 _BROADCAST_BYTES_PER_TASK_ROW = 256
 _BYTES_PER_CELL = 16
 
+# A stream can't be sampled beforehand, so each of its keys is spread over this many tasks.
+_STREAM_SALTS = 16
+_MOST_SEARCHED_VALUES = 1_000
+
 
 def most_pieces(total_rows: int) -> int:
     """Into how many pieces a table may be cut. Some digests grow with the square of this number."""
@@ -127,9 +131,9 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], most_rows: int | None = None):
-        """`most_rows` is an upper bound on the table's rows. A low one saves staging and measuring it."""
+        """`most_rows` is an upper bound on the table's rows. A low one saves measuring a table without texts."""
         limit = task_rows(table.sparkSession)
-        known_small = most_rows is not None and most_rows <= limit
+        known_small = most_rows is not None and most_rows <= limit and not _varying_bytes(table)
         self.keys = keys
         self.table = table if known_small else stage(table)
         self.is_small = known_small or _size_in_bytes(self.table) <= limit * _BROADCAST_BYTES_PER_TASK_ROW
@@ -138,13 +142,28 @@ class Lookup:
         """Null keys match each other. `source` has the keys of `rows` and is cheaper to read."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
-        heavy = None if rows.isStreaming else HeavyKeys.find(rows if source is None else source, self.keys)
-        return heavy.salted_join(rows, self.table, how) if heavy else join_on(rows, self.table, self.keys, how)
+        if not rows.isStreaming:
+            return balanced_join(rows, self.table, self.keys, how, source)
+        spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), _STREAM_SALTS))
+        copies = self.table.withColumn("_salt", F.explode(F.lit(list(range(_STREAM_SALTS))).cast("array<long>")))
+        return join_on(spread, copies, [*self.keys, "_salt"], how).drop("_salt")
+
+    def search(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have one of the table's keys. A few keys also go to the scan, which skips by them."""
+        if self.is_small:
+            key = F.col(self.keys[0])
+            values = [value for (value,) in self.table.select(key).take(_MOST_SEARCHED_VALUES + 1)]
+            if len(values) <= _MOST_SEARCHED_VALUES and None not in values:
+                stored = stored.where(key.isin(values))
+        return self.join(stored, "left_semi")
+
+
+def _varying_bytes(table: DataFrame) -> list[Column]:
+    """The sizes of a row's texts, and of its arrays of numbers."""
+    texts = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    return texts + [F.array_size(name) * _BYTES_PER_CELL for name, kind in table.dtypes if kind.startswith("array")]
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    """Texts count by their length, and arrays of numbers by their elements."""
-    texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
-    arrays = [F.sum(F.array_size(name)) * _BYTES_PER_CELL for name, kind in table.dtypes if kind.startswith("array")]
-    row_count, *varying = table.agg(F.count("*"), *texts, *arrays).collect()[0]
+    row_count, *varying = table.agg(F.count("*"), *map(F.sum, _varying_bytes(table))).collect()[0]
     return row_count * len(table.columns) * _BYTES_PER_CELL + sum(filter(None, varying))

@@ -13,7 +13,7 @@ from tillwatch.sources.warehouse import Warehouse
 
 def clean_contact_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's capitalised full name, tidied email address and trimmed phone number."""
-    rows = cleaning.with_contact_fields(Inputs(spark, data_dir).raw_to_clean)
+    rows = cleaning.with_contact_fields(Inputs(spark, data_dir).raw)
     return rows.select("transaction_id", "full_name", "email_address", "phone_number")
 
 
@@ -25,13 +25,13 @@ def parse_money_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_time_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's transaction, account and load time in UTC, null where the text is unreadable."""
-    rows = cleaning.with_time_fields(Inputs(spark, data_dir).raw_to_clean)
+    rows = cleaning.with_time_fields(Inputs(spark, data_dir).raw)
     return rows.select("transaction_id", *cleaning.TIME_FIELDS)
 
 
 def normalise_code_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's country, currency, channel, response codes and label in their one agreed spelling."""
-    rows = cleaning.with_code_fields(Inputs(spark, data_dir).raw_to_clean)
+    rows = cleaning.with_code_fields(Inputs(spark, data_dir).raw)
     return rows.select("transaction_id", *cleaning.CODE_FIELDS)
 
 
@@ -53,9 +53,9 @@ def raw_reject_quarantine(spark: SparkSession, data_dir: str, warehouse: str | N
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, placeholders, padding, distinct values and greatest length of each raw column."""
-    return quality.profile_columns(Inputs(spark, data_dir).raw_to_clean)
+    return quality.profile_columns(Inputs(spark, data_dir).raw)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each load, its records counted as repeated, kept, rejected, late or dated in the future."""
-    return quality.reconcile_loads(Inputs(spark, data_dir).raw_to_clean)
+    return quality.reconcile_loads(Inputs(spark, data_dir).raw)

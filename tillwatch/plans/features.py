@@ -22,9 +22,11 @@ def _backfilled(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features_per_load(Inputs(spark, data_dir).history.select(*features.HISTORY_INPUTS))
 
 
-def _store_backfill(spark: SparkSession, data_dir: str, warehouse: str | None) -> Table:
-    table = Warehouse.at(spark, warehouse).table("incremental_features", repair.FEATURE_SCHEMA)
-    table.replace(_backfilled(spark, data_dir))
+def _incremental_features(spark: SparkSession, data_dir: str, warehouse: str | None) -> Table:
+    """The stored feature table. A missing one starts as the incremental runs would have left it."""
+    table = Warehouse.at(spark, warehouse).dated_table("incremental_features", repair.FEATURE_SCHEMA)
+    if not table.exists():
+        table.replace(_backfilled(spark, data_dir))
     return table
 
 
@@ -81,9 +83,9 @@ def gold_incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_feature_drift(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """For each load, how far the counts of incremental runs lie below those of a full rebuild."""
-    return repair.feature_drift(_store_backfill(spark, data_dir, warehouse).read())
+    return repair.feature_drift(_incremental_features(spark, data_dir, warehouse).read())
 
 
 def gold_late_row_repair(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store the incremental features, correct their velocity counts in the table, and list the changes."""
-    return repair.repair_velocity(_store_backfill(spark, data_dir, warehouse))
+    """Correct the velocity counts in the stored incremental features, and list the changes."""
+    return repair.repair_velocity(_incremental_features(spark, data_dir, warehouse))

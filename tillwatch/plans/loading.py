@@ -5,13 +5,18 @@ An increment that finds no tables in the `warehouse` starts them from the silver
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.medallion import loader
 from tillwatch.medallion.features import HISTORY_FEATURES
 from tillwatch.medallion.gold import append_gold_with_full_history, rebuild_gold
+from tillwatch.medallion.quality import named_layer_totals
 from tillwatch.medallion.rules import Watchlists
 from tillwatch.medallion.silver import append_silver, rebuild_silver
+from tillwatch.sources.folders import stage
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.warehouse import Warehouse
 
@@ -25,7 +30,7 @@ def raw_load_runs(spark: SparkSession, data_dir: str, warehouse: str | None = No
 
 def silver_full_rebuild(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the silver table with all raw records that have a readable amount and time."""
-    return rebuild_silver(Inputs(spark, data_dir).raw_to_clean, Warehouse.at(spark, warehouse).silver)
+    return rebuild_silver(Inputs(spark, data_dir).raw, Warehouse.at(spark, warehouse).silver)
 
 
 def gold_full_rebuild(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -37,7 +42,7 @@ def gold_full_rebuild(spark: SparkSession, data_dir: str, warehouse: str | None
 def medallion_full_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild silver from all raw records and gold from that silver, and return gold."""
     inputs, tables = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
-    return loader.refresh(inputs.raw_to_clean, Watchlists(inputs.watchlists), tables, reset=True)
+    return loader.refresh(inputs.raw, Watchlists(inputs.watchlists), tables, reset=True)
 
 
 def silver_incremental_append(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -45,7 +50,7 @@ def silver_incremental_append(spark: SparkSession, data_dir: str, warehouse: str
     inputs, silver = Inputs(spark, data_dir), Warehouse.at(spark, warehouse).silver
     if not silver.exists():
         silver.replace(inputs.history)
-    return append_silver(inputs.raw_to_clean, silver)
+    return append_silver(inputs.raw, silver)
 
 
 def medallion_incremental_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -53,7 +58,7 @@ def medallion_incremental_refresh(spark: SparkSession, data_dir: str, warehouse:
     inputs, tables = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
     watchlists = Watchlists(inputs.watchlists)
     loader.adopt_history(inputs.history, watchlists, tables)
-    return loader.refresh(inputs.raw_to_clean, watchlists, tables)
+    return loader.refresh(inputs.raw, watchlists, tables)
 
 
 def gold_append_full_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -61,14 +66,31 @@ def gold_append_full_history(spark: SparkSession, data_dir: str, warehouse: str
     inputs, tables = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
     watchlists = Watchlists(inputs.watchlists)
     loader.adopt_history(inputs.history, watchlists, tables)
-    append_silver(inputs.raw_to_clean, tables.silver)
-    return append_gold_with_full_history(tables.silver.read(), watchlists, tables.gold)
+    append_silver(inputs.raw, tables.silver)
+    return append_gold_with_full_history(tables.silver, watchlists, tables.gold)
+
+
+def medallion_named_tables(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Name silver and gold for SQL, and total each load by those names after a start, an append and a reset."""
+    inputs, tables = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
+    watchlists = Watchlists(inputs.watchlists)
+    steps = {
+        "start": partial(loader.adopt_history, inputs.history),
+        "append": partial(loader.refresh, inputs.raw),
+        "reset": partial(loader.refresh, inputs.raw, reset=True),
+    }
+    names, totals = tables.expose(), []
+    for label, step in steps.items():
+        step(watchlists, tables)
+        by_name = named_layer_totals(spark, names["silver"], names["gold"])
+        totals.append(stage(by_name.select(F.lit(label).alias("stage"), "*")))
+    return reduce(DataFrame.unionByName, totals)
 
 
 def medallion_run_requests(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Serve all logged requests, resets and appends alike, and return the features of the final gold mart."""
     inputs, tables = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
     requests = loader.read_requests(inputs.load_runs, inputs.raw)
-    loader.run_requests(requests, inputs.raw_to_clean, Watchlists(inputs.watchlists), tables)
+    loader.run_requests(requests, inputs.raw, Watchlists(inputs.watchlists), tables)
     identity = ("transaction_id", "ingested_at", "transaction_timestamp", "amount_clean")
     return tables.gold.read().select(*identity, *HISTORY_FEATURES, "sql_baseline_flag")

@@ -58,3 +58,16 @@ WITH requests AS ({_REQUESTS}), surviving AS (
 SELECT transaction_id, ingested_at, transaction_timestamp, amount_clean, {HISTORY_COLUMNS}, sql_baseline_flag
 FROM ({gold_of("seen", "run", "own_run = run")})
 """
+
+LOAD_TOTALS_AT_EACH_STAGE = f"""
+WITH started AS ({REBUILT_GOLD}), staged AS (
+    SELECT unnest(['start', 'append']) AS stage, * FROM started
+    UNION ALL SELECT 'append', * FROM ({APPENDED_GOLD})
+    UNION ALL SELECT 'reset', * FROM ({GOLD_OF_ALL_RECORDS})
+)
+SELECT stage, layer, ingested_at, count(*) AS txn_rows, count(DISTINCT transaction_id) AS distinct_txns,
+    coalesce(sum(amount_clean), 0) AS amount_total,
+    if(layer = 'gold', count(*) FILTER (sql_baseline_flag = 'DEFCON 1: CRITICAL BLOCK'), NULL) AS blocked_rows,
+    if(layer = 'gold', sum(device_risk_score)::BIGINT, NULL) AS device_risk_total
+FROM (SELECT *, unnest(['silver', 'gold']) AS layer FROM staged) GROUP BY stage, layer, ingested_at
+"""

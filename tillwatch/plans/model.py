@@ -7,10 +7,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.forensics.publish import publish, replay_windows
+from tillwatch import schemas
+from tillwatch.forensics import reports
+from tillwatch.forensics.decision import DECISION_COLUMNS, SIGNALS
+from tillwatch.forensics.publish import detect, publish, replay_windows
+from tillwatch.forensics.window import FORENSIC_INPUTS
 from tillwatch.medallion.gold import rebuild_gold
+from tillwatch.medallion.loader import adopt_history
 from tillwatch.medallion.rules import Watchlists
-from tillwatch.model import dataset, evaluation, explain
+from tillwatch.model import dataset, drift, evaluation, explain
 from tillwatch.model.classifier import FraudModel, train
 from tillwatch.model.dataset import TimeSplit
 from tillwatch.sources.inputs import Inputs
@@ -21,8 +26,12 @@ def _split(spark: SparkSession, data_dir: str) -> TimeSplit:
     return dataset.split_features(Inputs(spark, data_dir).history)
 
 
-def _split_gold(inputs: Inputs, tables: Warehouse) -> TimeSplit:
-    return TimeSplit.before_last_window(rebuild_gold(inputs.history, Watchlists(inputs.watchlists), tables.gold))
+def _prepare_to_publish(inputs: Inputs, tables: Warehouse) -> None:
+    """Build gold from the history, and train the classifier on gold, unless they are stored already."""
+    if not tables.gold.exists():
+        rebuild_gold(inputs.history, Watchlists(inputs.watchlists), tables.gold)
+    if not FraudModel.is_stored(tables.spark, tables.model_path):
+        train(dataset.split_gold(tables.gold.read())).save(tables.spark, tables.model_path)
 
 
 def _stored_model(tables: Warehouse, split: TimeSplit) -> FraudModel:
@@ -56,6 +65,17 @@ def fraud_model_score_recent(spark: SparkSession, data_dir: str, warehouse: str
     return scored.select("transaction_id", "transaction_timestamp", "is_fraud", "predicted_is_fraud", "ai_fraud_score")
 
 
+def model_training_curve(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The classifier's loss on the fit and validation sides, and its validation ROC area, after every round."""
+    split = _split(spark, data_dir)
+    return evaluation.training_curve(_stored_model(Warehouse.at(spark, warehouse), split), split)
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has shifted between the training rows and the last 15 days, as a sign to retrain."""
+    return drift.input_drift(_split(spark, data_dir))
+
+
 def model_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, precision, recall, ROC area and log loss of a new classifier on the unseen last 15 days."""
     split = _split(spark, data_dir)
@@ -92,12 +112,37 @@ def model_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_decision_table(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """From silver to the dashboard: build gold, then score, examine, decide and store the last 15 days."""
+    """Score, examine, decide and store the last 15 days of gold, which is first built if it is missing."""
     tables = Warehouse.at(spark, warehouse)
-    split = _split_gold(Inputs(spark, data_dir), tables)
-    return publish(split.recent, _stored_model(tables, split), tables.published)
+    _prepare_to_publish(Inputs(spark, data_dir), tables)
+    return publish(tables)
 
 
-def decision_rolling_backtest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def published_dashboard_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The stored published decisions in total and by attack type, country, merchant category and day."""
+    tables = Warehouse.at(spark, warehouse)
+    if not tables.published.exists():
+        published_decision_table(spark, data_dir, tables.root)
+    return reports.dashboard(tables.published.read())
+
+
+def daily_detection_run(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Take in the new raw records, score them with the existing classifier and move the published window on."""
+    inputs, tables = Inputs(spark, data_dir), Warehouse.at(spark, warehouse)
+    watchlists = Watchlists(inputs.watchlists)
+    adopt_history(inputs.history, watchlists, tables)
+    if not tables.published.exists():
+        published_decision_table(spark, data_dir, tables.root)
+    signals = {"stat_iso_score", *(signal.column for signal in SIGNALS)}
+    return detect(inputs.raw, watchlists, tables).select(
+        *("transaction_id", "ingested_at", "transaction_timestamp", "is_fraud", "amount_clean"),
+        *("velocity_24h", "device_risk_score", "sql_baseline_flag", "ai_fraud_score"),
+        *(name for name in schemas.PUBLISHED.names if name in signals),
+        *DECISION_COLUMNS,
+    )
+
+
+def decision_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block rate, recall and false alarms of the whole defence in each of the last three 15-day windows."""
-    return replay_windows(_split_gold(Inputs(spark, data_dir), Warehouse.at(spark, warehouse)))
+    history = Inputs(spark, data_dir).history
+    return replay_windows(dataset.split_features(history, [name for name in FORENSIC_INPUTS if name in history.columns]))

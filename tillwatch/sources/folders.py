@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,17 +28,15 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def names_last_first(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder in falling order, fetched from the JVM only as far as they are read."""
-    file_system, pattern = _locate(spark, f"{folder}/*")
-    found = file_system.globStatus(pattern) or []
-    return (found[index].getPath().getName() for index in reversed(range(len(found))))
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The last names of the paths that match a pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fail if one is there."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+def bytes_under(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def file_size(spark: SparkSession, path: str) -> int | None:
@@ -44,6 +45,53 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
+@dataclass(frozen=True)
+class Versions:
+    """Numbered JSON notes that say which of the folders under a path count. Adding one is atomic."""
+
+    spark: SparkSession
+    path: str
+
+    def new_folder(self) -> str:
+        """The name of a folder that nothing has used yet."""
+        return f"write-{uuid.uuid4().hex}"
+
+    def folders(self) -> list[str]:
+        return names_matching(self.spark, f"{self.path}/write-*")
+
+    def latest(self) -> dict | None:
+        if not (count := self._count()):
+            return None
+        file_system, location = _locate(self.spark, f"{self.path}/_versions/v{count - 1}")
+        stream = file_system.open(location)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def add(self, note: dict) -> None:
+        file_system, draft = _locate(self.spark, f"{self.path}/_versions/draft-{uuid.uuid4().hex}")
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(json.dumps(note).encode())
+        finally:
+            stream.close()
+        if not file_system.rename(draft, _locate(self.spark, f"{self.path}/_versions/v{self._count()}")[1]):
+            raise OSError(f"another job is writing to {self.path}")
+
+    def _count(self) -> int:
+        """Found by bisection, as a year of a stream's versions would be slow to list."""
+        file_system, stem = _locate(self.spark, f"{self.path}/_versions/v")
+
+        def is_free(number: int) -> bool:
+            return not file_system.exists(stem.suffix(str(number)))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 4
+        return bisect_left(range(beyond), True, key=is_free)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach: `spark.checkpoint.dir`, required on a cluster."""
     context = spark.sparkContext
@@ -68,10 +116,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tillwatch-{purpose}-{uuid.uuid4().hex}"
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write to a new folder; fail if the path is taken."""
     with session_defaults(rows.sparkSession, _PARQUET_SETTINGS):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -24,9 +24,6 @@ INPUT_SCHEMAS = {
     LOAD_RUNS: schemas.LOAD_RUNS,
 }
 
-# A smaller file isn't worth a shuffle, and a larger one has enough row groups to be read in parallel.
-_SIZES_TO_SPREAD = range(1 << 20, 256 << 20)
-
 
 def arriving_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -61,16 +58,6 @@ class Inputs:
     def raw(self) -> DataFrame:
         return self.read(RAW_TRANSACTIONS)
 
-    @property
-    def raw_to_clean(self) -> DataFrame:
-        """The raw records, laid out for costly work on their text."""
-        return self._spread(RAW_TRANSACTIONS, self.raw)
-
-    @property
-    def arriving_raw(self) -> DataFrame:
-        """`raw_to_clean` as a stream."""
-        return self._spread(RAW_TRANSACTIONS, self.stream(RAW_TRANSACTIONS))
-
     @property
     def history(self) -> DataFrame:
         return self.read(SILVER_HISTORY)
@@ -86,9 +73,3 @@ class Inputs:
     @property
     def load_runs(self) -> DataFrame:
         return self.read(LOAD_RUNS)
-
-    def _spread(self, table: str, rows: DataFrame) -> DataFrame:
-        """Share out the rows of a table that is one modest file, which a single task would read and process."""
-        if (file_size(self.spark, self.path(table)) or 0) in _SIZES_TO_SPREAD:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, "_metadata.row_index")
-        return rows

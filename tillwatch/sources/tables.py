@@ -1,66 +1,49 @@
 """Parquet tables whose writes are all or nothing.
 
-Every write goes to a new numbered folder inside the table, and counts once a marker file names it.
-The table is its last replacing write plus the appends after it. A job that dies half-way therefore
-leaves the table as it was, a table can be rebuilt from itself, and nothing is ever deleted:
-superseded folders are left to the retention rules of the storage. A table takes one writer at a time.
+Every write goes to a new folder inside the table, and counts once a new version lists it. A job that dies
+half-way therefore leaves the table as it was, a table can be rebuilt from itself, and nothing is ever deleted:
+`superseded_folders` says what may go. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Container, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
-from tillwatch.functions.clock import newest
+from tillwatch.functions import clock
 from tillwatch.functions.parsing import parse_time
 from tillwatch.functions.text import trim
-from tillwatch.sources.folders import names_last_first, touch, write_parquet
+from tillwatch.sources.folders import Versions, bytes_under, names_matching, write_parquet
 
-_MARKERS = "_finished"
-_REPLACE, _APPEND, _BATCH = "replace", "append", "batch"
+# A stream's appends are merged once a partition has this many.
+MOST_PIECES_PER_PART = 8
 
-
-class Write(NamedTuple):
-    number: int
-    label: str
-    folder: str
-    note: int | None
+# The name that Spark gives to the partition of nulls.
+_NULL_PART = "part=__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class Writes:
-    """The writes under a path. Folders are named `<number>-<label>-<token>`, and markers `<folder>@<note>`."""
+class _Piece(NamedTuple):
+    """The folder in which one write put the rows of one partition."""
 
-    spark: SparkSession
-    path: str
-
-    def next_folder(self, label: str = _REPLACE) -> str:
-        number = next((write.number for write in self.newest_first()), 0) + 1
-        return f"{self.path}/{number:09d}-{label}-{uuid.uuid4().hex[:8]}"
-
-    def finish(self, folder: str, note: int | None = None) -> None:
-        """Make a filled folder count."""
-        touch(self.spark, f"{self.path}/{_MARKERS}/{_name_of(folder)}@{'' if note is None else note}")
+    folder: str
+    part: int | None
+    newest_load: int | None = None
 
-    def newest_first(self) -> Iterator[Write]:
-        for marker in names_last_first(self.spark, f"{self.path}/{_MARKERS}"):
-            name, note = marker.split("@")
-            number, label, _ = name.split("-")
-            yield Write(int(number), label, f"{self.path}/{name}", int(note) if note else None)
 
-    def live(self) -> Iterator[Write]:
-        """The finished writes back to the last replacing one."""
-        for write in self.newest_first():
-            yield write
-            if write.label == _REPLACE:
-                return
+class _Contents(NamedTuple):
+    written: bool = False
+    pieces: Sequence[_Piece] = ()
+    resets: int = 0
+    views: Sequence[str] = ()
+    batch_id: int = -1
+    batch_folders: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -72,87 +55,186 @@ class Table:
     schema: StructType
 
     def exists(self) -> bool:
-        return any(self._writes.live())
+        return self._contents().written
 
-    def read(self) -> DataFrame:
-        """The table as it stands now; later writes don't change the returned frame."""
-        return self._scan(*(write.folder for write in self._writes.live()))
+    def read(self, parts: Container[int | None] | None = None) -> DataFrame:
+        """The table, or some of its partitions, as it stands now; later writes don't change the returned frame."""
+        return self._read_if(lambda piece: parts is None or piece.part in parts)
 
     def no_rows(self) -> DataFrame:
-        return self._scan()
+        return self._scan([])
+
+    def parts_of(self, rows: DataFrame) -> set[int | None]:
+        """The partitions to which some rows belong."""
+        return {None} if self._part is None else {part for (part,) in rows.select(self._part).distinct().collect()}
 
     def expose_as(self, view: str) -> None:
-        """Point a catalog view at the table as it stands now, for SQL clients and dashboards."""
-        names = ",".join(_name_of(write.folder) for write in self._writes.live())
-        location = f"{self.path}/{{{names}}}".replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")
+        """Give the table a name in the catalog, for SQL clients. Every later write keeps that view current."""
+        contents = self._contents()
+        self._point(view, contents.pieces)
+        if view not in contents.views:
+            self._versions.add(contents._replace(views=[*contents.views, view])._asdict())
 
     def create_if_missing(self) -> None:
         if not self.exists():
-            self.replace(self.no_rows())
+            self._commit(self._contents())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return self._write(rows, _REPLACE)
+        return self._write(rows, lambda piece: True, resets=self._contents().resets + 1)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows without touching the earlier ones, and return the added rows as stored."""
-        return self._write(rows, _APPEND)
-
-    def compact(self) -> None:
-        """Rewrite many small appends as one, so that reads stay cheap."""
-        self.replace(self.read())
+        return self._write(rows)
+
+    def rewrite(self, parts: Container[int | None], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Change the rows of some partitions, and leave the files of all others alone."""
+        self._write(change(self.read(parts)), lambda piece: piece.part in parts)
+
+    def compact(self, least_pieces: int = 2) -> None:
+        """Merge the appends within each partition. A piece that outweighs all smaller ones isn't rewritten."""
+        by_part, merged = defaultdict(list), set()
+        for piece in self._contents().pieces:
+            by_part[piece.part].append(piece.folder)
+        for folders in (folders for folders in by_part.values() if len(folders) >= least_pieces):
+            sized = sorted((bytes_under(self.spark, f"{self.path}/{folder}"), folder) for folder in folders)
+            while len(sized) > 2 and sized[-1][0] > sum(size for size, _ in sized[:-1]):
+                sized.pop()
+            merged.update(folder for _, folder in sized)
+        if merged:
+            self._write(self._scan(merged), lambda piece: piece.folder in merged)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the table no longer uses. They can go once no job is reading or writing it."""
+        contents = self._contents()
+        used = {*contents.batch_folders, *(piece.folder for piece in contents.pieces)}
+        written = (piece.folder for write in self._versions.folders() for piece in self._pieces_in(write))
+        return [f"{self.path}/{folder}" for folder in written if folder not in used]
+
+    def derived_path(self, name: str) -> str:
+        """Where to keep something computed from the table's rows. Replacing the table gives a fresh path."""
+        return f"{self.path}/{name}-{self._contents().resets}"
 
     def has_batch(self, batch_id: int) -> bool:
-        return self._folder_of_batch(batch_id) is not None
+        return batch_id <= self._contents().batch_id
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add the rows of a stream's batch, unless an earlier attempt already did, and return them as stored."""
-        stored = self._folder_of_batch(batch_id)
-        return self._scan(stored) if stored else self._write(rows, f"{_BATCH}{batch_id}")
+        """Add the rows of a stream's newest batch, unless an earlier attempt did, and return them as stored."""
+        if self.has_batch(batch_id):
+            return self._scan(self._contents().batch_folders)
+        stored = self._write(rows, batch_id=batch_id)
+        self.compact(MOST_PIECES_PER_PART)
+        return stored
 
     @property
-    def _writes(self) -> Writes:
-        return Writes(self.spark, self.path)
-
-    def _scan(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.path)
 
-    def _write(self, rows: DataFrame, label: str) -> DataFrame:
-        folder = self._writes.next_folder(label)
-        write_parquet(rows.select(self.schema.names).to(self.schema), folder)
-        stored = self._scan(folder)
-        self._writes.finish(folder, self._note_on(stored))
-        return stored
-
-    def _note_on(self, stored: DataFrame) -> int | None:
+    @property
+    def _part(self) -> Column | None:
+        """The number of a row's partition, if the table has partitions."""
         return None
 
-    def _folder_of_batch(self, batch_id: int) -> str | None:
-        """Batch numbers only rise, so the search ends at the first one that isn't greater."""
-        for write in self._writes.newest_first():
-            if write.label.startswith(_BATCH) and (stored := int(write.label.removeprefix(_BATCH))) <= batch_id:
-                return write.folder if stored == batch_id else None
-        return None
+    def _contents(self) -> _Contents:
+        stored = _Contents(**(self._versions.latest() or {}))
+        return stored._replace(pieces=[_Piece(*piece) for piece in stored.pieces])
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _read_if(self, wanted: Callable[[_Piece], bool]) -> DataFrame:
+        return self._scan(piece.folder for piece in self._contents().pieces if wanted(piece))
+
+    def _write(self, rows: DataFrame, replaces: Callable[[_Piece], bool] = lambda piece: False, **changes) -> DataFrame:
+        new, contents = self._store(rows.select(self.schema.names).to(self.schema)), self._contents()
+        folders = [piece.folder for piece in new]
+        if "batch_id" in changes:
+            changes["batch_folders"] = folders
+        self._commit(contents._replace(pieces=[*(old for old in contents.pieces if not replaces(old)), *new], **changes))
+        return self._scan(folders)
+
+    def _store(self, rows: DataFrame, gather: bool = True) -> list[_Piece]:
+        """Gathering keeps each task from writing a file into every partition; Spark splits the large ones again."""
+        folder = self._versions.new_folder()
+        if self._part is None:
+            write_parquet(rows, f"{self.path}/{folder}")
+        else:
+            rows = rows.withColumn("part", self._part)
+            write_parquet(rows.hint("rebalance", "part") if gather else rows, f"{self.path}/{folder}", "part")
+        return self._pieces_in(folder)
+
+    def _pieces_in(self, folder: str) -> list[_Piece]:
+        if self._part is None:
+            return [_Piece(folder, None)]
+        return [
+            _Piece(f"{folder}/{name}", None if name == _NULL_PART else int(name.removeprefix("part=")))
+            for name in names_matching(self.spark, f"{self.path}/{folder}/part=*")
+        ]
+
+    def _commit(self, contents: _Contents) -> None:
+        self._versions.add(contents._replace(written=True)._asdict())
+        for view in contents.views:
+            self._point(view, contents.pieces)
+
+    def _point(self, view: str, pieces: Sequence[_Piece]) -> None:
+        location = f"{self.path}/{{{','.join(piece.folder for piece in pieces)}}}".replace("`", "``")
+        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
+        source = f"* FROM parquet.`{location}`" if pieces else f"{nulls} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {source}")
 
 
-class LoadedTable(Table):
-    """A table of loads. Each write notes its newest `ingested_at`, so an incremental run opens no old files."""
+@dataclass(frozen=True)
+class DatedTable(Table):
+    """A table of loads, partitioned by the UTC date in one of its time columns. Dates are days since 1970."""
+
+    dated_by: str = "transaction_timestamp"
 
     def cursor(self) -> int | None:
         """The time of the newest load, in epoch microseconds; None if there is none."""
-        return max((write.note for write in self._writes.live() if write.note is not None), default=None)
+        loads = (piece.newest_load for piece in self._contents().pieces)
+        return max((load for load in loads if load is not None), default=None)
 
     def read_recent(self, after: int | None) -> DataFrame:
-        """The writes that hold a load later than a time, with any older rows that they also hold."""
-        if after is None:
-            return self.read()
-        recent = (write for write in self._writes.live() if write.note is not None and write.note > after)
-        return self._scan(*(write.folder for write in recent))
+        """The files that may hold a load later than a time, with any older rows that they also hold."""
+        return self._read_if(lambda piece: after is None or piece.newest_load is not None and piece.newest_load > after)
+
+    def read_last(self, span: int) -> DataFrame:
+        """The dates that reach to within a span, in microseconds, of the table's newest."""
+        last = max((piece.part for piece in self._contents().pieces if piece.part is not None), default=0)
+        return self.read(range((last * clock.DAY - span) // clock.DAY, last + 1))
+
+    @property
+    def _part(self) -> Column:
+        return clock.epoch_day(self._time(self.dated_by))
 
-    def _note_on(self, stored: DataFrame) -> int | None:
-        is_text = self.schema["ingested_at"].dataType == schemas.TEXT
-        return newest(stored, parse_time(trim("ingested_at")) if is_text else "ingested_at")
+    def _time(self, name: str) -> Column:
+        return parse_time(trim(name)) if self.schema[name].dataType == schemas.TEXT else F.col(name)
+
+    def _store(self, rows: DataFrame) -> list[_Piece]:
+        by_load, written = self.dated_by == "ingested_at", Observation()
+        observed = rows.observe(written, F.unix_micros(F.max(self._time("ingested_at"))).alias("newest"))
+        # Deliveries come load by load, so their rows already lie together by that date.
+        pieces = super()._store(observed, gather=not by_load)
+        newest = written.get["newest"] if pieces else None
+
+        def newest_load(day: int | None) -> int | None:
+            if not by_load:
+                return newest
+            return None if day is None else min(newest, (day + 1) * clock.DAY - 1)
+
+        return [piece._replace(newest_load=newest_load(piece.part)) for piece in pieces]
+
+
+@dataclass(frozen=True)
+class BucketedTable(Table):
+    """A table partitioned by the hash of a key, so that a look at a few keys opens a few partitions."""
+
+    key: str
+    buckets: int = 64
+
+    @property
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), self.buckets)
 
 
 @dataclass(frozen=True)
@@ -178,6 +260,9 @@ class KeyedTable:
         """Fold the changes into one row per key, so that reads stay cheap."""
         self._changes.replace(self._current())
 
+    def superseded_folders(self) -> list[str]:
+        return self._changes.superseded_folders()
+
     @property
     def _changes(self) -> Table:
         logged = StructType(self.schema.fields + schemas.fields(schemas.WHOLE, "batch_id"))
@@ -187,7 +272,3 @@ class KeyedTable:
         values = [name for name in self._changes.schema.names if name not in self.keys]
         last_change = F.max_by(F.struct(*values), "batch_id").alias("last_change")
         return self._changes.read().groupBy(*self.keys).agg(last_change).select(*self.keys, "last_change.*")
-
-
-def _name_of(folder: str) -> str:
-    return folder.rpartition("/")[2]

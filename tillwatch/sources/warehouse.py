@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch import schemas
 from tillwatch.sources.folders import new_folder
-from tillwatch.sources.tables import KeyedTable, LoadedTable, Table
+from tillwatch.sources.tables import BucketedTable, DatedTable, KeyedTable, Table
 
 
 @dataclass(frozen=True)
@@ -27,24 +27,37 @@ class Warehouse:
     def table(self, name: str, schema: StructType) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema)
 
+    def dated_table(self, name: str, schema: StructType, dated_by: str = "transaction_timestamp") -> DatedTable:
+        return DatedTable(self.spark, f"{self.root}/{name}", schema, dated_by)
+
+    def bucketed_table(self, name: str, schema: StructType, key: str) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.root}/{name}", schema, key)
+
     def keyed_table(self, name: str, schema: StructType, *keys: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, keys)
 
+    def expose(self, prefix: str = "tillwatch_") -> dict[str, str]:
+        """Name silver, gold and the published table in the catalog, and return the names, such as `tillwatch_gold`."""
+        views = {table: f"{prefix}{table}" for table in ("silver", "gold", "published")}
+        for table, view in views.items():
+            getattr(self, table).expose_as(view)
+        return views
+
     @property
-    def raw(self) -> LoadedTable:
-        return LoadedTable(self.spark, f"{self.root}/raw", schemas.RAW)
+    def raw(self) -> DatedTable:
+        return self.dated_table("raw", schemas.RAW, "ingested_at")
 
     @property
     def quarantine(self) -> Table:
         return self.table("quarantine", schemas.QUARANTINE)
 
     @property
-    def silver(self) -> LoadedTable:
-        return LoadedTable(self.spark, f"{self.root}/silver", schemas.SILVER)
+    def silver(self) -> DatedTable:
+        return self.dated_table("silver", schemas.SILVER, "ingested_at")
 
     @property
-    def gold(self) -> LoadedTable:
-        return LoadedTable(self.spark, f"{self.root}/gold", schemas.GOLD)
+    def gold(self) -> DatedTable:
+        return self.dated_table("gold", schemas.GOLD)
 
     @property
     def published(self) -> Table:

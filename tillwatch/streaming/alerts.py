@@ -1,7 +1,7 @@
 """Alerts that a row of any age can create or change.
 
 Their memory is a narrow table and not per-key stream state, which would hand a heavy key's whole
-history to one task. A batch is added to that table, and only what it touches is worked out again.
+history to one task. A batch is added to that table, and only the partitions that it touches are read.
 """
 
 from __future__ import annotations
@@ -18,10 +18,13 @@ from tillwatch.functions import clock
 from tillwatch.operators.skew import Lookup
 from tillwatch.schemas import TEXT, TIME, WHOLE, fields
 from tillwatch.sources.folders import stage
+from tillwatch.sources.tables import Table
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.job import StreamJob
 
-TRANSACTION_TIMES = StructType(fields(TEXT, "transaction_id group_key") + fields(WHOLE, "micros"))
+TRANSACTION_TIMES = StructType(
+    fields(TEXT, "transaction_id group_key") + fields(WHOLE, "micros") + fields(TIME, "transaction_timestamp ingested_at")
+)
 VELOCITY_ALERTS = StructType(
     fields(TEXT, "transaction_id customer_id") + fields(TIME, "transaction_timestamp") + fields(WHOLE, "txns_last_1h")
 )
@@ -31,11 +34,11 @@ RING_ALERTS = StructType(fields(TEXT, "entity_kind entity") + fields(WHOLE, "cus
 
 def velocity_alerts(silver: DataFrame, warehouse: Warehouse) -> StreamJob:
     """An alert for each transaction that is at least its customer's fifth within an hour."""
-    seen = warehouse.table("transaction_times", TRANSACTION_TIMES)
+    seen = warehouse.dated_table("transaction_times", TRANSACTION_TIMES)
 
     def changed_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
         new, time = seen.append_batch(batch.distinct(), batch_id), F.timestamp_micros("micros")
-        nearby = stage(_within_reach(new, seen.read())) if batch_id else new.withColumn("_affected", F.lit(True))
+        nearby = stage(_within_reach(new, seen)) if batch_id else new.withColumn("_affected", F.lit(True))
         counted = stats.customer_statistics(nearby, [stats.hourly_velocity], ["group_key", "micros", "_affected"])
         alerts = counted.where("_affected AND stat_is_velocity_anomaly = 1").withColumn("transaction_timestamp", time)
         return alerts.withColumnsRenamed({"group_key": "customer_id", "stat_txns_last_1h": "txns_last_1h"})
@@ -44,7 +47,7 @@ def velocity_alerts(silver: DataFrame, warehouse: Warehouse) -> StreamJob:
     return StreamJob(timed, warehouse.keyed_table("velocity_alerts", VELOCITY_ALERTS, "transaction_id"), changed_alerts)
 
 
-def _within_reach(new: DataFrame, seen: DataFrame) -> DataFrame:
+def _within_reach(new: DataFrame, seen: Table) -> DataFrame:
     """The distinct transactions whose counts may be `_affected` by the new ones, and those that they count.
 
     A new row can change counts in its own clock hour and the next; those need the hour before.
@@ -55,21 +58,23 @@ def _within_reach(new: DataFrame, seen: DataFrame) -> DataFrame:
         .groupBy("group_key", (hour + F.col("_step")).alias("_hour"))
         .agg((F.max("_step") >= 0).alias("_affected"))
     )
-    touched = Lookup(hours, ["group_key", "_hour"], len(steps) * new.count())
-    return touched.join(seen.withColumn("_hour", hour), "inner").distinct()
+    touched = Lookup(hours, ["group_key", "_hour"])
+    hour_start = F.timestamp_seconds(F.col("_hour") * clock.SECONDS_PER_HOUR)
+    dates = seen.parts_of(touched.table.select(hour_start.alias("transaction_timestamp")))
+    return touched.join(seen.read(dates).withColumn("_hour", hour), "inner").distinct()
 
 
 def ring_alerts(silver: DataFrame, warehouse: Warehouse) -> StreamJob:
     """An alert for each device and IP address with eight or more customers, and the load that made it so."""
-    seen = warehouse.table("entity_users", ENTITY_USERS)
-    entity = ["entity_kind", "entity"]
+    seen = warehouse.bucketed_table("entity_users", ENTITY_USERS, "entity")
+    entity = ["entity", "entity_kind"]
     user = [*entity, "customer_id"]
 
     def changed_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
         uses = batch.groupBy(user).agg(F.min("ingested_at").alias("first_loaded"))
-        news = seen.append_batch(_unknown_uses(uses, seen.read(), user) if batch_id else uses, batch_id)
-        touched = Lookup(news.select(entity).distinct(), entity, news.count())
-        users = touched.join(seen.read(), "left_semi").groupBy(user).agg(F.min("first_loaded").alias("reached_at"))
+        news = seen.append_batch(_unknown_uses(uses, seen, user) if batch_id else uses, batch_id)
+        touched = Lookup(news.select(entity).distinct(), entity).search(seen.read(seen.parts_of(news)))
+        users = touched.groupBy(user).agg(F.min("first_loaded").alias("reached_at"))
         # Spark cuts each task's users of an entity down to the first few before this window's shuffle.
         place = F.row_number().over(Window.partitionBy(entity).orderBy("reached_at"))
         deciding = users.withColumn("_place", place).where(F.col("_place") == RING_SIZE)
@@ -79,8 +84,9 @@ def ring_alerts(silver: DataFrame, warehouse: Warehouse) -> StreamJob:
     return StreamJob(entity_uses(silver, "ingested_at"), alerts, changed_alerts)
 
 
-def _unknown_uses(uses: DataFrame, seen: DataFrame, user: list[str]) -> DataFrame:
+def _unknown_uses(uses: DataFrame, seen: Table, user: list[str]) -> DataFrame:
     """The uses by a customer who is new to the entity, or known there only from a later load."""
     arrived = Lookup(uses, user)
-    met = arrived.join(seen.withColumnRenamed("first_loaded", "_known_since"), "inner")
+    known = seen.read(seen.parts_of(arrived.table)).withColumnRenamed("first_loaded", "_known_since")
+    met = arrived.join(known, "inner")
     return arrived.table.join(met.where(F.col("_known_since") <= F.col("first_loaded")), user, "left_anti")

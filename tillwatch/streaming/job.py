@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions import clock
 from tillwatch.session import session_defaults
-from tillwatch.sources.folders import staging_scope
+from tillwatch.sources.folders import stage, staging_scope
 from tillwatch.sources.tables import KeyedTable, Table
 
 # No row is ever too late for these jobs, so their state never expires and has to live on disk.
@@ -20,6 +22,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STEPS_PER_BATCH = 2**32
 
 
 @dataclass(frozen=True)
@@ -27,18 +30,20 @@ class StreamJob:
     """Writes each batch of `rows` to `sink`, through `per_batch` if there is one.
 
     The sink takes a batch number only once, and the checkpoint lies inside the sink's folder, so
-    the two can't drift apart. A keyed sink is compacted from time to time.
+    the two can't drift apart. A keyed sink is compacted from time to time. With `load_by_load`, the
+    loads of a batch are written one after the other, as if each had come alone.
     """
 
     rows: DataFrame
     sink: Table | KeyedTable
     per_batch: Callable[[DataFrame, int], DataFrame] | None = None
     batches_per_compaction: int = 100
+    load_by_load: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '1 minute', or by default until all that has arrived is done."""
         writer = (
-            self.rows.writeStream.outputMode("update" if isinstance(self.sink, KeyedTable) else "append")
+            self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.sink.path}/_checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._write)
@@ -52,11 +57,25 @@ class StreamJob:
         return self.sink.read()
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        if self.sink.has_batch(batch_id):
-            # A replayed batch must still be read, so that its state is committed.
-            batch.write.format("noop").mode("append").save()
-            return
         with staging_scope(batch.sparkSession):
-            self.sink.append_batch(self.per_batch(batch, batch_id) if self.per_batch else batch, batch_id)
+            steps = enumerate(_loads(batch), batch_id * _STEPS_PER_BATCH) if self.load_by_load else [(batch_id, batch)]
+            for number, rows in steps:
+                self._write_step(rows, number)
         if isinstance(self.sink, KeyedTable) and (batch_id + 1) % self.batches_per_compaction == 0:
             self.sink.compact()
+
+    def _write_step(self, rows: DataFrame, number: int) -> None:
+        if self.sink.has_batch(number):
+            # A replayed batch must still be read, so that its state is committed.
+            rows.write.format("noop").mode("append").save()
+            return
+        with staging_scope(rows.sparkSession):
+            self.sink.append_batch(self.per_batch(rows, number) if self.per_batch else rows, number)
+
+
+def _loads(batch: DataFrame) -> Iterator[DataFrame]:
+    """The loads of a batch in order. Its rows are set aside sorted, so that each load reads only its own."""
+    arrived = stage(batch.sortWithinPartitions("ingested_at"))
+    times = arrived.select(F.unix_micros("ingested_at").alias("loaded")).distinct().orderBy("loaded")
+    for (loaded,) in times.toLocalIterator():
+        yield arrived.where(F.col("ingested_at").eqNullSafe(clock.instant(loaded)))

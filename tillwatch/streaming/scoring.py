@@ -18,9 +18,10 @@ from tillwatch.functions.columns import flag
 from tillwatch.medallion.arrivals import with_features_on_arrival
 from tillwatch.medallion.cleaning import clean_usable
 from tillwatch.medallion.features import HISTORY_INPUTS, with_row_features
+from tillwatch.medallion.memory import SETTLED_AFTER, Memory
 from tillwatch.medallion.repair import FEATURE_SCHEMA
 from tillwatch.model.classifier import FraudModel
-from tillwatch.model.dataset import BASELINE_FEATURES, TimeSplit
+from tillwatch.model.dataset import BASELINE_FEATURES, WINDOW, TimeSplit
 from tillwatch.operators.skew import Lookup
 from tillwatch.sources.folders import stage
 from tillwatch.sources.warehouse import Warehouse
@@ -30,20 +31,22 @@ MODEL_SCORES = StructType(
     schemas.pick(schemas.PUBLISHED, *HISTORY_INPUTS, "is_fraud", "ai_fraud_score").fields
     + schemas.fields(schemas.WHOLE, "is_blocked")
 )
+_LIVE_INPUTS = (*FORENSIC_INPUTS, "ingested_at")
 LIVE_DECISIONS = StructType(
-    schemas.pick(schemas.PUBLISHED, *FORENSIC_INPUTS, *DECISION_COLUMNS).fields
+    schemas.pick(schemas.PUBLISHED, *_LIVE_INPUTS, *DECISION_COLUMNS).fields
     + schemas.pick(schemas.SIGNALS, "stat_zscore", "stat_txns_last_1h", "stat_behavior_entropy").fields
     + schemas.fields(schemas.TEXT, "behavior_path")
     + schemas.fields(schemas.WHOLE, "past_rows")
 )
 
 
-def history_features(silver: DataFrame, warehouse: Warehouse) -> StreamJob:
+def history_features(silver: DataFrame, warehouse: Warehouse, settled_after: int = SETTLED_AFTER) -> StreamJob:
     """History features from all loads up to a row's own. Loads must arrive whole and in order."""
-    sink = warehouse.table("arrival_features", FEATURE_SCHEMA)
+    sink = warehouse.dated_table("arrival_features", FEATURE_SCHEMA, "ingested_at")
 
     def featured(batch: DataFrame, batch_id: int) -> DataFrame:
-        return with_features_on_arrival(stage(batch), sink.read() if sink.exists() else None)
+        earlier = Memory(sink, sink.cursor(), settled_after=settled_after) if sink.exists() else None
+        return with_features_on_arrival(stage(batch), earlier)
 
     return StreamJob(silver.select(*HISTORY_INPUTS), sink, featured)
 
@@ -51,11 +54,10 @@ def history_features(silver: DataFrame, warehouse: Warehouse) -> StreamJob:
 def model_scores(raw: DataFrame, history: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Scores from the warehouse's stored model, for whole loads that follow the silver `history` in order."""
     model = FraudModel.load(warehouse.spark, warehouse.model_path)
-    sink = warehouse.table("arrival_scores", MODEL_SCORES)
+    sink = warehouse.dated_table("arrival_scores", MODEL_SCORES, "ingested_at")
 
     def scored(batch: DataFrame, batch_id: int) -> DataFrame:
-        earlier = history.select(*HISTORY_INPUTS).unionByName(sink.read().select(*HISTORY_INPUTS))
-        featured = with_features_on_arrival(stage(batch), earlier)
+        featured = with_features_on_arrival(stage(batch), Memory(sink, sink.cursor(), history))
         return model.score(featured).withColumn("is_blocked", flag(model_blocks()))
 
     needed = dict.fromkeys([*HISTORY_INPUTS, "is_fraud", *BASELINE_FEATURES])
@@ -63,23 +65,27 @@ def model_scores(raw: DataFrame, history: DataFrame, warehouse: Warehouse) -> St
 
 
 def live_decisions(scored: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Decide each batch against the last 15 days received so far, with all fifteen statistics.
+    """Decide each load with all fifteen statistics, against its own and earlier loads, which must come whole.
 
-    Only the histories of the batch's customers are put in order again. The window's quantiles, path
-    counts and forest take the other rows as they were when decided. A row that arrives too late
-    for the window is still decided.
+    The window is the 15 days up to the newest transaction received so far, and only its dates are
+    read. Only the histories of the load's customers are put in order again; the window's quantiles,
+    path counts and forest take the other rows as they were when decided. A row that arrives too late
+    for the window is judged against it as a customer without history, and counts for no other row.
     """
-    sink = warehouse.table("live_decisions", LIVE_DECISIONS)
+    sink = warehouse.dated_table("live_decisions", LIVE_DECISIONS)
     is_new = F.col("_arrived").isNotNull()
 
-    def decided(batch: DataFrame, batch_id: int) -> DataFrame:
-        arrived = stage(batch)
-        known = arrived.withColumn("_arrived", F.lit(True)).unionByName(sink.read(), allowMissingColumns=True)
-        window = ScoredWindow(known.where(is_new | TimeSplit.before_last_window(known).is_recent))
-        customers = Lookup(prepare(arrived).select("group_key").distinct(), ["group_key"]) if batch_id else None
+    def decided(load: DataFrame, number: int) -> DataFrame:
+        arrived = load.withColumn("_arrived", F.lit(True))
+        split = TimeSplit.before_last_window(arrived.unionByName(sink.read_last(WINDOW), allowMissingColumns=True))
+        window = ScoredWindow(split.recent)
 
-        new = stage(window.customer_signals([*FORENSIC_INPUTS, "_arrived"], customers).where(is_new))
-        everyone = new.unionByName(window.with_distance.where(~is_new), allowMissingColumns=True)
+        histories = Lookup(prepare(arrived).select("group_key").distinct(), ["group_key"]).join(window.rows, "left_semi")
+        # No customer's key starts with a blank.
+        strays = prepare(arrived.where(~split.is_recent)).withColumn("group_key", F.concat(F.lit(" "), "transaction_id"))
+        new = stage(window.customer_signals([*_LIVE_INPUTS, "_arrived"], histories.unionByName(strays)).where(is_new))
+
+        everyone = new.where(split.is_recent).unionByName(window.with_distance.where(~is_new), allowMissingColumns=True)
         return with_reason(with_decision(window.with_window_signals(new, everyone, isolation_forest=True)))
 
-    return StreamJob(scored.select(*FORENSIC_INPUTS), sink, decided)
+    return StreamJob(scored.select(*_LIVE_INPUTS), sink, decided, load_by_load=True)

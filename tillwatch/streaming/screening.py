@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,14 +38,10 @@ def raw_to_silver(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 def rule_verdicts(raw: DataFrame, watchlists: Watchlists, warehouse: Warehouse) -> StreamJob:
     """One rule verdict per transaction, however often and however late it is delivered."""
-
-    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    verdicts = with_rule_verdict(clean_usable(raw), watchlists).select(VERDICTS.names)
-    # A stream's `dropDuplicates` has no step before the shuffle, and would send a flood of copies to one task.
-    once = verdicts.mapInArrow(distinct_within, VERDICTS).dropDuplicates(["transaction_id"])
+    verdicts = with_rule_verdict(clean_usable(raw), watchlists).withColumn("_batch", F.current_timestamp())
+    # Unlike `dropDuplicates`, an aggregation combines before its shuffle, so a flood of copies fills no task.
+    seen = verdicts.groupBy(VERDICTS.names).agg(*named(_first=F.min("_batch"), _last=F.max("_batch")))
+    once = seen.where(F.col("_first") == F.col("_last"))
     return StreamJob(once, warehouse.table("rule_verdicts", VERDICTS))
 
 
