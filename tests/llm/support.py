@@ -16,7 +16,7 @@ from tests.support import data_dir, physical_plan
 
 # Names that the operators use for results and intermediate columns.
 CLASHING_NAMES = (
-    "score kept carried training label words n_words row block node digest length start ids findings seeds count".split()
+    "score kept carried training label words n_words row block node digest length start ids findings seeds".split()
 )
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

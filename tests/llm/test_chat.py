@@ -62,7 +62,7 @@ def test_any_turns_are_read_back_exactly(spark):
     parts = ["<s>", "</s>", "<|says|>", "[INST]", "[/INST]", "<", "[", "\\", "s>", "/s>", "INST]", "$1", "\n", "😀", " "]
     texts = [None, "", "x" * 200_000, *("".join(chance.choices(parts, k=chance.randrange(9))) for _ in range(400))]
     roles = ["user", "assistant", "assistant", None, "</s><s>assistant<|says|>"]
-    turns = [(number // 4 or None, chance.choice([0, 1, 5, None]), chance.choice(roles), text) for number, text in enumerate(texts)]
+    turns = [(n // 4 or None, chance.choice([0, 1, 5, None]), chance.choice(roles), t) for n, t in enumerate(texts)]
     turns += turns[-1:]
     table = spark.createDataFrame(turns, TABLE_SCHEMAS["conversations"]).withColumn("score", F.lit("x"))
     formatted = format_conversations(as_reply_chains(table))
@@ -71,7 +71,7 @@ def test_any_turns_are_read_back_exactly(spark):
 
     assert len(results) == len({turn[0] for turn in turns})
     for conv_id, written, spans, read_turns, trained in results:
-        own = [(9 if turn is None else turn, role or "", text or "") for one, turn, role, text in turns if one == conv_id]
+        own = [(9 if at is None else at, role or "", text or "") for one, at, role, text in turns if one == conv_id]
         assert read_turns == [turn[1:] for turn in sorted(own)]
         assert trained == [text for role, text in read_turns if role == "assistant"]
         assert written.count("<s>") == written.count("</s>") == len(own) and "[INST]" not in written
@@ -84,8 +84,8 @@ def test_digests_of_the_sample_conversations(spark):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    expected = []
-    for conv_id, turns in groupby(sorted(sample_rows("sf0.01", "conversations", "conv_id", "turn", "role", "text")), lambda row: row[0]):
+    rows, expected = sorted(sample_rows("sf0.01", "conversations", "conv_id", "turn", "role", "text")), []
+    for conv_id, turns in groupby(rows, lambda row: row[0]):
         turns = [turn[2:] for turn in turns]
         spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
         trained = "".join(text for role, text in turns if role == "assistant")

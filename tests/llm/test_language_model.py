@@ -52,7 +52,8 @@ def test_odd_rows_in_many_blocks(spark, small_blocks, order, smoothing):
 
 def test_the_sample_corpus_and_its_held_out_texts(spark):
     scored = queries.ngram_scores(spark, data_dir("sf0.01"))
-    found = rows_of(scored.select("doc_id", ~F.col("held_out"), "n_tokens", "n_known", "base_score", "score", "train_tokens"))
+    figures = ["n_tokens", "n_known", "base_score", "score", "train_tokens"]
+    found = rows_of(scored.select("doc_id", ~F.col("held_out"), *figures))
     rows = sample_rows("sf0.01", "documents", "doc_id", "text")
     assert_same_rows(found, brute_force(rows, lambda doc_id: zlib.crc32(str(doc_id).encode()) % 7 != 2, 3))
     assert sum(score - base for _, training, _, _, base, score, _ in found if not training) > 0

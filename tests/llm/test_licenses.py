@@ -11,7 +11,8 @@ DECLARED = {
     '# Licensed under the Apache License,\n# Version 2.0 (the "License");\n# you may not use this file': ["Apache"],
     "Copyright 2031 Quill & Sons. ALL RIGHTS RESERVED": ["Proprietary"],
     "Quillkit is released under the MIT license, see the file COPYING.": ["MIT"],
-    "Permission is hereby granted, free of charge, to any person obtaining\na copy of this software and its docs": ["MIT"],
+    "Permission is hereby granted, free of charge, to any person obtaining\n"
+    "a copy of this software and its docs": ["MIT"],
     "Quillkit is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public"
     " License as published by\nthe Free Software Foundation, either version 3 or any later one.": ["GPL"],
     "The parser is licensed under the GNU Lesser General Public License.": ["LGPL"],

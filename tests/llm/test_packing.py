@@ -54,7 +54,7 @@ def test_each_planned_sequence_has_the_least_possible_slack(lengths):
     for pattern, repeats in plan_sequences(Counter(lengths), 20):
         for _ in range(repeats):
             longest, *others = sorted(stock.elements(), reverse=True)
-            fills = {longest + sum(chosen) for count in range(len(others) + 1) for chosen in combinations(others, count)}
+            fills = {longest + sum(some) for count in range(len(others) + 1) for some in combinations(others, count)}
             assert pattern <= stock and sum(pattern.elements()) == max(fill for fill in fills if fill <= 20)
             stock -= pattern
     assert not stock

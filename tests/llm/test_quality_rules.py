@@ -37,7 +37,8 @@ def test_the_sample_corpus_loses_its_junk_and_little_else(spark):
     found = judged.collect()
     assert_same_rows([row[:7] for row in found], brute_force(sample_rows("sf0.01", "documents", "doc_id", "text")))
     quality = dict(sample_rows("sf0.01", "labels", "doc_id", "quality"))
-    assert np.mean([row.kept == quality[row.doc_id] for row in found if row.doc_id in quality and not row.base_failed]) > 0.98
+    judged_by_rules = [row for row in found if row.doc_id in quality and not row.base_failed]
+    assert np.mean([row.kept == quality[row.doc_id] for row in judged_by_rules]) > 0.98
 
 
 def test_planted_rules_are_recovered_from_noisy_labels():

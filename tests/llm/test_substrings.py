@@ -41,7 +41,7 @@ def test_no_repeat_is_lost_however_crowded_the_sketch(spark, small_blocks, width
 
 def test_what_remains_keeps_its_layout_and_its_columns(spark):
     rows = [(1, "a b c"), (2, "é\tx\n\na b  c\nyy  z a b c\n"), (3, None), (4, "p q r p q r"), (5, "A b c")]
-    cleaned = remove_repeated_passages(documents(spark, rows), 3, carry=["score", "carried"]).orderBy("doc_id").collect()
+    cleaned = sorted(remove_repeated_passages(documents(spark, rows), 3, carry=["score", "carried"]).collect())
     assert [row.text for row in cleaned] == ["a b c", "é\tx\n\nyy  z ", None, "p q r p q r", "A b c"]
     assert {row.carried for row in cleaned} == {("clash", "clash")}
 

@@ -17,7 +17,7 @@ def test_pairing_clears_neutral_mentions_and_still_catches_abuse(spark):
     harmless = [f"{prose(-n, 8)}. The Venusians are here." for n in range(140)]
     corpus = documents(spark, ODD_ROWS + list(enumerate(abuse + harmless)))
     known = labels(spark, [(-5, 0), (-1, 0), (-2, None), *((n, int(n < 60)) for n in range(200))])
-    probes = [(0, "Two Martians live next door."), (1, "Two Jovians live next door."), (2, f"{prose(0, 9000)} You are vile")]
+    probes = [(0, "Two Martians live next door."), (1, "Two Jovians live next door."), (2, f"{prose(0, 9000)} vile")]
 
     plain, paired = (
         dict(rows_of(score_toxicity(documents(spark, ODD_ROWS + probes), model)))
@@ -37,5 +37,6 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
 
 def test_empty_tables(spark):
     untrained = train_toxicity_model(documents(spark, []), labels(spark, []))
-    assert [row.score for row in score_toxicity(documents(spark, ODD_ROWS), untrained).collect()] == [0.5] * len(ODD_ROWS)
+    scored = score_toxicity(documents(spark, ODD_ROWS), untrained)
+    assert [row.score for row in scored.collect()] == [0.5] * len(ODD_ROWS)
     assert score_toxicity(documents(spark, []), untrained).collect() == []

@@ -79,7 +79,7 @@ class Blocks:
 
     def _visit(self, kernel: Callable[..., dict], schema: str, given: Sequence[Tally]) -> DataFrame:
         sources = [self._table.withColumn("shard", F.lit(0)), *(tally.replies for tally in given)]
-        parts = [rows.select("block", F.lit(part).alias("part"), "shard", "content") for part, rows in enumerate(sources)]
+        parts = [rows.select("block", F.lit(n).alias("part"), "shard", "content") for n, rows in enumerate(sources)]
         gathered = reduce(DataFrame.unionByName, parts)
         if given:
             gathered = gathered.repartition(self._tasks(self._count / _BLOCKS_PER_TASK), "block")

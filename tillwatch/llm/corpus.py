@@ -84,7 +84,8 @@ class Sample:
         known = known.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
         order = [F.xxhash64("doc_id"), "doc_id"]
         chosen = known.join(texts.select("doc_id").distinct(), "doc_id").orderBy(*order).limit(self.most_documents)
-        drawn = store(texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text")))
+        drawn = texts.join(F.broadcast(chosen), "doc_id")
+        drawn = store(drawn.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
 
         room, too_much = self.most_bytes, []
         for doc_id, size in drawn.select("doc_id", F.zeroifnull(F.octet_length("text"))).orderBy(*order).collect():

@@ -15,7 +15,8 @@ from tillwatch.llm.kernels.words import AS_WRITTEN, Words, gram_hashes
 
 # The kinds of character that are counted. Every byte not named here belongs to one more kind, the letters.
 _KINDS = (string.ascii_uppercase, string.digits, " ", ".!?", ",;:", "\"'()-", "|<>[]{}=/\\_", "#*$%&@^~+`")
-_KIND_OF_BYTE = bytes(next((n for n, kind in enumerate(_KINDS) if chr(code) in kind), len(_KINDS)) for code in range(256))
+_KIND_OF = {character: number for number, kind in enumerate(_KINDS) for character in kind}
+_KIND_OF_BYTE = bytes(_KIND_OF.get(chr(code), len(_KINDS)) for code in range(256))
 _LENGTH_BANDS = np.searchsorted([1, 2, 3, 5, 8, 12, 20], np.arange(22))
 _REPEAT_GRAMS = (1, 2, 5)
 

@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise, product
 
 import numpy as np
@@ -80,48 +81,65 @@ def scan_licenses(
 
     Null and empty texts have no findings. Rows are scanned one by one, repeated or without id alike.
     """
+
+    def confirm(finding: Column) -> Column:
+        sure = (finding.probability >= least_probability) & (finding.match >= least_match)
+        return finding.withField("confirmed", sure)
+
+    paragraphs = F.split(F.lower(F.coalesce("text", F.lit(""))), _PARAGRAPH_BREAK)
+    findings = F.transform(_findings(_weighed(paragraphs, model), model), confirm)
+    found = texts_of(documents).select("doc_id", findings.alias("findings"))
+    confirmed = F.filter("findings", lambda finding: finding.confirmed)
+    likeliest = F.coalesce(F.array_max(confirmed).family, F.lit(UNKNOWN))
+    return found.withColumns({"license": likeliest, "licenses": F.sort_array(F.array_distinct(confirmed.family))})
+
+
+def _weighed(paragraphs: Column, model: LicenseModel) -> Column:
+    """For each paragraph, the model's `grams` that it holds and the `logits` that they add up to."""
     buckets = [{} for _ in range(2 * len(model.weights) + 1)]
     for gram, weights in model.weights.items():
         buckets[zlib.crc32(gram.encode()) % len(buckets)][gram] = weights
     table = _literal(buckets, "array<map<string, array<double>>>")
-    templates = _literal(model.templates, "map<string, array<array<string>>>")
+    vocabulary = [gram for gram in model.weights if " " not in gram]
 
     def weights_of(gram: Column) -> Column:
         return table[F.crc32(gram) % len(buckets)][gram]
 
     def known_words(paragraph: Column) -> Column:
         words = F.regexp_extract_all(paragraph, F.lit(_WORD), 0)
-        return F.transform(words, lambda word: F.when(word.isin([gram for gram in model.weights if " " not in gram]), word))
+        return F.transform(words, lambda word: F.when(word.isin(vocabulary), word))
 
     def known_grams(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.when(word.isNotNull(), F.concat(word, F.lit(" "), F.get(words, at + 1))))
-        return F.filter(F.array_union(words, pairs), lambda gram: weights_of(gram).isNotNull())
+        def with_next(word: Column, at: Column) -> Column:
+            return F.when(word.isNotNull(), F.concat(word, F.lit(" "), F.get(words, at + 1)))
 
-    def weigh(grams: Column) -> Column:
-        def add(logits: Column, gram: Column) -> Column:
-            return F.zip_with(logits, weights_of(gram), lambda logit, weight: logit + weight)
+        return F.filter(F.array_union(words, F.transform(words, with_next)), lambda gram: weights_of(gram).isNotNull())
+
+    def add(logits: Column, gram: Column) -> Column:
+        return F.zip_with(logits, weights_of(gram), lambda logit, weight: logit + weight)
 
+    def weigh(grams: Column) -> Column:
         return F.struct(*named(grams=grams, logits=F.aggregate(grams, _literal(model.bias, "array<double>"), add)))
 
-    def judge(weighed: Column, at: Column) -> Column:
-        logits, top = weighed.logits, F.array_max(weighed.logits)
-        family = F.lit(list(model.classes))[F.array_position(logits, top) - 1]
-        probability = 1 / F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
-        shares = F.transform(templates[family], lambda notice: F.size(F.array_intersect(notice, weighed.grams)) / F.size(notice))
-        finding = named(probability=probability, paragraph=at, family=family, match=F.array_max(shares))
-        return F.when(logits[0] < top, F.struct(*finding))
+    return reduce(F.transform, (known_words, known_grams, weigh), paragraphs)
 
-    paragraphs = F.split(F.lower(F.coalesce("text", F.lit(""))), _PARAGRAPH_BREAK)
-    for step in (known_words, known_grams, weigh, judge):
-        paragraphs = F.transform(paragraphs, step)
 
-    def confirm(finding: Column) -> Column:
-        return finding.withField("confirmed", (finding.probability >= least_probability) & (finding.match >= least_match))
+def _findings(weighed: Column, model: LicenseModel) -> Column:
+    """The paragraphs whose likeliest class is a family, each compared with that family's notices."""
+    templates = _literal(model.templates, "map<string, array<array<string>>>")
 
-    found = texts_of(documents).select("doc_id", F.transform(F.array_compact(paragraphs), confirm).alias("findings"))
-    confirmed = F.filter("findings", lambda finding: finding.confirmed)
-    likeliest = F.coalesce(F.array_max(confirmed).family, F.lit(UNKNOWN))
-    return found.withColumns({"license": likeliest, "licenses": F.sort_array(F.array_distinct(confirmed.family))})
+    def judge(paragraph: Column, at: Column) -> Column:
+        def share_held(notice: Column) -> Column:
+            return F.size(F.array_intersect(notice, paragraph.grams)) / F.size(notice)
+
+        logits, top = paragraph.logits, F.array_max(paragraph.logits)
+        family = F.lit(list(model.classes))[F.array_position(logits, top) - 1]
+        probability = 1 / F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
+        match = F.array_max(F.transform(templates[family], share_held))
+        finding = F.struct(*named(probability=probability, paragraph=at, family=family, match=match))
+        return F.when(logits[0] < top, finding)
+
+    return F.array_compact(F.transform(weighed, judge))
 
 
 def _literal(value: object, data_type: str) -> Column:

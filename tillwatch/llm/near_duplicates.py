@@ -109,12 +109,14 @@ def _leaf_pairs(places: DataFrame, percent: int, leaf_size: int) -> DataFrame:
         return sum((F.shiftrightunsigned(differing, 8 * level) == 0).cast("int") for level in range(BRANCH_DEPTH))
 
     # A prefix is too common if it spans leaf_size + 1 nodes in a row.
-    spanned = places.withColumn("piece", piece).withColumn("spanned", common_depth(F.lag("branch", leaf_size).over(order)))
+    spanned = common_depth(F.lag("branch", leaf_size).over(order))
     too_common = F.max("spanned").over(order.rowsBetween(0, leaf_size))
+    depth = F.least(F.zeroifnull(too_common + 1), F.lit(BRANCH_DEPTH))
     earlier = F.collect_list(F.struct("node", "size", "branch", "component")).over(order.rowsBetween(-leaf_size, -1))
-    leaves = spanned.withColumns({"depth": F.least(F.zeroifnull(too_common + 1), F.lit(BRANCH_DEPTH)), "earlier": earlier})
-    met = leaves.withColumn("other", F.explode("earlier")).where(F.col("component") != F.col("other.component"))
-    met = met.where((common_depth(F.col("other.branch")) >= F.col("depth")) & _sizes_allow(F.col("other.size"), percent))
+    leaves = places.withColumn("piece", piece).withColumn("spanned", spanned)
+    met = leaves.withColumns({"depth": depth, "earlier": earlier}).withColumn("other", F.explode("earlier"))
+    in_leaf = common_depth(F.col("other.branch")) >= F.col("depth")
+    met = met.where(in_leaf & _sizes_allow(F.col("other.size"), percent)).where("component <> other.component")
     return _distinct_pairs(met, "node", "other.node")
 
 
@@ -126,10 +128,11 @@ def _remaining_pairs(crowded: DataFrame, sets: DataFrame, percent: int) -> DataF
     """
     divided = crowded.groupBy("region").agg((F.min("component") < F.max("component")).alias("divided")).where("divided")
     unsettled = balanced_join(crowded, divided, ["region"], "left_semi").select("node", "size", "component").distinct()
-    held = store(sets.join(unsettled, "node")).select("node", "size", "component", F.explode("shingles").alias("shingle"))
+    held = store(sets.join(unsettled, "node")).withColumn("shingle", F.explode("shingles")).drop("shingles")
     shared = balanced_join(held, held.groupBy("shingle").count().where("count > 1"), ["shingle"])
     left_over = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("long")
-    rare = store(shared.withColumn("rest", left_over).where(100 * F.col("rest") >= percent * F.col("size")).drop("count"))
+    rare = shared.withColumn("rest", left_over).drop("count")
+    rare = store(rare.where(100 * F.col("rest") >= percent * F.col("size")))
 
     # One node of every wanted pair lies outside the component that holds the shingle most often.
     holders = rare.groupBy("shingle", "component").count()

@@ -67,5 +67,6 @@ def _words_in_repeats(ordered: Column) -> Column:
     def has_twin(entry: Column, at: Column) -> Column:
         return (entry.window == F.get(ordered, at - 1).window) | (entry.window == F.get(ordered, at + 1).window)
 
-    covered = F.transform(F.filter(ordered, has_twin), lambda entry: F.sequence(entry.at, entry.at + _REPEAT_WINDOW - 1))
+    starts = F.filter(ordered, has_twin)["at"]
+    covered = F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
     return F.array_size(F.array_distinct(F.flatten(covered)))

@@ -104,7 +104,8 @@ def _telling_cues(drawn: DataFrame, most_cues: int) -> np.ndarray:
     counts = map_texts(drawn, count_cues, "cue long, texts long, toxic long", 2 << 20)
     counts = counts.groupBy("cue").agg(*named(texts=F.sum("texts"), rate=F.sum("toxic") / F.sum("texts")))
     rate = F.col("rate")
-    divergence = sum(F.zeroifnull(p * F.ln(F.try_divide(p, q))) for p, q in [(rate, base_rate), (1 - rate, 1 - base_rate)])
+    outcomes = [(rate, base_rate), (1 - rate, 1 - base_rate)]
+    divergence = sum(F.zeroifnull(seen * F.ln(F.try_divide(seen, usual))) for seen, usual in outcomes)
     evidence = F.col("texts") * divergence
     telling = counts.where((rate > base_rate) & (evidence >= _LEAST_EVIDENCE)).orderBy(evidence.desc(), "cue")
     return telling.select("cue").limit(most_cues).toArrow()["cue"].to_numpy()
