@@ -104,7 +104,7 @@ def test_a_log_of_several_pages_is_played_in_full(spark, odd, monkeypatch):
 def test_increments_and_publishing_open_only_recent_dates_also_after_compaction(spark, watchlists, warehouse):
     def daily(name):
         times = [START + timedelta(days=day) for day in range(25)]
-        rows = [{"transaction_id": f"{name}{time}", "transaction_timestamp": time, "ingested_at": time} for time in times]
+        rows = [{"transaction_id": f"{name}{at}", "transaction_timestamp": at, "ingested_at": at} for at in times]
         return frame(spark, schemas.GOLD, rows)
 
     for table in (warehouse.silver, warehouse.gold):

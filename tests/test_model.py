@@ -116,7 +116,8 @@ def test_a_small_sample_is_boosted_too_and_alike_on_any_number_of_cores(spark):
         import json
         from tillwatch.plans.model import fraud_model_score_recent
         from tillwatch.session import build_session
-        scored = fraud_model_score_recent(build_session("local[1]", {{"spark.sql.shuffle.partitions": "3"}}), {folder!r})
+        spark = build_session("local[1]", {{"spark.sql.shuffle.partitions": "3"}})
+        scored = fraud_model_score_recent(spark, {folder!r})
         print(json.dumps(scored.select("transaction_id", "ai_fraud_score").collect()))"""
     there = json.loads(subprocess.check_output([sys.executable, "-c", on_one_core], cwd=Path(__file__).parents[1]))
     assert_same_rows(rows_of(here.select("transaction_id", "ai_fraud_score")), map(tuple, there))

@@ -40,11 +40,12 @@ def assert_decided_by_the_rules(rows: pd.DataFrame) -> None:
         risk = np.round(55 * score + sum(POINTS_AND_REASONS[name][0] for name in fired), 2)
         reasons = [f"AI high score ({score:.2f})"] * (score >= 0.75) + [POINTS_AND_REASONS[name][1] for name in fired]
         signals = len(set(fired) - UNCOUNTED)
-        doubtful = score >= top_fifth or risk >= 45 or signals >= 2 or row.stat_is_velocity_anomaly or row.stat_is_fraud_ring
+        burst_or_ring = row.stat_is_velocity_anomaly or row.stat_is_fraud_ring
+        unless_blocked = "OTP" if score >= top_fifth or risk >= 45 or signals >= 2 or burst_or_ring else "CLEAR"
         assert (row.composite_risk_score, row.stat_signal_count) == (pytest.approx(risk), signals)
         assert row.risk_band == ["LOW", "MEDIUM", "HIGH", "CRITICAL"][sum(risk > limit for limit in (30, 55, 75))]
         assert row.risk_reason == (" | ".join(reasons) or "No strong signals")
-        assert row.final_ciso_decision.endswith("BLOCK" if score >= 0.75 or risk >= 75 else "OTP" if doubtful else "CLEAR")
+        assert row.final_ciso_decision.endswith("BLOCK" if score >= 0.75 or risk >= 75 else unless_blocked)
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +91,7 @@ def test_a_backtest_repeats_the_published_rates_and_has_none_without_a_model(spa
 
     of_frauds = [row.final_ciso_decision for row in warehouse.published.read().where(F.col("is_fraud") == 1).collect()]
     assert windows[0].block_rate == pytest.approx(np.mean([decision.endswith("BLOCK") for decision in of_frauds]))
-    assert windows[0].overall_recall == pytest.approx(np.mean([not decision.endswith("CLEAR") for decision in of_frauds]))
+    assert 1 - windows[0].overall_recall == pytest.approx(np.mean([one.endswith("CLEAR") for one in of_frauds]))
     assert (windows[2].block_rate, windows[2].overall_recall, windows[2].cleared_rows) == (None, None, None)
 
 

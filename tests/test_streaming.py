@@ -201,5 +201,6 @@ def test_a_hot_address_is_spread_when_the_watchlist_is_too_large_to_broadcast(sp
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         marked = Watchlists(inputs.watchlists, max_inline_entries=10).mark(inputs.stream(SILVER_HISTORY))
         sink = warehouse.table("tasks", StructType.fromDDL("_on_bad_ip boolean, task int"))
-        per_task = StreamJob(marked.withColumn("task", F.spark_partition_id()), sink).drain().groupBy(sink.schema.names).count().collect()
+        stored = StreamJob(marked.withColumn("task", F.spark_partition_id()), sink).drain()
+    per_task = stored.groupBy(stored.columns).count().collect()
     assert sum(size for listed, _, size in per_task if listed) == 400 and max(size for *_, size in per_task) < 200

@@ -95,7 +95,7 @@ class FraudModel:
 
     def with_leaves(self, rows: DataFrame) -> DataFrame:
         """Add `leaves`: for each tree the leaf that the row falls in, counted from the left."""
-        placed = self.trees.copy().setLeafCol("_leaves").transform(PipelineModel(self.pipeline.stages[:-1]).transform(rows))
+        placed = self.pipeline.transform(rows, {self.trees.leafCol: "_leaves"})
         return placed.select(*rows.columns, vector_to_array("_leaves").cast("array<int>").alias("leaves"))
 
 
@@ -139,7 +139,7 @@ def _weighted_examples(split: TimeSplit) -> DataFrame:
     example = ["transaction_id", "is_fraud", *FEATURES]
     rows = split.training.select(*example, *named(_weight=split.class_weight, _held_back=is_validation()))
     # Spark wants as many examples as categories, so the category of unseen values gets a weightless one.
-    unseen = rows.sparkSession.range(1).select(*named(is_fraud=F.col("id"), _weight=F.lit(0.0), _held_back=F.lit(False)))
+    unseen = rows.sparkSession.sql("SELECT 0L AS is_fraud, 0D AS _weight, false AS _held_back")
     laid_out = rows.unionByName(unseen, allowMissingColumns=True).repartition(partitions, "transaction_id")
     return laid_out.groupBy(*example, "_held_back").agg(F.sum("_weight").alias("_weight")).sortWithinPartitions(example)
 

@@ -35,14 +35,15 @@ def training_report(model: FraudModel, split: TimeSplit) -> DataFrame:
 
 
 def training_curve(model: FraudModel, split: TimeSplit) -> DataFrame:
-    """The class-weighted loss on both sides, and the validation ROC area, of a stored model cut off after each round."""
+    """Both sides' class-weighted loss, and the validation ROC area, of a stored model cut off after each round."""
 
     def add(sums: Column, step: Column) -> Column:
         return F.array_append(sums, F.zeroifnull(F.try_element_at(sums, F.lit(-1))) + step)
 
     so_far = F.aggregate(log_odds_by_tree(split.rows.sparkSession, model), F.array().cast("array<double>"), add)
     sides = named(held_back=is_validation(), weight=split.class_weight)
-    rounds = model.with_leaves(split.training).select("is_fraud", *sides, F.posexplode(so_far).alias("tree", "log_odds"))
+    each_round = F.posexplode(so_far).alias("tree", "log_odds")
+    rounds = model.with_leaves(split.training).select("is_fraud", *sides, each_round)
     rounds = rounds.withColumn("ai_fraud_score", 1 / (1 + F.exp(-F.col("log_odds"))))
 
     def loss(side: Column) -> Column:

@@ -145,4 +145,5 @@ def daily_detection_run(spark: SparkSession, data_dir: str, warehouse: str | Non
 def decision_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block rate, recall and false alarms of the whole defence in each of the last three 15-day windows."""
     history = Inputs(spark, data_dir).history
-    return replay_windows(dataset.split_features(history, [name for name in FORENSIC_INPUTS if name in history.columns]))
+    for_statistics = [name for name in FORENSIC_INPUTS if name in history.columns]
+    return replay_windows(dataset.split_features(history, for_statistics))

@@ -36,7 +36,8 @@ ranked AS (
     FROM (SELECT feature, min(number) AS edge FROM ranked WHERE 10 * up_to >= tenths * total GROUP BY feature, tenths)
     GROUP BY feature
 ), binned AS (
-    SELECT feature, recent, if(number ISNULL, text, len([1 FOR edge IN coalesce(edges, []) IF edge < number])::VARCHAR) AS bin
+    SELECT feature, recent,
+        if(number ISNULL, text, len([1 FOR edge IN coalesce(edges, []) IF edge < number])::VARCHAR) AS bin
     FROM cells LEFT JOIN edges USING (feature)
 ), bins AS (
     SELECT feature, bin, count(*) FILTER (NOT recent) AS old, count(*) FILTER (recent) AS new FROM binned GROUP BY ALL

@@ -150,7 +150,8 @@ class Table:
         folders = [piece.folder for piece in new]
         if "batch_id" in changes:
             changes["batch_folders"] = folders
-        self._commit(contents._replace(pieces=[*(old for old in contents.pieces if not replaces(old)), *new], **changes))
+        kept = [piece for piece in contents.pieces if not replaces(piece)]
+        self._commit(contents._replace(pieces=kept + new, **changes))
         return self._scan(folders)
 
     def _store(self, rows: DataFrame, gather: bool = True) -> list[_Piece]:

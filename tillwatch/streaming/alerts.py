@@ -23,7 +23,9 @@ from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.job import StreamJob
 
 TRANSACTION_TIMES = StructType(
-    fields(TEXT, "transaction_id group_key") + fields(WHOLE, "micros") + fields(TIME, "transaction_timestamp ingested_at")
+    fields(TEXT, "transaction_id group_key")
+    + fields(WHOLE, "micros")
+    + fields(TIME, "transaction_timestamp ingested_at")
 )
 VELOCITY_ALERTS = StructType(
     fields(TEXT, "transaction_id customer_id") + fields(TIME, "transaction_timestamp") + fields(WHOLE, "txns_last_1h")

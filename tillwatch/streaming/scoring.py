@@ -80,10 +80,12 @@ def live_decisions(scored: DataFrame, warehouse: Warehouse) -> StreamJob:
         split = TimeSplit.before_last_window(arrived.unionByName(sink.read_last(WINDOW), allowMissingColumns=True))
         window = ScoredWindow(split.recent)
 
-        histories = Lookup(prepare(arrived).select("group_key").distinct(), ["group_key"]).join(window.rows, "left_semi")
+        customers = Lookup(prepare(arrived).select("group_key").distinct(), ["group_key"])
         # No customer's key starts with a blank.
-        strays = prepare(arrived.where(~split.is_recent)).withColumn("group_key", F.concat(F.lit(" "), "transaction_id"))
-        new = stage(window.customer_signals([*_LIVE_INPUTS, "_arrived"], histories.unionByName(strays)).where(is_new))
+        own_key = F.concat(F.lit(" "), "transaction_id")
+        strays = prepare(arrived.where(~split.is_recent)).withColumn("group_key", own_key)
+        histories = customers.join(window.rows, "left_semi").unionByName(strays)
+        new = stage(window.customer_signals([*_LIVE_INPUTS, "_arrived"], histories).where(is_new))
 
         everyone = new.where(split.is_recent).unionByName(window.with_distance.where(~is_new), allowMissingColumns=True)
         return with_reason(with_decision(window.with_window_signals(new, everyone, isolation_forest=True)))
