@@ -42,7 +42,7 @@ class Boosting:
     row_share: float = 0.8
     feature_share: float = 0.8
     least_split_gain: float = 0.1
-    leaf_scale: float = 3.5
+    leaf_scale: float = 4
     # Training stops at the first tree that lowers the validation loss by less than this share.
     least_progress: float = 0.001
     # There are more bins if a text feature has more values.
