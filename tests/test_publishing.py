@@ -1,17 +1,22 @@
 """The published table, the runs that move it on, and the reports and backtests of its decisions."""
 
+from datetime import timedelta
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, data_dir, rows_of, run_sql
 from tillwatch import schemas
 from tillwatch.plans import loading_sql, model, model_sql
 from tillwatch.sources.folders import Versions
-from tillwatch.sources.inputs import SILVER_HISTORY, WATCHLISTS, Inputs
+from tillwatch.sources.inputs import SILVER_HISTORY, WATCHLISTS
 from tillwatch.sources.warehouse import Warehouse
 
 # Each flag's points and its text for analysts, in the order in which reasons are listed.
@@ -51,12 +56,13 @@ def assert_decided_by_the_rules(rows: pd.DataFrame) -> None:
 @pytest.fixture(scope="module")
 def forty_days(spark, tmp_path_factory):
     """A history too short for a model before its third window, and a warehouse in which it has been published."""
-    sample, short = Inputs(spark, data_dir("sf0.01")), Inputs(spark, str(tmp_path_factory.mktemp("short")))
-    sample.history.where("transaction_timestamp >= '2025-02-20'").write.parquet(short.path(SILVER_HISTORY))
-    sample.watchlists.write.parquet(short.path(WATCHLISTS))
+    tables = {name: pq.read_table(f"{data_dir('sf0.01')}/{name}.parquet") for name in (SILVER_HISTORY, WATCHLISTS)}
+    start = pc.max(tables[SILVER_HISTORY]["transaction_timestamp"]).as_py() - timedelta(days=40)
+    tables[SILVER_HISTORY] = tables[SILVER_HISTORY].filter(pc.field("transaction_timestamp") >= start)
+    folder = write_tables(tmp_path_factory.mktemp("short"), {name: rows.to_pylist() for name, rows in tables.items()})
     warehouse = Warehouse.at(spark)
-    model.published_decision_table(spark, short.folder, warehouse.root)
-    return short.folder, warehouse
+    model.published_decision_table(spark, folder, warehouse.root)
+    return folder, warehouse
 
 
 def test_the_published_table_holds_every_recent_row_with_its_score_and_decision(spark, forty_days):

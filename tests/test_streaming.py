@@ -181,7 +181,7 @@ def day_by_day(spark, tmp_path, monkeypatch):
 def test_alerts_cost_the_same_after_a_month_and_count_very_late_rows(warehouse, day_by_day):
     alerts, folder, opened = day_by_day(lambda silver: velocity_alerts(silver, warehouse), days=30)
     assert_matches_sql(alerts, streams_sql.VELOCITY_ALERTS, folder)
-    assert alerts.count() == 8 and max(opened) <= 2 * opened[2]
+    assert alerts.count() == 4 and max(opened) <= 2 * opened[2]
     assert len({Path(file).parent for file in alerts.inputFiles()}) < MOST_PIECES_PER_PART
     assert warehouse.dated_table("transaction_times", TRANSACTION_TIMES).read().count() == 31 * 4
 

@@ -84,7 +84,7 @@ def live_decisions(scored: DataFrame, warehouse: Warehouse) -> StreamJob:
         # No customer's key starts with a blank.
         own_key = F.concat(F.lit(" "), "transaction_id")
         strays = prepare(arrived.where(~split.is_recent)).withColumn("group_key", own_key)
-        histories = customers.join(window.rows, "left_semi").unionByName(strays)
+        histories = customers.join(window.rows, "left_semi").unionByName(strays, allowMissingColumns=True)
         new = stage(window.customer_signals([*_LIVE_INPUTS, "_arrived"], histories).where(is_new))
 
         everyone = new.where(split.is_recent).unionByName(window.with_distance.where(~is_new), allowMissingColumns=True)
