@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, data_dir, rows_of, run_sql
 from tillwatch import schemas
+from tillwatch.forensics.decision import SIGNALS
 from tillwatch.plans import loading_sql, model, model_sql
 from tillwatch.sources.folders import Versions
 from tillwatch.sources.inputs import SILVER_HISTORY, WATCHLISTS
@@ -65,6 +66,10 @@ def forty_days(spark, tmp_path_factory):
     return folder, warehouse
 
 
+def test_all_thirteen_signals_keep_their_points_texts_and_order():
+    assert [(signal.column, (signal.points, signal.reason)) for signal in SIGNALS] == list(POINTS_AND_REASONS.items())
+
+
 def test_the_published_table_holds_every_recent_row_with_its_score_and_decision(spark, forty_days):
     folder, warehouse = forty_days
     published = warehouse.published.read()

@@ -17,8 +17,12 @@ from tillwatch.session import session_defaults
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Unlike Spark's default INT96, this type carries the statistics that let time filters skip files.
-_PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_PARQUET_SETTINGS = {
+    # Unlike Spark's default INT96, this type carries the statistics that let time filters skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task whose rows fall into just a few partitions needn't sort them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
 
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
