@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import where_computed
-from tillwatch.llm.corpus import read_table, store
+from tillwatch.llm.corpus import read_table
 from tillwatch.llm.decontamination import find_benchmark_overlap
 from tillwatch.llm.near_duplicates import group_near_duplicates
 from tillwatch.llm.quality_rules import apply_rules
 from tillwatch.llm.queries import packed_pieces, rules_from_labels
 from tillwatch.llm.substrings import remove_repeated_passages
+from tillwatch.sources.folders import new_folder, staging_scope, write_parquet
 
 _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -78,8 +79,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the cluster's shared folder, where it stays, and reread; a stage's own intermediate
+    files are released as soon as it is done.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with staging_scope(spark):
+            kept = stage(spark, docs, sf_dir)
+            write_parquet(kept, f"{results}/{name}")
+        docs = spark.read.schema(kept.schema).parquet(f"{results}/{name}")
     return docs
