@@ -39,6 +39,7 @@ def test_the_sample_corpus_loses_its_junk_and_little_else(spark):
     quality = dict(sample_rows("sf0.01", "labels", "doc_id", "quality"))
     judged_by_rules = [row for row in found if row.doc_id in quality and not row.base_failed]
     assert np.mean([row.kept == quality[row.doc_id] for row in judged_by_rules]) > 0.98
+    assert all(row.kept for row in found if not row.base_failed and row.n_symbols == 0 and row.n_words > 50)
 
 
 def test_planted_rules_are_recovered_from_noisy_labels():

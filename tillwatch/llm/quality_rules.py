@@ -57,10 +57,12 @@ class Rule:
 def learn_rules(documents: DataFrame, labels: DataFrame, sample: Sample = Sample(), least_cover: int = 3) -> list[Rule]:
     """An ordered list of rules for the documents whose `label` is 0, each right about `least_cover` or more.
 
-    They are fitted to a bounded sample. Without labels, or with one class only, the list is empty.
+    They are fitted to those documents of a bounded sample that the fixed rules let through. Without labels, or
+    with one class only, the list is empty.
     """
-    statistics = text_statistics(sample.draw(documents, labels), ["label"])
-    rows = sorted(statistics.select(F.xxhash64("doc_id"), "carried.label", *FEATURES).collect())
+    judged = apply_rules(sample.draw(documents, labels), [], ["label"])
+    rows = judged.select("kept", F.xxhash64("doc_id"), "carried.label", *FEATURES).collect()
+    rows = sorted(row[1:] for row in rows if row.kept)
     _, label, *features = np.array(rows, float).reshape(-1, len(FEATURES) + 2).T
     return cover_sequentially(dict(zip(FEATURES, features)), label == 0, least_cover)
 
