@@ -8,14 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from tillwatch.llm.kernels.arrays import as_binary, as_lists, bounds_of, places_of, rows_of
 
 ID_TYPE = "<u4"
 
 _MOST_REMEMBERED_WORDS = 2_000_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
+# A rare word that stands between the words of one call, so that their ids can be told apart.
+_DIVIDER = " \x01 "
 
 
 class TextEncoder:
@@ -53,12 +55,6 @@ class WordEncoder(TextEncoder):
         spelled = self._look_up(words.dictionary).take(words.indices)
         return spelled.flatten().to_numpy(), spelled.offsets.take(split.offsets).to_numpy()
 
-    @cached_property
-    def _separator(self) -> int:
-        """The id of a line break, added so that one call can encode many words and keep them apart."""
-        self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        return self.tokenizer.token_to_id("\n")
-
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         """The ids of each word. Words met first are remembered, and the frequent ones are among those."""
         asked = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
@@ -74,10 +70,12 @@ class WordEncoder(TextEncoder):
         return spellings.take(entries)
 
     def _spell(self, words: pa.Array) -> pa.Array:
-        separator = self._separator
-        ids = self._ids("\n".join(["", *words.to_pylist(), ""]))
-        breaks = np.flatnonzero(ids == separator)
-        return as_lists(ids[ids != separator], breaks - np.arange(len(breaks)))
+        """The ids of each word, from one call if the dividers can be recognised in its result."""
+        divider, ids = self._ids(_DIVIDER), self._ids(_DIVIDER.join(["", *words.to_pylist(), ""]))
+        breaks = np.flatnonzero(ids == divider[0]) if len(divider) == 1 else ()
+        if len(breaks) != len(words) + 1:
+            return as_lists(*super().encode(words))
+        return as_lists(np.delete(ids, breaks), breaks - np.arange(len(breaks)))
 
 
 def cut_into_pieces(encoder: Broadcast, end_id: int, capacity: int, rows: pa.RecordBatch) -> dict:
