@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -148,31 +148,32 @@ class ScoredWindow:
         return counted.withColumns(flags | forest)
 
     def _with_path_counts(self, rows: DataFrame, everyone: DataFrame) -> DataFrame:
-        counted = self._with_count(rows, everyone, "behavior_path", F.count("*"), "path_rows")
+        counted = _with_count(rows, _counts(everyone, F.count("*"), 2, "behavior_path", "path_rows"), everyone)
         return counted.withColumn("stat_is_rare_behavior_path", flag(F.col("path_rows") < RARE_BELOW))
 
     def _with_shared_users(self, rows: DataFrame, exact_from: int = 2) -> DataFrame:
-        for entity, name in _SHARED_USERS.items():
-            rows = self._with_count(rows, self.rows, entity, F.count_distinct("customer_id"), name, exact_from)
+        users = partial(_counts, self.rows, F.count_distinct("customer_id"), exact_from)
+        for counts in concurrently(rows.sparkSession, *(partial(users, *entity) for entity in _SHARED_USERS.items())):
+            rows = _with_count(rows, counts, self.rows)
         return rows.withColumn("stat_is_fraud_ring", flag(F.greatest(*_SHARED_USERS.values()) >= RING_SIZE))
 
-    def _with_count(
-        self, rows: DataFrame, source: DataFrame, key: str, count: Column, name: str, exact_from: int = 2
-    ) -> DataFrame:
-        """Give each row the count of its key in `source`; a null key has none.
-
-        Counts below `exact_from` are reported as 1. Leaving those keys out of the join usually
-        makes the rest small enough to broadcast.
-        """
-        counts = source.where(F.isnotnull(key)).groupBy(key).agg(count.alias(name)).where(F.col(name) >= exact_from)
-        joined = Lookup(counts, [key]).join(rows, source=source)
-        return joined.withColumn(name, F.when(F.isnotnull(key), F.coalesce(name, F.lit(1))))
-
     def _forest(self, rows: DataFrame) -> dict[str, Column]:
         score = isolation_score(rows, FOREST_FEATURES, ["transaction_id", "past_rows"], self.total_rows)
         return {"stat_iso_score": score, "stat_is_iso_anomaly": flag(score > ISOLATED_ABOVE)}
 
 
+def _counts(source: DataFrame, count: Column, exact_from: int, key: str, name: str) -> Lookup:
+    """The keys whose count reaches `exact_from`. Without the others, they are usually few enough to broadcast."""
+    counts = source.where(F.isnotnull(key)).groupBy(key).agg(count.alias(name))
+    return Lookup(counts.where(F.col(name) >= exact_from), [key])
+
+
+def _with_count(rows: DataFrame, counts: Lookup, source: DataFrame) -> DataFrame:
+    """Give each row the count of its key, 1 if that is not listed; a null key has none."""
+    key, name = counts.table.columns
+    return counts.join(rows, source=source).withColumn(name, F.when(F.isnotnull(key), F.coalesce(name, F.lit(1))))
+
+
 def _high_flags(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     """Flags for standing high in each column, going by its exact quantile among the rows."""
     flags = {}
