@@ -64,7 +64,8 @@ def test_words_are_encoded_alike_whether_remembered_or_not(monkeypatch):
     monkeypatch.setattr(tokens, "_MOST_REMEMBERED_WORDS", 12)
     definition = Tokenizer.from_file(tokenizer_file()).to_str()
     by_word, whole = tokens.WordEncoder(definition), tokens.TextEncoder(definition)
-    for texts in map(pa.array, (["a b", "", " b  c "], [TRICKY, "c a"], [""], ["d \x01 e\x01"], [TRICKY.upper(), TRICKY])):
+    chunks = (["a b", "", " b  c "], [TRICKY, "c a"], [""], ["d \x01 e\x01"], [TRICKY.upper(), TRICKY])
+    for texts in map(pa.array, chunks):
         assert [part.tolist() for part in by_word.encode(texts)] == [part.tolist() for part in whole.encode(texts)]
 
 
