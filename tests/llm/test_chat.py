@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import assert_native, sample_rows
-from tests.support import assert_same_rows, data_dir, rows_of
+from tests.support import assert_same_rows, data_dir, physical_plan, rows_of
 from tillwatch.llm.chat import ChatTemplate, format_conversations
 from tillwatch.llm.corpus import TABLE_SCHEMAS, read_table
 from tillwatch.llm.queries import conversation_digests
@@ -57,6 +57,23 @@ def test_the_best_paths_when_a_busy_message_is_split(spark, split_heavy_keys):
     assert_same_rows(rows_of(best_paths(spark.createDataFrame(messages, MESSAGES), 2)), brute_force(messages, 2))
 
 
+def test_paths_of_a_split_tree_are_formatted_beside_those_of_small_trees(spark, split_heavy_keys):
+    wide = [("wide", node, 0 if node else None, "user", f"reply {node}", 1.0) for node in range(300)]
+    messages = wide + [message for message in trees() if message[0] == "cycle"]
+    expected = [
+        (*path, "".join(f"<s>{turn[5]}<|says|>{turn[6]}</s>" for turn in turns))
+        for path, turns in groupby(brute_force(messages, None), lambda turn: turn[:4])
+    ]
+    formatted = format_conversations(spark.createDataFrame(messages, MESSAGES), None)
+    assert_same_rows(rows_of(formatted.drop("loss_spans")), expected)
+
+
+def test_stored_texts_reach_their_conversations_in_one_shuffle(spark):
+    messages = [("short", 0, None, "user", "a question", 0.0), ("short", 1, 0, "assistant", "an answer", 0.0)]
+    plan = physical_plan(format_conversations(spark.createDataFrame(messages, MESSAGES)))
+    assert plan.count("Exchange") == 1
+
+
 def test_any_turns_are_read_back_exactly(spark):
     chance, template = random.Random(0), ChatTemplate()
     parts = ["<s>", "</s>", "<|says|>", "[INST]", "[/INST]", "<", "[", "\\", "s>", "/s>", "INST]", "$1", "\n", "😀", " "]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName, as_column, named
-from tillwatch.llm.reply_trees import best_paths
+from tillwatch.llm.reply_trees import PATH, gathered_paths
 
 # Control strings of this shape can't overlap each other, or be completed by the text next to them.
 _BRACKETED = re.compile(r"<[^<>\[\]\\]+>|\[[^<>\[\]\\]+\]")
@@ -84,9 +84,9 @@ def format_conversations(
     and by `byte_start` and `bytes` in UTF-8. A null role or text is written as empty, and other columns are
     ignored. A conversation is a single row, so it must fit in one.
     """
-    path = ["tree_id", "branch", "leaf_id", "path_score"]
+    path = [*PATH, "piece"]
     head = F.concat(F.lit(template.turn_start), template.escape("role"), F.lit(template.role_end))
-    turns = best_paths(messages, branches).withColumns({"head": head, "text": template.escape("text")})
+    turns = gathered_paths(messages, branches).withColumns({"head": head, "text": template.escape("text")})
     written = F.concat("head", "text", F.lit(template.turn_end))
 
     def text_start(measure) -> Column:
@@ -99,4 +99,5 @@ def format_conversations(
     laid_out = turns.select(*path, "turn", *named(written=written, span=span))
 
     formatted = F.array_join(F.sort_array(F.collect_list(F.struct("turn", "written")))["written"], "")
-    return laid_out.groupBy(*path).agg(*named(formatted=formatted, loss_spans=F.sort_array(F.collect_list("span"))))
+    conversation = named(formatted=formatted, loss_spans=F.sort_array(F.collect_list("span")))
+    return laid_out.groupBy(*path).agg(*conversation).drop("piece")

@@ -1,7 +1,7 @@
 """The best root-to-leaf paths of reply trees, found by self-joins that double their reach each time.
 
-A tree of depth d takes about log2(d) rounds with one narrow row per message, so neither a very long thread nor a
-message with millions of replies is ever gathered in one place.
+A tree of depth d takes about log2(d) rounds. A round has one narrow row for each message that hasn't reached its
+root yet, so a few very long threads cost the other trees nothing. Texts join the paths only at the end.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import bigint, named
 from tillwatch.llm.corpus import store
-from tillwatch.operators.skew import balanced_join, join_on
+from tillwatch.operators.skew import HeavyKeys, balanced_join, join_on
+
+PATH = ["tree_id", "branch", "leaf_id", "path_score"]
 
 _MESSAGE = ["tree_id", "message_id"]
 
@@ -39,47 +41,73 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     a tree like any other. Of rows that share an id, that with the highest score, role and text counts. Messages
     without id, and those that lead into a cycle instead of to a root, are on no path.
     """
+    return gathered_paths(messages, branches).drop("piece")
+
+
+def gathered_paths(messages: DataFrame, branches: int | None) -> DataFrame:
+    """`best_paths`, partitioned by `tree_id` and `piece`. Grouping by `piece` and the path needs no further shuffle."""
     score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
     version = F.max(F.struct(score, "role", "text", "parent_id")).alias("version")
     unique = messages.where(F.isnotnull("message_id")).groupBy(*_MESSAGE).agg(version)
     unique = store(unique.select(*_MESSAGE, "version.*"))
-    *jumps, whole = _climb(unique)
+    jumps, rooted = _climb(unique)
 
     answered = unique.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
-    leaves = join_on(whole.where(F.isnull("above")), answered, _MESSAGE, "left_anti")
+    leaves = join_on(rooted, answered, _MESSAGE, "left_anti")
     leaves = leaves.withColumns({"leaf_id": F.col("message_id"), "path_score": F.col("total") / F.col("length")})
     ranking = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), F.desc("length"), "leaf_id")
     chosen = leaves.withColumn("branch", F.row_number().over(ranking))
     if branches is not None:
         chosen = chosen.where(F.col("branch") <= branches)
 
-    path = ["tree_id", "branch", "leaf_id", "path_score"]
-    members = chosen.select(*path, "message_id", (F.col("length") - 1).alias("turn"))
+    members = chosen.select(*PATH, "message_id", (F.col("length") - 1).alias("turn"))
     for jump in reversed(jumps):
         members = _add_ancestors(members, jump).select(members.columns)
-    spoken = balanced_join(store(members), unique.select(*_MESSAGE, "role", "text"), _MESSAGE)
-    return spoken.select(*path, "turn", "role", "text")
+    return _with_texts(store(members), unique.select(*_MESSAGE, F.struct("role", "text").alias("said")))
 
 
-def _climb(messages: DataFrame) -> list[DataFrame]:
-    """Level k sums up the 2 ** k messages from each message upwards: `length`, `total` score and what is `above`."""
-    first = named(above=F.col("parent_id"), length=bigint(1), total=F.col("score"))
-    levels, open_before = [messages.select(*_MESSAGE, *first)], None
+def _climb(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """The levels of jumps, and the `length` and `total` score of each message's way to its root.
+
+    Level k has the messages that are more than 2 ** k from the top, each with what lies that far `above` it.
+    """
+    at_root = F.isnull("above")
+    level = messages.select(*_MESSAGE, *named(above=F.col("parent_id"), length=bigint(1), total=F.col("score")))
+    jumps, rooted, targets, open_before = [], level.where(at_root), level, None
     # If a round brings no message to its root, all that remain hang from cycles.
-    while (still_open := levels[-1].where(F.isnotnull("above")).count()) not in (0, open_before):
-        level, open_before = levels[-1], still_open
+    while (still_open := level.where(~at_root).count()) not in (0, open_before):
+        jumps.append(level.where(~at_root))
         onward = F.struct("above", "length", "total").alias("onward")
-        upper = level.select("tree_id", F.col("message_id").alias("above"), onward)
-        joined = balanced_join(level.where(F.isnotnull("above")), upper, ["tree_id", "above"], "left")
+        upper = targets.select("tree_id", F.col("message_id").alias("above"), onward)
+        joined = store(balanced_join(jumps[-1], upper, ["tree_id", "above"], "left"))
         sums = {name: F.col(name) + F.zeroifnull(f"onward.{name}") for name in ("length", "total")}
-        doubled = joined.select(*_MESSAGE, "onward.above", *named(**sums))
-        levels.append(store(doubled.unionByName(level.where(F.isnull("above"))).hint("rebalance")))
-    return levels
+        level = joined.select(*_MESSAGE, "onward.above", *named(**sums))
+        # A doubled jump ends where a jump of this round did, so no other finished message is needed again.
+        reached = joined.where(F.isnotnull("onward")).select("tree_id", F.col("above").alias("message_id"), "onward.*")
+        targets = level.unionByName(reached.where(at_root).distinct())
+        rooted, open_before = rooted.unionByName(level.where(at_root)), still_open
+    return jumps, rooted
 
 
 def _add_ancestors(members: DataFrame, level: DataFrame) -> DataFrame:
     """Each known member of a path, and the one that lies a level's reach above it."""
-    joined = join_on(members, level.where(F.isnotnull("above")), _MESSAGE, "left")
+    joined = join_on(members, level, _MESSAGE, "left")
     ancestor = F.struct(*named(message_id=F.col("above"), turn=F.col("turn") - F.col("length")))
     both = joined.withColumn("member", F.explode(F.array(F.struct("message_id", "turn"), ancestor)))
     return both.drop("message_id", "turn").select("*", "member.*").where("turn >= 0")
+
+
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Hand each member its text within the shuffle that gathers its tree.
+
+    A tree that is too large for one task is joined message by message instead, and each of its paths is a piece.
+    """
+    pieces = members.withColumn("piece", F.lit(0))
+    if heavy := HeavyKeys.find(members.select("tree_id").union(texts.select("tree_id")), ["tree_id"]):
+        (pieces, heavy_members), (texts, heavy_texts) = heavy.split(pieces), heavy.split(texts)
+        spoken = balanced_join(heavy_members, heavy_texts, _MESSAGE).withColumn("piece", F.col("branch"))
+        pieces = pieces.unionByName(spoken, allowMissingColumns=True)
+    rows = pieces.unionByName(texts.withColumn("piece", F.lit(0)), allowMissingColumns=True)
+    said = F.first("said", ignorenulls=True).over(Window.partitionBy("piece", *_MESSAGE))
+    filled = rows.repartition("tree_id", "piece").withColumn("said", said)
+    return filled.where(F.isnotnull("branch")).select(*PATH, "turn", "said.*", "piece")
