@@ -13,6 +13,7 @@ from tillwatch.llm.chat import ChatTemplate, format_conversations
 from tillwatch.llm.corpus import TABLE_SCHEMAS, read_table
 from tillwatch.llm.queries import conversation_digests
 from tillwatch.llm.reply_trees import as_reply_chains, best_paths
+from tillwatch.session import session_settings
 
 MESSAGES = "tree_id string, message_id long, parent_id long, role string, text string, score double"
 
@@ -64,7 +65,8 @@ def test_paths_of_a_split_tree_are_formatted_beside_those_of_small_trees(spark,
         (*path, "".join(f"<s>{turn[5]}<|says|>{turn[6]}</s>" for turn in turns))
         for path, turns in groupby(brute_force(messages, None), lambda turn: turn[:4])
     ]
-    formatted = format_conversations(spark.createDataFrame(messages, MESSAGES), None)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = format_conversations(spark.createDataFrame(messages, MESSAGES), None)
     assert_same_rows(rows_of(formatted.drop("loss_spans")), expected)
 
 

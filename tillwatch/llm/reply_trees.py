@@ -16,6 +16,8 @@ from tillwatch.operators.skew import HeavyKeys, balanced_join, join_on
 PATH = ["tree_id", "branch", "leaf_id", "path_score"]
 
 _MESSAGE = ["tree_id", "message_id"]
+# Up to this rank, Spark cuts each task's rows of a group down to the best before a window's shuffle.
+_THINNED_RANKS_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
@@ -55,12 +57,8 @@ def gathered_paths(messages: DataFrame, branches: int | None) -> DataFrame:
     answered = unique.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = join_on(rooted, answered, _MESSAGE, "left_anti")
     leaves = leaves.withColumns({"leaf_id": F.col("message_id"), "path_score": F.col("total") / F.col("length")})
-    ranking = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), F.desc("length"), "leaf_id")
-    chosen = leaves.withColumn("branch", F.row_number().over(ranking))
-    if branches is not None:
-        chosen = chosen.where(F.col("branch") <= branches)
 
-    members = chosen.select(*PATH, "message_id", (F.col("length") - 1).alias("turn"))
+    members = _best_leaves(leaves, branches).select(*PATH, "message_id", (F.col("length") - 1).alias("turn"))
     for jump in reversed(jumps):
         members = _add_ancestors(members, jump).select(members.columns)
     return _with_texts(store(members), unique.select(*_MESSAGE, F.struct("role", "text").alias("said")))
@@ -89,6 +87,22 @@ def _climb(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     return jumps, rooted
 
 
+def _best_leaves(leaves: DataFrame, branches: int | None) -> DataFrame:
+    """Number each tree's leaves as `branch`. If many are wanted, a tree is ranked in slices of its order."""
+    order = [F.desc("path_score"), F.desc("length"), "leaf_id"]
+    if branches is not None and branches <= int(leaves.sparkSession.conf.get(_THINNED_RANKS_SETTING)):
+        ranked = leaves.withColumn("branch", F.row_number().over(Window.partitionBy("tree_id").orderBy(*order)))
+    else:
+        one_slice = ["tree_id", "slice"]
+        sliced = store(leaves.repartitionByRange("tree_id", *order).withColumn("slice", F.spark_partition_id()))
+        better = F.sum("count").over(Window.partitionBy("tree_id").orderBy("slice")) - F.col("count")
+        origins = sliced.groupBy(*one_slice).count().select(*one_slice, better.alias("origin"))
+        within = F.row_number().over(Window.partitionBy(*one_slice).orderBy(*order))
+        ranked = join_on(sliced, origins, one_slice).withColumn("branch", F.col("origin") + within)
+    chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
+    return chosen.withColumn("branch", F.col("branch").cast("long"))
+
+
 def _add_ancestors(members: DataFrame, level: DataFrame) -> DataFrame:
     """Each known member of a path, and the one that lies a level's reach above it."""
     joined = join_on(members, level, _MESSAGE, "left")
