@@ -98,9 +98,8 @@ def _best_leaves(leaves: DataFrame, branches: int | None) -> DataFrame:
         better = F.sum("count").over(Window.partitionBy("tree_id").orderBy("slice")) - F.col("count")
         origins = sliced.groupBy(*one_slice).count().select(*one_slice, better.alias("origin"))
         within = F.row_number().over(Window.partitionBy(*one_slice).orderBy(*order))
-        ranked = join_on(sliced, origins, one_slice).withColumn("branch", F.col("origin") + within)
-    chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
-    return chosen.withColumn("branch", F.col("branch").cast("long"))
+        ranked = join_on(sliced, origins, one_slice).withColumn("branch", (F.col("origin") + within).cast("int"))
+    return ranked if branches is None else ranked.where(F.col("branch") <= branches)
 
 
 def _add_ancestors(members: DataFrame, level: DataFrame) -> DataFrame:
