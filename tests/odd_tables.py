@@ -63,6 +63,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "scored_transactions": _with_repeats([_scored(chance) for _ in range(260)], chance),
         "watchlists": [{"kind": kind, "listed_value": value} for kind, value in [*listed * 2, ("bad_ip", "unseen")]],
         "load_runs": _requests(),
+        "scored_feed": _with_repeats([_scored(chance) for _ in range(60)], chance),
     }
 
 

@@ -81,6 +81,7 @@ SQL_OF_QUERY = {
     reports.score_distribution_summary: reports_sql.SCORE_DISTRIBUTION,
     reports.score_ranking_metrics: reports_sql.RANKING_METRICS,
     reports.merchant_category_transitions: reports_sql.CATEGORY_TRANSITIONS,
+    reports.feed_late_arrivals: reports_sql.LATE_ARRIVALS_PER_LOAD,
     rings.shared_users_so_far: rings_sql.USERS_SO_FAR,
     rings.fraud_ring_components: rings_sql.RING_MEMBERS,
     rings.drop_address_exposure_hops: rings_sql.HOPS_TO_DROP_ADDRESSES,

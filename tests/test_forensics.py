@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, data_dir, frame, rows_of, run_sql
 from tillwatch import schemas
 from tillwatch.forensics import statistics as stats
 from tillwatch.forensics.decision import BLOCKED, CHALLENGED, CLEARED, SIGNALS, with_decision, with_reason
+from tillwatch.forensics.lateness import late_arrivals
 from tillwatch.forensics.rings import estimate_entity_users
 from tillwatch.forensics.signals import FOREST_FEATURES, ScoredWindow
 from tillwatch.forensics.window import with_fraud_score
@@ -167,3 +168,14 @@ def test_estimated_users_are_exact_for_few_and_close_for_many(spark, odd):
     uses = ("string(id % 200000) AS customer_id", "'gateway' AS device_id", "NULL AS ip_address")
     crowd = spark.range(400_000).selectExpr(*uses)
     assert estimate_entity_users(crowd).first().approx_customers == pytest.approx(200_000, rel=0.03)
+
+
+def test_the_live_window_includes_its_start_and_never_moves_back(spark):
+    def fraud(load, made):
+        return {"ingested_at": START + timedelta(days=load), "transaction_timestamp": made, "is_fraud": 1}
+
+    just_late = fraud(17, START - timedelta(microseconds=1)) | {"amount_clean": 2.5}
+    rows = [fraud(16, START + timedelta(days=15)), fraud(17, START), just_late, just_late]
+    report = sorted(rows_of(late_arrivals(frame(spark, schemas.SCORED, rows))))
+    start = START.replace(tzinfo=None)
+    assert [line[1:] for line in report] == [(start, 1, 0, 0, 0.0), (start, 3, 2, 2, 5.0)]

@@ -25,6 +25,7 @@ END_TO_END_QUERIES = (
     reports.business_summary,
     reports.score_threshold_sweep,
     reports.score_distribution_summary,
+    reports.feed_late_arrivals,
 )
 
 

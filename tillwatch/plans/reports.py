@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.forensics import diagnostics, reports
 from tillwatch.forensics.decision import with_decision
+from tillwatch.forensics.lateness import late_arrivals
 from tillwatch.forensics.signals import ScoredWindow
 from tillwatch.forensics.window import with_fraud_score
 from tillwatch.medallion.rules import Watchlists, with_rule_verdict
@@ -98,3 +99,8 @@ def approx_decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how likely customers move from one merchant category to another."""
     return diagnostics.category_transitions(ScoredWindow(_scored(spark, data_dir)))
+
+
+def feed_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, frauds and money of each load of the feed that come too late for the moving 15-day window."""
+    return late_arrivals(Inputs(spark, data_dir).feed)

@@ -134,3 +134,15 @@ FROM (
 )
 WHERE to_category NOTNULL GROUP BY from_category, to_category
 """
+
+LATE_ARRIVALS_PER_LOAD = """
+WITH placed AS (
+    SELECT *, max(transaction_timestamp) OVER (ORDER BY ingested_at) - INTERVAL 360 HOURS AS window_start,
+        transaction_timestamp < window_start AS is_late
+    FROM scored_feed
+)
+SELECT ingested_at, window_start, count(*) AS arrived_rows, count(*) FILTER (is_late) AS late_rows,
+    count(*) FILTER (is_late AND is_fraud = 1) AS late_frauds,
+    coalesce(sum(amount_clean) FILTER (is_late), 0) AS late_amount
+FROM placed GROUP BY ingested_at, window_start
+"""

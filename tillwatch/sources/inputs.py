@@ -13,6 +13,7 @@ from tillwatch.sources.folders import file_size
 RAW_TRANSACTIONS = "raw_transactions"
 SILVER_HISTORY = "silver_history"
 SCORED_TRANSACTIONS = "scored_transactions"
+SCORED_FEED = "scored_feed"
 WATCHLISTS = "watchlists"
 LOAD_RUNS = "load_runs"
 
@@ -20,6 +21,7 @@ INPUT_SCHEMAS = {
     RAW_TRANSACTIONS: schemas.RAW,
     SILVER_HISTORY: schemas.SILVER,
     SCORED_TRANSACTIONS: schemas.SCORED,
+    SCORED_FEED: schemas.SCORED,
     WATCHLISTS: schemas.WATCHLISTS,
     LOAD_RUNS: schemas.LOAD_RUNS,
 }
@@ -66,6 +68,10 @@ class Inputs:
     def scored(self) -> DataFrame:
         return self.read(SCORED_TRANSACTIONS)
 
+    @property
+    def feed(self) -> DataFrame:
+        return self.read(SCORED_FEED)
+
     @property
     def watchlists(self) -> DataFrame:
         return self.read(WATCHLISTS)
