@@ -16,16 +16,20 @@ from tests.odd_tables import START, write_tables
 from tests.stated_queries import SQL_OF_QUERY
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
 from tillwatch import schemas
+from tillwatch.forensics.decision import DECISION_COLUMNS
 from tillwatch.functions.clock import DAY
 from tillwatch.medallion.features import HISTORY_FEATURES
 from tillwatch.medallion.rules import Watchlists
 from tillwatch.model.classifier import Boosting, train
 from tillwatch.model.dataset import split_features
+from tillwatch.operators.mahalanobis import fit_distance
 from tillwatch.plans import streams, streams_sql
 from tillwatch.session import session_settings
 from tillwatch.sources.inputs import RAW_TRANSACTIONS, SCORED_TRANSACTIONS, SILVER_HISTORY, WATCHLISTS, Inputs
 from tillwatch.sources.tables import MOST_PIECES_PER_PART, Table
+from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.alerts import TRANSACTION_TIMES, velocity_alerts
+from tillwatch.streaming.decisions import live_decisions
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.scoring import history_features
 from tillwatch.streaming.screening import customer_baselines
@@ -145,6 +149,40 @@ def test_customers_weeks_apart_are_no_ring_and_no_row_sees_a_later_load(spark, t
     assert len(reasons) == len(rows) and {name for name in reasons if "(ring)" in reasons[name]} == {"kiosk7"}
 
 
+def test_small_loads_share_a_fit_of_the_window_even_across_a_restart(spark, tmp_path, monkeypatch):
+    def paying(number, load, device, hours=0):
+        times = {"transaction_timestamp": START + timedelta(hours=hours), "ingested_at": START + timedelta(hours=load)}
+        keys = {"transaction_id": f"t{number}", "customer_id": f"c{number}", "device_id": device}
+        return {**keys, **times, "amount_clean": 3.0 + number**2 % 97 + 900 * load}
+
+    def decide(folder, *deliveries):
+        inputs, tables = Inputs(spark, f"{tmp_path}/{folder}"), Warehouse(spark, f"{tmp_path}/{folder}/tables")
+        fitted.clear()
+        for rows in deliveries:
+            frame(spark, schemas.SCORED, rows).write.parquet(inputs.path(SCORED_TRANSACTIONS), "append")
+            scored = inputs.stream(SCORED_TRANSACTIONS).selectExpr("*", "amount_clean / 10000 AS ai_fraud_score")
+            live = live_decisions(scored, tables).drain()
+        return list(fitted), rows_of(live.select("transaction_id", "risk_reason", *DECISION_COLUMNS))
+
+    def counting_fit(rows, features):
+        distance = fit_distance(rows, features)
+        fitted.append(distance.total_rows)
+        return distance
+
+    fitted = []
+    monkeypatch.setattr("tillwatch.forensics.signals.fit_distance", counting_fit)
+    first = [paying(number, 0, "kiosk" if number < 7 else None) for number in range(150)]
+    # One row is less than a hundredth of the window, two are more, and so are four hours.
+    later = [paying(150, 1, "kiosk"), paying(151, 2, None), paying(152, 3, None, hours=4)]
+
+    sizes, in_one_run = decide("whole", first + later)
+    assert sizes == [150, 152, 153]
+    assert {row[0] for row in in_one_run if "(ring)" in row[1]} == {"t150"}
+    sizes, restarted = decide("restarted", first, later)
+    assert sizes == [150, 150, 152, 153]
+    assert_same_rows(restarted, in_one_run)
+
+
 @pytest.fixture
 def day_by_day(spark, tmp_path, monkeypatch):
     """Streams one load a day, then one of rows from the first day. Gives the stored rows that each batch opened."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,8 +58,10 @@ class ScoredWindow:
     `keep`, are read and shuffled.
     """
 
-    def __init__(self, scored: DataFrame):
+    def __init__(self, scored: DataFrame, distance: Column | None = None):
+        """With the `distance` of another window, none is fitted to this one."""
         self.rows = prepare(scored)
+        self._distance = distance
         self._total_rows: int | None = None
 
     @property
@@ -68,15 +70,16 @@ class ScoredWindow:
             self._total_rows = self.rows.count()
         return self._total_rows
 
-    @cached_property
-    def _distance(self) -> Column:
-        distance, self._total_rows = fit_distance(self.rows, DISTANCE_FEATURES)
-        return distance
+    @property
+    def distance(self) -> Column:
+        if self._distance is None:
+            self._distance, self._total_rows = fit_distance(self.rows, DISTANCE_FEATURES)
+        return self._distance
 
     @property
     def with_distance(self) -> DataFrame:
         """The rows with the Mahalanobis distance of their amount, balance and account age."""
-        return self.rows.withColumn("stat_mahalanobis_score", self._distance)
+        return self.rows.withColumn("stat_mahalanobis_score", self.distance)
 
     def statistics(self, *statistics: Statistic, keep: Sequence[str] = ()) -> DataFrame:
         """The outputs of some of the statistics in `tillwatch.forensics.statistics`."""
@@ -95,11 +98,11 @@ class ScoredWindow:
     def rare_paths(self) -> DataFrame:
         """The move from the previous merchant, and how often anyone in the window makes it."""
         rows = stage(self.statistics(stats.merchant_path))
-        return self._with_path_counts(rows, rows)
+        return _with_path_counts(rows, _path_counts(rows), rows)
 
     def shared_entities(self) -> DataFrame:
         """The customers behind the device and the IP address, flagged as a ring from eight."""
-        return self._with_shared_users(self.rows)
+        return self._with_shared_users(self.rows, self._user_counts())
 
     def forest_outliers(self) -> DataFrame:
         """The isolation forest's score and flag, with the six features that it judges."""
@@ -118,42 +121,55 @@ class ScoredWindow:
     def deciding_signals(self, keep: Sequence[str] = ()) -> DataFrame:
         """Just the non-learned signals that bear on the risk score and the decision."""
         measured, ranked = self.with_distance, ["ai_fraud_score", "stat_mahalanobis_score"]
-        rows, flags = concurrently(
+        rows, flags, users = concurrently(
             measured.sparkSession,
             lambda: self.statistics(*_DECIDING, keep=[*ranked, "amount", *_SHARED_USERS, *keep]),
             lambda: _high_flags(measured, ranked) | stats.structuring(),
+            lambda: self._user_counts(exact_from=RING_SIZE),
         )
-        return self._with_shared_users(rows, exact_from=RING_SIZE).drop(*_SHARED_USERS.values()).withColumns(flags)
+        return self._with_shared_users(rows, users).drop(*_SHARED_USERS.values()).withColumns(flags)
 
     def all_signals(self, keep: Sequence[str] = (), isolation_forest: bool = False) -> DataFrame:
         """The fourteen non-learned statistics, and the isolation forest if asked for."""
         rows = stage(self.customer_signals(keep))
-        return self.with_window_signals(rows, rows, isolation_forest)
+        counted, flags = concurrently(
+            rows.sparkSession, lambda: self.with_counts(rows, rows), lambda: self.fitted_flags(rows, isolation_forest)
+        )
+        return counted.withColumns(flags)
 
     def customer_signals(self, keep: Sequence[str] = (), histories: DataFrame | None = None) -> DataFrame:
         """The first step of `all_signals`, for the window's rows or for the prepared rows of other `histories`."""
-        rows = (self.rows if histories is None else histories).withColumn("stat_mahalanobis_score", self._distance)
+        rows = (self.rows if histories is None else histories).withColumn("stat_mahalanobis_score", self.distance)
         carried = ["ai_fraud_score", "stat_mahalanobis_score", *DISTANCE_FEATURES, *_SHARED_USERS, *keep]
         most_rows = self.total_rows if histories is None else None
         return customer_statistics(rows, [*_DECIDING, *_DESCRIBING], carried, most_rows)
 
-    def with_window_signals(self, rows: DataFrame, everyone: DataFrame, isolation_forest: bool) -> DataFrame:
-        """The second step: judge some rows of `customer_signals` against those of the whole window."""
-        counted, flags, forest = concurrently(
-            rows.sparkSession,
-            lambda: self._with_shared_users(self._with_path_counts(rows, everyone)),
+    def with_counts(self, rows: DataFrame, everyone: DataFrame, own_keys_only: bool = False) -> DataFrame:
+        """Add to some rows of `customer_signals` how common their paths, devices and addresses are in the window.
+
+        `everyone` has the paths of the whole window. `own_keys_only` saves counting the keys of all other rows.
+        """
+        wanted = rows if own_keys_only else None
+        paths, users = concurrently(
+            rows.sparkSession, lambda: _path_counts(everyone, wanted), lambda: self._user_counts(wanted=wanted)
+        )
+        return self._with_shared_users(_with_path_counts(rows, paths, everyone), users)
+
+    def fitted_flags(self, everyone: DataFrame, isolation_forest: bool) -> dict[str, Column]:
+        """The remaining signals, as expressions fitted to the `customer_signals` of the whole window."""
+        flags, forest = concurrently(
+            everyone.sparkSession,
             lambda: _high_flags(everyone, list(CUTOFF_PERCENTS)) | stats.structuring(),
             lambda: self._forest(everyone) if isolation_forest else {},
         )
-        return counted.withColumns(flags | forest)
+        return flags | forest
 
-    def _with_path_counts(self, rows: DataFrame, everyone: DataFrame) -> DataFrame:
-        counted = _with_count(rows, _counts(everyone, F.count("*"), 2, "behavior_path", "path_rows"), everyone)
-        return counted.withColumn("stat_is_rare_behavior_path", flag(F.col("path_rows") < RARE_BELOW))
+    def _user_counts(self, exact_from: int = 2, wanted: DataFrame | None = None) -> list[Lookup]:
+        users = partial(_counts, self.rows, F.count_distinct("customer_id"), exact_from, wanted=wanted)
+        return concurrently(self.rows.sparkSession, *(partial(users, *entity) for entity in _SHARED_USERS.items()))
 
-    def _with_shared_users(self, rows: DataFrame, exact_from: int = 2) -> DataFrame:
-        users = partial(_counts, self.rows, F.count_distinct("customer_id"), exact_from)
-        for counts in concurrently(rows.sparkSession, *(partial(users, *entity) for entity in _SHARED_USERS.items())):
+    def _with_shared_users(self, rows: DataFrame, users: Sequence[Lookup]) -> DataFrame:
+        for counts in users:
             rows = _with_count(rows, counts, self.rows)
         return rows.withColumn("stat_is_fraud_ring", flag(F.greatest(*_SHARED_USERS.values()) >= RING_SIZE))
 
@@ -162,8 +178,22 @@ class ScoredWindow:
         return {"stat_iso_score": score, "stat_is_iso_anomaly": flag(score > ISOLATED_ABOVE)}
 
 
-def _counts(source: DataFrame, count: Column, exact_from: int, key: str, name: str) -> Lookup:
-    """The keys whose count reaches `exact_from`. Without the others, they are usually few enough to broadcast."""
+def _path_counts(everyone: DataFrame, wanted: DataFrame | None = None) -> Lookup:
+    return _counts(everyone, F.count("*"), 2, "behavior_path", "path_rows", wanted)
+
+
+def _with_path_counts(rows: DataFrame, paths: Lookup, everyone: DataFrame) -> DataFrame:
+    counted = _with_count(rows, paths, everyone)
+    return counted.withColumn("stat_is_rare_behavior_path", flag(F.col("path_rows") < RARE_BELOW))
+
+
+def _counts(source: DataFrame, count: Column, exact_from: int, key: str, name: str, wanted: DataFrame | None) -> Lookup:
+    """The keys whose count reaches `exact_from`. Without the others, they are usually few enough to broadcast.
+
+    If there are `wanted` rows, only their keys are counted.
+    """
+    if wanted is not None:
+        source = Lookup(wanted.select(key).dropna().distinct(), [key]).join(source, "left_semi")
     counts = source.where(F.isnotnull(key)).groupBy(key).agg(count.alias(name))
     return Lookup(counts.where(F.col(name) >= exact_from), [key])
 

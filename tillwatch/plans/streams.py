@@ -15,7 +15,7 @@ from tillwatch.model.classifier import FraudModel, train
 from tillwatch.model.dataset import split_features
 from tillwatch.sources.inputs import RAW_TRANSACTIONS, SCORED_TRANSACTIONS, SILVER_HISTORY, Inputs
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.streaming import alerts, scoring, screening
+from tillwatch.streaming import alerts, decisions, scoring, screening
 
 
 def stream_raw_to_silver(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -73,5 +73,5 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, warehouse: str | No
 def stream_live_decisions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Block, challenge or clear each scored transaction on arrival, judged against the last 15 days."""
     scored = with_fraud_score(Inputs(spark, data_dir).stream(SCORED_TRANSACTIONS))
-    stored = scoring.live_decisions(scored, Warehouse.at(spark, warehouse)).drain()
+    stored = decisions.live_decisions(scored, Warehouse.at(spark, warehouse)).drain()
     return stored.select("transaction_id", "transaction_timestamp", "ai_fraud_score", *DECISION_COLUMNS)

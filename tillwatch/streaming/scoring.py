@@ -1,4 +1,4 @@
-"""Streams that give arriving transactions their features, model scores and decisions.
+"""Streams that give arriving transactions their features and model scores.
 
 Each output table also holds the columns that later batches look back on, so one atomic append
 stores both a batch's results and its share of the history. Stored rows are never revised.
@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
-from tillwatch.forensics.decision import DECISION_COLUMNS, model_blocks, with_decision, with_reason
-from tillwatch.forensics.signals import ScoredWindow
-from tillwatch.forensics.window import FORENSIC_INPUTS, prepare
+from tillwatch.forensics.decision import model_blocks
 from tillwatch.functions.columns import flag
 from tillwatch.medallion.arrivals import with_features_on_arrival
 from tillwatch.medallion.cleaning import clean_usable
@@ -21,8 +19,7 @@ from tillwatch.medallion.features import HISTORY_INPUTS, with_row_features
 from tillwatch.medallion.memory import SETTLED_AFTER, Memory
 from tillwatch.medallion.repair import FEATURE_SCHEMA
 from tillwatch.model.classifier import FraudModel
-from tillwatch.model.dataset import BASELINE_FEATURES, WINDOW, TimeSplit
-from tillwatch.operators.skew import Lookup
+from tillwatch.model.dataset import BASELINE_FEATURES
 from tillwatch.sources.folders import stage
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.job import StreamJob
@@ -31,13 +28,6 @@ MODEL_SCORES = StructType(
     schemas.pick(schemas.PUBLISHED, *HISTORY_INPUTS, "is_fraud", "ai_fraud_score").fields
     + schemas.fields(schemas.WHOLE, "is_blocked")
 )
-_LIVE_INPUTS = (*FORENSIC_INPUTS, "ingested_at")
-LIVE_DECISIONS = StructType(
-    schemas.pick(schemas.PUBLISHED, *_LIVE_INPUTS, *DECISION_COLUMNS).fields
-    + schemas.pick(schemas.SIGNALS, "stat_zscore", "stat_txns_last_1h", "stat_behavior_entropy").fields
-    + schemas.fields(schemas.TEXT, "behavior_path")
-    + schemas.fields(schemas.WHOLE, "past_rows")
-)
 
 
 def history_features(silver: DataFrame, warehouse: Warehouse, settled_after: int = SETTLED_AFTER) -> StreamJob:
@@ -62,32 +52,3 @@ def model_scores(raw: DataFrame, history: DataFrame, warehouse: Warehouse) -> St
 
     needed = dict.fromkeys([*HISTORY_INPUTS, "is_fraud", *BASELINE_FEATURES])
     return StreamJob(with_row_features(clean_usable(raw)).select(*needed), sink, scored)
-
-
-def live_decisions(scored: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Decide each load with all fifteen statistics, against its own and earlier loads, which must come whole.
-
-    The window is the 15 days up to the newest transaction received so far, and only its dates are
-    read. Only the histories of the load's customers are put in order again; the window's quantiles,
-    path counts and forest take the other rows as they were when decided. A row that arrives too late
-    for the window is judged against it as a customer without history, and counts for no other row.
-    """
-    sink = warehouse.dated_table("live_decisions", LIVE_DECISIONS)
-    is_new = F.col("_arrived").isNotNull()
-
-    def decided(load: DataFrame, number: int) -> DataFrame:
-        arrived = load.withColumn("_arrived", F.lit(True))
-        split = TimeSplit.before_last_window(arrived.unionByName(sink.read_last(WINDOW), allowMissingColumns=True))
-        window = ScoredWindow(split.recent)
-
-        customers = Lookup(prepare(arrived).select("group_key").distinct(), ["group_key"])
-        # No customer's key starts with a blank.
-        own_key = F.concat(F.lit(" "), "transaction_id")
-        strays = prepare(arrived.where(~split.is_recent)).withColumn("group_key", own_key)
-        histories = customers.join(window.rows, "left_semi").unionByName(strays, allowMissingColumns=True)
-        new = stage(window.customer_signals([*_LIVE_INPUTS, "_arrived"], histories).where(is_new))
-
-        everyone = new.where(split.is_recent).unionByName(window.with_distance.where(~is_new), allowMissingColumns=True)
-        return with_reason(with_decision(window.with_window_signals(new, everyone, isolation_forest=True)))
-
-    return StreamJob(scored.select(*_LIVE_INPUTS), sink, decided, load_by_load=True)
