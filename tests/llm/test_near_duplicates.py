@@ -57,5 +57,14 @@ def test_groups_are_those_of_all_pairs(spark, forest, settings):
     assert_same_rows(found, brute_force(rows))
 
 
+def test_a_flood_of_one_row_when_the_ids_are_too_many_to_broadcast(spark, monkeypatch):
+    text = prose("flood", 60)
+    rows = [(1, text)] * 400 + [(2, f"{text} and more"), (3, prose("other", 60)), (None, prose("no id", 60))]
+    monkeypatch.setattr("tillwatch.operators.skew._BROADCAST_BYTES_PER_TASK_ROW", 0)
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        found = rows_of(group_near_duplicates(documents(spark, rows)))
+    assert_same_rows(found, brute_force(rows))
+
+
 def test_an_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []

@@ -20,7 +20,7 @@ from tillwatch.functions.columns import named, where_computed
 from tillwatch.llm.corpus import map_texts, store, texts_of
 from tillwatch.llm.kernels.minhash import BRANCH_DEPTH, Forest
 from tillwatch.operators.graph import connected_components
-from tillwatch.operators.skew import balanced_join
+from tillwatch.operators.skew import Lookup, balanced_join
 
 _LABELS = "doc_id long, n_shingles long, digest binary, region array<long>, branch array<int>"
 # A region is sorted in pieces of about this many nodes. The exact search covers the pairs between pieces.
@@ -61,7 +61,8 @@ def _components(nodes: DataFrame, texts: DataFrame, percent: int, forest: Forest
     places = nodes.select("node", "size", F.inline(F.arrays_zip("region", "branch")))
     crowds = places.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
     places = store(balanced_join(places, crowds, ["region"]))
-    involved = texts.join(places.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    with_neighbours = Lookup(places.select(F.col("node").alias("doc_id")).distinct(), ["doc_id"])
+    involved = with_neighbours.join(texts.where(F.isnotnull("doc_id")), "left_semi")
     sets = store(map_texts(involved.distinct(), forest.shingle_sets, "node long, shingles array<long>"))
 
     def connect(candidates: DataFrame, known: DataFrame | None = None) -> DataFrame:
