@@ -3,9 +3,10 @@
 import pytest
 
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import TINY_TASK_ROWS
+from tests.support import TINY_TASK_ROWS, physical_plan
 from tillwatch.operators.skew import TASK_ROWS_SETTING
 from tillwatch.session import build_session, session_settings
+from tillwatch.sources import tables
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.warehouse import Warehouse
 
@@ -37,6 +38,19 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def shuffled_for_writes(monkeypatch):
+    """A function that counts the shuffles which have carried a column on the way to any stored table."""
+    steps, write = [], tables.write_parquet
+
+    def noted(rows, *arguments, **options):
+        steps.extend(physical_plan(rows, "formatted").split("\n\n"))
+        write(rows, *arguments, **options)
+
+    monkeypatch.setattr(tables, "write_parquet", noted)
+    return lambda column: sum(") Exchange" in step and f"{column}#" in step for step in steps)
+
+
 @pytest.fixture
 def split_heavy_keys(spark):
     """Shrink tasks and Arrow batches until small tables take the paths meant for huge keys."""

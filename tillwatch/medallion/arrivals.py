@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import SECONDS_PER_DAY
 from tillwatch.functions.columns import named
 from tillwatch.medallion import features
-from tillwatch.medallion.features import NO_TIME, with_second
+from tillwatch.medallion.features import NO_TIME, with_second, with_tie
 from tillwatch.medallion.loads import Loads
 from tillwatch.medallion.memory import Memory, as_uses, last_few
 from tillwatch.operators.history import Visibility, with_statistics
@@ -55,15 +55,15 @@ def _with_features(new: DataFrame, earlier: Memory | None, just_before: DataFram
     )
     rows = new
     for timeline, statistics, background_of in steps:
-        source = new
+        rows, source = with_tie(rows), with_tie(new)
         if earlier or just_before is not None:
             first = F.min(F.nullif("_second", F.lit(NO_TIME))).alias("_from")
             firsts = Lookup(new.groupBy(*timeline.keys).agg(first), timeline.keys)
             touched = [earlier.recall(firsts)] if earlier else []
             touched += [] if just_before is None else [firsts.join(just_before, "inner")]
             background = stage(background_of(reduce(DataFrame.unionByName, touched)).withColumn("_load", F.lit(0)))
-            rows, source = (part.unionByName(background, allowMissingColumns=True) for part in (rows, new))
-        rows = with_statistics(rows, timeline, statistics, source).where(F.col("_load") > 0)
+            rows, source = (part.unionByName(background, allowMissingColumns=True) for part in (rows, source))
+        rows = with_statistics(rows, timeline, statistics, source).where(F.col("_load") > 0).drop("_tie")
     return rows
 
 

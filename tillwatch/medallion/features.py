@@ -31,7 +31,7 @@ HISTORY_FEATURES = ("velocity_1h", "velocity_24h", "time_since_last_txn", "avg_a
 # other, stay out of every real hour and day, and come first in the history.
 NO_TIME = -(10**14)
 CUSTOMER_TIMELINE = Timeline(["customer_id"], ["_second", "transaction_timestamp", "transaction_id"])
-DEVICE_TIMELINE = Timeline(["device_id"], ["_second", "transaction_id"])
+DEVICE_TIMELINE = Timeline(["device_id"], ["_second", "_tie"])
 
 
 def row_features() -> dict[str, Column]:
@@ -82,6 +82,11 @@ def with_second(silver: DataFrame) -> DataFrame:
     return silver.withColumn("_second", F.coalesce(F.unix_seconds("transaction_timestamp"), F.lit(NO_TIME)))
 
 
+def with_tie(silver: DataFrame) -> DataFrame:
+    """Add `_tie`, by which a device's crowded second can be cut. It bears on no count, and is shorter than the id."""
+    return silver.withColumn("_tie", F.hash("transaction_id"))
+
+
 def with_history_features(
     silver: DataFrame,
     of_customer: Sequence[Statistic] = (velocity, recent_behaviour),
@@ -100,5 +105,5 @@ def with_history_features(
     for timeline, statistics in ((CUSTOMER_TIMELINE, of_customer), (DEVICE_TIMELINE, of_device)):
         if statistics:
             scoped = replace(timeline, keys=[*timeline.keys, *scope], visibility=visibility)
-            rows = with_statistics(rows, scoped, statistics, source, most_rows)
+            rows = with_statistics(with_tie(rows), scoped, statistics, with_tie(source), most_rows).drop("_tie")
     return rows.drop("_second")

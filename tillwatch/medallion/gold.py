@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from tillwatch.functions import clock
 from tillwatch.functions.columns import named
 from tillwatch.medallion.arrivals import with_features_on_arrival
-from tillwatch.medallion.features import HISTORY_INPUTS, with_history_features, with_row_features
+from tillwatch.medallion.features import HISTORY_FEATURES, HISTORY_INPUTS, with_history_features, with_row_features
 from tillwatch.medallion.loads import Loads
 from tillwatch.medallion.memory import Memory
 from tillwatch.medallion.rules import Watchlists, with_rule_verdict
 from tillwatch.operators.history import Visibility
 from tillwatch.operators.skew import Lookup
+from tillwatch.operators.wide_rows import WideRows
 from tillwatch.sources.folders import stage
 from tillwatch.sources.tables import DatedTable
 
@@ -32,7 +33,8 @@ _MOST_COPIES = 3
 
 def rebuild_gold(silver: DataFrame, watchlists: Watchlists, gold: DatedTable) -> DataFrame:
     """Replace the mart with features over all of silver, and return it as stored."""
-    return gold.replace(_finished(with_history_features(_packed(silver)), watchlists, silver))
+    rows = _screened(silver, watchlists, gold)
+    return gold.replace(_united(rows, with_history_features(rows.narrow, most_rows=rows.count)), gathered=True)
 
 
 def append_gold(
@@ -52,13 +54,17 @@ def append_gold(
 
     in_reach = _loaded_after(silver, limits[0] - CONTEXT)
     if len(limits) == 2:
-        featured = _loaded_after(with_history_features(_packed(in_reach)), cursor)
+        rows = _screened(_loaded_after(silver, limits[0]), watchlists, gold)
+        context = in_reach.where(F.col("ingested_at") <= clock.instant(limits[0])).select(*HISTORY_INPUTS)
+        together = rows.narrow.unionByName(context, allowMissingColumns=True)
+        featured = _loaded_after(with_history_features(together), cursor)
     else:
+        rows = _screened(pending, watchlists, gold)
         runs = gold.spark.createDataFrame(pa.table({"_cursor": limits[:-1], "_last_load": limits[1:]}))
         run = _count_before_load(limits)
-        own = _packed(pending).withColumns({"_cursor": F.lit(limits)[run - 1], "_last_load": F.lit(limits)[run]})
+        own = rows.narrow.withColumns({"_cursor": F.lit(limits)[run - 1], "_last_load": F.lit(limits)[run]})
         featured = _with_features_per_run(own, in_reach, runs, len(limits) - 1)
-    return gold.append(_finished(featured, watchlists, pending))
+    return gold.append(_united(rows, featured), gathered=True)
 
 
 def context_start(gold: DatedTable) -> int | None:
@@ -74,9 +80,8 @@ def append_gold_with_full_history(silver: DatedTable, watchlists: Watchlists, go
     late rows don't fall short of what the classifier was trained on.
     """
     cursor = gold.cursor()
-    pending = _loaded_after(silver.read_recent(cursor), cursor)
-    featured = with_features_on_arrival(_packed(pending), Memory(silver, cursor))
-    return gold.append(_finished(featured, watchlists, pending))
+    rows = _screened(_loaded_after(silver.read_recent(cursor), cursor), watchlists, gold)
+    return gold.append(_united(rows, with_features_on_arrival(rows.narrow, Memory(silver, cursor))), gathered=True)
 
 
 def with_features_per_load(silver: DataFrame) -> DataFrame:
@@ -134,12 +139,11 @@ def _with_features_per_run(own: DataFrame, in_reach: DataFrame, runs: DataFrame,
     return featured.where(F.isnotnull("_newest")).drop("_period", *times)
 
 
-def _packed(silver: DataFrame) -> DataFrame:
-    """Columns that no history feature reads travel as one struct, which each step copies in one piece."""
-    passengers = [name for name in silver.columns if name not in HISTORY_INPUTS]
-    return silver.select(*HISTORY_INPUTS, F.struct(*passengers).alias("_passengers"))
+def _screened(silver: DataFrame, watchlists: Watchlists, gold: DatedTable) -> WideRows:
+    """The rows with their rule verdicts. Only the columns that history features read pass through their shuffles."""
+    return WideRows(with_rule_verdict(silver, watchlists), HISTORY_INPUTS, clock.epoch_day(gold.dated_by))
 
 
-def _finished(featured: DataFrame, watchlists: Watchlists, source: DataFrame) -> DataFrame:
-    """Row-level columns are added last, so that they pass through no shuffle."""
-    return with_row_features(with_rule_verdict(featured.select("*", "_passengers.*"), watchlists, source))
+def _united(rows: WideRows, featured: DataFrame) -> DataFrame:
+    """Gold rows, gathered by date. Row features are added last, so that they pass through no shuffle."""
+    return with_row_features(rows.with_columns(featured, HISTORY_FEATURES))

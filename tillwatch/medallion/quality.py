@@ -71,11 +71,19 @@ def reconcile_layers(silver: DataFrame, gold: DataFrame) -> DataFrame:
 
 def named_layer_totals(spark: SparkSession, silver: str, gold: str) -> DataFrame:
     """Rows, transactions and money per layer and load, read in plain SQL by the layers' names in the catalog."""
-    totals = """ingested_at, count(*) AS txn_rows, count(DISTINCT transaction_id) AS distinct_txns,
-        zeroifnull(sum(amount_clean)) AS amount_total"""
+    totals = "ingested_at, count(*) AS txn_rows, zeroifnull(sum(amount_clean)) AS amount_total"
+    distinct = "ingested_at, count(DISTINCT transaction_id) AS distinct_txns"
+    # Within one aggregation, every id would carry all running totals through the shuffle.
     statement = f"""
-        SELECT 'gold' AS layer, {totals},
-            count_if(sql_baseline_flag = :block) AS blocked_rows, sum(device_risk_score) AS device_risk_total
-        FROM IDENTIFIER(:gold) GROUP BY ingested_at
-        UNION ALL SELECT 'silver', {totals}, NULL, NULL FROM IDENTIFIER(:silver) GROUP BY ingested_at"""
+        WITH totals AS (
+            SELECT 'gold' AS layer, {totals},
+                count_if(sql_baseline_flag = :block) AS blocked_rows, sum(device_risk_score) AS device_risk_total
+            FROM IDENTIFIER(:gold) GROUP BY ingested_at
+            UNION ALL SELECT 'silver', {totals}, NULL, NULL FROM IDENTIFIER(:silver) GROUP BY ingested_at
+        ), ids AS (
+            SELECT 'gold' AS layer, {distinct} FROM IDENTIFIER(:gold) GROUP BY ingested_at
+            UNION ALL SELECT 'silver', {distinct} FROM IDENTIFIER(:silver) GROUP BY ingested_at
+        )
+        SELECT totals.layer, totals.ingested_at, txn_rows, distinct_txns, amount_total, blocked_rows, device_risk_total
+        FROM totals JOIN ids ON totals.layer = ids.layer AND totals.ingested_at <=> ids.ingested_at"""
     return spark.sql(statement, {"silver": silver, "gold": gold, "block": BLOCK})

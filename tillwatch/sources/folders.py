@@ -120,10 +120,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tillwatch-{purpose}-{uuid.uuid4().hex}"
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, codec: str | None = None) -> None:
     """Write to a new folder; fail if the path is taken."""
     with session_defaults(rows.sparkSession, _PARQUET_SETTINGS):
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.parquet(path, partitionBy=partition_by, compression=codec)
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ MOST_PIECES_PER_PART = 8
 
 # The name that Spark gives to the partition of nulls.
 _NULL_PART = "part=__HIVE_DEFAULT_PARTITION__"
+# Unless the session names a codec. Ids and addresses, most of a row, hardly shrink under Spark's default Snappy.
+_CODEC = "zstd"
 
 
 class _Piece(NamedTuple):
@@ -79,13 +81,16 @@ class Table:
         if not self.exists():
             self._commit(self._contents())
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make these rows the whole table, and return them as stored."""
-        return self._write(rows, lambda piece: True, resets=self._contents().resets + 1)
+    def replace(self, rows: DataFrame, gathered: bool = False) -> DataFrame:
+        """Make these rows the whole table, and return them as stored. See `append` for `gathered`."""
+        return self._write(rows, lambda piece: True, gathered, resets=self._contents().resets + 1)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows without touching the earlier ones, and return the added rows as stored."""
-        return self._write(rows)
+    def append(self, rows: DataFrame, gathered: bool = False) -> DataFrame:
+        """Add rows without touching the earlier ones, and return the added rows as stored.
+
+        Rows that are already `gathered`, so that each partition's lie in few tasks, are written without a shuffle.
+        """
+        return self._write(rows, gathered=gathered)
 
     def rewrite(self, parts: Container[int | None], change: Callable[[DataFrame], DataFrame]) -> None:
         """Change the rows of some partitions, and leave the files of all others alone."""
@@ -145,8 +150,14 @@ class Table:
     def _read_if(self, wanted: Callable[[_Piece], bool]) -> DataFrame:
         return self._scan(piece.folder for piece in self._contents().pieces if wanted(piece))
 
-    def _write(self, rows: DataFrame, replaces: Callable[[_Piece], bool] = lambda piece: False, **changes) -> DataFrame:
-        new, contents = self._store(rows.select(self.schema.names).to(self.schema)), self._contents()
+    def _write(
+        self,
+        rows: DataFrame,
+        replaces: Callable[[_Piece], bool] = lambda piece: False,
+        gathered: bool = False,
+        **changes,
+    ) -> DataFrame:
+        new, contents = self._store(rows.select(self.schema.names).to(self.schema), gathered), self._contents()
         folders = [piece.folder for piece in new]
         if "batch_id" in changes:
             changes["batch_folders"] = folders
@@ -154,14 +165,14 @@ class Table:
         self._commit(contents._replace(pieces=kept + new, **changes))
         return self._scan(folders)
 
-    def _store(self, rows: DataFrame, gather: bool = True) -> list[_Piece]:
+    def _store(self, rows: DataFrame, gathered: bool) -> list[_Piece]:
         """Gathering keeps each task from writing a file into every partition; Spark splits the large ones again."""
-        folder = self._versions.new_folder()
+        folder, codec = self._versions.new_folder(), self.spark.conf.get("spark.sql.parquet.compression.codec", _CODEC)
         if self._part is None:
-            write_parquet(rows, f"{self.path}/{folder}")
+            write_parquet(rows, f"{self.path}/{folder}", codec=codec)
         else:
             rows = rows.withColumn("part", self._part)
-            write_parquet(rows.hint("rebalance", "part") if gather else rows, f"{self.path}/{folder}", "part")
+            write_parquet(rows if gathered else rows.hint("rebalance", "part"), f"{self.path}/{folder}", "part", codec)
         return self._pieces_in(folder)
 
     def _pieces_in(self, folder: str) -> list[_Piece]:
@@ -211,11 +222,11 @@ class DatedTable(Table):
     def _time(self, name: str) -> Column:
         return parse_time(trim(name)) if self.schema[name].dataType == schemas.TEXT else F.col(name)
 
-    def _store(self, rows: DataFrame) -> list[_Piece]:
+    def _store(self, rows: DataFrame, gathered: bool) -> list[_Piece]:
         by_load, written = self.dated_by == "ingested_at", Observation()
         observed = rows.observe(written, F.unix_micros(F.max(self._time("ingested_at"))).alias("newest"))
         # Deliveries come load by load, so their rows already lie together by that date.
-        pieces = super()._store(observed, gather=not by_load)
+        pieces = super()._store(observed, gathered or by_load)
         newest = written.get["newest"] if pieces else None
 
         def newest_load(day: int | None) -> int | None:
