@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 from tillwatch.kernels.parcels import pair_off
 from tillwatch.medallion.gold import rebuild_gold
 from tillwatch.medallion.rules import Watchlists
 from tillwatch.operators import wide_rows
 from tillwatch.operators.wide_rows import WideRows
+from tillwatch.plans import loading, loading_sql
 
 
 @pytest.mark.parametrize("most_tasks", [0, wide_rows.MOST_TASKS_FOR_PARCELS])
@@ -43,3 +44,10 @@ def test_a_rebuild_shuffles_only_history_inputs_as_rows(odd, warehouse, shuffled
     assert [shuffled_for_writes(name) for name in ("_passengers", "user_agent")] == [0, 0]
     assert [shuffled_for_writes(name) for name in ("_parcel", "transaction_id")] == [1, 1]
     assert pq.read_metadata(urlparse(stored.inputFiles()[0]).path).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_an_append_with_full_history_shuffles_no_whole_rows_and_can_be_repeated(odd, warehouse, shuffled_for_writes):
+    appended = loading.gold_append_full_history(odd.spark, odd.folder, warehouse.root)
+    assert [shuffled_for_writes(name) for name in ("_passengers", "user_agent", "_parcel")] == [0, 0, 2]
+    assert_matches_sql(appended, loading_sql.APPENDED_GOLD_WITH_FULL_HISTORY, odd.folder)
+    assert loading.gold_append_full_history(odd.spark, odd.folder, warehouse.root).isEmpty()
