@@ -51,3 +51,9 @@ def test_an_append_with_full_history_shuffles_no_whole_rows_and_can_be_repeated(
     assert [shuffled_for_writes(name) for name in ("_passengers", "user_agent", "_parcel")] == [0, 0, 2]
     assert_matches_sql(appended, loading_sql.APPENDED_GOLD_WITH_FULL_HISTORY, odd.folder)
     assert loading.gold_append_full_history(odd.spark, odd.folder, warehouse.root).isEmpty()
+
+
+def test_an_append_shuffles_neither_its_context_nor_its_new_rows_whole(spark, odd, shuffled_for_writes):
+    appended = loading.medallion_incremental_refresh(spark, odd.folder)
+    assert [shuffled_for_writes(name) for name in ("_passengers", "user_agent", "_parcel")] == [0, 0, 2]
+    assert_matches_sql(appended, loading_sql.APPENDED_GOLD, odd.folder)
