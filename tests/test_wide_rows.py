@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 from tillwatch.kernels.parcels import pair_off
+from tillwatch.medallion import loader
 from tillwatch.medallion.gold import rebuild_gold
 from tillwatch.medallion.rules import Watchlists
+from tillwatch.medallion.silver import append_silver
 from tillwatch.operators import wide_rows
 from tillwatch.operators.wide_rows import WideRows
 from tillwatch.plans import loading, loading_sql
@@ -57,3 +59,13 @@ def test_an_append_shuffles_neither_its_context_nor_its_new_rows_whole(spark, od
     appended = loading.medallion_incremental_refresh(spark, odd.folder)
     assert [shuffled_for_writes(name) for name in ("_passengers", "user_agent", "_parcel")] == [0, 0, 2]
     assert_matches_sql(appended, loading_sql.APPENDED_GOLD, odd.folder)
+
+
+def test_a_restart_shuffles_the_pending_rows_once_and_a_further_run_none(odd, warehouse, shuffled_for_writes):
+    watchlists = Watchlists(odd.watchlists)
+    loader.adopt_history(odd.history, watchlists, warehouse)
+    append_silver(odd.raw.where(F.col("ingested_at") < "2025-02-14"), warehouse.silver)
+    for _ in range(2):
+        loader.refresh(odd.raw, watchlists, warehouse)
+        assert [shuffled_for_writes(name) for name in ("_passengers", "user_agent", "_parcel")] == [0, 0, 2]
+    assert warehouse.gold.read().count() == warehouse.silver.read().count()
