@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from tillwatch.operators.history import (
     Statistic,
     Timeline,
     Visibility,
+    prepare_statistics,
     uses,
-    with_statistics,
 )
+from tillwatch.session import concurrently
 
 HIGH_RISK_COUNTRIES = ("RU", "CH")
 FRESH_ACCOUNT_MINUTES = 3 * 24 * 60
@@ -101,9 +103,11 @@ def with_history_features(
     `most_rows`, an upper bound on their number, saves a count.
     """
     most_rows = silver.count() if most_rows is None else most_rows
-    rows = source = with_second(silver)
+    rows, preparations = with_second(silver), []
     for timeline, statistics in ((CUSTOMER_TIMELINE, of_customer), (DEVICE_TIMELINE, of_device)):
         if statistics:
             scoped = replace(timeline, keys=[*timeline.keys, *scope], visibility=visibility)
-            rows = with_statistics(with_tie(rows), scoped, statistics, with_tie(source), most_rows).drop("_tie")
+            preparations.append(partial(prepare_statistics, with_tie(rows), scoped, statistics, most_rows))
+    for add_statistics in concurrently(silver.sparkSession, *preparations):
+        rows = add_statistics(with_tie(rows)).drop("_tie")
     return rows.drop("_second")

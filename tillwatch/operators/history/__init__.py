@@ -4,7 +4,7 @@ All measures of a timeline share one shuffle and one sort. A key that outgrows a
 slices, and each slice travels through that same shuffle with a short digest of what came before it.
 """
 
-from tillwatch.operators.history.compute import Statistic, uses, with_measures, with_statistics
+from tillwatch.operators.history.compute import Statistic, prepare_statistics, uses, with_measures, with_statistics
 from tillwatch.operators.history.measures import (
     CountUpTo,
     Entropy,
@@ -35,6 +35,7 @@ __all__ = [
     "Timeline",
     "Total",
     "Visibility",
+    "prepare_statistics",
     "uses",
     "with_measures",
     "with_statistics",

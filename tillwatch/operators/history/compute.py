@@ -24,7 +24,7 @@ from tillwatch.operators.history.measures import (
     of_kind,
 )
 from tillwatch.operators.history.order_statistics import with_order_statistics
-from tillwatch.operators.history.slices import SliceFrames, gather_slices
+from tillwatch.operators.history.slices import Digests, SliceFrames, gather_slices
 from tillwatch.operators.history.timeline import Frames, Timeline
 from tillwatch.operators.scan import scan_groups
 from tillwatch.operators.skew import partitioned_by, slice_rows, task_count, task_rows
@@ -52,13 +52,23 @@ def with_statistics(
     most_rows: int | None = None,
 ) -> DataFrame:
     """Add the outputs of the statistics. A measure that several of them use is computed once."""
+    return prepare_statistics(rows if source is None else source, timeline, statistics, most_rows)(rows)
+
+
+def prepare_statistics(
+    source: DataFrame, timeline: Timeline, statistics: Sequence[Statistic], most_rows: int | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """Run the jobs that find and digest the heavy keys of `source`, and return the rest of `with_statistics`.
+
+    Several timelines can so be prepared at the same time, although the rows pass through them in turn.
+    """
     needed = dict.fromkeys(measure for statistic in statistics for measure in statistic.measures)
     names = {measure: f"_measure_{number}" for number, measure in enumerate(needed)}
     outputs = {}
     for statistic in statistics:
         outputs |= statistic.formula(*(F.col(names[measure]) for measure in statistic.measures))
-    measured = with_measures(rows, timeline, {name: measure for measure, name in names.items()}, source, most_rows)
-    return measured.withColumns(outputs).drop(*names.values())
+    measured = _prepare_measures(source, timeline, {name: measure for measure, name in names.items()}, most_rows)
+    return lambda rows: measured(rows).withColumns(outputs).drop(*names.values())
 
 
 def with_measures(
@@ -74,25 +84,39 @@ def with_measures(
     as `source` a frame that has the same rows in those columns. `most_rows`, an upper bound on
     their number, saves a count.
     """
-    spark = rows.sparkSession
-    source = rows if source is None else source
+    return _prepare_measures(rows if source is None else source, timeline, measures, most_rows)(rows)
+
+
+def _prepare_measures(
+    source: DataFrame, timeline: Timeline, measures: Measures, most_rows: int | None
+) -> Callable[[DataFrame], DataFrame]:
+    spark = source.sparkSession
     most_rows = source.count() if most_rows is None else most_rows
     limit = task_rows(spark, most_rows)
     if most_rows <= limit:
-        return measure_whole_keys(rows, timeline, measures)
+        return lambda rows: measure_whole_keys(rows, timeline, measures)
 
     lags = sorted({count.lag for count in of_kind(measures, CountUpTo).values()} - {0})
     cuts = Cuts.find(source, timeline.keys, timeline.order, slice_rows(spark, most_rows), lags)
     if cuts is None or cuts.largest_key < limit:
-        return measure_whole_keys(rows, timeline, measures, most_rows)
+        return lambda rows: measure_whole_keys(rows, timeline, measures, most_rows)
     if cuts.largest_tie > limit:
-        # Identical rows can be divided only by a number, and all passes must see the same one.
-        numbered = stage(rows.withColumn("_copy", F.monotonically_increasing_id()))
-        by_copy = replace(timeline, order=[*timeline.order, "_copy"])
-        return with_measures(numbered, by_copy, measures, most_rows=most_rows).drop("_copy")
-    slices = gather_slices(rows, source, timeline, measures, cuts, task_count(spark, most_rows))
-    measured = _measured(slices, SliceFrames(timeline), measures)
-    return measured.where(F.isnull("_stands_for")).select(*rows.columns, *measures)
+        return lambda rows: _measure_copies_apart(rows, timeline, measures, most_rows)
+    digests = Digests.make(source, timeline, measures, cuts)
+
+    def measure_slices(rows: DataFrame) -> DataFrame:
+        slices = gather_slices(rows, digests, timeline, measures, cuts, task_count(spark, most_rows))
+        measured = _measured(slices, SliceFrames(timeline), measures)
+        return measured.where(F.isnull("_stands_for")).select(*rows.columns, *measures)
+
+    return measure_slices
+
+
+def _measure_copies_apart(rows: DataFrame, timeline: Timeline, measures: Measures, most_rows: int) -> DataFrame:
+    """Identical rows can be divided only by a number, and all passes must see the same one."""
+    numbered = stage(rows.withColumn("_copy", F.monotonically_increasing_id()))
+    by_copy = replace(timeline, order=[*timeline.order, "_copy"])
+    return with_measures(numbered, by_copy, measures, most_rows=most_rows).drop("_copy")
 
 
 def measure_whole_keys(rows: DataFrame, timeline: Timeline, measures: Measures, most_rows: int = 0) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,16 +45,28 @@ class SliceFrames(Frames):
         return F.col(_carry_of(name))
 
 
+class Digests(NamedTuple):
+    """The narrow rows of the heavy keys, from which carried values are made, and the stand-ins of their slices."""
+
+    heavy: DataFrame
+    stand_ins: Sequence[DataFrame]
+
+    @classmethod
+    def make(cls, source: DataFrame, timeline: Timeline, measures: Measures, cuts: Cuts) -> Digests:
+        heavy = _heavy_rows(source, timeline, measures, cuts)
+        return cls(heavy, _stand_ins(heavy, timeline, measures, cuts))
+
+
 def gather_slices(
-    rows: DataFrame, source: DataFrame, timeline: Timeline, measures: Measures, cuts: Cuts, tasks: int
+    rows: DataFrame, source: DataFrame | Digests, timeline: Timeline, measures: Measures, cuts: Cuts, tasks: int
 ) -> DataFrame:
-    """Shuffle each slice of the rows together with its digest, which is made from `source`."""
-    heavy = _heavy_rows(source, timeline, measures, cuts)
+    """Shuffle each slice of the rows together with its digest, which is given or made from `source`."""
+    heavy, leaders = source if isinstance(source, Digests) else Digests.make(source, timeline, measures, cuts)
     # The rows of a tick that is cut may lie in several slices, so only stand-ins count them.
     weight = F.when(F.col("_on_cut"), 0).otherwise(timeline.row_weight)
     working = {"_clock": F.col(timeline.clock), "_weight": weight, "_stands_for": bigint(None)}
     parts = [_placed(cuts.attach(rows), cuts).withColumns(working).drop("_cuts", "_on_cut")]
-    if leaders := _stand_ins(heavy, timeline, measures, cuts):
+    if leaders:
         parts.append(_stacked(leaders).join(F.broadcast(cuts.table.drop("_cuts")), "_key"))
 
     # The slices of a key go to consecutive tasks, whereas hashing them would put several in one.
