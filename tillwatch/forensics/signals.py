@@ -31,6 +31,7 @@ FOREST_FEATURES = (*DISTANCE_FEATURES, "stat_zscore", "stat_mahalanobis_score",
 CUTOFF_PERCENTS = {"ai_fraud_score": 80, "stat_mahalanobis_score": 99, "stat_behavior_entropy": 95}
 _HIGH_FLAGS = {"stat_mahalanobis_score": "stat_is_maha_anomaly", "stat_behavior_entropy": "stat_is_high_entropy"}
 _SHARED_USERS = {"device_id": "stat_device_shared_users", "ip_address": "stat_ip_shared_users"}
+_CARRIED = ("ai_fraud_score", "stat_mahalanobis_score", *DISTANCE_FEATURES, *_SHARED_USERS)
 
 _DECIDING = (
     stats.quartile_fence,
@@ -102,7 +103,7 @@ class ScoredWindow:
 
     def shared_entities(self) -> DataFrame:
         """The customers behind the device and the IP address, flagged as a ring from eight."""
-        return self._with_shared_users(self.rows, self._user_counts())
+        return self._with_shared_users(self.rows, self.user_counts())
 
     def forest_outliers(self) -> DataFrame:
         """The isolation forest's score and flag, with the six features that it judges."""
@@ -125,34 +126,39 @@ class ScoredWindow:
             measured.sparkSession,
             lambda: self.statistics(*_DECIDING, keep=[*ranked, "amount", *_SHARED_USERS, *keep]),
             lambda: _high_flags(measured, ranked) | stats.structuring(),
-            lambda: self._user_counts(exact_from=RING_SIZE),
+            lambda: self.user_counts(exact_from=RING_SIZE),
         )
         return self._with_shared_users(rows, users).drop(*_SHARED_USERS.values()).withColumns(flags)
 
     def all_signals(self, keep: Sequence[str] = (), isolation_forest: bool = False) -> DataFrame:
         """The fourteen non-learned statistics, and the isolation forest if asked for."""
-        rows = stage(self.customer_signals(keep))
+        spark = self.rows.sparkSession
+        rows, users = concurrently(spark, lambda: stage(self.customer_signals(keep)), self.user_counts)
         counted, flags = concurrently(
-            rows.sparkSession, lambda: self.with_counts(rows, rows), lambda: self.fitted_flags(rows, isolation_forest)
+            spark, lambda: self.with_counts(rows, rows, users), lambda: self.fitted_flags(rows, isolation_forest)
         )
         return counted.withColumns(flags)
 
-    def customer_signals(self, keep: Sequence[str] = (), histories: DataFrame | None = None) -> DataFrame:
-        """The first step of `all_signals`, for the window's rows or for the prepared rows of other `histories`."""
-        rows = (self.rows if histories is None else histories).withColumn("stat_mahalanobis_score", self.distance)
-        carried = ["ai_fraud_score", "stat_mahalanobis_score", *DISTANCE_FEATURES, *_SHARED_USERS, *keep]
-        most_rows = self.total_rows if histories is None else None
-        return customer_statistics(rows, [*_DECIDING, *_DESCRIBING], carried, most_rows)
+    def customer_signals(self, keep: Sequence[str] = ()) -> DataFrame:
+        """The first step of `all_signals`."""
+        return self.statistics(*_DECIDING, *_DESCRIBING, keep=[*_CARRIED, *keep])
 
-    def with_counts(self, rows: DataFrame, everyone: DataFrame, own_keys_only: bool = False) -> DataFrame:
+    def signals_where(
+        self, wanted: Column, histories: DataFrame, keep: Sequence[str], most_rows: int | None
+    ) -> DataFrame:
+        """`customer_signals` for the wanted rows of some prepared `histories`, which have at most so many rows."""
+        rows = histories.withColumn("stat_mahalanobis_score", self.distance)
+        return stats.statistics_where(wanted, rows, [*_DECIDING, *_DESCRIBING], [*_CARRIED, *keep], most_rows)
+
+    def with_counts(
+        self, rows: DataFrame, everyone: DataFrame, users: Sequence[Lookup], own_keys_only: bool = False
+    ) -> DataFrame:
         """Add to some rows of `customer_signals` how common their paths, devices and addresses are in the window.
 
-        `everyone` has the paths of the whole window. `own_keys_only` saves counting the keys of all other rows.
+        `everyone` has the paths of the whole window, and `users` are its `user_counts`. `own_keys_only` saves
+        counting the paths of all other rows.
         """
-        wanted = rows if own_keys_only else None
-        paths, users = concurrently(
-            rows.sparkSession, lambda: _path_counts(everyone, wanted), lambda: self._user_counts(wanted=wanted)
-        )
+        paths = _path_counts(everyone, rows if own_keys_only else None)
         return self._with_shared_users(_with_path_counts(rows, paths, everyone), users)
 
     def fitted_flags(self, everyone: DataFrame, isolation_forest: bool) -> dict[str, Column]:
@@ -164,7 +170,8 @@ class ScoredWindow:
         )
         return flags | forest
 
-    def _user_counts(self, exact_from: int = 2, wanted: DataFrame | None = None) -> list[Lookup]:
+    def user_counts(self, exact_from: int = 2, wanted: DataFrame | None = None) -> list[Lookup]:
+        """The customers behind each device and each IP address, or behind just those of the `wanted` rows."""
         users = partial(_counts, self.rows, F.count_distinct("customer_id"), exact_from, wanted=wanted)
         return concurrently(self.rows.sparkSession, *(partial(users, *entity) for entity in _SHARED_USERS.items()))
 

@@ -31,6 +31,7 @@ from tillwatch.operators.history import (
     uses,
     with_statistics,
 )
+from tillwatch.operators.history.order_statistics import WANTED
 
 CUSTOMER_TIMELINE = Timeline(["group_key"], ["micros", "transaction_id"])
 
@@ -73,6 +74,16 @@ def customer_statistics(
     return with_statistics(prepared.select(*shown, *working), timeline, statistics, most_rows=most_rows).drop(*working)
 
 
+def statistics_where(
+    wanted: Column, prepared: DataFrame, statistics: Sequence[Statistic], keep: Sequence[str], most_rows: int | None
+) -> DataFrame:
+    """`customer_statistics` of the wanted rows. The others serve as history, and bring only what is measured."""
+    kept = F.struct(*(name for name in dict.fromkeys(keep) if name != "transaction_id"))
+    marked = prepared.withColumns({WANTED: wanted.eqNullSafe(True), "_kept": F.when(wanted, kept)})
+    found = customer_statistics(marked, statistics, [WANTED, "_kept"], most_rows)
+    return found.where(WANTED).select("*", "_kept.*").drop(WANTED, "_kept")
+
+
 def exceeds(value: Column, limit: Column | float) -> Column:
     return value - limit > NOISE
 

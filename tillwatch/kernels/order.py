@@ -54,23 +54,27 @@ def order_statistics(
     """Past quantiles, spread and rank of a column, under the given output names.
 
     A slice of a history is led by stand-ins, each of which `_stands_for` some earlier rows with one
-    `_value` or `_distance`, or tells how many earlier rows are `_not_above` a value.
+    `_value` or `_distance`, or tells how many earlier rows are `_not_above` a value. The results of rows
+    that are not `_wanted` are arbitrary.
     """
     stands_for = numbers(table, "_stands_for", -1)
     own, weights = stands_for < 0, np.abs(stands_for)
     values = np.where(own, numbers(table, column, np.nan), numbers(table, "_value", np.nan))
     earlier = _EarlierValues(values, weights, starts)
 
-    fractions = {*quantiles.values(), *([0.5] if spreads else [])}
-    found = {fraction: earlier.quantile(fraction, own) for fraction in fractions}
+    wanted = own & numbers(table, "_wanted", True)
+    # The spread rests on the median before every row.
+    asking = dict.fromkeys(quantiles.values(), wanted) | ({0.5: own} if spreads else {})
+    found = {fraction: earlier.quantile(fraction, rows) for fraction, rows in asking.items()}
     added = {name: found[fraction] for name, fraction in quantiles.items()}
     if spreads:
         distances = np.where(own, np.abs(values - found[0.5]), numbers(table, "_distance", np.nan))
-        added |= dict.fromkeys(spreads, _EarlierValues(distances, weights, starts).quantile(0.5, own))
+        added |= dict.fromkeys(spreads, _EarlierValues(distances, weights, starts).quantile(0.5, wanted))
     if ranks:
         in_other_slices = np.zeros(earlier.distinct.size, np.int64)
         np.maximum.at(in_other_slices, earlier.ids, numbers(table, "_not_above", 0))
-        in_own_slice = weight_at_most(earlier.codes, own, earlier.ranges, earlier.codes)
+        in_own_slice = np.zeros(own.size, np.int64)
+        in_own_slice[wanted] = weight_at_most(earlier.codes, own, earlier.ranges[:, wanted], earlier.codes[wanted])
         added |= dict.fromkeys(ranks, in_own_slice + in_other_slices[earlier.ids])
     return added
 

@@ -24,6 +24,9 @@ from tillwatch.operators.skew import partitioned_by
 from tillwatch.schemas import REAL, WHOLE, fields
 from tillwatch.sources.folders import stage
 
+# An optional boolean column. Where it is false, a row counts for the others but its own order statistics are skipped.
+WANTED = "_wanted"
+
 _SLICE, _BIN = ["_key", "_slice"], ["_key", "_bin"]
 _STAND_IN_COLUMNS = ("_stands_for", "_value", "_distance", "_not_above")
 # Ranks added on both sides of a quantile's range, for rounding and interpolation.
@@ -37,7 +40,7 @@ def with_order_statistics(
     quantiles = {name: measure.fraction for name, measure in of_kind(measures, PastQuantile).items()}
     spreads, ranks = list(of_kind(measures, PastSpread)), list(of_kind(measures, PastRank))
     column = _column_of(measures)
-    inputs = [name for name in (column, *_STAND_IN_COLUMNS) if name in clustered.columns]
+    inputs = [name for name in (column, WANTED, *_STAND_IN_COLUMNS) if name in clustered.columns]
     kernel = partial(order_statistics, column=column, quantiles=quantiles, spreads=spreads, ranks=ranks)
     added = fields(REAL, " ".join([*quantiles, *spreads])) + fields(WHOLE, " ".join(ranks))
     return scan_groups(clustered, keys, order, inputs, kernel, added)

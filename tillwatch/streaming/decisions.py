@@ -83,12 +83,21 @@ class _MovingWindow:
         standing = self._standing_yardsticks(split, number)
         window = ScoredWindow(split.recent, standing.distance if standing else None)
 
-        customers = Lookup(prepare(arrived).select("group_key").distinct(), ["group_key"])
-        # No customer's key starts with a blank.
-        own_key = F.concat(F.lit(" "), "transaction_id")
-        strays = prepare(arrived.where(~split.is_recent)).withColumn("group_key", own_key)
-        histories = _together(customers.join(window.rows, "left_semi"), strays)
-        new = stage(window.customer_signals([*_INPUTS, "load_number"], histories).where(is_new))
+        def signals() -> DataFrame:
+            customers, _ = concurrently(
+                load.sparkSession,
+                lambda: Lookup(prepare(arrived).select("group_key").distinct(), ["group_key"]),
+                lambda: window.distance,
+            )
+            # No customer's key starts with a blank.
+            own_key = F.concat(F.lit(" "), "transaction_id")
+            strays = prepare(arrived.where(~split.is_recent)).withColumn("group_key", own_key)
+            histories = _together(customers.join(window.rows, "left_semi"), strays)
+            # A large load touches most of the window, whose size the files' footers tell without a scan.
+            most_rows = None if standing else split.rows.count()
+            return stage(window.signals_where(is_new, histories, [*_INPUTS, "load_number"], most_rows))
+
+        new, users = concurrently(load.sparkSession, signals, lambda: window.user_counts(wanted=arrived))
         everyone = _together(new.where(split.is_recent), window.with_distance.where(~is_new))
 
         def refit() -> _Yardsticks:
@@ -98,7 +107,7 @@ class _MovingWindow:
 
         counted, self._held = concurrently(
             load.sparkSession,
-            lambda: window.with_counts(new, everyone, own_keys_only=True),
+            lambda: window.with_counts(new, everyone, users, own_keys_only=True),
             lambda: standing or refit(),
         )
         return with_reason(with_decision(counted.withColumns(self._held.flags)))
