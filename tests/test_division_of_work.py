@@ -3,10 +3,14 @@
 import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from tillwatch.medallion.features import with_history_features
 from tillwatch.operators.cuts import Cuts
+from tillwatch.operators.history import Past, PastQuantile, Timeline, with_measures
+from tillwatch.operators.skew import TASK_ROWS_SETTING
+from tillwatch.session import session_settings
 
 PAYMENTS = 60
 
@@ -42,3 +46,17 @@ def test_heavy_customers_and_devices_are_prepared_together(payments, searches_mu
     counts = with_history_features(payments).select("transaction_id", "velocity_1h", "device_risk_score")
     assert_same_rows(rows_of(counts), [(str(number), number, number) for number in range(PAYMENTS)])
     assert searches_must_meet == {"customer_id", "device_id"}
+
+
+def test_a_large_key_that_fits_a_task_has_it_to_itself(spark):
+    # The null key and key 1 have 300 rows each, and a hundred others have four.
+    key = "CASE WHEN id < 300 THEN NULL WHEN id < 600 THEN 1 ELSE id DIV 4 END AS key"
+    rows = spark.range(1_000).selectExpr("id", key, "double(id % IF(id < 600, 300, 4)) AS place")
+    measures = {"earlier": Past("count", "id"), "median": PastQuantile("place", 0.5)}
+    with session_settings(spark, {TASK_ROWS_SETTING: "400"}):
+        measured = with_measures(rows, Timeline(["key"], ["id"]), measures)
+    assert measured.columns == [*rows.columns, *measures]
+    found = measured.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in found) == list(range(1_000))
+    assert all((row.earlier, row.median) == (row.place, (row.place - 1) / 2 if row.place else None) for row in found)
+    assert [{row.key for row in found if row.task == task} for task in (0, 1)] in ([{None}, {1}], [{1}, {None}])

@@ -25,6 +25,7 @@ class Cuts:
     keys: Sequence[str]
     order: Sequence[str]
     table: DataFrame
+    key_count: int
     piece_rows: int
     # Estimates of the most rows in one key, and of the most that tie in the whole order and can't be divided.
     largest_key: int
@@ -49,7 +50,7 @@ class Cuts:
         if "_key" not in keys:
             found = found.append_column("_key", pa.array(range(len(found)), pa.int32()))
         table = rows.sparkSession.createDataFrame(found.drop_columns(["_marks", "_tied"]))
-        return cls(keys, order, table, piece_rows, largest_key, largest_tie)
+        return cls(keys, order, table, len(found), piece_rows, largest_key, largest_tie)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add `_key` and `_cuts`, both null for an ordinary key. Drop `_cuts` before any shuffle."""

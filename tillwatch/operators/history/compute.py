@@ -31,6 +31,8 @@ from tillwatch.operators.skew import partitioned_by, slice_rows, task_count, tas
 from tillwatch.schemas import REAL, WHOLE
 from tillwatch.sources.folders import stage
 
+_SMALL_TASKS_PER_TASK = 3
+
 
 class Statistic(NamedTuple):
     """Named output columns, made by `formula` from one column per measure."""
@@ -98,8 +100,10 @@ def _prepare_measures(
 
     lags = sorted({count.lag for count in of_kind(measures, CountUpTo).values()} - {0})
     cuts = Cuts.find(source, timeline.keys, timeline.order, slice_rows(spark, most_rows), lags)
-    if cuts is None or cuts.largest_key < limit:
+    if cuts is None:
         return lambda rows: measure_whole_keys(rows, timeline, measures, most_rows)
+    if cuts.largest_key < limit:
+        return lambda rows: _measure_large_keys_apart(rows, timeline, measures, cuts, most_rows)
     if cuts.largest_tie > limit:
         return lambda rows: _measure_copies_apart(rows, timeline, measures, most_rows)
     digests = Digests.make(source, timeline, measures, cuts)
@@ -112,6 +116,17 @@ def _prepare_measures(
     return measure_slices
 
 
+def _measure_large_keys_apart(
+    rows: DataFrame, timeline: Timeline, measures: Measures, cuts: Cuts, most_rows: int
+) -> DataFrame:
+    """Keys that are large but fit a task get the first tasks to themselves, and small tasks fill the other cores."""
+    others = _SMALL_TASKS_PER_TASK * task_count(rows.sparkSession, most_rows)
+    task = F.coalesce("_key", cuts.key_count + F.pmod(F.hash(*timeline.keys), others))
+    placed = cuts.attach(rows).select(*rows.columns, task.alias("_task"))
+    frames = Frames(replace(timeline, keys=[*timeline.keys, "_task"]))
+    return _measured(placed.repartitionById(cuts.key_count + others, "_task"), frames, measures).drop("_task")
+
+
 def _measure_copies_apart(rows: DataFrame, timeline: Timeline, measures: Measures, most_rows: int) -> DataFrame:
     """Identical rows can be divided only by a number, and all passes must see the same one."""
     numbered = stage(rows.withColumn("_copy", F.monotonically_increasing_id()))
