@@ -41,6 +41,11 @@ def test_title_case(spark):
     assert_maps(spark, title_case, cases)
 
 
+def test_plain_names_are_capitalised_without_being_split(spark, monkeypatch):
+    monkeypatch.setattr(F, "regexp_extract_all", lambda *_: F.lit(["split"]))
+    assert_maps(spark, title_case, {" iVO  mcKAY x": " Ivo  Mckay X", "a-b": "Split", "a\n": "Split", "é": "Split"})
+
+
 def test_parse_money(spark):
     numbers = {"$1,234.50": 1234.5, "USD 12.00 ": 12, "-5": 5, "1e3": 13, "12,50": 1250, "7.": 7, ".5": 0.5}
     unreadable = ["", ".", "1.2.3", "Rs. 4.20", "NaN", "\u0663", "9" * 400, None]

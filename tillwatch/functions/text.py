@@ -37,7 +37,7 @@ def null_if_any(text: ColumnOrName, *placeholders: str) -> Column:
 
 
 def title_case(text: ColumnOrName) -> Column:
-    """Capitalise each word; Spark's `initcap` would miss words after a hyphen or a slash."""
+    """Capitalise each word. Spark's faster `initcap` misses words after a hyphen or a slash, so it gets plain texts."""
 
     def capitalised(word: Column) -> Column:
         initial = F.substring(word, 1, 1)
@@ -45,4 +45,5 @@ def title_case(text: ColumnOrName) -> Column:
         return F.concat(F.upper(initial), F.substr(F.lower(word), F.length(F.lower(initial)) + 1))
 
     words = F.regexp_extract_all(text, F.lit(f"(?s)(?=.)[^{_WORD_BREAK}]*.?"), 0)
-    return F.array_join(F.transform(words, capitalised), "")
+    is_plain = as_column(text).rlike(r"\A[A-Za-z ]*+\z")
+    return F.when(is_plain, F.initcap(text)).otherwise(F.array_join(F.transform(words, capitalised), ""))
