@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
+from tillwatch.medallion.arrivals import with_features_on_arrival
 from tillwatch.medallion.features import with_history_features
+from tillwatch.medallion.memory import Memory
 from tillwatch.operators.cuts import Cuts
 from tillwatch.operators.history import Past, PastQuantile, Timeline, with_measures
 from tillwatch.operators.skew import TASK_ROWS_SETTING
@@ -48,6 +50,15 @@ def test_heavy_customers_and_devices_are_prepared_together(payments, searches_mu
     assert searches_must_meet == {"customer_id", "device_id"}
 
 
+def test_arrivals_recall_their_customers_and_devices_together(payments, warehouse, searches_must_meet):
+    is_earlier = F.unix_seconds("ingested_at") == 100
+    earlier = Memory(warehouse.silver, None, payments.where(is_earlier))
+    featured = with_features_on_arrival(payments.where(~is_earlier), earlier)
+    counts = featured.select("transaction_id", "velocity_1h", "device_risk_score")
+    assert_same_rows(rows_of(counts), [(str(number), number, number) for number in range(20, PAYMENTS)])
+    assert searches_must_meet == {"customer_id", "device_id"}
+
+
 def test_a_large_key_that_fits_a_task_has_it_to_itself(spark):
     # The null key and key 1 have 300 rows each, and a hundred others have four.
     key = "CASE WHEN id < 300 THEN NULL WHEN id < 600 THEN 1 ELSE id DIV 4 END AS key"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -14,10 +15,13 @@ from tillwatch.medallion import features
 from tillwatch.medallion.features import NO_TIME, with_second, with_tie
 from tillwatch.medallion.loads import Loads
 from tillwatch.medallion.memory import Memory, as_uses, last_few
-from tillwatch.operators.history import Visibility, with_statistics
+from tillwatch.operators.history import Statistic, Timeline, Visibility, prepare_statistics
 from tillwatch.operators.skew import Lookup
+from tillwatch.session import concurrently
 from tillwatch.sources.folders import stage
 
+_Step = Callable[[DataFrame], DataFrame]
+
 # Earlier rows form load 0, and the arriving loads are numbered from 1.
 _UP_TO_OWN_LOAD = Visibility("_load", oldest=None, newest="_load")
 _CUSTOMER = replace(features.CUSTOMER_TIMELINE, visibility=_UP_TO_OWN_LOAD)
@@ -48,23 +52,31 @@ def with_features_on_arrival(
 
 
 def _with_features(new: DataFrame, earlier: Memory | None, just_before: DataFrame | None) -> DataFrame:
+    """The earlier rows of customers and of devices are sought at the same time; the new rows meet them in turn."""
     new = new.withColumn("_uses", F.lit(1))
-    steps = (
-        (_CUSTOMER, [features.velocity, features.recent_behaviour], _customer_background),
-        (_DEVICE, [features.device_use], _device_background),
-    )
-    rows = new
-    for timeline, statistics, background_of in steps:
-        rows, source = with_tie(rows), with_tie(new)
+
+    def prepare(timeline: Timeline, statistics: Sequence[Statistic], background_of: _Step) -> _Step:
+        background = None
         if earlier or just_before is not None:
             first = F.min(F.nullif("_second", F.lit(NO_TIME))).alias("_from")
             firsts = Lookup(new.groupBy(*timeline.keys).agg(first), timeline.keys)
             touched = [earlier.recall(firsts)] if earlier else []
             touched += [] if just_before is None else [firsts.join(just_before, "inner")]
             background = stage(background_of(reduce(DataFrame.unionByName, touched)).withColumn("_load", F.lit(0)))
-            rows, source = (part.unionByName(background, allowMissingColumns=True) for part in (rows, source))
-        rows = with_statistics(rows, timeline, statistics, source).where(F.col("_load") > 0).drop("_tie")
-    return rows
+
+        def with_background(rows: DataFrame) -> DataFrame:
+            rows = with_tie(rows)
+            return rows if background is None else rows.unionByName(background, allowMissingColumns=True)
+
+        add_statistics = prepare_statistics(with_background(new), timeline, statistics)
+        return lambda rows: add_statistics(with_background(rows)).where(F.col("_load") > 0).drop("_tie")
+
+    by_customer, by_device = concurrently(
+        new.sparkSession,
+        lambda: prepare(_CUSTOMER, [features.velocity, features.recent_behaviour], _customer_background),
+        lambda: prepare(_DEVICE, [features.device_use], _device_background),
+    )
+    return by_device(by_customer(new))
 
 
 def _customer_background(touched: DataFrame) -> DataFrame:
