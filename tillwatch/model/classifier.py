@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import flag, named
 from tillwatch.model.dataset import FEATURES, TEXT_FEATURES, TimeSplit, is_validation
+from tillwatch.session import side_by_side
 from tillwatch.sources.folders import Versions, checkpoint
 
 FRAUD_ABOVE = 0.5
@@ -24,6 +25,8 @@ _MISSING = -1e30
 _LARGEST = 1e30
 # Every partition sends a histogram per tree node, so their number grows only with the root of the rows.
 _ROWS_OF_ONE_PARTITION = 2_000
+# Validation rows only pass down each new tree, so it takes many of them to outweigh the cost of a task.
+_VALIDATION_ROWS_PER_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
@@ -106,9 +109,7 @@ def train(split: TimeSplit, features: Sequence[str] = FEATURES, settings: Boosti
         raise ValueError("there are no labelled rows to fit before the cutoff")
     preparation = _fit_preparation(split.training.where(~is_validation()), features)
     most_categories = max(map(len, preparation.stages[0].labelsArray)) + 1
-    prepared = preparation.transform(_weighted_examples(split))
-    # Boosting reads its input in hundreds of jobs, and every few trees checkpoints its predictions too.
-    examples = checkpoint(prepared.select("_features", "is_fraud", "_weight", "_held_back"))
+    examples = _examples(split, preparation)
     boosting = GBTClassifier(
         featuresCol="_features",
         labelCol="is_fraud",
@@ -129,19 +130,38 @@ def train(split: TimeSplit, features: Sequence[str] = FEATURES, settings: Boosti
     return FraudModel(PipelineModel([*preparation.stages, boosting.fit(examples)]))
 
 
-def _weighted_examples(split: TimeSplit) -> DataFrame:
-    """The distinct training rows, weighted by class and by their copies.
+def _examples(split: TimeSplit, preparation: PipelineModel) -> DataFrame:
+    """Both sides as weighted vectors, each in partitions of its own.
+
+    `_held_back` is a constant of each side, so when boosting asks for one, no task runs for the other.
+    """
+
+    def side(held_back: bool) -> DataFrame:
+        prepared = preparation.transform(_weighted_rows(split, held_back))
+        # Boosting reads its input in hundreds of jobs, and every few trees checkpoints its predictions too.
+        stored = checkpoint(prepared.select("_features", "is_fraud", "_weight"))
+        return stored.withColumn("_held_back", F.lit(held_back))
+
+    return side_by_side(split.rows.sparkSession, side, (False, True) if split.counts.validation_rows else (False,))
+
+
+def _weighted_rows(split: TimeSplit, held_back: bool) -> DataFrame:
+    """The distinct training rows of one side, weighted by class and by their copies.
 
     Boosting samples rows by their place in a partition. The layout follows from the data alone, so
     reruns, retries and clusters of any size agree.
     """
-    partitions = math.ceil(math.sqrt(split.counts.rows / _ROWS_OF_ONE_PARTITION))
     example = ["transaction_id", "is_fraud", *FEATURES]
-    rows = split.training.select(*example, *named(_weight=split.class_weight, _held_back=is_validation()))
-    # Spark wants as many examples as categories, so the category of unseen values gets a weightless one.
-    unseen = rows.sparkSession.sql("SELECT 0L AS is_fraud, 0D AS _weight, false AS _held_back")
-    laid_out = rows.unionByName(unseen, allowMissingColumns=True).repartition(partitions, "transaction_id")
-    return laid_out.groupBy(*example, "_held_back").agg(F.sum("_weight").alias("_weight")).sortWithinPartitions(example)
+    rows = split.training.where(is_validation() == held_back).select(*example, *named(_weight=split.class_weight))
+    if held_back:
+        partitions = math.ceil(split.counts.validation_rows / _VALIDATION_ROWS_PER_PARTITION)
+    else:
+        partitions = math.ceil(math.sqrt(split.counts.rows / _ROWS_OF_ONE_PARTITION))
+        # Spark wants as many examples as categories, so the category of unseen values gets a weightless one.
+        unseen = rows.sparkSession.sql("SELECT 0L AS is_fraud, 0D AS _weight")
+        rows = rows.unionByName(unseen, allowMissingColumns=True)
+    laid_out = rows.repartition(partitions, "transaction_id")
+    return laid_out.groupBy(*example).agg(F.sum("_weight").alias("_weight")).sortWithinPartitions(example)
 
 
 def _fit_preparation(rows: DataFrame, features: Sequence[str]) -> PipelineModel:
